@@ -1,7 +1,6 @@
 """Avro's binary encoding as column expressions, for sessions without Spark's Avro package.
 
-Every field is a union of null and its type. The pieces are assembled as hexadecimal text, which
-Spark can format, pad and join with built-in functions.
+Every field and every array element is a union of null and its type.
 """
 
 from __future__ import annotations
@@ -45,18 +44,18 @@ def writer_schema(data_type: T.DataType, name: str) -> dict | str:
 def framed_record(schema: T.StructType, schema_id: int) -> str:
     """The columns of ``schema`` as one message: a zero byte, the schema id and the record."""
     fields = (_optional(identifier(field.name), field.dataType) for field in schema)
-    return f"unhex(concat('00{schema_id:08X}', {', '.join(fields)}))"
+    return f"concat(X'00{schema_id:08X}', {', '.join(fields)})"
 
 
 def _optional(value: str, data_type: T.DataType) -> str:
-    return f"coalesce(concat('02', {_encode(value, data_type)}), '00')"
+    return f"coalesce(concat(X'02', {_encode(value, data_type)}), X'00')"
 
 
 def _encode(value: str, data_type: T.DataType) -> str:
-    """The hexadecimal encoding of a value; null for null."""
+    """The bytes of a value; null for null."""
     match data_type:
         case T.BooleanType():
-            return f"concat('0', int({value}))"
+            return _byte(f"int({value})")
         case T.IntegerType() | T.LongType():
             return _signed(value)
         case T.DateType():
@@ -66,37 +65,46 @@ def _encode(value: str, data_type: T.DataType) -> str:
         case T.DoubleType():
             bits = f"bigint(java_method('java.lang.Double', 'doubleToRawLongBits', {value}))"
             little_endian = f"bigint(java_method('java.lang.Long', 'reverseBytes', {bits}))"
-            return f"if({value} IS NULL, NULL, lpad(hex({little_endian}), 16, '0'))"
+            return f"if({value} IS NULL, NULL, lpad(unhex(hex({little_endian})), 8, X'00'))"
         case T.StringType() | T.BinaryType():
-            return f"concat({_count(f'octet_length({value})')}, hex({value}))"
+            return f"concat({_count(f'octet_length({value})')}, binary({value}))"
         case T.ArrayType():
-            items = f"transform({value}, item -> {_optional('item', data_type.elementType)})"
-            block = f"concat({_count(f'array_size({value})')}, array_join({items}, ''), '00')"
-            return f"if(array_size({value}) = 0, '00', {block})"
+            item = _optional("item", data_type.elementType)
+            items = f"unhex(array_join(transform({value}, item -> hex({item})), ''))"
+            block = f"concat({_count(f'array_size({value})')}, {items}, X'00')"
+            return f"if(array_size({value}) = 0, X'00', {block})"
         case T.StructType():
             fields = (_optional(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
             return f"if({value} IS NULL, NULL, concat({', '.join(fields)}))"
     raise TypeError(f"cannot write {data_type.simpleString()} as Avro")
 
 
+def _byte(below_128: str) -> str:
+    return f"binary(char({below_128}))"
+
+
 def _signed(number: str) -> str:
-    return _varint(f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))", 10)
+    zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
+    return _varint(zigzag, f"concat({_groups(zigzag, 0, 5)}, {_groups(zigzag, 5, 4)})")
 
 
 def _count(number: str) -> str:
-    return _varint(f"shiftleft(bigint({number}), 1)", 5)
-
+    zigzag = f"shiftleft(bigint({number}), 1)"
+    return f"if({number} < 64, {_byte(zigzag)}, {_varint(zigzag, _groups(zigzag, 0, 4))})"
 
-def _varint(bits: str, max_bytes: int) -> str:
-    """Seven bits per byte, lowest first; the top bit of a byte says that another follows."""
 
-    def byte(index: int) -> str:
-        rest = f"shiftrightunsigned({bits}, {7 * index})"
-        return f"({rest} & 127 | if(shiftrightunsigned({rest}, 7) = 0, 0, 128))"
+def _groups(bits: str, first: int, count: int) -> str:
+    """Some 7-bit groups of a number, lowest first, as bytes whose top bit says that more follow."""
+    moved = []
+    for index in range(count):
+        source, target = 7 * (first + index), 8 * (count - 1 - index)
+        shift = "shiftleft" if target > source else "shiftright"
+        moved.append(f"{shift}({bits} & {127 << source}L, {abs(target - source)})")
+    return f"unhex(hex({' | '.join(moved)} | {int('80' * count, 16)}L))"
 
-    def five_bytes(first: int) -> str:
-        packed = " | ".join(f"shiftleft({byte(first + i)}, {32 - 8 * i})" for i in range(5))
-        return f"lpad(hex({packed}), 10, '0')"
 
-    padded = ", ".join(five_bytes(first) for first in range(0, max_bytes, 5))
-    return f"substring(concat({padded}), 1, 2 * int((length(bin({bits})) + 6) div 7))"
+def _varint(bits: str, groups: str) -> str:
+    """As many of the ``groups`` as a number needs, and its highest group as the closing byte."""
+    n_leading = f"int((octet_length(bin({bits})) - 1) div 7)"
+    closing = _byte(f"shiftrightunsigned({bits}, 7 * {n_leading})")
+    return f"concat(substring({groups}, 1, {n_leading}), {closing})"

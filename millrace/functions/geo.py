@@ -60,7 +60,7 @@ def covers(edges: str, box: str, x: str, y: str) -> str:
 
 def fence_status(inside: str) -> str:
     """``INSIDE`` or ``OUTSIDE`` for a boolean; null for null."""
-    return f"element_at(array('OUTSIDE', 'INSIDE'), int({inside}) + 1)"
+    return f"CASE WHEN {inside} THEN 'INSIDE' WHEN NOT {inside} THEN 'OUTSIDE' END"
 
 
 def fence_transition(before: str, now: str) -> str:

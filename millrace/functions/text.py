@@ -10,6 +10,8 @@ INTEGER = r"-?[0-9]++"
 NUMBER = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
 INTEGER_TYPES = ("int", "bigint")
 
+_WORD = r"\p{L}\p{Nd}"
+
 # Search indexes keep no exact-match form of a text with more code points than this.
 KEYWORD_LENGTH = 256
 
@@ -84,8 +86,8 @@ def find_keywords(text: str, keywords: Iterable[str]) -> str:
     """The sorted, lower-case ``keywords`` that stand in the text as words, in any ASCII case."""
     found = []
     for word in sorted({keyword.lower() for keyword in keywords}):
-        pattern = rf"(?i)(?={quote_pattern(word)})(?<![\p{{L}}\p{{Nd}}]){quote_pattern(word)}"
-        pattern += r"(?![\p{L}\p{Nd}])"
+        # Java's look-behind would see only half of a letter beyond U+FFFF.
+        pattern = rf"(?:\A|[^{_WORD}])(?i:{quote_pattern(word)})(?![{_WORD}])"
         found.append(f"if({text} RLIKE {literal(pattern)}, {literal(word)}, NULL)")
     return f"array_except(array({', '.join(found)}), array(string(NULL)))"
 
@@ -129,5 +131,5 @@ def stable_uuid(*parts: str) -> str:
     """A UUID that depends only on ``parts``, so that a replay gives the same one."""
     digest = f"sha2(to_json(array({', '.join(f'string({part})' for part in parts)})), 256)"
     # The two fixed digits mark an application-defined (version 8) UUID.
-    return f"regexp_replace({digest}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}}).*', " \
-        "'$1-$2-8$3-8$4-$5')"
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
+    return f"regexp_replace({digest}, '{groups}', '$1-$2-8$3-8$4-$5')"

@@ -18,7 +18,9 @@ from millrace.operators.projection import compute_once, extend
 
 ACCEPTED = "rejection IS NULL"
 REJECTED = "rejection IS NOT NULL"
-NO_REJECTION = "CAST(NULL AS struct<reason: string, detail: string>)"
+
+_REJECTION_TYPE = "struct<reason: string, detail: string>"
+NO_REJECTION = f"CAST(NULL AS {_REJECTION_TYPE})"
 
 # Spark's parsers stop at the end of the first value. Parsing "[<text>, <end mark>]" and finding
 # the mark in second place shows that the text was exactly one value.
@@ -51,7 +53,7 @@ class Field:
 
 def rejection(reason: str, detail: str) -> str:
     """A value for the ``rejection`` column."""
-    return struct(reason=literal(reason), detail=literal(detail))
+    return f"CAST({struct(literal(reason), literal(detail))} AS {_REJECTION_TYPE})"
 
 
 def reject_where(rows: DataFrame, condition: str, reason: str, detail: str) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.sql import literal
 from millrace.operators.joins import enrich
-from millrace.operators.projection import project, summarize, union_all
+from millrace.operators.projection import extend, project, summarize, union_all
+from millrace.operators.sizing import fits_broadcast
 from millrace.storage import store
 
+_JUMPS_PER_BROADCAST = 7
+
 
 @dataclass(frozen=True)
 class NodePattern:
@@ -46,35 +49,40 @@ def depths(links: DataFrame) -> DataFrame:
     ``links`` has one row per ``id`` with its ``parent`` or null. A link to an unknown node counts
     and ends the walk with ``is_complete`` false. A walk that enters a cycle has no ``depth``.
 
-    Every pass lets each unfinished walk jump to where its current node's walk has got, doubling
-    its length, so a chain of n links takes about log2(n) passes.
+    Every pass lets each unfinished walk jump to where its current node's walk has got, at least
+    doubling its length, so a chain of n links takes at most about log2(n) passes.
     """
-    walks = store(
-        project(links, "id", at="parent", depth="if(parent IS NULL, 0L, 1L)", is_complete="true"),
-        "walks",
-    )
-    finished = [walks.where("at IS NULL")]
-    n_open = walks.where("at IS NOT NULL").count()
+    first_steps = project(links, "id", at="parent", depth="bigint(at IS NOT NULL)", is_complete="true")
+    ended, unfinished, n_open = _store_walks(first_steps)
+    finished = [ended]
     while n_open:
-        unfinished = walks.where("at IS NOT NULL")
-        walks = store(_jump(unfinished, union_all(unfinished, *finished)), "walks")
-        finished.append(walks.where("at IS NULL"))
-        n_before, n_open = n_open, walks.where("at IS NOT NULL").count()
+        walks = union_all(unfinished, *finished)
+        # Jumps against a broadcast table need no shuffle, so several fit in one pass.
+        for _ in range(_JUMPS_PER_BROADCAST if fits_broadcast(walks) else 1):
+            unfinished = _jump(unfinished, walks)
+        n_before = n_open
+        ended, unfinished, n_open = _store_walks(unfinished)
+        finished.append(ended)
         # The open walk nearest to an end always finishes, so without progress none has an end.
         if n_open == n_before:
             break
-    endless = project(
-        walks.where("at IS NOT NULL"), "id", "at", depth="bigint(NULL)", is_complete="false"
-    )
+    endless = extend(unfinished, depth="bigint(NULL)", is_complete="false")
     return union_all(*finished, endless).drop("at")
 
 
+def _store_walks(walks: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The walks that have ended, those that have not, and the number of the latter."""
+    stored = store(walks, "walks")
+    unfinished = stored.where("at IS NOT NULL")
+    return stored.where("at IS NULL"), unfinished, unfinished.count()
+
+
 def _jump(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
     onward = project(walks, at="id", onward="struct(at, depth, is_complete)")
     return project(
         enrich(unfinished, onward, ["at"]),
         "id",
         at="onward.at",
-        depth="depth + coalesce(onward.depth, 0)",
-        is_complete="coalesce(onward.is_complete, false)",
+        depth="try_add(depth, if(onward IS NULL, 0, onward.depth))",
+        is_complete="if(at IS NULL, is_complete, coalesce(onward.is_complete, false))",
     )

@@ -17,6 +17,8 @@ from millrace.storage import store
 # what skew remains.
 MAX_SALTED_KEYS = 256
 _SAMPLE_FRACTION = 0.01
+# Pieces land on tasks by hash, which evens out only if there are many per task.
+_PIECES_PER_TASK = 64
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -31,33 +33,49 @@ def lookup_table(table: DataFrame) -> DataFrame:
 def enrich(events: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join events to a table that has one row per key, as a left, inner or right join.
 
-    A table within the cluster's broadcast limit is broadcast. A larger one is shuffled, with the
-    events of the busiest keys salted over all tasks. A stream cannot be sampled for those keys,
-    so there adaptive execution splits the skewed partitions of each batch.
+    A side within the cluster's broadcast limit is broadcast. Otherwise both are shuffled, with
+    the events of busy keys salted over many tasks. A stream cannot be sampled for those keys, so
+    there adaptive execution splits the skewed partitions of each batch.
     """
     on = list(on)
-    if how == "right":
-        if fits_broadcast(events):
-            return F.broadcast(events).join(table, on, how)
-        unmatched = table.join(events.select(*on).distinct(), on, "left_anti")
-        return enrich(events, table, on, "inner").unionByName(unmatched, allowMissingColumns=True)
-    if fits_broadcast(table):
+    if how != "right" and fits_broadcast(table):
         return events.join(F.broadcast(table), on, how)
     if events.isStreaming:
         return events.join(table, on, how)
+    if fits_broadcast(events):
+        if how == "left":
+            return events.join(table.join(F.broadcast(events), on, "left_semi"), on, how)
+        return F.broadcast(events).join(table, on, how)
+    if how == "right":
+        unmatched = table.join(events.select(*on).distinct(), on, "left_anti")
+        matched = _salted_join(events, table, on, "inner")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+    return _salted_join(events, table, on, how)
+
+
+def _salted_join(events: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     # Hashing the text of the key makes both sides agree even if their key types differ.
     key_hash = f"xxhash64({', '.join(f'string({column})' for column in on)})"
-    is_busy = is_in(key_hash, _busiest(events, key_hash))
-    n_salts = shuffle_partitions(events)
-    salted = extend(events, _salt=f"if({is_busy}, pmod({_row_hash(events)}, {n_salts}), 0)")
-    copies = extend(table, _salt=f"explode(sequence(0, if({is_busy}, {n_salts - 1}, 0)))")
+    salts = _salts_of_busy_keys(events, key_hash)
+    if not salts:
+        return events.join(table, on, how)
+    by_key = ", ".join(f"{key}L, {n_salts}" for key, n_salts in salts.items())
+    n_salts = f"if({is_in(key_hash, salts)}, map({by_key})[{key_hash}], 1)"
+    salted = extend(events, _salt=f"pmod({_row_hash(events)}, {n_salts})")
+    copies = extend(table, _salt=f"explode(sequence(0, {n_salts} - 1))")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _busiest(events: DataFrame, key_hash: str) -> list[int]:
+def _salts_of_busy_keys(events: DataFrame, key_hash: str) -> dict[int, int]:
+    """The number of pieces to cut each busy key into, in proportion to its share of a sample."""
     sample = project(events, key_hash=key_hash).sample(fraction=_SAMPLE_FRACTION, seed=1)
-    counts = summarize(sample, "key_hash", n="count(*)").where("n > 1")
-    return [row.key_hash for row in counts.orderBy(F.desc("n")).take(MAX_SALTED_KEYS)]
+    # The rollup's grand total comes first, under a null hash.
+    ranked = sample.rollup("key_hash").count().orderBy(F.desc("count"))
+    counts = dict(ranked.take(MAX_SALTED_KEYS + 1))
+    n_sampled = counts.pop(None, 0)
+    n_pieces = _PIECES_PER_TASK * shuffle_partitions(events)
+    salts = {key: n_pieces * count // n_sampled for key, count in counts.items()}
+    return {key: n_salts for key, n_salts in salts.items() if n_salts > 1}
 
 
 def _row_hash(rows: DataFrame) -> str:

@@ -5,7 +5,7 @@ order, and the window runs within each range. Each range is also reduced to one
 scan over the summaries gives every range the value to carry in from those before it. The cuts
 come from a sample, but they only balance the work: any cuts give the same, exact result.
 
-The input is read up to four times, so pass in stored or cached rows if they are costly to make.
+The input is read up to three times, so pass in stored or cached rows if they are costly to make.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.sql import literal, struct
-from millrace.operators.projection import extend, project, summarize
+from millrace.operators.projection import compute_once, extend, project, summarize
 from millrace.operators.sizing import estimated_bytes, shuffle_partitions
+from millrace.storage import cached
 
 MIN_RANGE_ROWS_SETTING = "spark.millrace.minRangeRows"
 MIN_RANGE_ROWS = 50_000
@@ -26,7 +27,7 @@ MIN_RANGE_ROWS = 50_000
 # Bounds what is collected (the cuts) and what is broadcast (two summaries per cut).
 MAX_CUTS = 16_384
 _SAMPLES_PER_CUT = 16
-_TYPICAL_ROW_BYTES = 64
+_SMALL_ROW_BYTES = 8
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -144,33 +145,35 @@ def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
 def _find_cuts(places: DataFrame) -> tuple[str, int]:
     """A sorted constant array of the places at which busy keys are cut, and its length."""
     min_rows = int(places.sparkSession.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))
-    if estimated_bytes(places) <= min_rows * _TYPICAL_ROW_BYTES:
+    if estimated_bytes(places) <= 2 * min_rows * _SMALL_ROW_BYTES:
         return "", 0
-    n_rows = places.count()
-    n_ranges = min(n_rows // min_rows, 8 * shuffle_partitions(places), MAX_CUTS)
-    if n_ranges < 2:
-        return "", 0
-    sample = places.sample(fraction=min(1.0, n_ranges * _SAMPLES_PER_CUT / n_rows), seed=1)
-    # Only a key that fills a whole stride of the sorted sample is worth cutting.
-    last = _SAMPLES_PER_CUT - 1
-    chosen = project(
-        summarize(sample, sorted="sort_array(collect_list(_place))"),
-        cuts=f"""filter(sorted, (place, i) ->
-            pmod(i, {_SAMPLES_PER_CUT}) = {last} AND place.key = sorted[i - {last}].key)""",
-    )
-    text, n_cuts = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()
+    with cached(places.sample(fraction=min(1.0, _SAMPLES_PER_CUT / min_rows), seed=1)) as sample:
+        n_sampled = sample.count()
+        if n_sampled < 2 * _SAMPLES_PER_CUT:
+            return "", 0
+        n_wanted = min(8 * shuffle_partitions(places), MAX_CUTS) * _SAMPLES_PER_CUT
+        thinned = sample.sample(fraction=min(1.0, n_wanted / n_sampled), seed=2**32)
+        # Only a key that fills a whole stride of the sorted sample is worth cutting.
+        last = _SAMPLES_PER_CUT - 1
+        chosen = project(
+            summarize(thinned, sorted="sort_array(collect_list(_place))"),
+            cuts=f"""filter(sorted, (place, i) ->
+                pmod(i, {_SAMPLES_PER_CUT}) = {last} AND place.key = sorted[i - {last}].key)""",
+        )
+        text, n_cuts = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()
     data_type = chosen.schema["cuts"].dataType.simpleString()
     return f"sort_array(from_json({literal(text)}, {literal(data_type)}))", n_cuts
 
 
 def _number_ranges(rows: DataFrame, cuts: str, n_cuts: int) -> DataFrame:
     """Add ``_range``, the number of cuts at or before each row, by binary search."""
-    rows = extend(rows, _range="0")
+    rows = extend(rows, _passed="0")
     for level in reversed(range(n_cuts.bit_length())):
         step = 1 << level
-        reached = f"get({cuts}, _range + {step - 1}) <= _place"
-        rows = extend(rows, _range=f"_range + if({reached}, {step}, 0)")
-    return rows
+        reached = f"get({cuts}, _passed + {step - 1}) <= _place"
+        rows = extend(rows, _passed=f"_passed + if({reached}, {step}, 0)")
+    # A filter pushed through the steps would double in size at each of them.
+    return compute_once(rows, "_range", "_passed").drop("_passed")
 
 
 def _carries(ranged: DataFrame, cuts: str, scan: _Scan) -> DataFrame:

@@ -15,7 +15,8 @@ from millrace.operators.routing import route_by_regex
 from millrace.sinks.tables import AppendTable, KeyedTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.tables import Tables, read_raw_table
-from millrace.streaming.job import Job, Workspace, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job, Workspace
 
 PERSON_TOPIC = "customer.cdc_demo.person"
 ADDRESS_TOPIC = "customer.cdc_demo.address"

@@ -19,7 +19,8 @@ from millrace.plans.fleet.model import unsafe_events
 from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.tables import Tables
-from millrace.streaming.job import Job, Workspace, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job, Workspace
 from millrace.streaming.running import RunningValue
 from millrace.streaming.windows import UpdatedTable, materialize
 

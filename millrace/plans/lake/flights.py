@@ -13,7 +13,8 @@ from millrace.sources.files import read_lines, register_external_table
 from millrace.sources.landing import FILE_NAME, file_lines, select_files
 from millrace.sources.tables import Tables, spread
 from millrace.storage import Location
-from millrace.streaming.job import Job, Workspace, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job, Workspace
 
 # The columns of a flight file, in order.
 _FLIGHT_COLUMNS = """year int, month int, day_of_month int, day_of_week int, dep_time int,

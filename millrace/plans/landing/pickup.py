@@ -16,7 +16,8 @@ from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import to_records
 from millrace.sources.landing import FILE_NAME, check_csv, csv_rows, file_lines, select_files
 from millrace.sources.tables import Tables
-from millrace.streaming.job import Job, Workspace, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job, Workspace
 
 SPOOL_COLUMNS = ("sensor_id", "reading_time", "reading_type", "reading_value", "note")
 

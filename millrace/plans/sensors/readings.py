@@ -20,7 +20,8 @@ from millrace.operators.serving import to_points
 from millrace.sinks.tables import AppendTable, KeyedTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.tables import Tables
-from millrace.streaming.job import Job, Workspace, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job, Workspace
 
 DEVICE_FIELDS = (
     Field("ts"),

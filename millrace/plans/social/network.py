@@ -8,6 +8,7 @@ from millrace.functions.sql import first_match, literal
 from millrace.operators.changelog import LOG_ORDER, first_row, latest_row
 from millrace.operators.decoding import DOCUMENT, parse_json
 from millrace.operators.graph import NodePattern, depths, match_edges
+from millrace.operators.joins import lookup_table
 from millrace.operators.projection import project, summarize
 from millrace.plans.social.firehose import (
     ACCOUNT,
@@ -64,7 +65,7 @@ def account_graph(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         labels=f"if(any(collection = {literal(POST)}), array('Account', 'Author'), array('Account'))",
         display_name=f"max(display_name) FILTER (WHERE {own_profile})",
     )
-    return nodes, edges
+    return lookup_table(nodes), edges
 
 
 def social_follow_match(

@@ -29,7 +29,8 @@ from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.files import AVRO
 from millrace.sources.tables import Tables, read_raw_table
-from millrace.streaming.job import Job, Workspace, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job, Workspace
 from millrace.streaming.windows import UpdatedTable
 
 _TEXT = DOCUMENT.string(f"{CONTENT_PATH}.text")

@@ -48,8 +48,7 @@ class VersionedTable:
         if versions := self.versions():
             loads = loads.where(f"load_no > {versions[-1]}")
         draft = self.folder.draft()
-        screened = self._screen(loads).hint("rebalance", "load_no", "kind")
-        screened.write.partitionBy("load_no", "kind").parquet(draft.path)
+        self._screen(loads).write.partitionBy("load_no", "kind").parquet(draft.path)
         for load_no in _numbers(draft, "load_no"):
             version = self.folder / f"load_no={load_no}"
             (draft / f"load_no={load_no}").publish_as(version)

@@ -45,10 +45,9 @@ SCHEMAS = {
         l_shipdate timestamp_ntz""",
 }
 
-# Below the first size a shuffle costs more than it saves; above the second, per core, a table
-# has enough row groups for every core.
+# Below this size a shuffle costs more than parsing on more cores saves.
 _SPREAD_FROM_BYTES = 512 << 10
-_SPREAD_UP_TO_BYTES = 32 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
@@ -82,20 +81,30 @@ def stream_table(
 
 
 def spread(rows: DataFrame, data: Tables, name: str) -> DataFrame:
-    """Deal rows of the table ``name`` out to all cores, if it has too few blocks to occupy them.
+    """Deal rows of the table ``name`` out to all cores, if it has too few row groups to occupy them.
 
-    Worth doing ahead of costly parsing. Rows are dealt by their first two columns.
+    Worth doing ahead of costly parsing; a large table is never shuffled for it. Rows are dealt
+    by their first two columns.
     """
+    if isinstance(data, Mapping):
+        return rows
     spark = rows.sparkSession
-    table = read_table(spark, data, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.isStreaming or not (
-        _SPREAD_FROM_BYTES < estimated_bytes(table) < cores * _SPREAD_UP_TO_BYTES
-    ):
+    table, cores = read_table(spark, data, name), spark.sparkContext.defaultParallelism
+    if not _SPREAD_FROM_BYTES < estimated_bytes(table) < cores * _ROW_GROUP_BYTES:
+        return rows
+    files = table.inputFiles()
+    if len(files) * _row_groups(spark, files[0]) >= cores:
         return rows
     return rows.repartition(cores, *rows.columns[:2])
 
 
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    apache = spark._jvm.org.apache
+    path = apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    footer = apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    return footer.getBlocks().size()
+
+
 def read_raw_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
     """Like ``read_table``, for a table whose payloads are about to be parsed on all cores."""
     return spread(read_table(spark, data, name), data, name)

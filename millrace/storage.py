@@ -5,6 +5,8 @@ from __future__ import annotations
 import copy
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,3 +111,12 @@ def store(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     path = scratch_folder(spark, purpose).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are read several times. Blocks lost with an executor are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -10,7 +10,8 @@ from millrace.operators.changelog import LOG_ORDER
 from millrace.operators.joins import enrich_as_of
 from millrace.operators.projection import extend
 from millrace.sinks.tables import AppendTable
-from millrace.streaming.job import Job, cached
+from millrace.storage import cached
+from millrace.streaming.job import Job
 
 
 def join_changelog(

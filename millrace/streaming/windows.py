@@ -13,7 +13,7 @@ from millrace.operators.changelog import latest_row
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.windows import WINDOW, add_counts, assign_windows
 from millrace.sinks.tables import KeyedTable
-from millrace.storage import Location
+from millrace.storage import Location, cached
 from millrace.streaming.job import Job
 from millrace.streaming.running import RunningValue
 
@@ -88,13 +88,12 @@ def counts_with_grace(
         job.folder / "clocks", ["partition_no"], ["log_offset"], "_event_ms", "_stream_ms"
     )
     too_late = f"coalesce(_stream_ms >= try_add(win_end, {millis(grace)}), false)"
+    tallies = {"nof": f"count_if(NOT {too_late})", "n_too_late": f"count_if({too_late})"}
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        windowed = assign_windows(clock.advance(batch, batch_id), "_event_ms", size)
-        counts = summarize(
-            windowed, *groups, nof=f"count_if(NOT {too_late})", n_too_late=f"count_if({too_late})"
-        )
-        table.upsert_merged(counts, batch_id)
+        with cached(batch):
+            windowed = assign_windows(clock.advance(batch, batch_id), "_event_ms", size)
+            table.upsert_merged(summarize(windowed, *groups, **tallies), batch_id)
 
     timed = project(events, "partition_no", "log_offset", *keys, _event_ms=epoch_ms)
     job.each_batch(timed.where("_event_ms IS NOT NULL"), count, "counts")

@@ -1,17 +1,22 @@
-"""Finding the test tables, and comparing results with DuckDB's."""
+"""Building small inputs, finding the test tables, and comparing results with DuckDB's."""
 
 from __future__ import annotations
 
 import json
 import os
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.sources.tables import SCHEMAS
 
@@ -38,9 +43,13 @@ def query(folder: str, sql: str) -> pa.Table:
     return _connection(str(folder)).sql(sql).to_arrow_table()
 
 
-def _comparable(value: object) -> object:
+def _without_zone(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def _comparable(value: object) -> object:
     if isinstance(value, float):
         return f"{value + 0.0:.12g}"
     if isinstance(value, str) and value.startswith("{"):
@@ -48,7 +57,7 @@ def _comparable(value: object) -> object:
             return json.dumps(json.loads(value, parse_float=_json_number), sort_keys=True)
         except ValueError:
             return value
-    return value
+    return _without_zone(value)
 
 
 def _json_number(text: str) -> float | int:
@@ -77,7 +86,68 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples in a fixed order, nulls first."""
-    collected = (frame.selectExpr(*columns) if columns else frame).collect()
-    return sorted(map(tuple, collected), key=lambda row: [(v is not None, v) for v in row])
+def in_order(values: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first."""
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with times in UTC."""
+    table = (result.selectExpr(*columns) if columns else result).toArrow()
+    return in_order(zip(*(map(_without_zone, column.to_pylist()) for column in table.columns)))
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Times without a zone are UTC."""
+    spark_schema = StructType.fromDDL(schema)
+    records = [dict(zip(spark_schema.names, row, strict=True)) for row in values]
+    table = pa.Table.from_pylist(records, to_arrow_schema(spark_schema))
+    return spark.createDataFrame(table, spark_schema)
+
+
+def evaluate(spark: SparkSession, expression: str, data_type: str, values: Iterable) -> list:
+    """The result of an expression over the column ``v`` for each of ``values``."""
+    inputs = frame(spark, f"number int, v {data_type}", enumerate(values))
+    # The shuffle makes Spark generate code, where it would interpret a query over local rows.
+    results = inputs.repartition(1).selectExpr("number", f"{expression} AS result")
+    return [result for _, result in rows(results)]
+
+
+def write_table(folder: Path, name: str, values: Iterable[dict], part: int = 0) -> None:
+    """Add a file to an input table. Columns that a row does not name are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    land(folder, name, pa.Table.from_pylist(list(values), schema), part)
+
+
+def land(folder: Path, name: str, table: pa.Table, part: int) -> None:
+    """Add a file to an input table, dated so that streams read the parts in order."""
+    path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}.tmp")
+    pq.write_table(table, hidden)
+    os.utime(hidden, (1_700_000_000 + part,) * 2)
+    hidden.rename(path)
+
+
+def forget_last_commits(workspace: Path) -> None:
+    """Leave every stream as a crash would between writing its last batch and committing it."""
+    for commits in workspace.glob("*/checkpoints/*/commits"):
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
