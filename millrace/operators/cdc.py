@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.sql import first_match, is_in, literal, struct
 from millrace.operators.changelog import LOG_ORDER, first_row, latest_row
-from millrace.operators.decoding import DOCUMENT, Field, parse_json, read_object, rejection
+from millrace.operators.decoding import (
+    DOCUMENT,
+    NOT_JSON_OBJECT,
+    Field,
+    parse_json,
+    read_object,
+    rejection,
+)
 from millrace.operators.projection import extend, project
 
 # Snapshot read, insert, update and delete.
@@ -43,7 +50,7 @@ def parse_change_events(
         after_json=DOCUMENT.text("after"),
     )
     faults = [
-        (f"NOT {DOCUMENT.is_object()}", rejection("not_json_object", "unreadable envelope")),
+        (f"NOT {DOCUMENT.is_object()}", NOT_JSON_OBJECT),
         (f"{is_in('op', OPERATIONS)} IS NOT TRUE", rejection("no_change", "no known operation")),
         ("lsn IS NULL", rejection("missing_field", "no log position")),
         ("row_id IS NULL", rejection("missing_field", "no row id")),

@@ -56,6 +56,9 @@ def rejection(reason: str, detail: str) -> str:
     return f"CAST({struct(literal(reason), literal(detail))} AS {_REJECTION_TYPE})"
 
 
+NOT_JSON_OBJECT = rejection("not_json_object", "the payload is not one whole JSON object")
+
+
 def reject_where(rows: DataFrame, condition: str, reason: str, detail: str) -> DataFrame:
     """Mark the rows that meet ``condition`` as rejected. An earlier rejection stands."""
     verdict = f"if({condition}, {rejection(reason, detail)}, NULL)"
@@ -75,7 +78,8 @@ def parse_json(rows: DataFrame, text: str) -> DataFrame:
     The document is null unless the text is exactly one JSON value.
     """
     column = DOCUMENT.column
-    parsed = compute_once(rows, column, f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
+    marked = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
+    parsed = compute_once(rows, column, f"try_parse_json({marked})")
     whole = f"try_variant_get({column}, '$[1]', 'string') = '{_END_MARK}'"
     return extend(parsed, **{column: f"if({whole}, {column}, NULL)"})
 
@@ -125,8 +129,7 @@ def decode_json(
         parsed, document = _parse_json_caseless(rows, text), _CASELESS_DOCUMENT
     else:
         parsed, document = parse_json(rows, text), DOCUMENT
-    not_object = rejection("not_json_object", "the payload is not one whole JSON object")
-    checks = [(f"NOT {document.is_object()}", not_object)]
+    checks = [(f"NOT {document.is_object()}", NOT_JSON_OBJECT)]
     for field in fields:
         checks += _field_checks(field, document.is_present(field.source))
     typed = extend(parsed, **read_fields(fields, document=document))

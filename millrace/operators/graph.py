@@ -52,7 +52,9 @@ def depths(links: DataFrame) -> DataFrame:
     Every pass lets each unfinished walk jump to where its current node's walk has got, at least
     doubling its length, so a chain of n links takes at most about log2(n) passes.
     """
-    first_steps = project(links, "id", at="parent", depth="bigint(at IS NOT NULL)", is_complete="true")
+    first_steps = project(
+        links, "id", at="parent", depth="bigint(parent IS NOT NULL)", is_complete="true"
+    )
     ended, unfinished, n_open = _store_walks(first_steps)
     finished = [ended]
     while n_open:

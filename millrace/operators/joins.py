@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sql import identifier, is_in, struct
 from millrace.operators.ordered import last_known
-from millrace.operators.projection import extend, project, summarize
+from millrace.operators.projection import extend, project
 from millrace.operators.sizing import fits_broadcast, shuffle_partitions
 from millrace.storage import store
 
@@ -112,5 +112,5 @@ def enrich_as_of(
     lookups = extend(events, _time=event_time, _is_event="true", _tie=_row_hash(events))
     timeline = lookups.unionByName(changes, allowMissingColumns=True)
     order = ["_time", "_is_event", "_version_order", "_tie"]
-    seen = last_known(timeline, on, order, "_version", "_version").where("_is_event")
+    seen = last_known(timeline, on, order, _version="_version").where("_is_event")
     return project(seen, *map(identifier, events.columns), f"_version.{value}")

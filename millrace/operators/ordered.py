@@ -16,11 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sql import literal, struct
+from millrace.functions.sql import identifier, literal, struct
 from millrace.operators.projection import compute_once, extend, project, summarize
 from millrace.operators.sizing import estimated_bytes, shuffle_partitions
 from millrace.storage import cached
 
+Columns = Sequence[str]
+
 MIN_RANGE_ROWS_SETTING = "spark.millrace.minRangeRows"
 MIN_RANGE_ROWS = 50_000
 
@@ -35,7 +37,7 @@ _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 @dataclass(frozen=True)
 class _Scan:
-    """How a running value of ``_value`` is computed in pieces."""
+    """How a running value is computed in pieces. ``#`` stands for the number of the value."""
 
     within_range: str
     range_summary: str
@@ -44,95 +46,87 @@ class _Scan:
 
 
 _SUM = _Scan(
-    within_range=f"sum(_value) OVER ({{window}} {_UP_TO_HERE})",
-    range_summary="sum(_value)",
-    over_summaries="sum(_summary)",
-    with_carry="coalesce(_running + _carry, _running, _carry)",
+    within_range=f"sum(_value#) OVER ({{window}} {_UP_TO_HERE})",
+    range_summary="sum(_value#)",
+    over_summaries="sum(_summary#)",
+    with_carry="coalesce(_running# + _carry#, _running#, _carry#)",
 )
 _MAX = _Scan(
-    within_range=f"max(_value) OVER ({{window}} {_UP_TO_HERE})",
-    range_summary="max(_value)",
-    over_summaries="max(_summary)",
-    with_carry="greatest(_running, _carry)",
+    within_range=f"max(_value#) OVER ({{window}} {_UP_TO_HERE})",
+    range_summary="max(_value#)",
+    over_summaries="max(_summary#)",
+    with_carry="greatest(_running#, _carry#)",
 )
 _LAST_KNOWN = _Scan(
-    within_range=f"last(_value, true) OVER ({{window}} {_UP_TO_HERE})",
-    range_summary="max_by(_value, _place) FILTER (WHERE _value IS NOT NULL)",
-    over_summaries="last(_summary, true)",
-    with_carry="coalesce(_running, _carry)",
+    within_range=f"last(_value#, true) OVER ({{window}} {_UP_TO_HERE})",
+    range_summary="max_by(_value#, _place) FILTER (WHERE _value# IS NOT NULL)",
+    over_summaries="last(_summary#, true)",
+    with_carry="coalesce(_running#, _carry#)",
 )
 # The struct tells a previous row whose value is null from no previous row.
 _PREVIOUS = _Scan(
-    within_range="lag(struct(_value)) OVER ({window})",
-    range_summary="max_by(struct(_value), _place)",
-    over_summaries="last(_summary)",
-    with_carry="coalesce(_running, _carry)._value",
+    within_range="lag(struct(_value#)) OVER ({window})",
+    range_summary="max_by(struct(_value#), _place)",
+    over_summaries="last(_summary#)",
+    with_carry="coalesce(_running#, _carry#)._value#",
 )
 
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and including each row."""
-    return _scan(rows, keys, order, value, name, _SUM)
+def running_sum(rows: DataFrame, keys: Columns, order: Columns, /, **values: str) -> DataFrame:
+    """Add the sum of each of ``values`` over the key's rows up to and including each row."""
+    return _scan(rows, keys, order, values, _SUM)
 
 
-def running_count(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
+def running_count(rows: DataFrame, keys: Columns, order: Columns, name: str) -> DataFrame:
     """Number each key's rows from 1."""
-    return running_sum(rows, keys, order, "1L", name)
+    return _scan(rows, keys, order, {name: "1L"}, _SUM)
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the highest ``value`` among the key's rows up to and including each row."""
-    return _scan(rows, keys, order, value, name, _MAX)
+def running_max(rows: DataFrame, keys: Columns, order: Columns, /, **values: str) -> DataFrame:
+    """Add the highest of each of ``values`` among the key's rows up to and including each row."""
+    return _scan(rows, keys, order, values, _MAX)
 
 
-def last_known(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the last ``value`` that is not null among the key's rows up to and including each row."""
-    return _scan(rows, keys, order, value, name, _LAST_KNOWN)
+def last_known(rows: DataFrame, keys: Columns, order: Columns, /, **values: str) -> DataFrame:
+    """Add each of ``values``, with nulls filled from the key's last row that had one."""
+    return _scan(rows, keys, order, values, _LAST_KNOWN)
 
 
-def previous_value(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, back: int = 1
-) -> DataFrame:
-    """Add ``value`` as it was ``back`` rows earlier for the same key, or null."""
-    rows = extend(rows, **{name: value})
-    for _ in range(back):
-        rows = _scan(rows, keys, order, name, name, _PREVIOUS)
-    return rows
+def previous_value(rows: DataFrame, keys: Columns, order: Columns, /, **values: str) -> DataFrame:
+    """Add each of ``values`` as it was in the key's row before. Apply it again to look further."""
+    return _scan(rows, keys, order, values, _PREVIOUS)
 
 
 def _scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, scan: _Scan
+    rows: DataFrame, keys: Columns, order: Columns, values: dict[str, str], scan: _Scan
 ) -> DataFrame:
+    numbers = [str(number) for number in range(len(values))]
+
+    def each(prefix: str, template: str) -> dict[str, str]:
+        return {prefix + number: template.replace("#", number) for number in numbers}
+
+    def within(part: DataFrame, groups: Columns) -> DataFrame:
+        window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
+        running = each("_running", scan.within_range)
+        return extend(part, **{name: text.format(window=window) for name, text in running.items()})
+
     place = _place(rows, keys, order)
     cuts, n_cuts = _find_cuts(project(rows, _place=place))
-    valued = extend(rows, _value=value)
+    valued = extend(rows, **dict(zip(each("_value", ""), values.values())))
     if n_cuts:
         ranged = _number_ranges(extend(valued, _place=place), cuts, n_cuts)
-        scanned = _scan_within(ranged.drop("_place"), [*keys, "_range"], order, scan)
-        same_range = f"_range = _carry_range AND {place}.key = _carry_key"
-        carried = scanned.join(F.broadcast(_carries(ranged, cuts, scan)), F.expr(same_range), "left")
+        summaries = each("_summary", scan.range_summary)
+        totals = each("_carry", scan.over_summaries)
+        carries = F.broadcast(_carries(ranged, cuts, summaries, totals))
+        same_range = F.expr(f"_range = _carry_range AND {place}.key = _carry_key")
+        scanned = within(ranged.drop("_place"), [*keys, "_range"]).join(carries, same_range, "left")
     else:
-        carried = extend(_scan_within(valued, keys, order, scan), _carry="NULL")
-    helpers = ("_value", "_running", "_range", "_carry", "_carry_range", "_carry_key")
-    return extend(carried, **{name: scan.with_carry}).drop(*helpers)
+        scanned = extend(within(valued, keys), **each("_carry", "NULL"))
+    kept = [identifier(column) for column in rows.columns if column not in values]
+    return project(scanned, *kept, **dict(zip(values, each("", scan.with_carry).values())))
 
 
-def _scan_within(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], scan: _Scan
-) -> DataFrame:
-    window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
-    return extend(rows, _running=scan.within_range.format(window=window))
-
-
-def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
+def _place(rows: DataFrame, keys: Columns, order: Columns) -> str:
     """A row's key and order as one comparable value that survives being written as JSON."""
     types = [data_type for _, data_type in rows.selectExpr(*keys, *order).dtypes]
     parts = [
@@ -176,16 +170,14 @@ def _number_ranges(rows: DataFrame, cuts: str, n_cuts: int) -> DataFrame:
     return compute_once(rows, "_range", "_passed").drop("_passed")
 
 
-def _carries(ranged: DataFrame, cuts: str, scan: _Scan) -> DataFrame:
+def _carries(
+    ranged: DataFrame, cuts: str, summaries: dict[str, str], totals: dict[str, str]
+) -> DataFrame:
     """What each range of a cut key carries in: at most one row on either side of every cut."""
     is_cut = f"_place.key = get({cuts}, _range).key OR _place.key = get({cuts}, _range - 1).key"
-    summaries = summarize(
-        extend(ranged.where(is_cut), _carry_key="_place.key", _carry_range="_range"),
-        "_carry_key",
-        "_carry_range",
-        _summary=scan.range_summary,
-    )
-    earlier = f"PARTITION BY _carry_key ORDER BY _carry_range {_BEFORE_HERE}"
-    return project(
-        summaries, "_carry_key", "_carry_range", _carry=f"{scan.over_summaries} OVER ({earlier})"
+    ranges = summarize(
+        ranged.where(is_cut), "_range AS _carry_range", "_place.key AS _carry_key", **summaries
     )
+    earlier = f"OVER (PARTITION BY _carry_key ORDER BY _carry_range {_BEFORE_HERE})"
+    carried = {name: f"{total} {earlier}" for name, total in totals.items()}
+    return project(ranges, "_carry_key", "_carry_range", **carried)

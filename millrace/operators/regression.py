@@ -103,4 +103,5 @@ def regression_metrics(rows: DataFrame, label: str, models: Sequence[LinearModel
         for error in errors
     )
     totals = summarize(extend(rows, **errors), scores=f"array({', '.join(scores)})")
-    return totals.selectExpr("posexplode(scores) AS (model_no, score)").select("model_no", "score.*")
+    by_model = totals.selectExpr("posexplode(scores) AS (model_no, score)")
+    return by_model.selectExpr("model_no", "score.*")

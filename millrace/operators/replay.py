@@ -17,7 +17,8 @@ _SECONDS = r"[0-9]++(?:\.[0-9]{1,3})?"
 
 def _with_millis(rows: DataFrame, seconds: str) -> DataFrame:
     # Doubles hold whole milliseconds exactly far beyond the year 9999, and cannot overflow a sum.
-    return extend(rows.where(matches(seconds, _SECONDS)), _ms=f"rint(try_cast({seconds} AS double) * 1000)")
+    readable = rows.where(matches(seconds, _SECONDS))
+    return extend(readable, _ms=f"rint(try_cast({seconds} AS double) * 1000)")
 
 
 def _with_event_time(rows: DataFrame, zero_ms: int) -> DataFrame:
@@ -29,11 +30,18 @@ def rebase_gaps(
     rows: DataFrame, series: Sequence[str], order: Sequence[str], gap: str, anchor: datetime
 ) -> DataFrame:
     """Add ``event_time``: the anchor plus the series' gaps so far. Unreadable gaps are dropped."""
-    elapsed = running_sum(_with_millis(rows, gap), series, order, "_ms", "_ms")
+    elapsed = running_sum(_with_millis(rows, gap), series, order, _ms="_ms")
     return _with_event_time(elapsed, millis(anchor))
 
 
-def rebase_offsets(rows: DataFrame, offset: str, start: datetime, skip: timedelta) -> DataFrame:
-    """Cut the first ``skip`` of a recording, and add ``event_time`` so the rest plays from ``start``."""
-    kept = _with_millis(rows, offset).where(f"_ms >= {millis(skip)}")
-    return _with_event_time(kept, millis(start) - millis(skip))
+def rebase_offsets(
+    rows: DataFrame, offset: str, start: datetime, forward: timedelta, *, keep_passed: bool = False
+) -> DataFrame:
+    """Add ``event_time`` so that a recording, wound ``forward``, plays on from ``start``.
+
+    The rows that were wound past are dropped, or with ``keep_passed`` dated before the start.
+    """
+    timed = _with_millis(rows, offset)
+    if not keep_passed:
+        timed = timed.where(f"_ms >= {millis(forward)}")
+    return _with_event_time(timed, millis(start) - millis(forward))

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql import first_match, identifier, is_in, literal, struct
 from millrace.functions.records import last_header
+from millrace.functions.sql import first_match, identifier, is_in, literal, struct
 from millrace.functions.text import capture, split_at
-from millrace.operators.decoding import DOCUMENT, parse_json, reject_where
+from millrace.operators.decoding import DOCUMENT, NOT_JSON_OBJECT, parse_json
 from millrace.operators.projection import extend
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -36,8 +36,7 @@ def chain(records: DataFrame, steps: Sequence[tuple[str, Transform]]) -> DataFra
 def open_json(records: DataFrame, text: str) -> DataFrame:
     """Make ``msg_value`` the fields of the JSON object in ``text``, and reject anything else."""
     opened = extend(parse_json(records, text), msg_value=DOCUMENT.members()).drop(DOCUMENT.column)
-    detail = "the payload is not one whole JSON object"
-    return reject_where(opened, "msg_value IS NULL", "not_json_object", detail)
+    return extend(opened, rejection=f"if(msg_value IS NULL, {NOT_JSON_OBJECT}, NULL)")
 
 
 def _has_schema(records: DataFrame, side: str = "msg_value") -> bool:

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.sql import is_in, literal
+from millrace.functions.sql import is_in, literal, struct
 from millrace.functions.times import from_epoch
 from millrace.operators import cdc
 from millrace.operators.changelog import LOG_ORDER
-from millrace.operators.decoding import ACCEPTED, REJECTED, Field, split_rejected
+from millrace.operators.decoding import ACCEPTED, Field
 from millrace.operators.joins import enrich, lookup_table
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.routing import route_by_regex
-from millrace.sinks.tables import AppendTable, KeyedTable
-from millrace.sinks.topics import LOG_POSITION, to_records
+from millrace.sinks.tables import KeyedTable
+from millrace.sinks.topics import LOG_POSITION, storable_topic, to_records
 from millrace.sources.tables import Tables, read_raw_table
-from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
 
 PERSON_TOPIC = "customer.cdc_demo.person"
@@ -56,7 +55,7 @@ def cdc_parse_events(
             ["topic AS source_topic", *LOG_POSITION],
             topic="'change_events'",
             key="row_id",
-            value=f"struct({', '.join(header)}, committed_ms, captured_ms, before, after)",
+            value=struct(*header, "committed_ms", "captured_ms", "before", "after"),
             raw="envelope",
         )
         topics = job.publish(records)
@@ -84,20 +83,14 @@ def cdc_route_topics(
     with Job(spark, data, workspace, "cdc_route_topics") as job:
         records = to_records(
             route_by_regex(job.stream("cdc_events"), pattern, replacement),
-            ["topic AS source_topic", *LOG_POSITION],
-            topic="out_topic",
+            ["topic AS source_topic", *LOG_POSITION, "out_topic"],
+            topic=storable_topic("out_topic"),
             key="msg_key",
             value="envelope",
         )
         topics = job.publish(records)
-    return project(
-        topics.read(),
-        "source_topic AS topic",
-        *LOG_POSITION,
-        # A folder name cannot hold empty text, which reads back as null.
-        out_topic="coalesce(topic, '')",
-        msg_key="msg_key",
-        envelope="msg_value",
+    return topics.read().selectExpr(
+        "source_topic AS topic", *LOG_POSITION, "out_topic", "msg_key", "msg_value AS envelope"
     )
 
 
@@ -115,7 +108,7 @@ def cdc_unwrap_addresses(
             LOG_POSITION,
             topic="'address'",
             key="string(id)",
-            value=f"struct(id, person_id, {', '.join(ADDRESS_TEXTS)}, modified_at)",
+            value=struct("id", "person_id", *ADDRESS_TEXTS, "modified_at"),
         )
         topics = job.publish(records)
     return topics.published().selectExpr(*LOG_POSITION, "msg_key", "msg_value.*").drop("id")
@@ -128,17 +121,9 @@ def cdc_person_replica(
     change = ("row_id", *cdc.CHANGE_ORDER, "op", "after")
     with Job(spark, data, workspace, "cdc_person_replica") as job:
         replica = KeyedTable(job.folder / "replica", cdc.last_changes)
-        set_aside = AppendTable(job.folder / "rejected")
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                good, bad = split_rejected(batch)
-                replica.upsert(good.selectExpr(*change), batch_id)
-                set_aside.append(bad.selectExpr(*LOG_POSITION, "rejection.*", "envelope"), batch_id)
-
         events = parse_topic(job.raw_stream("cdc_events"), PERSON_TOPIC)
-        kept_text = f"if({REJECTED}, envelope, NULL)"
-        job.each_batch(project(events, *change, "rejection", envelope=kept_text), apply)
+        changes = events.selectExpr(*change, "rejection", "envelope")
+        job.each_accepted_batch(changes, replica.upsert, raw="envelope")
     return project(
         cdc.unwrap(replica.read()),
         "id AS person_id",

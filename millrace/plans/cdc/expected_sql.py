@@ -76,8 +76,9 @@ CDC_CHANGED_COLUMNS = f"""
 WITH {CHANGE_EVENTS}, updates AS (
     FROM events WHERE topic = {_PERSON} AND op = 'u' AND json_type(before) = 'OBJECT'
     QUALIFY {_FIRST_DELIVERY})
-SELECT row_id AS person_id, lsn, column_name, before ->> column_name AS old_value,
-       after ->> column_name AS new_value
+SELECT row_id AS person_id, lsn, column_name,
+       if(json_type(before -> column_name) = 'VARCHAR', before ->> column_name, NULL) AS old_value,
+       if(json_type(after -> column_name) = 'VARCHAR', after ->> column_name, NULL) AS new_value
 FROM (SELECT *, unnest(['title', 'first_name', 'last_name', 'email']) AS column_name FROM updates)
 WHERE old_value IS DISTINCT FROM new_value
 """

@@ -8,13 +8,12 @@ from millrace.functions.sql import first_match, is_in, literal
 from millrace.functions.text import stable_uuid
 from millrace.functions.times import from_epoch
 from millrace.operators import cdc
-from millrace.operators.changelog import LOG_ORDER
 from millrace.operators.decoding import ACCEPTED
 from millrace.operators.projection import project
 from millrace.operators.routing import route_by_template
 from millrace.plans.cdc.capture import ADDRESS_TOPIC, PERSON_TOPIC, ROW_FIELDS
 from millrace.sinks.tables import AppendTable
-from millrace.sinks.topics import IS_PUBLISHED, to_records
+from millrace.sinks.topics import IS_PUBLISHED, storable_topic, to_records
 from millrace.sources.tables import Tables, read_raw_table
 from millrace.streaming.job import Job, Workspace
 
@@ -36,8 +35,8 @@ def outbox_route(
         def relay(batch: DataFrame, batch_id: int) -> None:
             records = to_records(
                 route_by_template(batch.distinct(), "event_type", template),
-                ["event_id", "created_at AS event_ts"],
-                topic="out_topic",
+                ["event_id", "created_at AS event_ts", "out_topic"],
+                topic=storable_topic("out_topic"),
                 key="aggregate_id",
                 value="payload_json",
                 raw="payload_json",
@@ -46,7 +45,7 @@ def outbox_route(
 
         job.each_batch(job.stream("outbox_events"), relay)
     published = topics.read().where(IS_PUBLISHED)
-    return published.selectExpr("event_id", "topic AS out_topic", "msg_key", "msg_value", "event_ts")
+    return published.selectExpr("event_id", "out_topic", "msg_key", "msg_value", "event_ts")
 
 
 def outbox_from_changes(
@@ -63,20 +62,20 @@ def outbox_from_changes(
         (f"topic = {literal(topic)} AND op = {literal(op)}", literal(name))
         for name, (topic, op) in EVENT_CAUSES.items()
     )
-    caused = project(
+    candidates = project(
         changes,
+        "topic",
         "row_id",
-        "lsn",
-        *LOG_ORDER,
+        *cdc.CHANGE_ORDER,
         event_type=event_type,
         aggregate_id=f"if(topic = {literal(PERSON_TOPIC)}, row_id, after.person_id)",
         created_at=from_epoch("committed_ms", "millis"),
-        payload_json="after_json",
-    ).where("event_type IS NOT NULL")
-    identity = ("event_type", "row_id", "lsn")
-    events = cdc.first_deliveries(caused, ["event_type", "row_id"]).selectExpr(
-        *identity, f"{stable_uuid(*identity)} AS event_id", "aggregate_id", "created_at", "payload_json"
+        payload_json="if(event_type IS NULL, NULL, after_json)",
     )
+    caused = cdc.first_deliveries(candidates, ["row_id", "topic"]).where("event_type IS NOT NULL")
+    identity = ("event_type", "row_id", "lsn")
+    event_id = f"{stable_uuid(*identity)} AS event_id"
+    events = caused.selectExpr(*identity, event_id, "aggregate_id", "created_at", "payload_json")
     outbox = AppendTable(job.folder / "outbox")
     outbox.append_new(events, outbox.next_batch_id(), ["event_id"])
     return outbox.read()

@@ -18,6 +18,17 @@ def json_of(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN {text}::JSON END"
 
 
+def last_of_each_name(doc: str, fold: str = "") -> str:
+    """An object in which a name given twice has its last value, where DuckDB takes the first.
+
+    ``fold`` names a function to apply to the names first. Anything but an object gives null.
+    """
+    members = f"SELECT {fold}(key) AS name, arg_max(value, id) AS last FROM json_each({doc})"
+    members += " WHERE key IS NOT NULL GROUP BY name"
+    rebuilt = f"(SELECT json_group_object(name, last) FROM ({members}))"
+    return f"CASE WHEN json_type({doc}) = 'OBJECT' THEN coalesce({rebuilt}, '{{}}') END"
+
+
 def json_text(doc: str, path: str, *types: str) -> str:
     """The text of a JSON value of one of DuckDB's JSON ``types``, by default a string."""
     listed = ", ".join(f"'{name}'" for name in types or ("VARCHAR",))
@@ -42,7 +53,8 @@ def json_boolean(doc: str, path: str) -> str:
 
 
 def integer_of(text: str, sql_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{INTEGER}') THEN try_cast({text} AS {sql_type}) END"
+    is_integer = f"regexp_full_match({text}, '{INTEGER}')"
+    return f"CASE WHEN {is_integer} THEN try_cast({text} AS {sql_type}) END"
 
 
 def number_of(text: str) -> str:

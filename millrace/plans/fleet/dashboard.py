@@ -9,20 +9,19 @@ from millrace.functions.sql import struct
 from millrace.functions.text import concat_present
 from millrace.operators.changelog import LOG_ORDER
 from millrace.operators.geofence import locate_in_fences
-from millrace.operators.projection import project
 from millrace.operators.serving import pie_tiles, text_tiles
 from millrace.operators.windows import counts_as_map
 from millrace.plans.fleet.counts import COUNT_KEY, unsafe_counts
 from millrace.plans.fleet.drivers import with_current_driver
 from millrace.plans.fleet.geofences import VEHICLE, destination_fences, positions
 from millrace.plans.fleet.model import unsafe_events
-from millrace.sinks.tables import AppendTable
+from millrace.sinks.tables import AppendTable, UpdatedTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.tables import Tables
 from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.running import RunningValue
-from millrace.streaming.windows import UpdatedTable, materialize
+from millrace.streaming.running import PREVIOUS, RunningValue
+from millrace.streaming.windows import materialize
 
 
 def _tile_records(rows: DataFrame, message: str, key: str) -> DataFrame:
@@ -35,7 +34,8 @@ def _tile_records(rows: DataFrame, message: str, key: str) -> DataFrame:
 def _read_tiles(records: DataFrame, key: str) -> DataFrame:
     fields = "json_tuple(msg_value, 'tile', 'key', 'data') AS (tile, tile_key, data)"
     tiles = records.selectExpr(*LOG_POSITION, f"msg_key AS {key}", fields)
-    return project(tiles, "* EXCEPT (data)", message="get_json_object(data, '$.message')", data="data")
+    message = "get_json_object(data, '$.message') AS message"
+    return tiles.selectExpr(*LOG_POSITION, key, "tile", "tile_key", message, "data")
 
 
 def arrival_alerts(
@@ -45,15 +45,14 @@ def arrival_alerts(
     message = concat_present("'Vehicle '", "string(vehicle_id)", "' is near its destination'")
     with Job(spark, data, workspace, "arrival_alerts") as job:
         fences = destination_fences(job.table("shipment_changes"))
-        was_inside = RunningValue.previous(
-            job.folder / "last_positions", VEHICLE, LOG_ORDER, "inside", "was_inside"
-        )
+        previous = RunningValue(job.folder / "last_positions", PREVIOUS, VEHICLE, LOG_ORDER)
         dashboard = AppendTable(job.folder / "topics")
 
         def alert(batch: DataFrame, batch_id: int) -> None:
             located = locate_in_fences(batch, fences, VEHICLE)
             with cached(located.selectExpr(*VEHICLE, *LOG_POSITION, "inside")) as statuses:
-                entries = was_inside.advance(statuses, batch_id).where("inside AND NOT was_inside")
+                steps = previous.advance(statuses, batch_id, "inside", "was_inside")
+                entries = steps.where("inside AND NOT was_inside")
                 dashboard.append(_tile_records(entries, message, "vehicle_id"), batch_id)
 
         job.each_batch(positions(job.stream("vehicle_tracking")), alert)
@@ -87,4 +86,5 @@ def hourly_pie_tiles(
 
         materialize(job, unsafe_counts(job.stream("vehicle_tracking")), COUNT_KEY, "counts", redraw)
     listed = "array_join(transform(map_entries(counts), e -> concat(e.key, '=', e.value)), '|')"
-    return project(charts.read(), "win_start", "tile", "tile_key", "title", counts=listed, data="data")
+    shown = ("win_start", "tile", "tile_key", "title", f"{listed} AS counts", "data")
+    return charts.read().selectExpr(*shown)

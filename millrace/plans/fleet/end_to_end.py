@@ -37,7 +37,7 @@ def fleet_safety_end_to_end(
         job.catch_up()
         tracking = refined.follow().selectExpr("msg_value.*", *_FEED_ORDER)
 
-        archive_hourly(job, tracking, "position", zone, records_per_file)
+        archive_hourly(job, tracking, zone, records_per_file)
         maintain_vehicle_states(job, tracking, _FEED_ORDER)
         hourly = unsafe_counts(tracking.where("event_ms IS NOT NULL"), "event_ms")
         counts = materialize(job, hourly, COUNT_KEY, "counts")

@@ -10,6 +10,7 @@ from millrace.plans.expected_sql import (
     json_of,
     json_scalar,
     json_text,
+    last_of_each_name,
     lines_of,
     number_of,
     text_of,
@@ -42,7 +43,8 @@ _SHIPMENTS = """shipments AS (
 
 MQTT_POSITION_BRIDGE = f"""
 WITH {_POSITION_MESSAGES}, keyed AS (
-    SELECT *, coalesce({json_integer("doc", "truckId")}::VARCHAR, {json_text("doc", "truckId")}) AS k
+    SELECT *, coalesce({json_integer("doc", "truckId")}::VARCHAR,
+                       {json_text("doc", "truckId")}) AS k
     FROM messages)
 SELECT message_id,
        CASE WHEN doc IS NULL THEN 'failure' WHEN k IS NULL THEN 'unmatched' ELSE 'matched' END
@@ -58,27 +60,19 @@ SELECT file_path, line_no, if(len(cells) > 3, 'matched', 'unmatched') AS outcome
 FROM log_lines
 """
 
-
-def _any_case(name: str) -> str:
-    return f"(doc ->> list_filter(json_keys(doc), lambda k: lower(k) = '{name}')[-1]) AS {name}"
-
-
-_REFINED = f"""{_POSITION_MESSAGES}, {_LOG_LINES}, texts_a AS (
-    SELECT {_any_case("timestamp")}, {_any_case("truckid")}, {_any_case("driverid")},
-           {_any_case("routeid")}, {_any_case("eventtype")}, {_any_case("latitude")},
-           {_any_case("longitude")}, {_any_case("correlationid")}
-    FROM messages WHERE json_type(doc) = 'OBJECT'
-), refined AS (
-    SELECT 'Tracking_SysA' AS source_system, {integer_of("a.timestamp")} AS event_ms,
-           {integer_of("truckid")} AS vehicle_id, {integer_of("driverid")} AS driver_id,
-           {integer_of("routeid")} AS route_id, eventtype AS event_type,
-           {number_of("a.latitude")} AS latitude, {number_of("a.longitude")} AS longitude,
-           correlationid AS correlation_id
-    FROM texts_a a
-    WHERE (a.timestamp IS NULL) = (event_ms IS NULL) AND (truckid IS NULL) = (vehicle_id IS NULL)
-      AND (driverid IS NULL) = (driver_id IS NULL) AND (routeid IS NULL) = (route_id IS NULL)
-      AND (a.latitude IS NULL) = ({number_of("a.latitude")} IS NULL)
-      AND (a.longitude IS NULL) = ({number_of("a.longitude")} IS NULL)
+_REFINED = f"""{_POSITION_MESSAGES}, {_LOG_LINES}, refined AS (
+    SELECT 'Tracking_SysA' AS source_system, {integer_of("(a ->> 'timestamp')")} AS event_ms,
+           {integer_of("(a ->> 'truckid')")} AS vehicle_id,
+           {integer_of("(a ->> 'driverid')")} AS driver_id,
+           {integer_of("(a ->> 'routeid')")} AS route_id,
+           {json_scalar("a", "eventtype")} AS event_type,
+           {number_of("(a ->> 'latitude')")} AS latitude,
+           {number_of("(a ->> 'longitude')")} AS longitude,
+           {json_scalar("a", "correlationid")} AS correlation_id
+    FROM (SELECT {last_of_each_name("doc", "lower")} AS a FROM messages)
+    WHERE a IS NOT NULL
+      AND list_count([event_ms, vehicle_id, driver_id, route_id, latitude, longitude]) = list_count(
+          a ->> ['timestamp', 'truckid', 'driverid', 'routeid', 'latitude', 'longitude'])
     UNION ALL
     SELECT 'Tracking_SysB', {integer_of("cells[2]")}, {integer_of("cells[3]")},
            {integer_of("cells[4]")} AS driver_id, {integer_of("cells[5]")} AS route_id,
@@ -130,6 +124,17 @@ FROM vehicle_tracking WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
 
 VEHICLE_STATE_LOOKUP = f"FROM ({VEHICLE_LATEST_STATE}) WHERE vehicle_id = 60"
 
+VEHICLE_STATE_CHANGELOG = """
+SELECT partition_no, log_offset, vehicle_id,
+       last_value(driver_id IGNORE NULLS) OVER log AS driver_id,
+       last_value(source_system IGNORE NULLS) OVER log AS source_system,
+       last_value(event_type IGNORE NULLS) OVER log AS event_type,
+       last_value(latitude IGNORE NULLS) OVER log AS latitude,
+       last_value(longitude IGNORE NULLS) OVER log AS longitude
+FROM vehicle_tracking WHERE vehicle_id IS NOT NULL
+WINDOW log AS (PARTITION BY vehicle_id ORDER BY log_offset, partition_no)
+"""
+
 VEHICLE_HISTORY_LOOKUP = f"""
 SELECT partition_no, log_offset, record_ts, row_key, {_TRACKING}
 FROM vehicle_tracking WHERE vehicle_id = 60
@@ -204,7 +209,8 @@ FROM totals LEFT JOIN commonest USING (driver_id)
 """
 
 _WHITE_SPACE = (
-    r"[\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
+    r"[\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
+    r"\x{2028}\x{2029}\x{205F}\x{3000}]"
 )
 
 DRIVER_NAMES_CLEANED = f"""
@@ -320,7 +326,8 @@ SELECT vehicle_id, was AS status_before, status AS status_now, transition FROM s
 
 GEOFENCE_TRANSITIONS = f"""
 WITH {_DESTINATIONS}, {_LOCATED}
-SELECT partition_no, log_offset, vehicle_id, event_ms, lag(event_ms) OVER drive AS previous_event_ms,
+SELECT partition_no, log_offset, vehicle_id, event_ms,
+       lag(event_ms) OVER drive AS previous_event_ms,
        if(status = 'INSIDE', 'ENTERING', 'LEAVING') AS transition
 FROM located WHERE event_ms IS NOT NULL
 WINDOW drive AS (PARTITION BY vehicle_id ORDER BY event_ms, log_offset, partition_no)
@@ -351,7 +358,8 @@ HOURLY_PIE_TILES = f"""
 SELECT win_start, 'pie_chart' AS tile, 'pie' AS tile_key, 'Last Hour' AS title,
        string_agg(event_type || '=' || nof, '|' ORDER BY event_type) AS counts,
        json_object('title', 'Last Hour', 'counts',
-           map(list(event_type ORDER BY event_type), list(nof ORDER BY event_type)))::VARCHAR AS data
+                   map(list(event_type ORDER BY event_type), list(nof ORDER BY event_type))
+       )::VARCHAR AS data
 FROM ({EVENT_TYPE_HOURLY_COUNTS}) GROUP BY win_start
 """
 
@@ -370,7 +378,8 @@ _CSV_POSITIONS = f"""csv_positions AS (
 # All columns but the partition, which follows from a hash that DuckDB lacks.
 LEGACY_POSITIONS_WITHOUT_PARTITION = f"""
 WITH {_CSV_POSITIONS}
-SELECT partition_no, log_offset, truck_id AS msg_key, * EXCLUDE (partition_no, log_offset, record_ts),
+SELECT partition_no, log_offset, truck_id AS msg_key,
+       * EXCLUDE (partition_no, log_offset, record_ts),
        json_object('TS', ts, 'TRUCKID', truck_id, 'DRIVERID', driver_id, 'ROUTEID', route_id,
                    'EVENTTYPE', event_type, 'LATITUDE', latitude, 'LONGITUDE', longitude,
                    'CORRELATIONID', correlation_id)::VARCHAR AS msg_value

@@ -32,7 +32,8 @@ VEHICLE = ["vehicle_id"]
 def destination_fences(shipment_changes: DataFrame) -> DataFrame:
     """Each vehicle's fence: the polygon of its lowest current shipment that has one."""
     current = last_shipment_changes(shipment_changes.drop("create_ts", "update_ts"))
-    usable = current.where(f"{NOT_DELETED} AND vehicle_id IS NOT NULL AND {is_polygon('target_wkt')}")
+    assigned = current.where(f"{NOT_DELETED} AND vehicle_id IS NOT NULL")
+    usable = assigned.where(is_polygon("target_wkt"))
     polygons = usable.selectExpr("vehicle_id", "shipment_id", "target_wkt")
     return prepare_fences(first_row(polygons, VEHICLE, ["shipment_id"]), "target_wkt")
 
@@ -52,7 +53,8 @@ def _locate_history(spark: SparkSession, data: Tables, *kept: str) -> DataFrame:
 def geofence_position_status(spark: SparkSession, data: Tables) -> DataFrame:
     """Whether each position is inside the fence around its vehicle's destination."""
     located = _locate_history(spark, data)
-    return project(located, *LOG_POSITION, "vehicle_id", "shipment_id", status=fence_status("inside"))
+    status = fence_status("inside")
+    return project(located, *LOG_POSITION, "vehicle_id", "shipment_id", status=status)
 
 
 def geofence_transitions(spark: SparkSession, data: Tables) -> DataFrame:
@@ -61,7 +63,7 @@ def geofence_transitions(spark: SparkSession, data: Tables) -> DataFrame:
     timed = _locate_history(spark, data, "event_ms").where("event_ms IS NOT NULL")
     located = store(timed.selectExpr(*columns, "inside"), "located")
     order = ["event_ms", *LOG_ORDER]
-    paired = previous_value(located, VEHICLE, order, "struct(event_ms, inside)", "previous")
+    paired = previous_value(located, VEHICLE, order, previous="struct(event_ms, inside)")
     return project(
         paired.where("inside != previous.inside"),
         *columns,

@@ -43,7 +43,8 @@ STRICT_POSITION = tuple(Field(f.name, f.type, f.path, required=True) for f in CS
 
 
 def _csv_positions(job: Job) -> DataFrame:
-    values = job.raw_stream("topic_records").where("topic = 'truck_position' AND msg_value IS NOT NULL")
+    records = job.raw_stream("topic_records")
+    values = records.where("topic = 'truck_position' AND msg_value IS NOT NULL")
     return decode_delimited(values, utf8_text("msg_value"), CSV_POSITION)
 
 
@@ -127,7 +128,8 @@ def dangerous_driving_validated(
     outcome = first_match([(REJECTED, "'error'"), ("emitted IS NULL", "'skipped'")], "'emitted'")
     with Job(spark, data, workspace, "dangerous_driving_validated") as job:
         values = job.raw_stream("topic_records").where("topic = 'truck_position_json'")
-        handled = process(decode_json(values, utf8_text("msg_value"), STRICT_POSITION), names, handler)
+        positions = decode_json(values, utf8_text("msg_value"), STRICT_POSITION)
+        handled = process(positions, names, handler)
         records = to_records(
             extend(handled, outcome=outcome),
             [*LOG_POSITION, "outcome"],

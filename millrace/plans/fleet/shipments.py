@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.changelog import latest_row
 from millrace.operators.projection import project, summarize
-from millrace.sinks.tables import KeyedTable
+from millrace.sinks.tables import KeyedTable, UpdatedTable
 from millrace.sources.tables import Tables
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.windows import UpdatedTable
 
 NOT_DELETED = "op != 'd'"
 

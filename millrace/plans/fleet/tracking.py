@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,17 @@ from millrace.operators.changelog import (
     lookup,
     merge_latest_values,
 )
+from millrace.operators.ordered import last_known
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.serving import to_hashes
 from millrace.plans.fleet.model import ARRIVAL_ORDER, REFINED_TOPIC, TRACKING_FIELDS, unsafe_events
-from millrace.sinks.archives import HOUR_FOLDERS, hour_folder_name, into_hour_folders
+from millrace.session import temporary_settings
+from millrace.sinks.archives import (
+    ARCHIVE_TASK_SIZES,
+    HOUR_FOLDERS,
+    hour_folder_name,
+    into_hour_folders,
+)
 from millrace.sinks.tables import KeyedTable
 from millrace.sinks.topics import LOG_POSITION, TopicFolder, to_records
 from millrace.sources.files import AVRO
@@ -44,7 +52,9 @@ HASH_FIELDS = {
 }
 
 
-def maintain_vehicle_states(job: Job, tracking: DataFrame, order=LOG_ORDER) -> KeyedTable:
+def maintain_vehicle_states(
+    job: Job, tracking: DataFrame, order: Sequence[str] = LOG_ORDER
+) -> KeyedTable:
     """Keep each vehicle's last known value of every one of ``STATE_FIELDS``."""
     key = ["vehicle_id"]
     table = KeyedTable(
@@ -75,6 +85,13 @@ def vehicle_state_lookup(
     return lookup(vehicle_latest_state(spark, data, workspace), vehicle_id=vehicle_id)
 
 
+def vehicle_state_changelog(spark: SparkSession, data: Tables) -> DataFrame:
+    """Every update of the table of latest states: each record with the state that it led to."""
+    known = read_table(spark, data, "vehicle_tracking").where("vehicle_id IS NOT NULL")
+    states = last_known(known, ["vehicle_id"], LOG_ORDER, **{name: name for name in STATE_FIELDS})
+    return states.selectExpr(*LOG_POSITION, "vehicle_id", *STATE_FIELDS)
+
+
 def vehicle_history_lookup(spark: SparkSession, data: Tables, *, vehicle_id: int = 60) -> DataFrame:
     """Everything recorded so far about one vehicle."""
     history = lookup(read_table(spark, data, "vehicle_tracking"), vehicle_id=vehicle_id)
@@ -92,7 +109,8 @@ def vehicle_kv_hashes(
         table = KeyedTable(job.folder / "hashes", lambda rows: latest_row(rows, ["hash_key"]))
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            hashes = to_hashes(latest_row(batch, ["row_key"]), REFINED_TOPIC, "row_key", HASH_FIELDS)
+            latest = latest_row(batch, ["row_key"])
+            hashes = to_hashes(latest, REFINED_TOPIC, "row_key", HASH_FIELDS)
             table.upsert_merged(hashes.selectExpr("hash_key", "fields", *LOG_ORDER), batch_id)
 
         keyed = job.stream("vehicle_tracking").where("row_key IS NOT NULL").drop("record_ts")
@@ -104,14 +122,13 @@ def vehicle_kv_hashes(
     return project(table.read(), "hash_key", n_fields="size(fields)", **typed)
 
 
-def archive_hourly(
-    job: Job, tracking: DataFrame, offset: str, zone: str, records_per_file: int
-) -> TopicFolder:
+def archive_hourly(job: Job, tracking: DataFrame, zone: str, records_per_file: int) -> TopicFolder:
     """Archive tracking records as Avro files, in one folder per local hour of their event time."""
-    placed = into_hour_folders(tracking, literal(REFINED_TOPIC), "event_ms", zone, offset)
-    return job.publish(
-        placed, AVRO, name="archive", subfolders=HOUR_FOLDERS, records_per_file=records_per_file
-    )
+    placed = into_hour_folders(tracking, literal(REFINED_TOPIC), "event_ms", zone)
+    with temporary_settings(job.spark, ARCHIVE_TASK_SIZES):
+        return job.publish(
+            placed, AVRO, name="archive", subfolders=HOUR_FOLDERS, records_per_file=records_per_file
+        )
 
 
 def tracking_hourly_archive(
@@ -124,8 +141,7 @@ def tracking_hourly_archive(
 ) -> DataFrame:
     """Archive the tracking stream by local hour, and describe each folder as it reads back."""
     with Job(spark, data, workspace, "tracking_hourly_archive") as job:
-        tracking = job.stream("vehicle_tracking")
-        archive = archive_hourly(job, tracking, "log_offset", zone, records_per_file)
+        archive = archive_hourly(job, job.stream("vehicle_tracking"), zone, records_per_file)
     hours = summarize(
         archive.published(),
         *HOUR_FOLDERS,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql import literal, struct
+from millrace.operators.decoding import Field, decode_delimited
 from millrace.operators.projection import extend, project
 from millrace.operators.regression import (
     LinearModel,
@@ -16,7 +17,7 @@ from millrace.operators.regression import (
     moments,
     regression_metrics,
 )
-from millrace.plans.lake.flights import decode_flights, flight_lines
+from millrace.plans.lake.flights import FLIGHT_FIELDS, flight_lines
 from millrace.sinks.tables import AppendTable
 from millrace.sources.tables import Tables
 from millrace.storage import Location
@@ -31,7 +32,9 @@ _IS_HELD_OUT = "pmod(line_no, 4) = 0"
 
 def _split(job: Job) -> tuple[Moments, DataFrame]:
     """The moments of the training flights, and the held-out flights."""
-    flights = decode_flights(flight_lines(job.table("landed_files"), job.data))
+    lines = flight_lines(job.table("landed_files"), job.data)
+    numbers = [Field(field.name, "bigint") for field in FLIGHT_FIELDS]
+    flights = decode_delimited(lines, "line", numbers, ragged=True)
     usable = flights.dropna(subset=[*FEATURES, LABEL])
     return moments(usable.where(f"NOT {_IS_HELD_OUT}"), FEATURES, LABEL), usable.where(_IS_HELD_OUT)
 
@@ -66,7 +69,8 @@ def flight_delay_model_runs(
         for (alpha, l1_ratio), model in zip(settings, models)
     )
     scored = extend(
-        regression_metrics(held_out, LABEL, models), run=f"array({', '.join(descriptions)})[model_no]"
+        regression_metrics(held_out, LABEL, models),
+        run=f"array({', '.join(descriptions)})[model_no]",
     )
     runs = AppendTable(job.folder / "runs")
     stored = runs.append(scored.selectExpr("run.*", "rmse", "mae", "r2"), runs.next_batch_id())
@@ -85,4 +89,5 @@ def flight_delay_predictions(
     job = Job(spark, data, workspace, "flight_delay_predictions")
     training, held_out = _split(job)
     model = LinearModel.load(_save(job, fit_elastic_net(training, alpha, l1_ratio)))
-    return project(held_out, "file_path", "line_no", LABEL, predicted_delay=model.prediction())
+    label = f"try_cast({LABEL} AS int) AS {LABEL}"
+    return project(held_out, "file_path", "line_no", label, predicted_delay=model.prediction())

@@ -34,11 +34,6 @@ def flight_lines(files: DataFrame, data: Tables) -> DataFrame:
     return spread(file_lines(select_files(files, "flights/flights*.csv")), data, "landed_files")
 
 
-def decode_flights(lines: DataFrame) -> DataFrame:
-    """Add the typed columns of each line. Numbers that are missing, as ``NA`` says, are null."""
-    return decode_delimited(lines, "line", FLIGHT_FIELDS, ragged=True)
-
-
 def _load_flights(job: Job, lines: DataFrame) -> AppendTable:
     table = AppendTable(job.folder / "flights", partition_by=["year", "month"])
     set_aside = AppendTable(job.folder / "rejected")
@@ -46,7 +41,7 @@ def _load_flights(job: Job, lines: DataFrame) -> AppendTable:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            flights = decode_flights(batch)
+            flights = decode_delimited(batch, "line", FLIGHT_FIELDS, ragged=True)
             table.append(flights.where("year IS NOT NULL").selectExpr(*names), batch_id)
             set_aside.append(flights.where("year IS NULL").selectExpr(*lines.columns), batch_id)
 
@@ -73,7 +68,8 @@ def flights_refine(
 ) -> DataFrame:
     """Append new flight files to a table partitioned by year and month, and return the table.
 
-    Lines without a year, such as stray headers, are set aside.
+    Missing numbers, written ``NA``, are null. Lines without a year, such as stray headers, are
+    set aside.
     """
     return _load_landed_flights(spark, data, workspace).read()
 
@@ -90,7 +86,7 @@ def flight_route_counts(
     flights = _load_landed_flights(spark, data, workspace)
     name = _table_name("flights", flights.folder)
     flights.register(name)
-    return spark.sql(f"SELECT origin, dest, count(*) AS n_flights FROM {name} GROUP BY origin, dest")
+    return spark.sql(f"SELECT origin, dest, count(*) AS n_flights FROM {name} GROUP BY ALL")
 
 
 def register_planes(folder: Location, view: str = "planes") -> None:

@@ -29,7 +29,8 @@ def shipping_priority_top10(
     orders = read_table(spark, data, "orders").where(f"o_orderdate < {midnight}")
     lines = read_table(spark, data, "lineitem").where(f"l_shipdate > {midnight}")
     # Summing first sends one row per order into the join, however many lines an order has.
-    revenues = summarize(lines, "l_orderkey", revenue="round(sum(l_extendedprice * (1 - l_discount)), 4)")
+    revenue = "round(sum(l_extendedprice * (1 - l_discount)), 4)"
+    revenues = summarize(lines, "l_orderkey", revenue=revenue)
     of_segment = orders.join(customers, F.expr("o_custkey = c_custkey"), "left_semi")
     ranked = of_segment.join(revenues, F.expr("o_orderkey = l_orderkey")).orderBy(
         F.desc_nulls_last("revenue"), "o_orderdate", "l_orderkey"

@@ -47,8 +47,8 @@ def person_as_of_version(
     table = person_table(spark, data, workspace)
     return union_all(
         *(
-            table.read(version).selectExpr(f"{int(version)} AS as_of_version", "person_id", *_FIELDS)
-            for version in versions
+            table.read(number).selectExpr(f"{int(number)} AS as_of_version", "person_id", *_FIELDS)
+            for number in versions
         )
     )
 
@@ -67,7 +67,7 @@ def person_expire_versions(
     *,
     retention: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Drop the row versions replaced longer than ``retention`` ago, and return those that remain."""
+    """Drop the row versions replaced longer than ``retention`` ago, and return the others."""
     table = person_table(spark, data, workspace)
     table.expire(retention)
     return table.row_versions().selectExpr("person_id", "load_no", "superseded_in", *_FIELDS)

@@ -28,7 +28,8 @@ def _timed_rows(kind: str) -> str:
 RECORDING_REBASE_GAPS = f"""
 WITH {_timed_rows("gaps")}
 SELECT file_path, row_no,
-       TIMESTAMP '2024-10-25' + to_milliseconds(sum(ms) OVER (PARTITION BY file_path ORDER BY row_no))
+       TIMESTAMP '2024-10-25'
+           + to_milliseconds(sum(ms) OVER (PARTITION BY file_path ORDER BY row_no))
            AS event_time,
        nullif(cells[2], '') AS device_id, nullif(cells[3], '') AS reading
 FROM timed
@@ -45,3 +46,10 @@ SELECT file_path, row_no, TIMESTAMP '2024-10-25' + to_milliseconds(ms - 10000) A
        to_json(map(names, contents))::VARCHAR AS record_json
 FROM named
 """
+
+RECORDING_FAST_FORWARD = f"""
+WITH {_timed_rows("anchor")}
+SELECT file_path, row_no, TIMESTAMP '2024-10-25' + to_milliseconds(ms - 10000) AS event_time,
+       ms < 10000 AS is_backlog, nullif(cells[3], '') AS device_id, nullif(cells[4], '') AS reading
+FROM timed
+"""

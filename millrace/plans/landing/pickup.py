@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.sql import identifier, literal, struct
 from millrace.functions.text import capture
 from millrace.operators.decoding import ACCEPTED, reject_where, split_rejected
-from millrace.operators.projection import extend, project, union_all
+from millrace.operators.projection import project, union_all
 from millrace.operators.transforms import split_key_value
 from millrace.sinks.files import write_files
 from millrace.sinks.tables import AppendTable
@@ -64,7 +64,8 @@ def spool_csv_ingest(
                 topic.append(records, batch_id)
                 write_files(_filed_away(batch), job.folder)
 
-        job.each_batch(check_csv(select_files(job.raw_stream("landed_files"), glob), columns), ingest)
+        files = select_files(job.raw_stream("landed_files"), glob)
+        job.each_batch(check_csv(files, columns), ingest)
     return topic.read().selectExpr("file_path", "row_no", "msg_key", "msg_value.*")
 
 
@@ -76,7 +77,7 @@ def binary_files_to_records(
     glob: str = "images/**.png",
     topic: str = "binary-content",
 ) -> DataFrame:
-    """Publish each picture as one binary record keyed by its file name, and describe the records."""
+    """Publish each picture as one binary record keyed by its file name, and return digests."""
     with Job(spark, data, workspace, "binary_files_to_records") as job:
         files = select_files(job.stream("landed_files"), glob)
         records = to_records(
@@ -88,9 +89,14 @@ def binary_files_to_records(
             raw="file_bytes",
         )
         topics = job.publish(records)
-    described = project(topics.published(), "file_path", "topic AS out_topic", "msg_key", "msg_value")
-    digests = {"n_bytes": "bigint(octet_length(msg_value))", "sha256": "sha2(msg_value, 256)"}
-    return extend(described, **digests).drop("msg_value")
+    return project(
+        topics.published(),
+        "file_path",
+        "topic AS out_topic",
+        "msg_key",
+        n_bytes="bigint(octet_length(msg_value))",
+        sha256="sha2(msg_value, 256)",
+    )
 
 
 def keyed_lines_publish(

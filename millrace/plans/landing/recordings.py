@@ -20,6 +20,9 @@ from millrace.streaming.job import Job, Workspace
 
 _REPLAY_START = datetime(2024, 10, 25)
 
+_ANCHORED_FILES = "recordings/anchor_*.csv"
+_ANCHORED_COLUMNS = ("time", "kind", "id", "value", "note")
+
 
 def _recorded_rows(files: DataFrame, glob: str, columns: Sequence[str]) -> DataFrame:
     lines = data_lines(select_files(files, glob))
@@ -46,17 +49,16 @@ def recording_rebase_anchor(
     kinds: Sequence[str] = ("A", "B"),
 ) -> DataFrame:
     """Publish recordings from a new start, one topic per kind of row, without empty fields."""
-    columns = ("time", "kind", "id", "value", "note")
     origin = ("file_path", "row_no", "event_time", "route")
     with Job(spark, data, workspace, "recording_rebase_anchor") as job:
-        rows = _recorded_rows(job.stream("landed_files"), "recordings/anchor_*.csv", columns)
+        rows = _recorded_rows(job.stream("landed_files"), _ANCHORED_FILES, _ANCHORED_COLUMNS)
         routed = branch(rows, {kind: f"kind = {literal(kind)}" for kind in kinds})
         records = to_records(
             rebase_offsets(routed, "time", start, skip),
             origin,
             topic="concat('recording-', route)",
             key="id",
-            value=json_text(struct(*columns), keep_nulls=False),
+            value=json_text(struct(*_ANCHORED_COLUMNS), keep_nulls=False),
         )
         topics = job.publish(records)
     return project(
@@ -65,3 +67,24 @@ def recording_rebase_anchor(
         field_names="array_join(json_object_keys(msg_value), ',')",
         record_json="msg_value",
     )
+
+
+def recording_fast_forward(
+    spark: SparkSession,
+    data: Tables,
+    *,
+    start: datetime = _REPLAY_START,
+    forward: timedelta = timedelta(seconds=10),
+) -> DataFrame:
+    """Wind recordings forward without cutting them: the rows wound past become a backlog."""
+    files = read_table(spark, data, "landed_files")
+    rows = _recorded_rows(files, _ANCHORED_FILES, _ANCHORED_COLUMNS)
+    return project(
+        rebase_offsets(rows, "time", start, forward, keep_passed=True),
+        "file_path",
+        "row_no",
+        "event_time",
+        is_backlog=f"event_time < {literal(start)}",
+        device_id="id",
+        reading="value",
+    )

@@ -7,21 +7,17 @@ from millrace.plans.expected_sql import (
     json_of,
     json_scalar,
     json_text,
+    last_of_each_name,
     text_of,
 )
 
-
-def _any_case(name: str) -> str:
-    return f"(doc -> list_filter(json_keys(doc), lambda k: lower(k) = '{name}')[-1])"
-
-
 _STATUSES = rf"""parsed AS (
     SELECT *, {text_of("msg_value")} AS payload_text, {json_of("payload_text")} AS doc
     FROM topic_records WHERE topic = 'SENSORS_RAW' AND msg_value IS NOT NULL
 ), fields AS (
-    SELECT *, {_any_case("id")} ->> '$' AS sensor_id, {_any_case("timestamp")} ->> '$' AS time_text,
-           {_any_case("enabled")} AS flag
-    FROM parsed
+    SELECT *, {json_scalar("folded", "id")} AS sensor_id,
+           {json_text("folded", "timestamp")} AS time_text, folded -> 'enabled' AS flag
+    FROM (SELECT *, {last_of_each_name("doc", "lower")} AS folded FROM parsed)
 ), statuses AS (
     SELECT *, if(regexp_full_match(time_text, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d'),
                  try_strptime(time_text, '%Y-%m-%d %H:%M:%S'), NULL) AS event_time,
@@ -47,14 +43,15 @@ FROM statuses WHERE reason IS NOT NULL
 """
 
 SENSOR_TIMESERIES_POINTS = rf"""
-WITH messages AS (
+WITH subscribed AS (
+    SELECT message_id, {json_of("payload")} AS sent FROM device_messages
+    WHERE topic = 'iot/device' OR starts_with(topic, 'iot/device/')
+), messages AS (
     SELECT message_id, {json_text("doc", "ts")} AS ts,
            epoch_ms(try_strptime(ts, '%Y-%m-%dT%H:%M:%S.%g%z')) AS time_ms,
-           {json_scalar("doc", "uuid")} AS uuid,
-           (SELECT last(value ->> '$' ORDER BY id) FROM json_each(doc) WHERE key = 'level') AS level,
+           {json_scalar("doc", "uuid")} AS uuid, {json_scalar("doc", "level")} AS level,
            {json_number("doc", "temp")} AS temp
-    FROM (SELECT *, {json_of("payload")} AS doc FROM device_messages
-          WHERE topic = 'iot/device' OR starts_with(topic, 'iot/device/')))
+    FROM (SELECT message_id, {last_of_each_name("sent")} AS doc FROM subscribed))
 SELECT 'device' AS measurement, time_ms, uuid, level, arg_max(temp, message_id) AS temp
 FROM messages
 WHERE regexp_full_match(ts, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{3}}[-+]\d{{4}}')

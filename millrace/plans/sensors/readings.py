@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json import json_text
 from millrace.functions.text import matches, utf8_text
-from millrace.functions.times import from_epoch, parse_time
+from millrace.functions.times import format_time, from_epoch, parse_time
 from millrace.operators import transforms
 from millrace.operators.changelog import LOG_ORDER, latest_row
-from millrace.operators.decoding import REJECTED, Field, decode_json, split_rejected
+from millrace.operators.decoding import Field, decode_json
 from millrace.operators.ordered import running_count
 from millrace.operators.projection import extend, project
 from millrace.operators.routing import subscribe
 from millrace.operators.serving import to_points
-from millrace.sinks.tables import AppendTable, KeyedTable
+from millrace.sinks.tables import KeyedTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.tables import Tables
-from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
 
 DEVICE_FIELDS = (
@@ -90,29 +89,21 @@ def sensor_month_buckets(
     """
     key = ["sensor_id", "reading_ms", "reading_type"]
     order = ["record_ts", *LOG_ORDER]
+    stored_order = ["bucket_id", "sensor_id", F.desc("reading_ms"), "reading_type"]
     with Job(spark, data, workspace, "sensor_month_buckets") as job:
         table = KeyedTable(
             job.folder / "readings",
             lambda rows: latest_row(rows, key, order),
             partition_by=["bucket_id"],
-            layout=lambda rows: rows.sortWithinPartitions(
-                "bucket_id", "sensor_id", F.desc("reading_ms"), "reading_type"
-            ),
+            layout=lambda rows: rows.orderBy(*stored_order),
         )
-        set_aside = AppendTable(job.folder / "rejected")
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                good, bad = split_rejected(batch)
-                month = f"date_format({from_epoch('reading_ms', 'millis')}, 'yyyy-MM')"
-                table.upsert(extend(good.drop("payload"), bucket_id=month), batch_id)
-                set_aside.append(bad.selectExpr(*LOG_POSITION, "rejection.*", "payload"), batch_id)
-
         values = job.raw_stream("topic_records").where("topic = 'sensor-readings'")
-        decoded = decode_json(values, utf8_text("msg_value"), READING_FIELDS)
-        kept_bytes = f"if({REJECTED}, msg_value, NULL)"
-        readings = project(decoded, *key, *order, "reading_value", "rejection", payload=kept_bytes)
-        job.each_batch(readings, upsert)
+        readings = project(
+            decode_json(values, utf8_text("msg_value"), READING_FIELDS),
+            *(*key, *order, "reading_value", "rejection", "msg_value"),
+            bucket_id=format_time("reading_ms", "yyyy-MM"),
+        )
+        job.each_accepted_batch(readings, table.upsert, raw="msg_value")
     bucket = ["sensor_id", "bucket_id"]
     # The bitwise complement reverses the order of times and, unlike negation, cannot overflow.
     numbered = running_count(table.read(), bucket, ["~reading_ms", "reading_type"], "bucket_pos")

@@ -24,8 +24,10 @@ _TIME_DIGITS = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 def _validate(spark: SparkSession, data: Tables, workspace: Workspace | None) -> TopicFolder:
     event_time = f"if({matches('time_text', _TIME_DIGITS)}, {parse_time('time_text')}, NULL)"
     with Job(spark, data, workspace, "sensor_status_validate") as job:
-        values = job.raw_stream("topic_records").where("topic = 'SENSORS_RAW' AND msg_value IS NOT NULL")
-        decoded = decode_json(values, strict_utf8_text("msg_value"), STATUS_FIELDS, ignore_case=True)
+        log = job.raw_stream("topic_records")
+        values = log.where("topic = 'SENSORS_RAW' AND msg_value IS NOT NULL")
+        text = strict_utf8_text("msg_value")
+        decoded = decode_json(values, text, STATUS_FIELDS, ignore_case=True)
         checked = reject_where(
             extend(decoded, event_time=event_time),
             "event_time IS NULL",

@@ -88,7 +88,8 @@ WITH RECURSIVE {_MESSAGES}, walk(collection, field_path, value) AS (
 ), typed AS (
     SELECT *, regexp_replace(json_type(value), 'U?BIGINT|DOUBLE', 'NUMBER') AS kind FROM walk)
 SELECT collection, field_path, count(*) FILTER (kind = 'OBJECT') AS n_objects,
-       count(*) FILTER (kind = 'ARRAY') AS n_arrays, count(*) FILTER (kind = 'VARCHAR') AS n_strings,
+       count(*) FILTER (kind = 'ARRAY') AS n_arrays,
+       count(*) FILTER (kind = 'VARCHAR') AS n_strings,
        count(*) FILTER (kind = 'NUMBER') AS n_numbers,
        count(*) FILTER (kind = 'BOOLEAN') AS n_booleans, count(DISTINCT kind) > 1 AS is_mixed
 FROM typed WHERE field_path IS NOT NULL AND kind != 'NULL' GROUP BY ALL

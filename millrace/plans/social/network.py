@@ -59,10 +59,11 @@ def account_graph(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = project(entries, source_id="did", target_id="subject", edge_type=edge_type).dropna()
     mentions = entries.unionByName(project(edges, did="target_id"), allowMissingColumns=True)
     own_profile = f"collection = {literal(PROFILE)} AND rkey = 'self'"
+    has_posts = f"any(collection = {literal(POST)})"
     nodes = summarize(
         mentions,
         "did AS id",
-        labels=f"if(any(collection = {literal(POST)}), array('Account', 'Author'), array('Account'))",
+        labels=f"if({has_posts}, array('Account', 'Author'), array('Account'))",
         display_name=f"max(display_name) FILTER (WHERE {own_profile})",
     )
     return lookup_table(nodes), edges

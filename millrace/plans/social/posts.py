@@ -11,7 +11,7 @@ from millrace.functions.json import Json
 from millrace.functions.sql import first_match, struct
 from millrace.functions.text import byte_span, find_keywords, keyword_form
 from millrace.operators.changelog import top_rows
-from millrace.operators.decoding import DOCUMENT, parse_json, rejection, split_rejected
+from millrace.operators.decoding import DOCUMENT, NOT_JSON_OBJECT, parse_json, rejection
 from millrace.operators.projection import compute_once, extend, project, summarize
 from millrace.operators.serving import document_id
 from millrace.operators.windows import histogram
@@ -25,13 +25,11 @@ from millrace.plans.social.firehose import (
     new_posts,
     posts,
 )
-from millrace.sinks.tables import AppendTable
+from millrace.sinks.tables import UpdatedTable
 from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.files import AVRO
 from millrace.sources.tables import Tables, read_raw_table
-from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.windows import UpdatedTable
 
 _TEXT = DOCUMENT.string(f"{CONTENT_PATH}.text")
 _CAPTURE_TIME = DOCUMENT.typed("capture_time", "timestamp")
@@ -44,7 +42,7 @@ def social_post_documents(
     """Keep the posts as search documents with stable ids, and divert the malformed ones."""
     not_object = f"NOT {DOCUMENT.is_object()}"
     faults = [
-        (not_object, rejection("not_json_object", "the payload is not one whole JSON object")),
+        (not_object, NOT_JSON_OBJECT),
         (
             f"{_CAPTURE_TIME} IS NULL AND {DOCUMENT.is_present('capture_time')}",
             rejection("bad_timestamp", "capture_time is not an ISO 8601 instant"),
@@ -52,17 +50,10 @@ def social_post_documents(
     ]
     with Job(spark, data, workspace, "social_post_documents") as job:
         index = UpdatedTable(job.folder / "documents", ["doc_id"])
-        dead_letters = AppendTable(job.folder / "rejected")
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                good, bad = split_rejected(batch)
-                index.replace(good, batch_id)
-                dead_letters.append(project(bad, "doc_id", "rejection.*", payload="document"), batch_id)
-
         messages = parse_json(job.raw_stream("social_feed").where("payload IS NOT NULL"), "payload")
         documents = project(
             messages.where(f"{IS_POST} OR {not_object}"),
+            "payload",
             doc_id=document_id(POST, *LOG_POSITION),
             capture_time=_CAPTURE_TIME,
             did=ACCOUNT,
@@ -72,7 +63,7 @@ def social_post_documents(
             document="payload",
             rejection=first_match(faults),
         )
-        job.each_batch(documents, upsert)
+        job.each_accepted_batch(documents, index.replace, raw="payload")
     return index.read().drop("batch_id")
 
 

@@ -48,7 +48,7 @@ def topic_as_table(
     mapping: Sequence[Field] = ACCOUNT_MAPPING,
     key_column: str = "account_key",
 ) -> DataFrame:
-    """Show a JSON topic to SQL under its own name, with typed columns and a check of each record."""
+    """Show a JSON topic to SQL under its own name, with typed columns and per-record checks."""
     records = choose(read_raw_table(spark, data, "topic_records"), [topic])
     table = project(
         decode_json(records, utf8_text("msg_value"), mapping),

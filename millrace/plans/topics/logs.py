@@ -16,8 +16,9 @@ from millrace.operators.projection import project, summarize
 from millrace.sinks.archives import PartitionArchive
 from millrace.sinks.tables import AppendTable, KeyedTable
 from millrace.sources.tables import Tables, read_table
+from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.running import RunningValue
+from millrace.streaming.running import TOTAL, RunningValue
 
 _AS_HEX = {"key_hex": to_hex("msg_key"), "value_hex": to_hex("msg_value")}
 
@@ -116,16 +117,18 @@ def live_push_subscription(
         offsets = logs.offsets_at(
             logs.choose(job.table("topic_records"), topics), subscribed_at or datetime.max
         )
-        starts = project(offsets, *logs.PARTITION, start_offset="coalesce(offset_at_time, end_offset)")
+        first_new = "coalesce(offset_at_time, end_offset)"
+        starts = project(offsets, *logs.PARTITION, start_offset=first_new)
         starts = AppendTable(job.folder / "start_offsets").append(starts, 0)
         arrival = ["record_ts", "log_offset", "partition_no"]
-        count = RunningValue.total(job.folder / "counts", ["topic"], arrival, "1L", "n_records")
+        count = RunningValue(job.folder / "counts", TOTAL, ["topic"], arrival)
         pushed = AppendTable(job.folder / "pushed")
 
         def push(batch: DataFrame, batch_id: int) -> None:
             placed = enrich(batch, starts, logs.PARTITION)
-            new = placed.where("start_offset IS NULL OR log_offset >= start_offset")
-            stored = pushed.append(count.advance(new.drop("start_offset"), batch_id), batch_id)
+            is_new = "start_offset IS NULL OR log_offset >= start_offset"
+            with cached(placed.where(is_new).drop("start_offset")) as new:
+                stored = pushed.append(count.advance(new, batch_id, "1L", "n_records"), batch_id)
             if consumer is not None:
                 consumer(stored)
 

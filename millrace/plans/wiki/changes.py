@@ -15,12 +15,11 @@ from millrace.operators.projection import extend, project, summarize
 from millrace.operators.routing import branch
 from millrace.operators.serving import document_id
 from millrace.operators.windows import WINDOW, add_counts, window_counts
-from millrace.sinks.tables import KeyedTable
+from millrace.sinks.tables import KeyedTable, UpdatedTable
 from millrace.sinks.topics import to_records
 from millrace.sources.files import AVRO
 from millrace.sources.tables import Tables
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.windows import UpdatedTable
 
 TYPED_TOPIC = "wikipedia-recent-changes-avro.v1"
 
@@ -39,7 +38,14 @@ CHANGE_FIELDS = (
     Field("server_name"),
     Field("wiki"),
 )
-META_FIELDS = (*map(Field, ("uri", "request_id", "id", "domain", "stream")), Field("dt", "timestamp"))
+META_FIELDS = (
+    Field("uri"),
+    Field("request_id"),
+    Field("id"),
+    Field("dt", "timestamp"),
+    Field("domain"),
+    Field("stream"),
+)
 LENGTH_FIELDS = (Field("old", "bigint"), Field("new", "bigint"))
 
 _USER, _TITLE = DOCUMENT.string("user"), DOCUMENT.string("title")
@@ -128,7 +134,7 @@ def wiki_change_documents(
 def wiki_byte_changes(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish the bytes that each edit added or removed, in one topic for bots and one for people."""
+    """Publish the bytes that each edit added or removed, in separate topics for bots and people."""
     old, new = DOCUMENT.integer("length.old"), DOCUMENT.integer("length.new")
     with Job(spark, data, workspace, "wiki_byte_changes") as job:
         parsed = changes(job.raw_stream("wiki_frames"))
@@ -166,7 +172,8 @@ def wiki_repeat_editors(
         table = KeyedTable(job.folder / "counts", lambda rows: add_counts(rows, [*WINDOW, *keys]))
 
         def count(batch: DataFrame, batch_id: int) -> None:
-            table.upsert_merged(window_counts(batch, "unix_millis(received_at)", keys, size), batch_id)
+            counts = window_counts(batch, "unix_millis(received_at)", keys, size)
+            table.upsert_merged(counts, batch_id)
 
         frames = job.raw_stream("wiki_frames").where(may_hold_string("event_data", [domain]))
         of_wiki = changes(frames).where(f"{_DOMAIN} = {literal(domain)}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.functions.json import json_text
 from millrace.functions.sql import struct
@@ -22,25 +21,31 @@ HOUR_FOLDERS = {"year": (1, 4), "month": (5, 2), "day": (7, 2), "hour": (9, 2)}
 
 _END_OF_ARCHIVE_MS = millis(datetime(3000, 1, 1))
 
-# A task takes the records of one folder in runs of this many offsets, so no folder is too busy.
+# A task takes the records of one partition in runs of this many offsets.
 _OFFSETS_PER_RUN = 50_000
 
+# Archiving costs by the file rather than by the byte, so its tasks should be smaller than most.
+ARCHIVE_TASK_SIZES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
-def into_hour_folders(rows: DataFrame, topic: str, epoch_ms: str, zone: str, offset: str) -> DataFrame:
+
+def into_hour_folders(rows: DataFrame, topic: str, epoch_ms: str, zone: str) -> DataFrame:
     """Add ``topic`` and the ``HOUR_FOLDERS`` of each row's local time, and gather the rows.
 
-    Gathering keeps every task from writing a small file to every folder. Rows whose time is null
-    or outside the years 1970 to 2999 get the rejected topic.
+    Gathering keeps every task from writing a small file to every folder; a busy hour is split
+    again by size. Rows whose time is null or outside the years 1970 to 2999 are rejected.
     """
     usable = f"{epoch_ms} >= 0 AND {epoch_ms} < {_END_OF_ARCHIVE_MS}"
-    stamped = extend(rows, _stamp=f"if({usable}, {format_time(epoch_ms, 'yyyyMMddHH', zone)}, NULL)")
+    stamp = f"if({usable}, {format_time(epoch_ms, 'yyyyMMddHH', zone)}, NULL)"
     levels = {
         level: f"coalesce(substring(_stamp, {start}, {length}), 'none')"
         for level, (start, length) in HOUR_FOLDERS.items()
     }
-    placed = extend(stamped, topic=f"if(_stamp IS NULL, '{REJECTED_TOPIC}', {topic})", **levels)
-    run = F.expr(f"{offset} div {_OFFSETS_PER_RUN}")
-    return placed.repartition(shuffle_partitions(rows), "_stamp", run).drop("_stamp")
+    gathered = extend(rows, _stamp=stamp).hint("rebalance", "_stamp")
+    placed = extend(gathered, topic=f"if(_stamp IS NULL, '{REJECTED_TOPIC}', {topic})", **levels)
+    return placed.drop("_stamp")
 
 
 def hour_folder_name() -> str:
@@ -78,10 +83,10 @@ class PartitionArchive:
             "topic",
             file_path="""format_string('partition=%2$d/%1$s+%2$d+%3$019d.json',
                 topic, partition_no, min(log_offset))""",
-            file_bytes=r"""binary(concat(
-                array_join(sort_array(collect_list(struct(log_offset, line))).line, '\n'), '\n'))""",
+            lines="sort_array(collect_list(struct(log_offset, line))).line",
         )
-        write_files(files, self.folder)
+        text = r"concat(array_join(lines, '\n'), '\n')"
+        write_files(extend(files, file_bytes=f"binary({text})"), self.folder)
 
     def read(self) -> DataFrame:
         """``log_offset``, ``value`` and ``partition_no`` of all archived records."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,28 +17,31 @@ from millrace.storage import Location
 def write_files(files: DataFrame, folder: Location) -> None:
     """Write each row's ``file_bytes`` to its ``file_path`` below ``folder``.
 
-    A file appears whole or not at all, and writing the same rows again changes nothing, so
-    retried tasks and batches are harmless.
+    A file appears whole or not at all, and one that is there already is left alone, so retried
+    tasks and batches are harmless.
     """
     folder.make_folder()
     uri = folder.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
-        made = set()
+        make_folder = cache(file_system.create_dir)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path!r} leads out of the folder")
-                parent = posixpath.dirname(f"{root}/{path}")
-                if parent not in made:
-                    file_system.create_dir(parent)
-                    made.add(parent)
-                draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{path}")
+                make_folder(posixpath.dirname(f"{root}/{path}"))
+                _create(file_system, f"{root}/{path}", content.as_buffer())
             yield batch.select(["file_path"])
 
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
+
+
+def _create(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
+    if file_system.get_file_info(path).is_file:
+        return
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    file_system.move(draft, path)

@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from millrace.operators.changelog import latest_row
+from millrace.operators.projection import extend
 from millrace.sources.files import register_external_table
 from millrace.storage import Location
 
@@ -39,6 +41,11 @@ class _BatchTable:
         self._partition_by = list(partition_by)
         self._schema_file = folder / "_schema.json"
 
+    def declare(self, schema: StructType) -> None:
+        """Fix the table's columns, as the first batch otherwise does, so it can be read empty."""
+        if not self._schema_file.exists():
+            self._schema_file.write_text(schema.json())
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
         return any(part.last == batch_id for part in self._parts)
@@ -51,7 +58,7 @@ class _BatchTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned rows."""
         parts = _cover(self._list_parts())
-        if not parts:
+        if not parts and not self._schema_file.exists():
             raise FileNotFoundError(f"no batch has been stored in {self.folder}")
         return self._combine(parts)
 
@@ -78,8 +85,7 @@ class _BatchTable:
     def _write(self, rows: DataFrame, part: _Part) -> None:
         draft = self.folder.draft()
         rows.write.parquet(draft.path, partitionBy=self._partition_by or None)
-        if not self._schema_file.exists():
-            self._schema_file.write_text(rows.schema.json())
+        self.declare(rows.schema)
         draft.publish_as(self.folder / part.name)
         if part not in self._parts:
             self._parts.append(part)
@@ -124,7 +130,8 @@ class AppendTable(_BatchTable):
         """Enter the table in the catalog, or add the folders of new batches to its entry."""
         schema = f"{self._schema.toNullable().toDDL()}, batches string"
         folders = ["batches", *self._partition_by]
-        register_external_table(self.folder.spark, name, self.folder.path, schema, "parquet", folders)
+        spark, path = self.folder.spark, self.folder.path
+        register_external_table(spark, name, path, schema, partition_by=folders)
 
 
 class KeyedTable(_BatchTable):
@@ -178,3 +185,14 @@ class KeyedTable(_BatchTable):
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
         rows = self._scan(parts)
         return self._merge(rows) if len(parts) > 1 else rows
+
+
+class UpdatedTable(KeyedTable):
+    """A keyed table in which a batch's rows replace those of earlier batches."""
+
+    def __init__(self, folder: Location, keys: Sequence[str]):
+        super().__init__(folder, lambda rows: latest_row(rows, keys, ["batch_id"]))
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one new row for each of some keys, marked with the ``batch_id``."""
+        self.upsert_merged(extend(rows, batch_id=f"{batch_id}L"), batch_id)

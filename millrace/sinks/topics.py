@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.json import json_text
 from millrace.functions.sql import identifier, literal, struct
-from millrace.functions.text import to_base64
+from millrace.functions.text import matches, to_base64
 from millrace.operators.decoding import ACCEPTED
 from millrace.operators.projection import project
 from millrace.sources.tables import file_stream
@@ -27,6 +27,9 @@ IS_PUBLISHED = f"topic != '{REJECTED_TOPIC}'"
 
 LOG_POSITION = ("partition_no", "log_offset")
 
+# Printable ASCII that stays within a folder name's 255 bytes even if Spark escapes all of it.
+_STORABLE_TOPIC = "[ -~]{1,83}"
+
 
 def to_records(
     rows: DataFrame,
@@ -55,6 +58,11 @@ def to_records(
     )
 
 
+def storable_topic(name: str) -> str:
+    """The name, or its digest if no folder could bear it. For topics that are named by data."""
+    return f"if({matches(name, _STORABLE_TOPIC)}, {name}, sha2({name}, 256))"
+
+
 @dataclass(frozen=True)
 class TopicFolder:
     """The topics of one stream, in a subfolder each. Readers see only whole batches."""

@@ -13,11 +13,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql import first_match, is_in, struct
+from millrace.functions.sql import first_match, is_in, literal
 from millrace.operators.changelog import latest_row
 from millrace.operators.joins import enrich
 from millrace.operators.projection import extend, project, summarize, union_all
-from millrace.storage import Location
+from millrace.storage import Draft, Location
 
 _SUMMARY = """load_no int, committed_at timestamp, n_source_rows bigint, n_rejected_rows bigint,
     n_accepted bigint, n_inserted bigint"""
@@ -32,7 +32,7 @@ class VersionedTable:
         self._fields = [name for name in StructType.fromDDL(schema).names if name != key]
         self._stored_schema = f"""{schema}, loaded_at timestamp, n_copies bigint, reason string,
             superseded_in int, load_no int"""
-        self._written_here: dict[int, Location] = {}
+        self._written_here: list[Draft] = []
 
     def versions(self) -> list[int]:
         """The numbers of the merged loads, oldest first."""
@@ -50,9 +50,8 @@ class VersionedTable:
         draft = self.folder.draft()
         self._screen(loads).write.partitionBy("load_no", "kind").parquet(draft.path)
         for load_no in _numbers(draft, "load_no"):
-            version = self.folder / f"load_no={load_no}"
-            (draft / f"load_no={load_no}").publish_as(version)
-            self._written_here[load_no] = version / "kind=accepted"
+            name = f"load_no={load_no}"
+            self._written_here.append((draft / name).publish_as(self.folder / name))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the newest, each with its last ``load_no``."""
@@ -62,7 +61,8 @@ class VersionedTable:
             if oldest is not None and version < oldest:
                 raise ValueError(f"versions before {oldest} have expired")
             rows = rows.where(f"load_no <= {int(version)}")
-        return latest_row(rows.select(self._key, *self._fields, "load_no"), [self._key], ["load_no"])
+        stamped = rows.select(self._key, *self._fields, "load_no")
+        return latest_row(stamped, [self._key], ["load_no"])
 
     def rejected(self) -> DataFrame:
         """The rejected rows with their ``load_no``, ``reason`` and ``n_copies``."""
@@ -111,7 +111,7 @@ class VersionedTable:
         (draft / "oldest_readable").write_text(str(max(old, default=min(committed))))
         draft.publish_as(self.folder / f"base={max(committed)}")
         while self._written_here:
-            self._written_here.popitem()[1].delete_own()
+            (self._written_here.pop() / "kind=accepted").delete()
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier runs whose rows have moved to the newest base or expired."""
@@ -134,9 +134,10 @@ class VersionedTable:
     def _summaries(self) -> DataFrame:
         recent = self._unexpired_versions()
         first_loads = summarize(self._accepted(), self._key, load_no="min(load_no)")
+        counted = ("load_no", "loaded_at", "n_copies")
         facts = union_all(
             *(
-                project(self._scan(kind, recent), "load_no", "loaded_at", "n_copies", kind=f"'{kind}'")
+                project(self._scan(kind, recent), *counted, kind=literal(kind))
                 for kind in ("accepted", "rejected")
             ),
             project(first_loads, "load_no", loaded_at="NULL", n_copies="0", kind="'inserted'"),

@@ -83,7 +83,7 @@ def _header() -> str:
 
 
 def check_csv(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``rejection`` for files that are not quoted CSV with exactly ``columns``, in any order."""
+    """Add ``rejection`` for files that are not quoted CSV with just ``columns``, in any order."""
     full_row = rf"{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}"
     all_full = matches(_TEXT, rf"(?:\r?\n|{full_row}{_ROW_END})*+")
     all_closed = matches(_TEXT, rf"(?:{_ROW}{_ROW_END})*+")
@@ -109,7 +109,8 @@ def csv_rows(files: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     empty or missing fields are null.
     """
     rows = f"posexplode(regexp_extract_all({_TEXT}, {literal(_NEXT_ROW)})) AS (row_no, _row)"
-    split = compute_once(files, "_header", _header()).selectExpr("file_path", *kept, "_header", rows)
+    with_header = compute_once(files, "_header", _header())
+    split = with_header.selectExpr("file_path", *kept, "_header", rows)
     values = {
         column: f"nullif(get(_cells, int(array_position(_header, {literal(column)})) - 1), '')"
         for column in columns

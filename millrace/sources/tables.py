@@ -81,7 +81,7 @@ def stream_table(
 
 
 def spread(rows: DataFrame, data: Tables, name: str) -> DataFrame:
-    """Deal rows of the table ``name`` out to all cores, if it has too few row groups to occupy them.
+    """Deal rows of the table ``name`` out to all cores, if it has fewer row groups than that.
 
     Worth doing ahead of costly parsing; a large table is never shuffled for it. Rows are dealt
     by their first two columns.
@@ -101,7 +101,8 @@ def spread(rows: DataFrame, data: Tables, name: str) -> DataFrame:
 def _row_groups(spark: SparkSession, uri: str) -> int:
     apache = spark._jvm.org.apache
     path = apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    footer = apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    configuration = spark._jsc.hadoopConfiguration()
+    footer = apache.parquet.hadoop.ParquetFileReader.readFooter(configuration, path)
     return footer.getBlocks().size()
 
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ class Location:
         self._to_hadoop = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
+    def __truediv__(self, name: str) -> Self:
         child = copy.copy(self)
         child.path = f"{self.path}/{name}"
         return child
@@ -65,8 +66,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file so that it appears whole or not at all."""
-        draft = copy.copy(self)
-        draft.path = f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        draft = Draft(self, f"{self.path.rpartition('/')[0]}/{_draft_name()}")
         stream = self._fs.create(draft._hadoop, False)
         try:
             stream.write(text.encode())
@@ -74,22 +74,33 @@ class Location:
             stream.close()
         draft.publish_as(self)
 
-    def draft(self) -> Location:
+    def draft(self) -> Draft:
         """An unused place inside this folder that Spark's readers pass over."""
-        return self / f"_draft-{uuid.uuid4().hex}"
+        return Draft(self, f"{self.path}/{_draft_name()}")
 
-    def publish_as(self, target: Location) -> None:
-        """Give finished output its final name in one step. Nothing is ever replaced."""
+
+class Draft(Location):
+    """Output that this run made under a new name: all that the library ever moves or deletes."""
+
+    def __init__(self, neighbour: Location, path: str):
+        vars(self).update(vars(neighbour), path=path)
+
+    def publish_as(self, target: Location) -> Draft:
+        """Give the finished output its final name in one step. Nothing is ever replaced."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._fs.rename(self._hadoop, target._hadoop):
             raise OSError(f"could not rename {self} to {target}")
+        return Draft(self, target.path)
 
-    def delete_own(self) -> None:
-        """Delete a folder. Only the code that wrote it, earlier in the same run, may call this."""
+    def delete(self) -> None:
         self._fs.delete(self._hadoop, True)
 
 
+def _draft_name() -> str:
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder inside the shared one that ``spark.checkpoint.dir`` names."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.operators.decoding import REJECTED, split_rejected
+from millrace.operators.projection import extend
 from millrace.session import configure, prefer
-from millrace.sinks.tables import KeyedTable, Merge
+from millrace.sinks.tables import AppendTable, KeyedTable, Merge
 from millrace.sinks.topics import TopicFolder
 from millrace.sources.tables import Tables, read_table, spread, stream_table
-from millrace.storage import Location, scratch_folder
+from millrace.storage import Location, cached, scratch_folder
 
 # On a mounted disk the default checkpoint writer starts several processes for every file.
 _MOUNTED_DISK_SETTINGS = {
@@ -105,6 +107,23 @@ class Job:
         """Call ``handle`` with each batch and its number; after a stop, with the last one again."""
         return self.start(stream.writeStream.foreachBatch(handle), name)
 
+    def each_accepted_batch(
+        self, decoded: DataFrame, handle: Callable[[DataFrame, int], object], raw: str
+    ) -> None:
+        """Like ``each_batch``, but rejected rows go to the table ``rejected`` instead.
+
+        Only they keep the column ``raw``, which holds the original payload.
+        """
+        set_aside = AppendTable(self.folder / "rejected")
+
+        def split(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                accepted, rejected = split_rejected(batch)
+                handle(accepted.drop(raw), batch_id)
+                set_aside.append(rejected, batch_id)
+
+        self.each_batch(extend(decoded, **{raw: f"if({REJECTED}, {raw}, NULL)"}), split)
+
     def maintain(self, stream: DataFrame, name: str, merge: Merge) -> KeyedTable:
         """Keep the table ``name`` current by merging each batch into it."""
         table = KeyedTable(self.folder / name, merge)

@@ -8,78 +8,47 @@ stream state would confine it to one. Batches must follow the order; rows within
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from millrace.functions.sql import struct
 from millrace.operators import ordered
-from millrace.operators.changelog import latest_row
 from millrace.operators.projection import extend, project, summarize
-from millrace.sinks.tables import KeyedTable, Merge
+from millrace.sinks.tables import KeyedTable
 from millrace.storage import Location
 
 
-class RunningValue:
-    """Adds the column ``name`` to each batch of a stream. Make one with a class method."""
+class Running(NamedTuple):
+    """A scan within a batch, and the aggregate that sums up a key's rows for later batches."""
 
-    def __init__(
-        self,
-        folder: Location,
-        keys: Sequence[str],
-        order: Sequence[str],
-        value: str,
-        name: str,
-        scan: Callable[..., DataFrame],
-        merge: Merge,
-    ):
-        self._state = KeyedTable(folder, merge)
-        self._keys, self._order = list(keys), order
-        self._value, self._name = value, name
-        self._scan = scan
+    scan: Callable[..., DataFrame]
+    state: str
 
-    @classmethod
-    def total(
-        cls, folder: Location, keys: Sequence[str], order: Sequence[str], value: str, name: str
-    ) -> RunningValue:
-        """The sum of ``value`` over the key's rows so far."""
-        return cls(folder, keys, order, value, name, ordered.running_sum, _reduce(keys, "sum"))
 
-    @classmethod
-    def maximum(
-        cls, folder: Location, keys: Sequence[str], order: Sequence[str], value: str, name: str
-    ) -> RunningValue:
-        """The highest ``value`` among the key's rows so far."""
-        return cls(folder, keys, order, value, name, ordered.running_max, _reduce(keys, "max"))
+TOTAL = Running(ordered.running_sum, "sum(value)")
+MAXIMUM = Running(ordered.running_max, "max(value)")
+PREVIOUS = Running(ordered.previous_value, "max_by(value, place)")
 
-    @classmethod
-    def previous(
-        cls, folder: Location, keys: Sequence[str], order: Sequence[str], value: str, name: str
-    ) -> RunningValue:
-        """The ``value`` of the key's row before this one."""
 
-        def merge(rows: DataFrame) -> DataFrame:
-            return latest_row(rows, keys, ["place"])
+class RunningValue:
+    """The ``TOTAL``, ``MAXIMUM`` or ``PREVIOUS`` of a value per key, over all batches so far."""
 
-        return cls(folder, keys, order, value, name, ordered.previous_value, merge)
+    def __init__(self, folder: Location, kind: Running, keys: Sequence[str], order: Sequence[str]):
+        self._kind, self._keys, self._order = kind, list(keys), order
+        measures = {"value": kind.state} | ({"place": "max(place)"} if kind is PREVIOUS else {})
+        self._state = KeyedTable(folder, lambda rows: summarize(rows, *keys, **measures))
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch with its running values. A repeated batch gets the same ones."""
-        state = project(batch, *self._keys, place=struct(*self._order), value=self._value)
-        self._state.upsert(state, batch_id)
-        rows = extend(batch, **{self._name: self._value})
+    def advance(self, batch: DataFrame, batch_id: int, value: str, name: str) -> DataFrame:
+        """Add the running ``value`` as the column ``name``. A repeated batch gets the same."""
+        keys, order = self._keys, self._order
+        self._state.upsert(project(batch, *keys, place=struct(*order), value=value), batch_id)
         earlier = self._state.before(batch_id)
         if earlier is None:
-            return self._scan(rows, self._keys, self._order, self._name, self._name)
-        carried = project(
-            earlier.join(batch.select(*self._keys).distinct(), self._keys, "left_semi"),
-            *self._keys,
-            _is_new="false",
-            **{self._name: "value"},
+            return self._kind.scan(batch, keys, order, **{name: value})
+        touched = earlier.join(batch.select(*keys).distinct(), keys, "left_semi")
+        rows = extend(batch, _is_new="true", **{name: value}).unionByName(
+            project(touched, *keys, _is_new="false", **{name: "value"}), allowMissingColumns=True
         )
-        rows = extend(rows, _is_new="true").unionByName(carried, allowMissingColumns=True)
-        scanned = self._scan(rows, self._keys, ["_is_new", *self._order], self._name, self._name)
+        scanned = self._kind.scan(rows, keys, ["_is_new", *order], **{name: name})
         return scanned.where("_is_new").drop("_is_new")
-
-
-def _reduce(keys: Sequence[str], function: str) -> Merge:
-    return lambda rows: summarize(rows, *keys, value=f"{function}(value)")

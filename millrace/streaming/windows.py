@@ -9,24 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import millis
-from millrace.operators.changelog import latest_row
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.windows import WINDOW, add_counts, assign_windows
-from millrace.sinks.tables import KeyedTable
-from millrace.storage import Location, cached
+from millrace.sinks.tables import KeyedTable, UpdatedTable
+from millrace.storage import cached
 from millrace.streaming.job import Job
-from millrace.streaming.running import RunningValue
-
-
-class UpdatedTable(KeyedTable):
-    """A keyed table in which a batch's rows replace those of earlier batches."""
-
-    def __init__(self, folder: Location, keys: Sequence[str]):
-        super().__init__(folder, lambda rows: latest_row(rows, keys, ["batch_id"]))
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one new row for each of some keys, marked with the ``batch_id``."""
-        self.upsert_merged(extend(rows, batch_id=f"{batch_id}L"), batch_id)
+from millrace.streaming.running import MAXIMUM, RunningValue
 
 
 def materialize(
@@ -42,6 +30,7 @@ def materialize(
     have just changed are those with its ``batch_id``.
     """
     table = UpdatedTable(job.folder / name, keys)
+    table.declare(extend(aggregate, batch_id="0L").schema)
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -84,15 +73,14 @@ def counts_with_grace(
     """
     groups = [*WINDOW, *keys]
     table = KeyedTable(job.folder / "counts", lambda rows: add_counts(rows, groups))
-    clock = RunningValue.maximum(
-        job.folder / "clocks", ["partition_no"], ["log_offset"], "_event_ms", "_stream_ms"
-    )
+    clock = RunningValue(job.folder / "clocks", MAXIMUM, ["partition_no"], ["log_offset"])
     too_late = f"coalesce(_stream_ms >= try_add(win_end, {millis(grace)}), false)"
     tallies = {"nof": f"count_if(NOT {too_late})", "n_too_late": f"count_if({too_late})"}
 
     def count(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            windowed = assign_windows(clock.advance(batch, batch_id), "_event_ms", size)
+            clocked = clock.advance(batch, batch_id, "_event_ms", "_stream_ms")
+            windowed = assign_windows(clocked, "_event_ms", size)
             table.upsert_merged(summarize(windowed, *groups, **tallies), batch_id)
 
     timed = project(events, "partition_no", "log_offset", *keys, _event_ms=epoch_ms)

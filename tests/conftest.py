@@ -2,8 +2,8 @@ import pytest
 
 from millrace import build_session
 from millrace.operators.ordered import MIN_RANGE_ROWS_SETTING
+from millrace.session import temporary_settings
 from millrace.storage import Location
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -23,5 +23,5 @@ def folder(spark, tmp_path):
 def as_if_large(spark):
     """Make small inputs take the paths meant for large ones: cut ranges and salted joins."""
     large = {MIN_RANGE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield

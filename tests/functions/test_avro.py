@@ -32,7 +32,8 @@ def test_the_java_avro_library_writes_the_same_bytes(spark):
     original = samples(spark)
     java = spark._jvm.org.apache.avro
     schema = java.Schema.Parser().parse(json.dumps(avro.writer_schema(original.schema, "Sample")))
-    reader, writer = java.generic.GenericDatumReader(schema), java.generic.GenericDatumWriter(schema)
+    reader = java.generic.GenericDatumReader(schema)
+    writer = java.generic.GenericDatumWriter(schema)
     messages = [message for (message,) in rows(original, avro.framed_record(original.schema, 258))]
     assert {message[:5] for message in messages} == {b"\x00\x00\x00\x01\x02"}
     bodies = b"".join(message[5:] for message in messages)
@@ -58,7 +59,7 @@ def test_each_fault_of_a_message_has_its_status(spark):
         b"\x00\x00\x00\x00\x01" + b"\xfe" * 9 + b"\x01": ("bad_body", 1, None),
         b"\x00\x00\x00\x00\x02" + names + b"\x04": ("bad_body", 2, None),
         b"\x00\x00\x00\x00\x03" + names + b"\x00\x02\xff\xff\xff\xff\x7f": ("bad_body", 3, None),
-        b"\x00\x00\x00\x00\x01" + names + b"more": ("ok", 1, {"firstName": "Ann", "birthYear": None}),
+        b"\x00\x00\x00\x00\x01" + names + b"++": ("ok", 1, {"firstName": "Ann", "birthYear": None}),
         b"\x00\x00\x00\x00\x03" + names + b"\x00\x02\x80\x1f": (
             "ok",
             3,

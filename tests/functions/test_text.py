@@ -15,7 +15,8 @@ def check(spark, expression, cases, data_type="string"):
 
 
 def test_constants_come_back_unchanged(spark):
-    values = ["it's", "a\\b\\", "${env:HOME}", "100\\%", "é\n", "", -5, 2**62, 0.1, True, b"\x00\xff"]
+    values = ["it's", "a\\b\\", "${env:HOME}", "100\\%", "é\n", ""]
+    values += [-5, 2**62, 0.1, True, b"\x00\xff"]
     values += [datetime(1969, 12, 31, 23, 59, 59, 999_999), date(2024, 2, 29)]
     assert rows(spark.range(1), *map(literal, values)) == [tuple(values)]
 

@@ -17,7 +17,8 @@ def test_epoch_numbers_beyond_the_calendar_are_null(spark):
 
 
 def test_a_patterned_time_must_be_real(spark):
-    texts = ["2024-02-29 23:59:59", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "0000-01-01 00:00:00"]
+    unreal = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "0000-01-01 00:00:00"]
+    texts = ["2024-02-29 23:59:59", *unreal]
     parsed = evaluate(spark, times.parse_time("v"), "string", texts)
     assert parsed == [datetime(2024, 2, 29, 23, 59, 59), None, None, None]
 

@@ -105,7 +105,8 @@ def test_envelopes_without_a_change_are_rejected(spark):
 
 def test_changed_columns_compare_exactly(spark):
     pairs = [({"name": "a"}, {"name": "A"}), ({"name": ""}, {}), ({"name": None}, {})]
-    updates = events(spark, *(envelope("u", no, old, {"id": 1, **new}) for no, (old, new) in enumerate(pairs)))
+    envelopes = (envelope("u", lsn, old, {"id": 1, **new}) for lsn, (old, new) in enumerate(pairs))
+    updates = events(spark, *envelopes)
     assert rows(cdc.changed_columns(updates, ["name"], "lsn")) == [
         (0, "name", "a", "A"),
         (1, "name", "", None),

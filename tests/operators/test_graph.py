@@ -36,7 +36,8 @@ def test_a_pattern_filters_both_ends_and_counts_parallel_edges(spark):
         "id int, labels array<string>, name string",
         [(1, ["Author"], "one"), (2, [], "two"), (3, ["Author"], None)],
     )
-    listed = [(1, 2, "F"), (1, 2, "F"), (1, 1, "F"), (1, 3, "F"), (2, 1, "F"), (3, 2, "B"), (1, 9, "F")]
+    follows = [(1, 2), (1, 2), (1, 1), (1, 3), (2, 1), (1, 9)]
+    listed = [(*pair, "F") for pair in follows] + [(3, 2, "B")]
     edges = frame(spark, "source_id int, target_id int, edge_type string", listed)
     found = match_edges(nodes, edges, NodePattern("Author"), "F", NodePattern(where="name != ''"))
     assert rows(found, "source.id", "target.name", "n_edges") == [(1, "one", 1), (1, "two", 2)]

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from millrace.operators.joins import enrich, enrich_as_of, lookup_table
-from tests.support import frame, physical_plan, rows, settings
+from millrace.session import temporary_settings
+from tests.support import frame, physical_plan, rows
 
 
 def skewed_events(spark, n):
@@ -30,7 +31,7 @@ def test_salting_does_not_change_the_join(spark, as_if_large, how):
 
 
 def test_salting_spreads_busy_and_null_keys(spark, as_if_large):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = enrich(skewed_events(spark, 120_000), names(spark), ["key"])
         sizes = rows(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())
     assert max(size for _, size in sizes) < 1.25 * 120_000 / 8
@@ -65,4 +66,4 @@ def test_as_of_join_agrees_with_searching_every_version(request, spark, large):
         version_order=["seq"],
         value="state",
     )
-    assert rows(joined) == [(number, key, time, state_at(key, time)) for number, key, time in events]
+    assert rows(joined) == [(*event, state_at(*event[1:])) for event in events]

@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from millrace.operators import ordered
+from millrace.session import temporary_settings
 from millrace.storage import store
-from tests.support import frame, physical_plan, rows, settings
+from tests.support import frame, physical_plan, rows
 
 
 def known(values):
@@ -57,14 +58,15 @@ def test_running_values_are_exact(request, events, table, name, cut):
     if cut:
         request.getfixturevalue("as_if_large")
     operator, result_of = OPERATORS[name]
-    result = operator(table, ["key"], ["time", "number"], "value", "result")
+    result = operator(table, ["key"], ["time", "number"], result="value")
     assert result.columns == [*table.columns, "result"]
     assert ("_range" in physical_plan(result)) == cut
     assert rows(result, "number", "result") == list(brute_force(events, result_of))
 
 
 def test_looking_further_back_crosses_cuts(events, table, as_if_large):
-    result = ordered.previous_value(table, ["key"], ["number"], "value", "result", back=2)
+    one_back = ordered.previous_value(table, ["key"], ["number"], last="number", result="value")
+    result = ordered.previous_value(one_back, ["key"], ["number"], result="result")
     expected = brute_force(events, lambda values: [None, None, *values][-3])
     assert rows(result, "number", "result") == list(expected)
 
@@ -73,7 +75,7 @@ def test_a_single_key_is_shared_among_the_tasks(spark, as_if_large):
     single = spark.range(400_000).selectExpr("0 AS key", "id")
     numbered = ordered.running_count(single, ["key"], ["id"], "n").where("n = id + 1")
     # Spark would otherwise merge a shuffle as small as this one into a single task again.
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = numbered.selectExpr("spark_partition_id() AS task")
         sizes = [size for _, size in rows(tasks.groupBy("task").count())]
     assert sum(sizes) == 400_000

@@ -4,7 +4,14 @@ from collections import Counter, defaultdict
 from millrace.operators.profiling import JSON_TYPES, field_types
 from tests.support import frame, rows
 
-KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+}
 
 
 def visit(value, path):

@@ -44,7 +44,8 @@ def test_routing_by_field_drops_all_that_is_not_allowed(spark):
     # Payloads made up for the test; the last is cut on purpose.
     payloads = ['{"a":{"b":"yes"}}', '{"a":{"b":"YES"}}', '{"b":"yes"}', None, '{"a":{"b":"yes"}']
     records = frame(spark, "payload string", [(payload,) for payload in payloads])
-    assert rows(routing.route_by_field(records, "payload", "a.b", ["yes"])) == [(payloads[0], "yes")]
+    routed = routing.route_by_field(records, "payload", "a.b", ["yes"])
+    assert rows(routed) == [(payloads[0], "yes")]
 
 
 def test_a_template_needs_a_value(spark):

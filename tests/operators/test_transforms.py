@@ -25,7 +25,8 @@ def test_a_chain_keys_records_by_the_last_file_name_header(spark):
     chained = transforms.chain(transforms.open_json(records, "text"), KEY_FROM_FILE_NAME)
     found = rows(chained, "number", "string(msg_key)", "to_json(msg_value)")
     assert [key for _, key, _ in found] == ["007", None, None, None, None]
-    assert all(json.loads(value) == {"kept": {"a": [1, None]}, "nothing": None} for *_, value in found)
+    for *_, value in found:
+        assert json.loads(value) == {"kept": {"a": [1, None]}, "nothing": None}
     assert "Exchange" not in physical_plan(chained)
 
 
@@ -63,9 +64,15 @@ def test_keying_by_a_json_field_has_three_outcomes(spark):
 
 
 def test_lines_split_at_the_first_separator_only(spark):
-    cases = {"k||a||b": ("k", "a||b"), "||": ("", ""), " k || v": (" k ", " v"), "a|b": (None, "a|b")}
+    cases = {
+        "k||a||b": ("k", "a||b"),
+        "||": ("", ""),
+        " k || v": (" k ", " v"),
+        "a|b": (None, "a|b"),
+    }
     lines = frame(spark, "line string", [(line,) for line in cases]).repartition(1)
-    assert {row[0]: row[1:] for row in rows(transforms.split_key_value(lines, "line", "||"))} == cases
+    split = transforms.split_key_value(lines, "line", "||")
+    assert {row[0]: row[1:] for row in rows(split)} == cases
 
 
 def test_user_code_may_emit_skip_or_fail_each_record(spark):

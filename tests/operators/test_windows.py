@@ -34,7 +34,7 @@ def test_a_histogram_has_its_empty_buckets_and_excludes_its_end(spark):
 
 def test_gaps_add_up_exactly_and_unreadable_ones_add_nothing(spark):
     gaps = ["1", "4", "n/a", "5", "0", "0.001", "0.0001", None, "-1", "1.005", "9" * 400]
-    series = frame(spark, "name string, no int, gap string", [("a", *row) for row in enumerate(gaps)])
+    series = frame(spark, "no int, gap string", enumerate(gaps)).selectExpr("*", "'a' AS name")
     rebased = replay.rebase_gaps(series, ["name"], ["no"], "gap", DAY)
     elapsed = [time and (time - DAY) // MS for _, time in rows(rebased, "no", "event_time")]
     assert elapsed == [1000, 5000, 10_000, 10_000, 10_001, 11_006, None]
@@ -51,7 +51,8 @@ def log(spark):
     """Partition 0 has times that do not rise with its offsets; partition 1 ends early."""
     hours = {(0, 10): 0, (0, 12): 2, (0, 13): 1, (0, 17): 5, (0, 18): 3, (1, 4): 0}
     values = [("t", *position, DAY + timedelta(hours=hour)) for position, hour in hours.items()]
-    return frame(spark, "topic string, partition_no int, log_offset bigint, record_ts timestamp", values)
+    schema = "topic string, partition_no int, log_offset bigint, record_ts timestamp"
+    return frame(spark, schema, values)
 
 
 @pytest.mark.parametrize(

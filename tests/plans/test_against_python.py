@@ -20,7 +20,8 @@ def data():
 
 def landed(data, glob):
     files = query(data, "FROM landed_files ORDER BY modified_at, file_path").to_pylist()
-    return {f["file_path"]: f["file_bytes"].decode() for f in files if fnmatchcase(f["file_path"], glob)}
+    chosen = (file for file in files if fnmatchcase(file["file_path"], glob))
+    return {file["file_path"]: file["file_bytes"].decode() for file in chosen}
 
 
 def csv_rows(text):
@@ -38,7 +39,8 @@ def test_spooled_files_read_as_the_csv_module_reads_them(spark, data):
         if sorted(header) == sorted(columns) and all(len(row) == 5 for row in body):
             key = re.match("[0-9]*", path.rpartition("/")[2])[0] or None
             for row_no, row in enumerate(body, start=1):
-                expected.append((path, row_no, key, *(row[header.index(c)] or None for c in columns)))
+                cells = (row[header.index(column)] or None for column in columns)
+                expected.append((path, row_no, key, *cells))
     assert rows(JOBS["spool_csv_ingest"](spark, data)) == in_order(expected)
 
 
@@ -75,18 +77,20 @@ def avro_optional(value):
 def test_tracking_messages_are_the_bytes_that_avro_prescribes(spark, data):
     tracking = query(data, "SELECT * EXCLUDE (record_ts) FROM vehicle_tracking").to_pylist()
     expected = [
-        (partition, offset, key, (b"\x00\x00\x00\x00\x01" + b"".join(map(avro_optional, values))).hex())
+        (partition, offset, key, "0000000001" + b"".join(map(avro_optional, values)).hex())
         for offset, partition, key, *values in map(dict.values, tracking)
     ]
     assert rows(JOBS["avro_encode_tracking"](spark, data)) == in_order(expected)
 
 
 def test_decoded_persons_encode_back_to_their_messages(spark, data):
-    sql = "SELECT partition_no, log_offset, msg_value FROM topic_records WHERE topic = 'person-avro'"
+    persons = "topic_records WHERE topic = 'person-avro'"
+    sql = f"SELECT partition_no, log_offset, msg_value FROM {persons}"
     messages = in_order(tuple(row.values()) for row in query(data, sql).to_pylist())
     decoded = rows(JOBS["avro_decode_versions"](spark, data))
     assert [row[:2] for row in decoded] == [row[:2] for row in messages]
-    assert {row[2] for row in decoded} == {"ok", "tombstone", "bad_frame", "unknown_schema", "bad_body"}
+    statuses = {"ok", "tombstone", "bad_frame", "unknown_schema", "bad_body"}
+    assert {row[2] for row in decoded} == statuses
     assert sum(row[2] == "ok" for row in decoded) > 0.8 * len(decoded)
     for (*_, message), (_, _, status, schema_id, *fields) in zip(messages, decoded):
         n_written = schema_id + 2 if status == "ok" else 0

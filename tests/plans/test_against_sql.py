@@ -60,7 +60,8 @@ def test_top_orders_all_name_the_application(spark, data):
 
 
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data):
-    exact = {(r["topic"], r["commit_day"]): r["delays"] for r in query(data, CAPTURE_DELAYS).to_pylist()}
+    days = query(data, CAPTURE_DELAYS).to_pylist()
+    exact = {(day["topic"], day["commit_day"]): day["delays"] for day in days}
     found = rows(JOBS["cdc_capture_delay_percentiles"](spark, data))
     assert [row[:2] for row in found] == sorted(exact)
     for topic, day, n, *percentiles, highest in found:

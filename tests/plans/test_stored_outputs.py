@@ -92,7 +92,7 @@ def test_every_spooled_file_is_filed_away_unchanged(run):
         ("cdc_parse_events", "topics/topic=rejected", "rejection.record_b64"),
         ("cdc_person_replica", "rejected", "envelope"),
         ("social_post_documents", "rejected", "payload"),
-        ("sensor_month_buckets", "rejected", "payload"),
+        ("sensor_month_buckets", "rejected", "msg_value"),
         ("legacy_positions_to_json", "topics/topic=rejected", "rejection.record_b64"),
         ("dangerous_driving_validated", "topics/topic=rejected", "rejection.record_b64"),
         ("header_key_chain", "topics/topic=rejected", "rejection.record_b64"),
@@ -150,7 +150,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, data, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     parameters = ["--set", "now=2024-10-28T13:00", "--set", "bucket=600"]
-    main(["run", "social_post_histogram", "--data", data, "--output", f"{tmp_path}/out", *parameters])
+    locations = ["--data", data, "--output", f"{tmp_path}/out"]
+    main(["run", "social_post_histogram", *locations, *parameters])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 6
     with pytest.raises(SystemExit):
         main(["run", "topic_tail", "--data", data, "--set", "unknown=1"])

@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from millrace.sinks.versioned import VersionedTable
-from millrace.storage import Location
+from millrace.storage import Draft
 from tests.support import frame, rows
 
 # Each load's day in October, and its rows.
@@ -17,7 +17,9 @@ LOADS = {
 
 def loads(spark, *numbers):
     values = [
-        (no, datetime(2024, 10, LOADS[no][0]), *row) for no in numbers or LOADS for row in LOADS[no][1]
+        (no, datetime(2024, 10, LOADS[no][0]), *row)
+        for no in numbers or LOADS
+        for row in LOADS[no][1]
     ]
     return frame(spark, "load_no int, loaded_at timestamp, id bigint, name string", values)
 
@@ -50,7 +52,7 @@ def test_every_version_stays_readable(spark, folder):
 
 
 def test_an_interrupted_merge_leaves_whole_versions_and_resumes(spark, folder, monkeypatch):
-    publish = Location.publish_as
+    publish = Draft.publish_as
 
     def fail_at_third_load(draft, target):
         if target.path.endswith("load_no=2"):
@@ -58,7 +60,7 @@ def test_an_interrupted_merge_leaves_whole_versions_and_resumes(spark, folder, m
         publish(draft, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Location, "publish_as", fail_at_third_load)
+        patch.setattr(Draft, "publish_as", fail_at_third_load)
         opened(folder).merge(loads(spark))
     assert opened(folder).versions() == [0, 1]
     for _ in range(2):

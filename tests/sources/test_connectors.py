@@ -78,7 +78,9 @@ def test_polls_remember_the_newest_change_across_runs(spark, folder):
 
 def test_kafka_records_convert_both_ways(spark):
     records = frame(
-        spark, "topic string, msg_key bigint, msg_value struct<a: int>, line_no int", [("t", 7, (1,), 3)]
+        spark,
+        "topic string, msg_key bigint, msg_value struct<a: int>, line_no int",
+        [("t", 7, (1,), 3)],
     )
     sent = to_kafka_records(records)
     assert rows(sent) == [("t", b"7", b'{"a":1}', [{"key": "line_no", "value": b"3"}])]

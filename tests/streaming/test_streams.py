@@ -110,8 +110,11 @@ def test_zone_status_takes_late_offsets_and_single_positions(spark, data, worksp
 
 
 def test_a_vehicle_that_loses_its_shipments_loses_its_list(spark, data, workspace):
-    batches = [[(1, "c", 10, 1), (2, "c", 9, 2), (3, "c", 8, 3)], [(5, "u", 10, 2), (6, "d", 8, None)]]
-    batches.append([(4, "u", 8, 3)])
+    batches = [
+        [(1, "c", 10, 1), (2, "c", 9, 2), (3, "c", 8, 3)],
+        [(5, "u", 10, 2), (6, "d", 8, None)],
+        [(4, "u", 8, 3)],
+    ]
     for part, batch in enumerate(batches):
         names = ("log_pos", "op", "shipment_id", "vehicle_id")
         write_table(data, "shipment_changes", [dict(zip(names, row)) for row in batch], part)
@@ -129,14 +132,14 @@ def test_a_preview_stops_an_endless_stream_at_its_limit(spark, data, tmp_path):
 
 def test_a_live_subscription_pushes_only_what_arrives_after_it(spark, data, tmp_path):
     write_table(data, "topic_records", [record(1, topic="a")])
-    received = []
+    received, shown = [], ("topic", "log_offset", "n_records")
     subscription = threading.Thread(
         target=live_push_subscription,
         args=(spark, str(data), Workspace(str(tmp_path / "work"), every="100 milliseconds")),
         kwargs={
             "topics": ["a", "b"],
             "subscribed_at": None,
-            "consumer": lambda batch: received.append(rows(batch, "topic", "log_offset", "n_records")),
+            "consumer": lambda batch: received.append(rows(batch, *shown)),
         },
     )
     subscription.start()
