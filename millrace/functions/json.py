@@ -9,10 +9,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from millrace.functions.sql import literal
+from millrace.functions.sql import first_match, literal
 from millrace.functions.text import INTEGER_TYPES, parse_as
 from millrace.functions.times import parse_instant
 
+# Tests on the type name of a VARIANT. Objects and arrays never convert to a number anyway.
+_STRING = "= 'STRING'"
+_BOOLEAN = "= 'BOOLEAN'"
+_INTEGER = "= 'BIGINT'"
+_NUMBER = "NOT IN ('STRING', 'BOOLEAN')"
+_STRING_OR_NUMBER = "RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)'"
+
 
 @dataclass(frozen=True)
 class Json:
@@ -34,32 +41,26 @@ class Json:
         variant, json_path = self._locate(path)
         return f"try_variant_get({variant}, {literal(json_path)}, '{data_type}')"
 
+    def _is(self, path: str, type_test: str) -> str:
+        return f"schema_of_variant({self._get(path, 'variant')}) {type_test}"
+
     def _get_if(self, path: str, type_test: str, data_type: str) -> str:
-        found = f"schema_of_variant({self._get(path, 'variant')})"
-        return f"if({found} {type_test}, {self._get(path, data_type)}, NULL)"
+        return f"if({self._is(path, type_test)}, {self._get(path, data_type)}, NULL)"
 
     def string(self, path: str = "") -> str:
-        return self._get_if(path, "= 'STRING'", "string")
+        return self._get_if(path, _STRING, "string")
 
     def boolean(self, path: str = "") -> str:
-        return self._get_if(path, "= 'BOOLEAN'", "boolean")
+        return self._get_if(path, _BOOLEAN, "boolean")
 
     def integer(self, path: str = "", data_type: str = "bigint") -> str:
         """A number written without fraction or exponent that fits ``data_type``."""
-        return self._get_if(path, "= 'BIGINT'", data_type)
-
-    def number(self, path: str = "", data_type: str = "double") -> str:
-        return self._get_if(path, "NOT IN ('STRING', 'BOOLEAN')", data_type)
+        return self._get_if(path, _INTEGER, data_type)
 
     def text(self, path: str = "") -> str:
         """Any value but null as text: a string without its quotes, others as JSON."""
         return self._get(path, "string")
 
-    def string_or_number(self, path: str = "") -> str:
-        """The text of a string or of a number."""
-        scalar = "LIKE ANY ('STRING', 'BIGINT', 'DECIMAL%', 'DOUBLE')"
-        return self._get_if(path, scalar, "string")
-
     def elements(self, path: str = "") -> str:
         """An array as an array of VARIANT values."""
         return self._get(path, "array<variant>")
@@ -78,18 +79,21 @@ class Json:
     def typed(self, path: str, data_type: str, coerce: bool = False) -> str:
         """A value as a Spark type. With ``coerce``, numbers may be quoted and text may be bare."""
         if data_type == "string":
-            return self.string_or_number(path) if coerce else self.string(path)
+            return self._get_if(path, _STRING_OR_NUMBER if coerce else _STRING, "string")
         if data_type == "boolean":
             return self.boolean(path)
         if data_type == "timestamp":
             return parse_instant(self.text(path))
         if data_type in INTEGER_TYPES:
-            bare = self.integer(path, data_type)
+            is_bare = self._is(path, _INTEGER)
         elif data_type.startswith(("double", "decimal")):
-            bare = self.number(path, data_type)
+            is_bare = self._is(path, _NUMBER)
         else:
             raise ValueError(f"JSON has no value of type {data_type}")
-        return f"coalesce({bare}, {parse_as(self.string(path), data_type)})" if coerce else bare
+        readings = [(is_bare, self._get(path, data_type))]
+        if coerce:
+            readings.append((self._is(path, _STRING), parse_as(self.text(path), data_type)))
+        return first_match(readings)
 
 
 class CaselessJson(Json):

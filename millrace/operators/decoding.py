@@ -149,15 +149,16 @@ def decode_delimited(
     A line with another number of fields is rejected, unless ``ragged`` allows it: then missing
     fields are null and surplus ones are ignored.
     """
-    cells = [f"nullif(get(_cells, {position}), '')" for position in range(len(fields))]
-    checks = []
+    values, checks = {}, []
     if not ragged:
         miscounted = rejection("wrong_field_count", f"expected {len(fields)} fields")
         checks.append((f"NOT array_size(_cells) <=> {len(fields)}", miscounted))
-    for field, cell in zip(fields, cells):
-        checks += _field_checks(field, f"{cell} IS NOT NULL")
-    split = compute_once(rows, "_cells", split_at(text, separator))
-    typed = extend(split, **{f.name: parse_as(cell, f.type) for f, cell in zip(fields, cells)})
+    for position, field in enumerate(fields):
+        cell = f"get(_cells, {position})"
+        is_text = field.type == "string"
+        values[field.name] = f"nullif({cell}, '')" if is_text else parse_as(cell, field.type)
+        checks += _field_checks(field, f"{cell} != ''")
+    typed = extend(compute_once(rows, "_cells", split_at(text, separator)), **values)
     return extend(typed, rejection=first_match(checks, NO_REJECTION)).drop("_cells")
 
 

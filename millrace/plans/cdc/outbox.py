@@ -12,7 +12,7 @@ from millrace.operators.decoding import ACCEPTED
 from millrace.operators.projection import project
 from millrace.operators.routing import route_by_template
 from millrace.plans.cdc.capture import ADDRESS_TOPIC, PERSON_TOPIC, ROW_FIELDS
-from millrace.sinks.tables import AppendTable
+from millrace.sinks.tables import UniqueTable
 from millrace.sinks.topics import IS_PUBLISHED, storable_topic, to_records
 from millrace.sources.tables import Tables, read_raw_table
 from millrace.streaming.job import Job, Workspace
@@ -30,7 +30,7 @@ def outbox_route(
 ) -> DataFrame:
     """Publish each outbox event once, to the topic of its type and keyed by its aggregate."""
     with Job(spark, data, workspace, "outbox_route") as job:
-        topics = AppendTable(job.folder / "topics", partition_by=["topic"])
+        topics = UniqueTable(job.folder / "topics", ["event_id"], partition_by=["topic"])
 
         def relay(batch: DataFrame, batch_id: int) -> None:
             records = to_records(
@@ -41,7 +41,7 @@ def outbox_route(
                 value="payload_json",
                 raw="payload_json",
             )
-            topics.append_new(records, batch_id, ["event_id"])
+            topics.append(records, batch_id)
 
         job.each_batch(job.stream("outbox_events"), relay)
     published = topics.read().where(IS_PUBLISHED)
@@ -76,6 +76,6 @@ def outbox_from_changes(
     identity = ("event_type", "row_id", "lsn")
     event_id = f"{stable_uuid(*identity)} AS event_id"
     events = caused.selectExpr(*identity, event_id, "aggregate_id", "created_at", "payload_json")
-    outbox = AppendTable(job.folder / "outbox")
-    outbox.append_new(events, outbox.next_batch_id(), ["event_id"])
+    outbox = UniqueTable(job.folder / "outbox", ["event_id"])
+    outbox.append(events, outbox.next_batch_id())
     return outbox.read()

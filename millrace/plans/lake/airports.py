@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.text import parse_as
 from millrace.operators.changelog import latest_row, merge
 from millrace.operators.projection import project, summarize
-from millrace.sinks.tables import AppendTable
+from millrace.sinks.tables import AppendTable, UniqueTable
 from millrace.sources.database import JdbcTable
 from millrace.sources.landing import csv_rows, select_files
 from millrace.sources.tables import Tables, read_table
@@ -39,8 +39,8 @@ def airports_merge(
 
     files = select_files(job.table("landed_files"), "airports/*.csv")
     delivered = csv_rows(files, _DELIVERED_COLUMNS, "modified_at")
-    set_aside = AppendTable(job.folder / "rejected")
-    set_aside.append_new(delivered.where("iata IS NULL"), number, ["file_path", "row_no"])
+    set_aside = UniqueTable(job.folder / "rejected", ["file_path", "row_no"])
+    set_aside.append(delivered.where("iata IS NULL"), number)
     corrections = project(
         latest_row(delivered.where("iata IS NOT NULL"), ["iata"], _DELIVERY_ORDER),
         *("iata", "airport", "city", "country"),

@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let streams share compiled code instead of each loading its own.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles larger methods, which wide decoders would otherwise be fused into.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Write to a handful of topics without first sorting the rows by topic.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Stored times get statistics, so filters on them skip row groups.

@@ -113,15 +113,6 @@ class AppendTable(_BatchTable):
         """The rows of one stored batch."""
         return self._scan([_Part(batch_id, batch_id)])
 
-    def append_new(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Like ``append``, but leave out the rows whose key an earlier batch has stored."""
-        earlier = self.before(batch_id)
-        if earlier is not None:
-            # The batch is usually far smaller than the table, which is then scanned, not shuffled.
-            repeated = earlier.select(*keys).join(rows, list(keys), "left_semi")
-            rows = rows.join(repeated, list(keys), "left_anti")
-        return self.append(rows, batch_id)
-
     def next_batch_id(self) -> int:
         """The number for the next batch of a job that no stream numbers."""
         return max((part.last + 1 for part in self._parts), default=0)
@@ -187,6 +178,24 @@ class KeyedTable(_BatchTable):
         return self._merge(rows) if len(parts) > 1 else rows
 
 
+class UniqueTable(AppendTable):
+    """An append table that leaves out the rows whose key an earlier batch has stored."""
+
+    def __init__(self, folder: Location, keys: Sequence[str], partition_by: Sequence[str] = ()):
+        super().__init__(folder, partition_by)
+        self._keys = list(keys)
+        self._stored_keys = KeyedTable(folder / "_keys", lambda rows: rows.distinct())
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        previous = max((part.last for part in self._parts if part.last < batch_id), default=None)
+        if previous is not None:
+            self._stored_keys.upsert_merged(self.batch(previous).select(*self._keys), previous)
+            # A batch is usually far smaller than the keys, which are then scanned, not shuffled.
+            repeated = self._stored_keys.before(batch_id).join(rows, self._keys, "left_semi")
+            rows = rows.join(repeated, self._keys, "left_anti")
+        return super().append(rows, batch_id)
+
+
 class UpdatedTable(KeyedTable):
     """A keyed table in which a batch's rows replace those of earlier batches."""
 

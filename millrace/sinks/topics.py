@@ -71,10 +71,6 @@ class TopicFolder:
     schema: StructType
     file_format: str = "parquet"
 
-    def writer(self, records: DataFrame, subfolders: Sequence[str] = ()) -> DataStreamWriter:
-        writer = records.writeStream.format(self.file_format).option("path", self.folder.path)
-        return writer.partitionBy("topic", *subfolders)
-
     def read(self) -> DataFrame:
         """All records, rejected ones included."""
         return self.folder.spark.read.load(self.folder.path, self.file_format, self.schema)

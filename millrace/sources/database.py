@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +50,8 @@ class Poller:
     """Copies the changed rows of a table to topics, remembering a high-water mark between polls.
 
     A poll sees a row if ``modified`` lies after the mark and at or before the poll's bound; both
-    filters reach the database. It cannot see deletes, or changes dated before the mark.
+    filters reach the database. It cannot see deletes, or changes dated before the mark; an
+    ``overlap`` reaches back behind the mark for rows that commit late, and so repeats some.
     ``to_records`` turns the changed rows into topic records and must keep ``modified``.
     """
 
@@ -60,12 +61,14 @@ class Poller:
         modified: str,
         to_records: Callable[[DataFrame], DataFrame],
         initial_mark: datetime | None = None,
+        overlap: timedelta = timedelta(0),
     ):
         self.topics = AppendTable(folder / "topics", partition_by=["topic"])
         self._marks = folder / "marks"
         self._modified = modified
         self._to_records = to_records
         self._initial_mark = None if initial_mark is None else epoch_micros(initial_mark)
+        self._overlap = overlap // timedelta(microseconds=1)
 
     def mark(self, before: int | None = None) -> int | None:
         """The newest change that polls have emitted, in epoch microseconds."""
@@ -77,12 +80,12 @@ class Poller:
         """Emit and return the changes up to ``until``. Repeating a ``poll_no`` adds nothing."""
         changed = table.where(f"{self._modified} <= timestamp_micros({epoch_micros(until)})")
         if (mark := self.mark(before=poll_no)) is not None:
-            changed = changed.where(f"{self._modified} > timestamp_micros({mark})")
+            changed = changed.where(f"{self._modified} > timestamp_micros({mark - self._overlap})")
         records = self._to_records(changed).selectExpr("*", f"{poll_no} AS poll_no")
         emitted = self.topics.append(records, poll_no)
         mark_file = self._marks / str(poll_no)
         if not mark_file.exists():
             newest = emitted.selectExpr(f"unix_micros(max({self._modified}))").first()[0]
-            if newest is not None:
+            if newest is not None and (mark is None or newest > mark):
                 mark_file.write_text(str(newest))
         return emitted

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.operators.decoding import REJECTED, split_rejected
 from millrace.operators.projection import extend
@@ -96,10 +97,13 @@ class Job:
         records_per_file: int = 0,
     ) -> TopicFolder:
         """Append a stream of records to the folders of their topics, exactly once."""
-        topics = TopicFolder(self.folder / name, records.schema, file_format)
-        writer = topics.writer(records, subfolders).option("maxRecordsPerFile", records_per_file)
-        self.start(writer, name)
-        return topics
+        folder, levels = self.folder / name, ["topic", *subfolders]
+        writer = records.writeStream.format(file_format).partitionBy(*levels)
+        self.start(writer.options(path=folder.path, maxRecordsPerFile=records_per_file), name)
+        # Spark reads folder columns last. A stream that starts before any folder exists must agree.
+        in_files = [field for field in records.schema if field.name not in levels]
+        schema = StructType(in_files + [records.schema[level] for level in levels])
+        return TopicFolder(folder, schema, file_format)
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], name: str = "batches"

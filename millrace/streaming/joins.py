@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.changelog import LOG_ORDER
+from millrace.operators.changelog import LOG_ORDER, latest_row
 from millrace.operators.joins import enrich_as_of
 from millrace.operators.projection import extend
-from millrace.sinks.tables import AppendTable
+from millrace.sinks.tables import KeyedTable
 from millrace.storage import cached
 from millrace.streaming.job import Job
 
@@ -28,12 +28,13 @@ def join_changelog(
     event sees every change that has landed when its batch starts, so do not throttle the
     changelog.
     """
-    history = AppendTable(job.folder / "versions")
+    history = KeyedTable(job.folder / "versions", lambda rows: latest_row(rows, [*on, "record_ts"]))
 
     def join(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_events = batch.where("_is_event").selectExpr(*events.columns)
-            history.append(batch.where("NOT _is_event").selectExpr(*changelog.columns), batch_id)
+            new_versions = batch.where("NOT _is_event").selectExpr(*changelog.columns)
+            history.upsert(new_versions, batch_id)
             versions = history.before(batch_id + 1)
             if batch_id > 0:
                 versions = versions.join(new_events.select(*on).distinct(), list(on), "left_semi")

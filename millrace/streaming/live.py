@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,20 +25,21 @@ def to_memory(stream: DataFrame, view: str, output_mode: str = "append") -> Stre
 def preview(job: Job, stream: DataFrame, order: Sequence[str], limit: int, view: str) -> DataFrame:
     """Show a stream's first ``limit`` rows under the name ``view``, then stop the stream."""
     table = KeyedTable(job.folder / "preview", lambda rows: rows.orderBy(*order).limit(limit))
-    full = threading.Event()
+    full_after: list[int] = []
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        if full.is_set():
+        if full_after:
             return
         table.upsert(batch, batch_id)
         rows = table.read()
         rows.createOrReplaceTempView(view)
         if rows.count() >= limit:
-            full.set()
+            full_after.append(batch_id)
 
     query = job.each_batch(stream, show, "preview")
     while not query.awaitTermination(0.1):
-        if full.is_set():
+        # Stopping interrupts the stream, so let it commit the batch that reached the limit first.
+        if full_after and (progress := query.lastProgress) and progress.batchId >= full_after[0]:
             query.stop()
     table.read().createOrReplaceTempView(view)
     return job.spark.table(view)

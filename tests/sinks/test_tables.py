@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from millrace.operators.windows import add_counts
 from millrace.sinks.files import write_files
-from millrace.sinks.tables import AppendTable, KeyedTable
+from millrace.sinks.tables import AppendTable, KeyedTable, UniqueTable
 from millrace.storage import scratch_folder
 from tests.support import frame, rows
 
@@ -43,11 +43,12 @@ def test_partition_values_and_empty_batches_read_back(spark, folder):
     assert rows(AppendTable(folder).read()) == values
 
 
-def test_append_new_skips_keys_of_any_earlier_batch(spark, folder):
-    table = AppendTable(folder)
-    for batch in (counts(spark, a=1), counts(spark, b=2), counts(spark, a=3, c=4)):
-        table.append_new(batch, table.next_batch_id(), ["key"])
-    assert rows(table.read()) == [("a", 1), ("b", 2), ("c", 4)]
+def test_a_unique_table_skips_keys_of_any_earlier_batch(spark, folder):
+    batches = [counts(spark, a=1), counts(spark, b=2), counts(spark, a=3, b=3, c=4)]
+    for batch_id, batch in enumerate(batches):
+        for _ in range(2):
+            UniqueTable(folder, ["key"]).append(batch, batch_id)
+    assert rows(AppendTable(folder).read()) == [("a", 1), ("b", 2), ("c", 4)]
 
 
 def test_merged_batches_count_once_and_keep_reads_short(spark, folder, monkeypatch):

@@ -1,8 +1,9 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
 
+from millrace.operators.projection import extend
 from millrace.sinks.topics import kafka_writer, to_kafka_records
 from millrace.sources import files
 from millrace.sources.database import JdbcTable, Poller
@@ -63,10 +64,10 @@ def test_a_database_table_is_read_in_splits():
 
 
 def test_polls_remember_the_newest_change_across_runs(spark, folder):
-    def poll(poll_no, until_day, days):
+    def poll(poll_no, until_day, days, **options):
         values = [(key, day and datetime(2024, 10, day)) for key, day in enumerate(days)]
         table = frame(spark, "id int, changed timestamp", values)
-        poller = Poller(folder, "changed", lambda found: found.selectExpr("*", "'t' AS topic"))
+        poller = Poller(folder, "changed", lambda found: extend(found, topic="'t'"), **options)
         emitted = poller.poll(table, poll_no, datetime(2024, 10, until_day))
         return [key for (key,) in rows(emitted, "id")], poller.topics.read().count()
 
@@ -74,6 +75,8 @@ def test_polls_remember_the_newest_change_across_runs(spark, folder):
     assert poll(1, 10, [9, 9, 9, 9]) == ([0, 1], 2)
     assert poll(2, 10, [7, 8, 11, None]) == ([], 2)
     assert poll(3, 11, [9, 8, 11, None]) == ([0, 2], 4)
+    assert poll(4, 12, [9, 10], overlap=timedelta(days=2)) == ([1], 5)
+    assert poll(5, 12, [9, 10, 11]) == ([], 5)
 
 
 def test_kafka_records_convert_both_ways(spark):

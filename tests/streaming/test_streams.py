@@ -1,5 +1,6 @@
 import threading
 import time
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,10 +12,13 @@ from millrace.functions.times import millis
 from millrace.plans.fleet.counts import COUNT_KEY, HOUR, hourly_counts_with_grace
 from millrace.plans.fleet.dashboard import arrival_alerts
 from millrace.plans.fleet.drivers import driver_as_of_stream
+from millrace.plans.fleet.end_to_end import fleet_safety_end_to_end
 from millrace.plans.fleet.geofences import geofence_fixed_zone
 from millrace.plans.fleet.shipments import shipments_by_vehicle
 from millrace.plans.fleet.tracking import stream_preview
 from millrace.plans.topics.logs import live_push_subscription
+from millrace.sinks.tables import UpdatedTable
+from millrace.storage import Location
 from millrace.streaming.live import to_memory
 from millrace.streaming.windows import counts_with_watermark, materialize
 from tests.support import rows, write_table
@@ -49,6 +53,20 @@ def wait_until(condition):
         time.sleep(0.1)
 
 
+@contextmanager
+def running(spark, job, *arguments, **parameters):
+    """Run an endless job in the background, and stop it once it is idle."""
+    thread = threading.Thread(target=job, args=(spark, *arguments), kwargs=parameters)
+    thread.start()
+    try:
+        yield
+        wait_until(lambda: not any(q.status["isDataAvailable"] for q in spark.streams.active))
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        thread.join()
+
+
 def test_events_see_the_driver_of_their_moment_and_are_never_revised(spark, data, workspace):
     def change(offset, available):
         return record(offset, driver_id=11, driver_row=available and {"available": available})
@@ -132,29 +150,42 @@ def test_a_preview_stops_an_endless_stream_at_its_limit(spark, data, tmp_path):
 
 def test_a_live_subscription_pushes_only_what_arrives_after_it(spark, data, tmp_path):
     write_table(data, "topic_records", [record(1, topic="a")])
-    received, shown = [], ("topic", "log_offset", "n_records")
-    subscription = threading.Thread(
-        target=live_push_subscription,
-        args=(spark, str(data), Workspace(str(tmp_path / "work"), every="100 milliseconds")),
-        kwargs={
-            "topics": ["a", "b"],
-            "subscribed_at": None,
-            "consumer": lambda batch: received.append(rows(batch, *shown)),
-        },
-    )
-    subscription.start()
-    try:
+    received = []
+    endless = Workspace(str(tmp_path / "work"), every="100 milliseconds")
+    subscription = {
+        "topics": ["a", "b"],
+        "subscribed_at": None,
+        "consumer": lambda batch: received.append(rows(batch, "topic", "log_offset", "n_records")),
+    }
+    with running(spark, live_push_subscription, str(data), endless, **subscription):
         for part, topics in enumerate(["abc", "a"], start=1):
             wait_until(lambda: len(received) == part)
             write_table(data, "topic_records", [record(part + 1, topic=t) for t in topics], part)
         wait_until(lambda: len(received) == 3)
-    finally:
-        for query in spark.streams.active:
-            query.stop()
-        subscription.join()
     assert received == [[], [("a", 2, 1), ("b", 2, 1)], [("a", 3, 2)]]
 
 
+def test_the_vehicle_job_keeps_counting_while_it_runs(spark, data, tmp_path):
+    def land_log(part):
+        line = f"B,{part},1,2,3,Overspeed,1:2,4".encode()
+        file = {"file_path": f"logs/{part}.dat", "modified_at": START, "file_bytes": line}
+        write_table(data, "landed_files", [file], part)
+
+    def has_counted(n):
+        return "_schema.json" in counts.folder.names() and rows(counts.read(), "nof") == [(n,)]
+
+    write_table(data, "device_messages", [])
+    write_table(data, "driver_changes", [])
+    land_log(0)
+    endless = Workspace(str(tmp_path / "work"), every="200 milliseconds")
+    folder = Location(spark, endless.path) / "fleet_safety_end_to_end"
+    counts = UpdatedTable(folder / "counts", COUNT_KEY)
+    with running(spark, fleet_safety_end_to_end, str(data), endless):
+        wait_until(lambda: has_counted(1))
+        land_log(1)
+        wait_until(lambda: has_counted(2))
+
+
 def test_a_failing_stream_stops_the_others(spark, data, tmp_path):
     write_table(data, "vehicle_tracking", [record(1)])
     endless = Workspace(str(tmp_path / "work"), every="100 milliseconds")
