@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--workspace", help="folder for outputs and checkpoints; reuse it to resume")
     run.add_argument("--every", help='keep running, with a batch at this interval: "10 seconds"')
     run.add_argument("--max-files-per-batch", type=int)
+    run.add_argument("--read-only", action="store_true", help="return what the workspace holds")
     run.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
     run.add_argument(
         "--set",
@@ -56,7 +57,9 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, obje
         if name not in settable:
             raise ValueError(f"{options.job} has no parameter {name!r}; it has {settable}")
         arguments[name] = _parse_value(text, parameters[name].annotation)
-    workspace = Workspace(options.workspace, options.every, options.max_files_per_batch)
+    workspace = Workspace(
+        options.workspace, options.every, options.max_files_per_batch, options.read_only
+    )
     if "workspace" in parameters:
         arguments["workspace"] = workspace
     elif workspace != Workspace():

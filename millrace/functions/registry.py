@@ -20,6 +20,11 @@ SQL_FUNCTIONS = {
     "unquote_key": ("value STRING", "STRING", records.unquote_key("value")),
     "long_key": ("value BINARY", "BIGINT", records.long_key("value")),
     "parse_instant": ("value STRING", "TIMESTAMP", times.parse_instant("value")),
+    "format_time": (
+        "epoch_ms BIGINT, pattern STRING, zone STRING",
+        "STRING",
+        f"date_format(from_utc_timestamp({times.from_epoch('epoch_ms', 'millis')}, zone), pattern)",
+    ),
     "fence_status": ("latitude DOUBLE, longitude DOUBLE, wkt STRING", "STRING", _fence_status()),
     "fence_transition": (
         "earlier STRING, later STRING",

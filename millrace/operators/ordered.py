@@ -10,7 +10,7 @@ The input is read up to three times, so pass in stored or cached rows if they ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,52 +23,64 @@ from millrace.storage import cached
 
 Columns = Sequence[str]
 
+# Ranges are not made smaller than this many rows; the session setting overrides it.
 MIN_RANGE_ROWS_SETTING = "spark.millrace.minRangeRows"
 MIN_RANGE_ROWS = 50_000
 
 # Bounds what is collected (the cuts) and what is broadcast (two summaries per cut).
 MAX_CUTS = 16_384
 _SAMPLES_PER_CUT = 16
+# Input that would not fill two ranges even with rows this small is not sampled at all.
 _SMALL_ROW_BYTES = 8
 
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_UP_TO_HERE = " OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_EARLIER_RANGES = """ OVER (
+    PARTITION BY _cut_key ORDER BY _cut_range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """How a running value is computed in pieces. ``#`` stands for the number of the value."""
+    """How a running value is computed in pieces. Each step names the results of earlier ones."""
 
-    within_range: str
-    range_summary: str
-    over_summaries: str
-    with_carry: str
+    running: str
+    summary: str
+    carry: str
+    result: str
+
+    def step(self, name: str, values: Iterable[str], window: str = "") -> dict[str, str]:
+        """The column and the expression of one step, for each of the named values."""
+        return {
+            f"_{name}_{value}": getattr(self, name).format(
+                window=window, **{step: f"_{step}_{value}" for step in ("value", *vars(self))}
+            )
+            for value in values
+        }
 
 
 _SUM = _Scan(
-    within_range=f"sum(_value#) OVER ({{window}} {_UP_TO_HERE})",
-    range_summary="sum(_value#)",
-    over_summaries="sum(_summary#)",
-    with_carry="coalesce(_running# + _carry#, _running#, _carry#)",
+    running="sum({value})" + _UP_TO_HERE,
+    summary="sum({value})",
+    carry="sum({summary})" + _EARLIER_RANGES,
+    result="coalesce({running} + {carry}, {running}, {carry})",
 )
 _MAX = _Scan(
-    within_range=f"max(_value#) OVER ({{window}} {_UP_TO_HERE})",
-    range_summary="max(_value#)",
-    over_summaries="max(_summary#)",
-    with_carry="greatest(_running#, _carry#)",
+    running="max({value})" + _UP_TO_HERE,
+    summary="max({value})",
+    carry="max({summary})" + _EARLIER_RANGES,
+    result="greatest({running}, {carry})",
 )
 _LAST_KNOWN = _Scan(
-    within_range=f"last(_value#, true) OVER ({{window}} {_UP_TO_HERE})",
-    range_summary="max_by(_value#, _place) FILTER (WHERE _value# IS NOT NULL)",
-    over_summaries="last(_summary#, true)",
-    with_carry="coalesce(_running#, _carry#)",
+    running="last({value}, true)" + _UP_TO_HERE,
+    summary="max_by({value}, _place) FILTER (WHERE {value} IS NOT NULL)",
+    carry="last({summary}, true)" + _EARLIER_RANGES,
+    result="coalesce({running}, {carry})",
 )
 # The struct tells a previous row whose value is null from no previous row.
 _PREVIOUS = _Scan(
-    within_range="lag(struct(_value#)) OVER ({window})",
-    range_summary="max_by(struct(_value#), _place)",
-    over_summaries="last(_summary#)",
-    with_carry="coalesce(_running#, _carry#)._value#",
+    running="lag(struct({value})) OVER ({window})",
+    summary="max_by(struct({value}), _place)",
+    carry="last({summary})" + _EARLIER_RANGES,
+    result="coalesce({running}, {carry}).{value}",
 )
 
 
@@ -100,30 +112,24 @@ def previous_value(rows: DataFrame, keys: Columns, order: Columns, /, **values:
 def _scan(
     rows: DataFrame, keys: Columns, order: Columns, values: dict[str, str], scan: _Scan
 ) -> DataFrame:
-    numbers = [str(number) for number in range(len(values))]
-
-    def each(prefix: str, template: str) -> dict[str, str]:
-        return {prefix + number: template.replace("#", number) for number in numbers}
-
-    def within(part: DataFrame, groups: Columns) -> DataFrame:
+    def scan_within(part: DataFrame, groups: Columns) -> DataFrame:
         window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
-        running = each("_running", scan.within_range)
-        return extend(part, **{name: text.format(window=window) for name, text in running.items()})
+        return extend(part, **scan.step("running", values, window))
 
     place = _place(rows, keys, order)
     cuts, n_cuts = _find_cuts(project(rows, _place=place))
-    valued = extend(rows, **dict(zip(each("_value", ""), values.values())))
+    valued = extend(rows, **{f"_value_{name}": value for name, value in values.items()})
     if n_cuts:
         ranged = _number_ranges(extend(valued, _place=place), cuts, n_cuts)
-        summaries = each("_summary", scan.range_summary)
-        totals = each("_carry", scan.over_summaries)
-        carries = F.broadcast(_carries(ranged, cuts, summaries, totals))
-        same_range = F.expr(f"_range = _carry_range AND {place}.key = _carry_key")
-        scanned = within(ranged.drop("_place"), [*keys, "_range"]).join(carries, same_range, "left")
+        scanned = scan_within(ranged.drop("_place"), [*keys, "_range"]).join(
+            F.broadcast(_carries(ranged, cuts, values, scan)),
+            F.expr(f"_range = _cut_range AND {place}.key = _cut_key"),
+            "left",
+        )
     else:
-        scanned = extend(within(valued, keys), **each("_carry", "NULL"))
+        scanned = extend(scan_within(valued, keys), **{f"_carry_{name}": "NULL" for name in values})
     kept = [identifier(column) for column in rows.columns if column not in values]
-    return project(scanned, *kept, **dict(zip(values, each("", scan.with_carry).values())))
+    return project(scanned, *kept, **dict(zip(values, scan.step("result", values).values())))
 
 
 def _place(rows: DataFrame, keys: Columns, order: Columns) -> str:
@@ -170,14 +176,9 @@ def _number_ranges(rows: DataFrame, cuts: str, n_cuts: int) -> DataFrame:
     return compute_once(rows, "_range", "_passed").drop("_passed")
 
 
-def _carries(
-    ranged: DataFrame, cuts: str, summaries: dict[str, str], totals: dict[str, str]
-) -> DataFrame:
+def _carries(ranged: DataFrame, cuts: str, values: Iterable[str], scan: _Scan) -> DataFrame:
     """What each range of a cut key carries in: at most one row on either side of every cut."""
     is_cut = f"_place.key = get({cuts}, _range).key OR _place.key = get({cuts}, _range - 1).key"
-    ranges = summarize(
-        ranged.where(is_cut), "_range AS _carry_range", "_place.key AS _carry_key", **summaries
-    )
-    earlier = f"OVER (PARTITION BY _carry_key ORDER BY _carry_range {_BEFORE_HERE})"
-    carried = {name: f"{total} {earlier}" for name, total in totals.items()}
-    return project(ranges, "_carry_key", "_carry_range", **carried)
+    of_range = ("_range AS _cut_range", "_place.key AS _cut_key")
+    summaries = summarize(ranged.where(is_cut), *of_range, **scan.step("summary", values))
+    return project(summaries, "_cut_key", "_cut_range", **scan.step("carry", values))

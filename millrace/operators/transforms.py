@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.json import json_text
 from millrace.functions.records import last_header
 from millrace.functions.sql import first_match, identifier, is_in, literal, struct
 from millrace.functions.text import capture, split_at
@@ -35,8 +36,17 @@ def chain(records: DataFrame, steps: Sequence[tuple[str, Transform]]) -> DataFra
 
 def open_json(records: DataFrame, text: str) -> DataFrame:
     """Make ``msg_value`` the fields of the JSON object in ``text``, and reject anything else."""
-    opened = extend(parse_json(records, text), msg_value=DOCUMENT.members()).drop(DOCUMENT.column)
-    return extend(opened, rejection=f"if(msg_value IS NULL, {NOT_JSON_OBJECT}, NULL)")
+    parsed = parse_json(extend(records, _text=text), "_text")
+    opened = extend(parsed, _fields=DOCUMENT.members()).drop(DOCUMENT.column)
+    verdict = f"if(_fields IS NULL, {NOT_JSON_OBJECT}, NULL)"
+    return extend(opened, msg_value="_fields", rejection=verdict)
+
+
+def close_json(records: DataFrame) -> DataFrame:
+    """Turn an opened ``msg_value`` back into text: the very same text if nothing has changed."""
+    written = json_text("msg_value")
+    text = f"if({written} = {json_text('_fields')}, _text, {written})"
+    return extend(records, msg_value=text).drop("_text", "_fields")
 
 
 def _has_schema(records: DataFrame, side: str = "msg_value") -> bool:

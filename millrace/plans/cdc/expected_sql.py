@@ -101,11 +101,14 @@ OUTBOX_FROM_CHANGES = f"""
 WITH {CHANGE_EVENTS}, caused AS (
     SELECT *, CASE WHEN topic = {_PERSON} AND op = 'c' THEN 'CustomerCreated'
                    WHEN topic = {_ADDRESS} AND op = 'u' THEN 'CustomerMoved' END AS event_type,
-           sha256(json_array(event_type, row_id::VARCHAR, lsn::VARCHAR)::VARCHAR) AS h
+           sha256(json_array(event_type, row_id::VARCHAR, lsn::VARCHAR)::VARCHAR) AS h,
+           list_sort(json_keys(after)) AS names
     FROM events QUALIFY {_FIRST_DELIVERY})
 SELECT event_type, row_id, lsn,
        concat(h[1:8], '-', h[9:12], '-8', h[14:16], '-8', h[18:20], '-', h[21:32]) AS event_id,
        if(topic = {_PERSON}, row_id, {json_integer("after", "person_id")}) AS aggregate_id,
-       {instant_of("committed_ms", 1000)} AS created_at, after::VARCHAR AS payload_json
+       {instant_of("committed_ms", 1000)} AS created_at,
+       to_json(map(names, list_transform(names, lambda name: after -> name)))::VARCHAR
+           AS payload_json
 FROM caused WHERE event_type IS NOT NULL
 """

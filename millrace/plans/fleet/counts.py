@@ -10,10 +10,12 @@ from millrace.functions.times import millis, now_millis
 from millrace.operators.ordered import running_count
 from millrace.operators.windows import WINDOW, assign_windows, recent_windows, window_counts
 from millrace.plans.fleet.model import ARRIVAL_ORDER, unsafe_events
+from millrace.session import temporary_settings
+from millrace.sinks.tables import UpdatedTable
 from millrace.sinks.topics import LOG_POSITION
 from millrace.sources.tables import Tables, read_table
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.windows import counts_with_grace, materialize
+from millrace.streaming.windows import OnUpdate, counts_with_grace, materialize
 
 HOUR = timedelta(hours=1)
 COUNT_KEY = (*WINDOW, "event_type")
@@ -27,12 +29,18 @@ def unsafe_counts(
     size: timedelta = HOUR,
     advance: timedelta | None = None,
 ) -> DataFrame:
-    """Unsafe events per window and type.
+    """Unsafe events per window and type, of a table or a stream."""
+    return window_counts(unsafe_events(tracking), epoch_ms, ["event_type"], size, advance)
+
 
-    On a stream there is no watermark, so no event is ever too late. The state still stays small:
-    it grows with the windows that pass, not with the traffic.
+def maintain_counts(job: Job, counts: DataFrame, on_update: OnUpdate | None = None) -> UpdatedTable:
+    """Keep a stream's ``unsafe_counts`` as the table ``counts``.
+
+    There is no watermark, so no event is ever too late. The state grows with the windows that
+    pass, not with the traffic, so a few partitions hold it on a cluster of any size.
     """
-    return window_counts(unsafe_events(tracking), epoch_ms, ["event_type"], size, advance)
+    with temporary_settings(job.spark, {"spark.sql.shuffle.partitions": "8"}):
+        return materialize(job, counts, COUNT_KEY, "counts", on_update)
 
 
 def event_type_hourly_counts(
@@ -40,7 +48,7 @@ def event_type_hourly_counts(
 ) -> DataFrame:
     """Keep a table of unsafe events per type and hour of arrival."""
     with Job(spark, data, workspace, "event_type_hourly_counts") as job:
-        table = materialize(job, unsafe_counts(job.stream("vehicle_tracking")), COUNT_KEY, "counts")
+        table = maintain_counts(job, unsafe_counts(job.stream("vehicle_tracking")))
     return table.read().drop("batch_id")
 
 
@@ -55,7 +63,7 @@ def event_type_hopping_counts(
     """Keep a table of unsafe events per type in overlapping windows of arrival time."""
     with Job(spark, data, workspace, "event_type_hopping_counts") as job:
         counts = unsafe_counts(job.stream("vehicle_tracking"), size=size, advance=advance)
-        table = materialize(job, counts, COUNT_KEY, "counts")
+        table = maintain_counts(job, counts)
     return table.read().drop("batch_id")
 
 

@@ -11,7 +11,7 @@ from millrace.operators.changelog import LOG_ORDER
 from millrace.operators.geofence import locate_in_fences
 from millrace.operators.serving import pie_tiles, text_tiles
 from millrace.operators.windows import counts_as_map
-from millrace.plans.fleet.counts import COUNT_KEY, unsafe_counts
+from millrace.plans.fleet.counts import maintain_counts, unsafe_counts
 from millrace.plans.fleet.drivers import with_current_driver
 from millrace.plans.fleet.geofences import VEHICLE, destination_fences, positions
 from millrace.plans.fleet.model import unsafe_events
@@ -21,7 +21,6 @@ from millrace.sources.tables import Tables
 from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
 from millrace.streaming.running import PREVIOUS, RunningValue
-from millrace.streaming.windows import materialize
 
 
 def _tile_records(rows: DataFrame, message: str, key: str) -> DataFrame:
@@ -84,7 +83,7 @@ def hourly_pie_tiles(
             slices = counts_as_map(of_changed_hours, ["win_start"], "event_type", "nof")
             charts.replace(pie_tiles(slices, "Last Hour"), batch_id)
 
-        materialize(job, unsafe_counts(job.stream("vehicle_tracking")), COUNT_KEY, "counts", redraw)
+        maintain_counts(job, unsafe_counts(job.stream("vehicle_tracking")), redraw)
     listed = "array_join(transform(map_entries(counts), e -> concat(e.key, '=', e.value)), '|')"
     shown = ("win_start", "tile", "tile_key", "title", f"{listed} AS counts", "data")
     return charts.read().selectExpr(*shown)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql import struct
-from millrace.plans.fleet.counts import COUNT_KEY, unsafe_counts
+from millrace.plans.fleet.counts import maintain_counts, unsafe_counts
 from millrace.plans.fleet.drivers import DETAILS, with_current_driver
 from millrace.plans.fleet.ingest import refined_records
 from millrace.plans.fleet.model import TRACKING_FIELDS, unsafe_events
@@ -13,7 +13,6 @@ from millrace.plans.fleet.tracking import archive_hourly, maintain_vehicle_state
 from millrace.sinks.topics import to_records
 from millrace.sources.tables import Tables
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.windows import materialize
 
 _FEED_ORDER = ("arrived_at", "origin", "position")
 
@@ -40,7 +39,7 @@ def fleet_safety_end_to_end(
         archive_hourly(job, tracking, zone, records_per_file)
         maintain_vehicle_states(job, tracking, _FEED_ORDER)
         hourly = unsafe_counts(tracking.where("event_ms IS NOT NULL"), "event_ms")
-        counts = materialize(job, hourly, COUNT_KEY, "counts")
+        counts = maintain_counts(job, hourly)
         enriched = to_records(
             with_current_driver(unsafe_events(tracking), job.table("driver_changes")),
             _FEED_ORDER,

@@ -25,7 +25,8 @@ def person_table(
     """The stored table with all deliveries merged."""
     job = Job(spark, data, workspace, "persons")
     table = VersionedTable(job.folder, _PERSON, "person_id")
-    table.merge(job.table("person_loads"))
+    if not job.workspace.read_only:
+        table.merge(job.table("person_loads"))
     return table
 
 

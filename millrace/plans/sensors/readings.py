@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json import json_text
 from millrace.functions.text import matches, utf8_text
 from millrace.functions.times import format_time, from_epoch, parse_time
 from millrace.operators import transforms
@@ -128,11 +127,11 @@ def header_key_chain(
         values = job.raw_stream("topic_records").where("topic = 'sensor-readings'")
         opened = transforms.open_json(extend(values, raw="msg_value"), utf8_text("raw"))
         records = to_records(
-            transforms.chain(opened, steps),
+            transforms.close_json(transforms.chain(opened, steps)),
             LOG_POSITION,
             topic="'sensor-readings-keyed'",
             key="string(msg_key)",
-            value=json_text("msg_value"),
+            value="msg_value",
             raw="raw",
         )
         topics = job.publish(records)
@@ -140,6 +139,6 @@ def header_key_chain(
         topics.published(),
         *LOG_POSITION,
         "msg_key",
-        field_names="array_join(sort_array(json_object_keys(msg_value)), ',')",
+        field_names="array_join(sort_array(array_distinct(json_object_keys(msg_value))), ',')",
         msg_value="msg_value",
     )

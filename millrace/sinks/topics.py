@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,11 @@ class TopicFolder:
     schema: StructType
     file_format: str = "parquet"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, file_format: str = "parquet") -> TopicFolder:
+        """The topics of another job, once it has published a record."""
+        return cls(Location(spark, path), spark.read.load(path, file_format).schema, file_format)
+
     def read(self) -> DataFrame:
         """All records, rejected ones included."""
         return self.folder.spark.read.load(self.folder.path, self.file_format, self.schema)

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Self
+from typing import NoReturn, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +79,15 @@ class Location:
         return Draft(self, f"{self.path}/{_draft_name()}")
 
 
+class ReadOnlyLocation(Location):
+    """A location that another run may be writing to."""
+
+    def _refuse(self, *_: object) -> NoReturn:
+        raise PermissionError(f"{self} is open for reading only")
+
+    make_folder = write_text = draft = _refuse
+
+
 class Draft(Location):
     """Output that this run made under a new name: all that the library ever moves or deletes."""
 

@@ -15,7 +15,7 @@ from millrace.session import configure, prefer
 from millrace.sinks.tables import AppendTable, KeyedTable, Merge
 from millrace.sinks.topics import TopicFolder
 from millrace.sources.tables import Tables, read_table, spread, stream_table
-from millrace.storage import Location, cached, scratch_folder
+from millrace.storage import Location, ReadOnlyLocation, cached, scratch_folder
 
 # On a mounted disk the default checkpoint writer starts several processes for every file.
 _MOUNTED_DISK_SETTINGS = {
@@ -33,12 +33,21 @@ class Workspace:
     Each job keeps its outputs and checkpoints in ``<path>/<job name>`` and resumes from there.
     Without a ``path`` every run starts afresh in a new folder under ``spark.checkpoint.dir``.
     A job works off the input that has arrived and returns; with ``every``, such as
-    ``"10 seconds"``, it looks for more at that interval until it is stopped.
+    ``"10 seconds"``, it looks for more at that interval until it is stopped. With
+    ``read_only`` it takes no input and returns what is stored, even while another run goes on.
     """
 
     path: str | None = None
     every: str | None = None
     max_files_per_batch: int | None = None
+    read_only: bool = False
+
+    def folder(self, spark: SparkSession, job: str) -> Location:
+        if self.path is not None:
+            return (ReadOnlyLocation if self.read_only else Location)(spark, self.path) / job
+        if self.read_only:
+            raise ValueError("a workspace without a path has nothing to read")
+        return scratch_folder(spark, job)
 
 
 class Job:
@@ -48,8 +57,7 @@ class Job:
         self.spark = configure(spark)
         self.data = data
         self.workspace = workspace or Workspace()
-        root = self.workspace.path
-        self.folder = scratch_folder(spark, name) if root is None else Location(spark, root) / name
+        self.folder = self.workspace.folder(spark, name)
         self._queries: list[StreamingQuery] = []
         if self.folder.uri.startswith("file:"):
             prefer(spark, _MOUNTED_DISK_SETTINGS)
@@ -78,8 +86,10 @@ class Job:
         """Like ``stream``, for a table whose payloads are about to be parsed on all cores."""
         return spread(self.stream(name), self.data, name)
 
-    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start any stream writer under the job's trigger, with the checkpoint ``name``."""
+    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery | None:
+        """Start any stream writer with the checkpoint ``name``, unless the run only reads."""
+        if self.workspace.read_only:
+            return None
         every = self.workspace.every
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         checkpoint = self.folder / "checkpoints" / name
@@ -107,7 +117,7 @@ class Job:
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], name: str = "batches"
-    ) -> StreamingQuery:
+    ) -> StreamingQuery | None:
         """Call ``handle`` with each batch and its number; after a stop, with the last one again."""
         return self.start(stream.writeStream.foreachBatch(handle), name)
 

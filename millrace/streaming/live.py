@@ -37,7 +37,7 @@ def preview(job: Job, stream: DataFrame, order: Sequence[str], limit: int, view:
             full_after.append(batch_id)
 
     query = job.each_batch(stream, show, "preview")
-    while not query.awaitTermination(0.1):
+    while query is not None and not query.awaitTermination(0.1):
         # Stopping interrupts the stream, so let it commit the batch that reached the limit first.
         if full_after and (progress := query.lastProgress) and progress.batchId >= full_after[0]:
             query.stop()

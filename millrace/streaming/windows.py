@@ -16,13 +16,15 @@ from millrace.storage import cached
 from millrace.streaming.job import Job
 from millrace.streaming.running import MAXIMUM, RunningValue
 
+OnUpdate = Callable[[DataFrame, int], object]
+
 
 def materialize(
     job: Job,
     aggregate: DataFrame,
     keys: Sequence[str],
     name: str,
-    on_update: Callable[[DataFrame, int], object] | None = None,
+    on_update: OnUpdate | None = None,
 ) -> UpdatedTable:
     """Keep a streaming aggregate as a table, upserting the keys that each batch changes.
 

@@ -2,6 +2,7 @@ import time
 from datetime import date, datetime
 
 from millrace.functions import times
+from millrace.functions.registry import register_functions
 from tests.support import evaluate
 
 
@@ -37,6 +38,8 @@ def test_local_time_repeats_an_hour_when_summer_time_ends(spark):
     instants = [times.millis(datetime(2024, 10, 27, hour, 30)) for hour in (0, 1)]
     shown = evaluate(spark, times.format_time("v", zone="CET"), "bigint", instants)
     assert shown == ["2024-10-27 02:30:00"] * 2
+    register_functions(spark, "format_time")
+    assert evaluate(spark, "format_time(v, 'HH:mm', 'CET')", "bigint", instants) == ["02:30"] * 2
 
 
 def test_now_defaults_to_the_present(spark):

@@ -3,7 +3,9 @@ import random
 import pytest
 
 from millrace.operators.joins import enrich, enrich_as_of, lookup_table
+from millrace.operators.sizing import fits_broadcast
 from millrace.session import temporary_settings
+from millrace.storage import store
 from tests.support import frame, physical_plan, rows
 
 
@@ -30,6 +32,15 @@ def test_salting_does_not_change_the_join(spark, as_if_large, how):
     assert rows(joined) == rows(events.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "right"])
+def test_few_events_are_sent_to_a_large_table(spark, how):
+    events, table = skewed_events(spark, 20), store(names(spark))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = enrich(events, table, ["key"], how)
+        assert "BroadcastHashJoin" in physical_plan(joined) and not fits_broadcast(table)
+    assert rows(joined) == rows(events.join(table, "key", how))
+
+
 def test_salting_spreads_busy_and_null_keys(spark, as_if_large):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = enrich(skewed_events(spark, 120_000), names(spark), ["key"])

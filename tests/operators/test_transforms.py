@@ -30,6 +30,13 @@ def test_a_chain_keys_records_by_the_last_file_name_header(spark):
     assert "Exchange" not in physical_plan(chained)
 
 
+def test_only_changed_values_are_written_anew(spark):
+    texts = ['{"b": 1.0, "a": 2}', '{"c": 3, "a": 2}']
+    opened = transforms.open_json(frame(spark, "text string", zip(texts)), "text")
+    closed = transforms.close_json(transforms.drop_fields("c")(opened))
+    assert rows(closed, "msg_value") == [('{"a":2}',), (texts[0],)]
+
+
 def test_the_same_transforms_work_on_typed_values(spark):
     schema = "msg_value struct<id: int, name: string, meta: struct<keep: int, drop: int>>"
     records = frame(spark, schema, [({"id": 4, "name": "t-12", "meta": {"keep": 1, "drop": 2}},)])

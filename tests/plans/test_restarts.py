@@ -1,12 +1,15 @@
 """Stored results do not depend on batch boundaries, stops or repeated batches."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace import Workspace
 from millrace.sources.tables import SCHEMAS
+from millrace.storage import Draft
 from tests.plans.expectations import EXPECTED_SQL, JOBS
 from tests.support import assert_same, forget_last_commits, land, query, tables
 
@@ -40,6 +43,13 @@ GROWING_TABLES = {
     "topic_partition_archive": ["topic_records"],
 }
 
+TWO_TABLES_PER_BATCH = [
+    "arrival_alerts",
+    "dangerous_driving_20s_counts",
+    "hourly_pie_tiles",
+    "shipments_by_vehicle",
+]
+
 
 def thirds(table):
     if "log_offset" in table.column_names:
@@ -48,24 +58,49 @@ def thirds(table):
     return [table.slice(part * size, size) for part in range(3)]
 
 
-@pytest.mark.parametrize("name", GROWING_TABLES)
-def test_job_resumes_after_a_crash_with_the_same_result(spark, tmp_path, name):
-    source, data, work = tables("sf0.001"), tmp_path / "data", tmp_path / "work"
-    parts = {table: thirds(pq.read_table(Path(source) / f"{table}.parquet")) for table in SCHEMAS}
+def start_on_first_parts(spark, tmp_path, name):
+    """Run a job on a third of its growing tables, land the rest, and return a way to run again."""
+    source, data = Path(tables("sf0.001")), tmp_path / "data"
+    parts = {table: thirds(pq.read_table(source / f"{table}.parquet")) for table in SCHEMAS}
     later = [(table, part) for table in GROWING_TABLES[name] for part in (1, 2)]
     for table in SCHEMAS:
         for part in range(3):
             if (table, part) not in later:
                 land(data, table, parts[table][part], part)
-    workspace = Workspace(str(work), max_files_per_batch=1)
-
-    JOBS[name](spark, str(data), workspace)
-    forget_last_commits(work)
+    workspace = Workspace(str(tmp_path / "work"), max_files_per_batch=1)
+    run = partial(JOBS[name], spark, str(data), workspace)
+    run()
     for table, part in later:
         land(data, table, parts[table][part], part)
-    result = JOBS[name](spark, str(data), workspace)
+    return run
 
+
+def assert_as_in_one_batch(spark, name, result):
+    source = tables("sf0.001")
     if name in EXPECTED_SQL:
         assert_same(result, query(source, EXPECTED_SQL[name]))
     else:
         assert_same(result, JOBS[name](spark, source).toArrow())
+
+
+@pytest.mark.parametrize("name", GROWING_TABLES)
+def test_job_resumes_after_a_crash_before_its_commit(spark, tmp_path, name):
+    run = start_on_first_parts(spark, tmp_path, name)
+    forget_last_commits(tmp_path / "work")
+    assert_as_in_one_batch(spark, name, run())
+
+
+@pytest.mark.parametrize("name", TWO_TABLES_PER_BATCH)
+def test_job_resumes_after_a_crash_between_two_of_its_tables(spark, tmp_path, monkeypatch, name):
+    run = start_on_first_parts(spark, tmp_path, name)
+    publish, published = Draft.publish_as, []
+
+    def publish_only_once(draft, target):
+        if published:
+            raise OSError("stopped")
+        published.append(publish(draft, target))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Draft, "publish_as", publish_only_once)
+        run()
+    assert_as_in_one_batch(spark, name, run())

@@ -9,19 +9,21 @@ from pyspark.errors import StreamingQueryException
 from millrace import Job, Workspace
 from millrace.functions.registry import register_functions
 from millrace.functions.times import millis
+from millrace.operators.joins import enrich, lookup_table
 from millrace.plans.fleet.counts import COUNT_KEY, HOUR, hourly_counts_with_grace
-from millrace.plans.fleet.dashboard import arrival_alerts
+from millrace.plans.fleet.dashboard import arrival_alerts, driver_violation_tiles
 from millrace.plans.fleet.drivers import driver_as_of_stream
 from millrace.plans.fleet.end_to_end import fleet_safety_end_to_end
 from millrace.plans.fleet.geofences import geofence_fixed_zone
 from millrace.plans.fleet.shipments import shipments_by_vehicle
 from millrace.plans.fleet.tracking import stream_preview
+from millrace.plans.lake.airports import airports_merge
 from millrace.plans.topics.logs import live_push_subscription
-from millrace.sinks.tables import UpdatedTable
-from millrace.storage import Location
+from millrace.session import temporary_settings
+from millrace.sinks.topics import TopicFolder
 from millrace.streaming.live import to_memory
 from millrace.streaming.windows import counts_with_watermark, materialize
-from tests.support import rows, write_table
+from tests.support import rows, tables, write_table
 
 START = datetime(2024, 10, 25)
 SQUARE = "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"
@@ -171,19 +173,51 @@ def test_the_vehicle_job_keeps_counting_while_it_runs(spark, data, tmp_path):
         file = {"file_path": f"logs/{part}.dat", "modified_at": START, "file_bytes": line}
         write_table(data, "landed_files", [file], part)
 
-    def has_counted(n):
-        return "_schema.json" in counts.folder.names() and rows(counts.read(), "nof") == [(n,)]
+    def counted():
+        reading = Workspace(endless.path, read_only=True)
+        return rows(fleet_safety_end_to_end(spark, str(data), reading), "nof")
 
     write_table(data, "device_messages", [])
     write_table(data, "driver_changes", [])
     land_log(0)
     endless = Workspace(str(tmp_path / "work"), every="200 milliseconds")
-    folder = Location(spark, endless.path) / "fleet_safety_end_to_end"
-    counts = UpdatedTable(folder / "counts", COUNT_KEY)
     with running(spark, fleet_safety_end_to_end, str(data), endless):
-        wait_until(lambda: has_counted(1))
+        wait_until(lambda: len(spark.streams.active) == 5)
+        wait_until(lambda: counted() == [(1,)])
         land_log(1)
-        wait_until(lambda: has_counted(2))
+        wait_until(lambda: counted() == [(2,)])
+
+
+def test_a_reading_run_cannot_write(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        airports_merge(spark, tables("sf0.001"), Workspace(str(tmp_path), read_only=True))
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("publisher", [driver_violation_tiles, arrival_alerts])
+def test_another_job_can_follow_published_topics(spark, workspace, publisher):
+    published = publisher(spark, tables("sf0.001"), workspace)
+    topics = TopicFolder.open(spark, f"{workspace.path}/{publisher.__name__}/topics")
+    with Job(spark, {}, workspace, "follower") as job:
+        counts = spark.sql("SELECT topic, count(*) AS n FROM {t} GROUP BY topic", t=topics.follow())
+        table = materialize(job, counts, ["topic"], "counts")
+    assert rows(table.read(), "topic", "n") == [("dashboard", published.count())]
+
+
+def test_a_busy_key_in_a_stream_join_is_split(spark, data, as_if_large):
+    for part in range(4):
+        offsets = range(5000 * part, 5000 * part + 5000)
+        events = [record(n, driver_id=9 if n % 2 else n) for n in offsets]
+        write_table(data, "vehicle_tracking", events, part)
+    names = lookup_table(spark.range(100).selectExpr("id AS driver_id", "string(id) AS name"))
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, small_tasks), Job(spark, str(data), None, "joined") as job:
+        joined = enrich(job.stream("vehicle_tracking"), names, ["driver_id"])
+        query = job.start(joined.writeStream.option("path", f"{job.folder}/out"), "out")
+    assert "skew=true" in query._jsq.explainInternal(False)
 
 
 def test_a_failing_stream_stops_the_others(spark, data, tmp_path):
