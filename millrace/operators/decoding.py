@@ -136,6 +136,14 @@ def decode_json(
     return extend(typed, rejection=first_match(checks)).drop(document.column)
 
 
+def decode_trusted_json(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+    """Add the top-level ``fields`` of JSON that is known to fit them. Faster, with no checks."""
+    schema = ", ".join(f"{identifier(field.source)} {field.type}" for field in fields)
+    parsed = extend(rows, _message=f"from_json({text}, {literal(schema)})")
+    values = {field.name: f"_message.{identifier(field.source)}" for field in fields}
+    return extend(parsed, **values).drop("_message")
+
+
 def decode_delimited(
     rows: DataFrame,
     text: str,

@@ -62,7 +62,9 @@ def slice_log(log: DataFrame, start: Bound = None, end: Bound = None) -> DataFra
     elif end is not None:
         conditions.append(f"log_offset < {int(end)}")
     if found:
-        log = enrich(log, lookup_table(summarize(log, *PARTITION, **found)), PARTITION, "inner")
+        earliest = min(bound for bound in (start, end) if isinstance(bound, datetime))
+        offsets = summarize(log.where(f"record_ts >= {literal(earliest)}"), *PARTITION, **found)
+        log = enrich(log, lookup_table(offsets), PARTITION)
     return log.where(" AND ".join(conditions)).drop(*found)
 
 

@@ -27,15 +27,13 @@ Columns = Sequence[str]
 MIN_RANGE_ROWS_SETTING = "spark.millrace.minRangeRows"
 MIN_RANGE_ROWS = 50_000
 
-# Bounds what is collected (the cuts) and what is broadcast (two summaries per cut).
+# Bounds what is collected (the cuts) and what is broadcast (one row per cut).
 MAX_CUTS = 16_384
 _SAMPLES_PER_CUT = 16
 # Input that would not fill two ranges even with rows this small is not sampled at all.
 _SMALL_ROW_BYTES = 8
 
 _UP_TO_HERE = " OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-_EARLIER_RANGES = """ OVER (
-    PARTITION BY _cut_key ORDER BY _cut_range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 @dataclass(frozen=True)
@@ -46,12 +44,14 @@ class _Scan:
     summary: str
     carry: str
     result: str
+    skips_nulls: bool = True
 
     def step(self, name: str, values: Iterable[str], window: str = "") -> dict[str, str]:
         """The column and the expression of one step, for each of the named values."""
+        steps = ("value", "running", "summary", "carry")
         return {
             f"_{name}_{value}": getattr(self, name).format(
-                window=window, **{step: f"_{step}_{value}" for step in ("value", *vars(self))}
+                window=window, **{step: f"_{step}_{value}" for step in steps}
             )
             for value in values
         }
@@ -60,27 +60,28 @@ class _Scan:
 _SUM = _Scan(
     running="sum({value})" + _UP_TO_HERE,
     summary="sum({value})",
-    carry="sum({summary})" + _EARLIER_RANGES,
+    carry="sum({summary})" + _UP_TO_HERE,
     result="coalesce({running} + {carry}, {running}, {carry})",
 )
 _MAX = _Scan(
     running="max({value})" + _UP_TO_HERE,
     summary="max({value})",
-    carry="max({summary})" + _EARLIER_RANGES,
+    carry="max({summary})" + _UP_TO_HERE,
     result="greatest({running}, {carry})",
 )
 _LAST_KNOWN = _Scan(
     running="last({value}, true)" + _UP_TO_HERE,
     summary="max_by({value}, _place) FILTER (WHERE {value} IS NOT NULL)",
-    carry="last({summary}, true)" + _EARLIER_RANGES,
+    carry="last({summary}, true)" + _UP_TO_HERE,
     result="coalesce({running}, {carry})",
 )
 # The struct tells a previous row whose value is null from no previous row.
 _PREVIOUS = _Scan(
     running="lag(struct({value})) OVER ({window})",
     summary="max_by(struct({value}), _place)",
-    carry="last({summary})" + _EARLIER_RANGES,
+    carry="last({summary}, true)" + _UP_TO_HERE,
     result="coalesce({running}, {carry}).{value}",
+    skips_nulls=False,
 )
 
 
@@ -122,7 +123,7 @@ def _scan(
     if n_cuts:
         ranged = _number_ranges(extend(valued, _place=place), cuts, n_cuts)
         scanned = scan_within(ranged.drop("_place"), [*keys, "_range"]).join(
-            F.broadcast(_carries(ranged, cuts, values, scan)),
+            F.broadcast(_carries(ranged, cuts, n_cuts, values, scan)),
             F.expr(f"_range = _cut_range AND {place}.key = _cut_key"),
             "left",
         )
@@ -176,9 +177,20 @@ def _number_ranges(rows: DataFrame, cuts: str, n_cuts: int) -> DataFrame:
     return compute_once(rows, "_range", "_passed").drop("_passed")
 
 
-def _carries(ranged: DataFrame, cuts: str, values: Iterable[str], scan: _Scan) -> DataFrame:
-    """What each range of a cut key carries in: at most one row on either side of every cut."""
-    is_cut = f"_place.key = get({cuts}, _range).key OR _place.key = get({cuts}, _range - 1).key"
-    of_range = ("_range AS _cut_range", "_place.key AS _cut_key")
-    summaries = summarize(ranged.where(is_cut), *of_range, **scan.step("summary", values))
-    return project(summaries, "_cut_key", "_cut_range", **scan.step("carry", values))
+def _carries(
+    ranged: DataFrame, cuts: str, n_cuts: int, values: Iterable[str], scan: _Scan
+) -> DataFrame:
+    """One row per cut, with what its key carries across it into the next range."""
+    before_cuts = ranged.where(f"_place.key = get({cuts}, _range).key")
+    if scan.skips_nulls:
+        before_cuts = before_cuts.where(" OR ".join(f"_value_{v} IS NOT NULL" for v in values))
+    # Blank rows let the value pass through the ranges that add nothing to it.
+    blanks = project(ranged.sparkSession.range(n_cuts, numPartitions=1), _range="int(id)")
+    summaries = summarize(
+        before_cuts.unionByName(blanks, allowMissingColumns=True),
+        "_range",
+        _cut_key=f"get({cuts}, _range).key",
+        **scan.step("summary", values),
+    )
+    carried = scan.step("carry", values, window="PARTITION BY _cut_key ORDER BY _range")
+    return project(summaries, "_cut_key", _cut_range="_range + 1", **carried)

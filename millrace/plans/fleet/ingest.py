@@ -10,7 +10,7 @@ from millrace.functions.json import json_text
 from millrace.functions.sql import literal, struct
 from millrace.functions.text import parse_as, piece
 from millrace.functions.times import from_epoch
-from millrace.operators.decoding import Field, decode_delimited, decode_json
+from millrace.operators.decoding import Field, decode_delimited, decode_json, decode_trusted_json
 from millrace.operators.projection import extend, project, union_all
 from millrace.operators.routing import subscribe
 from millrace.operators.transforms import key_by_json_field, key_by_regex
@@ -48,7 +48,8 @@ SYSTEM_B = (
 
 
 def _log_lines(job: Job) -> DataFrame:
-    files = select_files(job.stream("landed_files"), LOG_FILES)
+    files = select_files(job.raw_stream("landed_files"), LOG_FILES)
+    # Files are dealt out to be split, and their lines again, because one file may dwarf the rest.
     return spread(file_lines(files, "modified_at"), job.data, "landed_files")
 
 
@@ -174,11 +175,16 @@ def problematic_driving_json(
         )
         topics = job.publish(records)
     return project(
-        decode_json(topics.published(), "msg_value", fields),
+        decode_trusted_json(topics.published(), "msg_value", fields),
         "message_id",
         "event_ms",
         f"{from_epoch('event_ms', 'millis')} AS event_time",
         "vehicle_id AS truck_id",
-        *("driver_id", "route_id", "event_type", "latitude", "longitude", "correlation_id"),
+        "driver_id",
+        "route_id",
+        "event_type",
+        "latitude",
+        "longitude",
+        "correlation_id",
         "msg_value",
     )

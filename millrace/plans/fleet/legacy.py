@@ -16,6 +16,7 @@ from millrace.operators.decoding import (
     Field,
     decode_delimited,
     decode_json,
+    decode_trusted_json,
     delimited_text,
 )
 from millrace.operators.process import Handler, process
@@ -52,13 +53,6 @@ def _to_json(fields: tuple[Field, ...], within: str = "") -> str:
     return json_text(struct(**{field.source: within + field.name for field in fields}))
 
 
-def _from_json(records: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
-    """Add the fields of the messages that these jobs have published."""
-    schema = ", ".join(f"{field.source} {field.type}" for field in fields)
-    parsed = extend(records, _message=f"from_json(msg_value, '{schema}')")
-    return extend(parsed, **{field.name: f"_message.{field.source}" for field in fields})
-
-
 def legacy_positions_to_json(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None, *, partitions: int = 8
 ) -> DataFrame:
@@ -75,9 +69,8 @@ def legacy_positions_to_json(
         )
         topics = job.publish(records, subfolders=["out_partition"])
     names = (field.name for field in CSV_POSITION)
-    return _from_json(topics.published(), CSV_POSITION).selectExpr(
-        *LOG_POSITION, "msg_key", "out_partition", *names, "msg_value"
-    )
+    messages = decode_trusted_json(topics.published(), "msg_value", CSV_POSITION)
+    return messages.selectExpr(*LOG_POSITION, "msg_key", "out_partition", *names, "msg_value")
 
 
 def dangerous_driving_20s_counts(
@@ -139,4 +132,5 @@ def dangerous_driving_validated(
             raw="msg_value",
         )
         topics = job.publish(records)
-    return _from_json(topics.read(), STRICT_POSITION).selectExpr(*LOG_POSITION, "outcome", *names)
+    messages = decode_trusted_json(topics.read(), "msg_value", STRICT_POSITION)
+    return messages.selectExpr(*LOG_POSITION, "outcome", *names)

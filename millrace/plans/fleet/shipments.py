@@ -42,7 +42,8 @@ def shipments_by_vehicle(
             shipments.upsert(changes, batch_id)
             listed = shipments.before(batch_id + 1).where(NOT_DELETED)
             if (earlier := shipments.before(batch_id)) is not None:
-                replaced = earlier.join(changes, "shipment_id", "left_semi")
+                changed = changes.select("shipment_id").distinct()
+                replaced = earlier.join(changed, "shipment_id", "left_semi")
                 touched = replaced.unionByName(changes).select("vehicle_id").distinct()
                 # A touched vehicle keeps a row even without shipments, to empty its old list.
                 listed = listed.join(touched, "vehicle_id", "left_semi").unionByName(

@@ -37,13 +37,16 @@ def airports_merge(
     snapshots.append(job.table("airports").selectExpr("*", "'inserted' AS merge_action"), 0)
     number = snapshots.next_batch_id()
 
-    files = select_files(job.table("landed_files"), "airports/*.csv")
+    files = select_files(job.raw_table("landed_files"), "airports/*.csv")
     delivered = csv_rows(files, _DELIVERED_COLUMNS, "modified_at")
     set_aside = UniqueTable(job.folder / "rejected", ["file_path", "row_no"])
     set_aside.append(delivered.where("iata IS NULL"), number)
     corrections = project(
         latest_row(delivered.where("iata IS NOT NULL"), ["iata"], _DELIVERY_ORDER),
-        *("iata", "airport", "city", "country"),
+        "iata",
+        "airport",
+        "city",
+        "country",
         state_code="state",
         latitude=parse_as("lat", "double"),
         longitude=parse_as("long", "double"),

@@ -32,7 +32,7 @@ _IS_HELD_OUT = "pmod(line_no, 4) = 0"
 
 def _split(job: Job) -> tuple[Moments, DataFrame]:
     """The moments of the training flights, and the held-out flights."""
-    lines = flight_lines(job.table("landed_files"), job.data)
+    lines = flight_lines(job.raw_table("landed_files"), job.data)
     numbers = [Field(field.name, "bigint") for field in FLIGHT_FIELDS]
     flights = decode_delimited(lines, "line", numbers, ragged=True)
     usable = flights.dropna(subset=[*FEATURES, LABEL])

@@ -30,7 +30,7 @@ PLANE_FIELDS = tuple(Field(name, coerce=True) for name in _PLANE_COLUMNS.split()
 
 
 def flight_lines(files: DataFrame, data: Tables) -> DataFrame:
-    """The lines of the landed flight files."""
+    """The lines of the landed flight files, dealt out evenly however unequal the files are."""
     return spread(file_lines(select_files(files, "flights/flights*.csv")), data, "landed_files")
 
 
@@ -60,7 +60,7 @@ def _load_landed_flights(
     spark: SparkSession, data: Tables, workspace: Workspace | None
 ) -> AppendTable:
     with Job(spark, data, workspace, "flights_refine") as job:
-        return _load_flights(job, flight_lines(job.stream("landed_files"), data))
+        return _load_flights(job, flight_lines(job.raw_stream("landed_files"), data))
 
 
 def flights_refine(

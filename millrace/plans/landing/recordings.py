@@ -51,7 +51,7 @@ def recording_rebase_anchor(
     """Publish recordings from a new start, one topic per kind of row, without empty fields."""
     origin = ("file_path", "row_no", "event_time", "route")
     with Job(spark, data, workspace, "recording_rebase_anchor") as job:
-        rows = _recorded_rows(job.stream("landed_files"), _ANCHORED_FILES, _ANCHORED_COLUMNS)
+        rows = _recorded_rows(job.raw_stream("landed_files"), _ANCHORED_FILES, _ANCHORED_COLUMNS)
         routed = branch(rows, {kind: f"kind = {literal(kind)}" for kind in kinds})
         records = to_records(
             rebase_offsets(routed, "time", start, skip),

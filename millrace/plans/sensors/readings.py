@@ -97,11 +97,9 @@ def sensor_month_buckets(
             layout=lambda rows: rows.orderBy(*stored_order),
         )
         values = job.raw_stream("topic_records").where("topic = 'sensor-readings'")
-        readings = project(
-            decode_json(values, utf8_text("msg_value"), READING_FIELDS),
-            *(*key, *order, "reading_value", "rejection", "msg_value"),
-            bucket_id=format_time("reading_ms", "yyyy-MM"),
-        )
+        decoded = decode_json(values, utf8_text("msg_value"), READING_FIELDS)
+        kept = [*key, *order, "reading_value", "rejection", "msg_value"]
+        readings = project(decoded, *kept, bucket_id=format_time("reading_ms", "yyyy-MM"))
         job.each_accepted_batch(readings, table.upsert, raw="msg_value")
     bucket = ["sensor_id", "bucket_id"]
     # The bitwise complement reverses the order of times and, unlike negation, cannot overflow.

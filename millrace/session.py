@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles larger methods, which wide decoders would otherwise be fused into.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split modest tables over more tasks, and pack the many small files of archives into fewer.
+    "spark.sql.files.openCostInBytes": "512k",
     # Write to a handful of topics without first sorting the rows by topic.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Stored times get statistics, so filters on them skip row groups.

@@ -42,12 +42,14 @@ def to_records(
 ) -> DataFrame:
     """Turn rows into records; ``topic``, ``key`` and ``value`` are expressions.
 
-    With ``raw``, the expression for the original payload, rows that have a ``rejection`` go to
-    the rejected topic with that payload in base64.
+    With ``raw``, the column of the original payload, rows that have a ``rejection`` go to the
+    rejected topic. Their payload is added to it: text as ``raw_text``, bytes as ``record_b64``.
     """
     if raw is None:
         return project(rows, *origin, topic=topic, msg_key=key, msg_value=value)
-    report = struct("rejection.*", record_b64=to_base64(f"binary({raw})"))
+    is_text = dict(rows.dtypes)[raw] == "string"
+    payload = {"raw_text": raw} if is_text else {"record_b64": to_base64(raw)}
+    report = struct("rejection.*", **payload)
     return project(
         rows,
         *origin,

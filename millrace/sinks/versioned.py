@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.sql import first_match, is_in, literal
 from millrace.operators.changelog import latest_row
-from millrace.operators.joins import enrich
+from millrace.operators.joins import enrich, lookup_table
 from millrace.operators.projection import extend, project, summarize, union_all
 from millrace.storage import Draft, Location
 
@@ -52,6 +52,7 @@ class VersionedTable:
         for load_no in _numbers(draft, "load_no"):
             name = f"load_no={load_no}"
             self._written_here.append((draft / name).publish_as(self.folder / name))
+        draft.delete()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the newest, each with its last ``load_no``."""
@@ -76,6 +77,7 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per version, saying what its merge did."""
+        # These windows see one row per load, whatever the size of the table.
         in_order = "OVER (ORDER BY load_no)"
         return project(
             self._summaries(),
@@ -128,8 +130,8 @@ class VersionedTable:
         )
         conflicts = summarize(rows, *of_key, n_contents="count(*)").where("n_contents > 1")
         faults = [(f"{self._key} IS NULL", "'null_key'"), ("n_contents > 1", "'conflicting_rows'")]
-        judged = extend(enrich(rows, conflicts, of_key), reason=first_match(faults))
-        return extend(judged, kind="if(reason IS NULL, 'accepted', 'rejected')").drop("n_contents")
+        checked = extend(enrich(rows, lookup_table(conflicts), of_key), reason=first_match(faults))
+        return extend(checked, kind="if(reason IS NULL, 'accepted', 'rejected')").drop("n_contents")
 
     def _summaries(self) -> DataFrame:
         recent = self._unexpired_versions()

@@ -14,7 +14,7 @@ from millrace.operators.projection import extend
 from millrace.session import configure, prefer
 from millrace.sinks.tables import AppendTable, KeyedTable, Merge
 from millrace.sinks.topics import TopicFolder
-from millrace.sources.tables import Tables, read_table, spread, stream_table
+from millrace.sources.tables import Tables, read_raw_table, read_table, spread, stream_table
 from millrace.storage import Location, ReadOnlyLocation, cached, scratch_folder
 
 # On a mounted disk the default checkpoint writer starts several processes for every file.
@@ -77,6 +77,10 @@ class Job:
         """An input table as it is when the job starts."""
         return read_table(self.spark, self.data, name)
 
+    def raw_table(self, name: str) -> DataFrame:
+        """Like ``table``, for a table whose payloads are about to be parsed on all cores."""
+        return read_raw_table(self.spark, self.data, name)
+
     def stream(self, name: str, *, throttled: bool = True) -> DataFrame:
         """An input table as a stream. An unthrottled one is always read up to its end."""
         max_files = self.workspace.max_files_per_batch if throttled else None
@@ -93,7 +97,8 @@ class Job:
         every = self.workspace.every
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         checkpoint = self.folder / "checkpoints" / name
-        query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+        named = writer.queryName(f"{self.folder}:{name}")
+        query = named.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
         self._queries.append(query)
         return query
 

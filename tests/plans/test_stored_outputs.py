@@ -89,7 +89,7 @@ def test_every_spooled_file_is_filed_away_unchanged(run):
 @pytest.mark.parametrize(
     ("name", "output", "kept"),
     [
-        ("cdc_parse_events", "topics/topic=rejected", "rejection.record_b64"),
+        ("cdc_parse_events", "topics/topic=rejected", "rejection.raw_text"),
         ("cdc_person_replica", "rejected", "envelope"),
         ("social_post_documents", "rejected", "payload"),
         ("sensor_month_buckets", "rejected", "msg_value"),
