@@ -1,4 +1,4 @@
-"""Giving absolute times to recordings whose rows carry relative ones, in seconds."""
+"""Timing the replay of recordings whose rows carry gaps or offsets in seconds, or instants."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.sql import literal
 from millrace.functions.text import matches
 from millrace.functions.times import from_epoch, millis
+from millrace.operators.joins import enrich, lookup_table
 from millrace.operators.ordered import running_sum
-from millrace.operators.projection import extend
+from millrace.operators.projection import extend, summarize
 
 _SECONDS = r"[0-9]++(?:\.[0-9]{1,3})?"
 
@@ -45,3 +47,20 @@ def rebase_offsets(
     if not keep_passed:
         timed = timed.where(f"_ms >= {millis(forward)}")
     return _with_event_time(timed, millis(start) - millis(forward))
+
+
+def rebase_absolute(
+    rows: DataFrame, series: Sequence[str], instant: str, start: datetime | None = None
+) -> DataFrame:
+    """Add ``event_time`` and ``wait_ms``, how long after the start of a replay each row is due.
+
+    Rows before ``start``, or without a time, are dropped. Without a start, each series begins
+    at its own earliest row.
+    """
+    timed = extend(rows, event_time=instant).where("event_time IS NOT NULL")
+    if start is None:
+        starts = summarize(timed, *series, _start="min(event_time)")
+        timed = enrich(timed, lookup_table(starts), series, "inner")
+    else:
+        timed = extend(timed, _start=literal(start)).where("event_time >= _start")
+    return extend(timed, wait_ms="unix_millis(event_time) - unix_millis(_start)").drop("_start")

@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.decoding import ACCEPTED, Field, decode_delimited, decode_json
+from millrace.operators.projection import extend
 from millrace.sinks.files import write_files
 from millrace.sinks.tables import AppendTable
 from millrace.sources.files import read_lines, register_external_table
@@ -108,6 +109,7 @@ def planes_by_year(
     job = Job(spark, data, workspace, "planes_by_year")
     files = select_files(job.table("landed_files"), "planes/*.json")
     folder = job.folder / "planes"
-    write_files(files.selectExpr(f"{FILE_NAME} AS file_path", "file_bytes"), folder)
+    # Spark passes over names that start with "_" or ".", and cannot read those with a colon.
+    write_files(extend(files, file_path=f"concat('part-', url_encode({FILE_NAME}))"), folder)
     register_planes(folder)
     return spark.sql("SELECT year, count(*) AS n_planes FROM planes GROUP BY year")

@@ -1,6 +1,6 @@
 """The results of the landing-folder jobs, stated for DuckDB."""
 
-from millrace.plans.expected_sql import lines_of
+from millrace.plans.expected_sql import instant_of, integer_of, lines_of
 
 BINARY_FILES_TO_RECORDS = """
 SELECT file_path, 'binary-content' AS out_topic, string_split(file_path, '/')[-1] AS msg_key,
@@ -53,3 +53,13 @@ SELECT file_path, row_no, TIMESTAMP '2024-10-25' + to_milliseconds(ms - 10000) A
        ms < 10000 AS is_backlog, nullif(cells[3], '') AS device_id, nullif(cells[4], '') AS reading
 FROM timed
 """
+
+RECORDING_REPLAY_ABSOLUTE = f"""
+WITH timed AS (
+    SELECT *, {instant_of(integer_of("split_part(line, ',', 2)"), 1000)} AS event_time
+    FROM ({lines_of(r"logs/[^/]*\.dat")}))
+SELECT file_path, line_no, event_time,
+       epoch_ms(event_time) - epoch_ms(min(event_time) OVER (PARTITION BY file_path)) AS wait_ms,
+       line
+FROM timed WHERE event_time IS NOT NULL
+"""

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.json import json_text
 from millrace.functions.sql import literal, struct
+from millrace.functions.text import parse_as, piece
+from millrace.functions.times import from_epoch
 from millrace.operators.decoding import Field, decode_delimited
-from millrace.operators.projection import project
-from millrace.operators.replay import rebase_gaps, rebase_offsets
+from millrace.operators.projection import compute_once, project
+from millrace.operators.replay import rebase_absolute, rebase_gaps, rebase_offsets
 from millrace.operators.routing import branch
 from millrace.sinks.topics import to_records
-from millrace.sources.landing import data_lines, select_files
-from millrace.sources.tables import Tables, read_table
+from millrace.sources.landing import data_lines, file_lines, select_files
+from millrace.sources.tables import Tables, read_raw_table, read_table
 from millrace.streaming.job import Job, Workspace
 
 _REPLAY_START = datetime(2024, 10, 25)
@@ -88,3 +90,18 @@ def recording_fast_forward(
         device_id="id",
         reading="value",
     )
+
+
+def recording_replay_absolute(
+    spark: SparkSession,
+    data: Tables,
+    *,
+    glob: str = "logs/*.dat",
+    time_field: int = 2,
+    start: datetime | None = None,
+) -> DataFrame:
+    """Time the replay of CSV logs that carry epoch milliseconds, from a start or their own."""
+    lines = file_lines(select_files(read_raw_table(spark, data, "landed_files"), glob))
+    stamped = compute_once(lines, "epoch_ms", parse_as(piece("line", ",", time_field), "bigint"))
+    replay = rebase_absolute(stamped, ["file_path"], from_epoch("epoch_ms", "millis"), start)
+    return replay.selectExpr("file_path", "line_no", "event_time", "wait_ms", "line")

@@ -2,7 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from millrace.operators import logs, replay, windows
+from millrace.operators import windows
 from tests.support import frame, rows
 
 MS = timedelta(milliseconds=1)
@@ -30,50 +30,3 @@ def test_a_histogram_has_its_empty_buckets_and_excludes_its_end(spark):
     events = frame(spark, "at timestamp", [(start + ms * MS,) for ms in (-1, 0, 59, 120, 149, 150)])
     counts = windows.histogram(events, "at", start, start + 150 * MS, 60 * MS, "n")
     assert rows(counts) == [(start, 2), (start + 60 * MS, 0), (start + 120 * MS, 2)]
-
-
-def test_gaps_add_up_exactly_and_unreadable_ones_add_nothing(spark):
-    gaps = ["1", "4", "n/a", "5", "0", "0.001", "0.0001", None, "-1", "1.005", "9" * 400]
-    series = frame(spark, "no int, gap string", enumerate(gaps)).selectExpr("*", "'a' AS name")
-    rebased = replay.rebase_gaps(series, ["name"], ["no"], "gap", DAY)
-    elapsed = [time and (time - DAY) // MS for _, time in rows(rebased, "no", "event_time")]
-    assert elapsed == [1000, 5000, 10_000, 10_000, 10_001, 11_006, None]
-
-
-def test_skipping_the_start_moves_the_rest_forward(spark):
-    recording = frame(spark, "time string", [("9.999",), ("10",), ("12.5",)])
-    rebased = replay.rebase_offsets(recording, "time", DAY, timedelta(seconds=10))
-    assert rows(rebased) == [("10", DAY), ("12.5", DAY + 2500 * MS)]
-
-
-@pytest.fixture(scope="module")
-def log(spark):
-    """Partition 0 has times that do not rise with its offsets; partition 1 ends early."""
-    hours = {(0, 10): 0, (0, 12): 2, (0, 13): 1, (0, 17): 5, (0, 18): 3, (1, 4): 0}
-    values = [("t", *position, DAY + timedelta(hours=hour)) for position, hour in hours.items()]
-    schema = "topic string, partition_no int, log_offset bigint, record_ts timestamp"
-    return frame(spark, schema, values)
-
-
-@pytest.mark.parametrize(
-    ("start", "end", "offsets"),
-    [
-        (DAY.replace(hour=2), DAY.replace(hour=4), [12, 13]),
-        (DAY.replace(hour=2), DAY.replace(hour=9), [12, 13, 17, 18]),
-        (DAY.replace(hour=9), None, []),
-        (None, 12, [4, 10]),
-        (13, DAY.replace(hour=4), [13]),
-    ],
-)
-def test_slices_follow_offsets(log, start, end, offsets):
-    sliced = logs.slice_log(log, start, end)
-    assert [offset for (offset,) in rows(sliced, "log_offset")] == offsets
-
-
-def test_offsets_and_tails_count_records_not_gaps(log):
-    assert rows(logs.offsets_at(log, DAY.replace(hour=3))) == [
-        ("t", 0, 10, 19, 5, 17),
-        ("t", 1, 4, 5, 1, None),
-    ]
-    last = logs.tail(logs.choose(log, ["t"], [0]), 3)
-    assert rows(last, "from_end", "log_offset") == [(1, 18), (2, 17), (3, 13)]

@@ -2,13 +2,16 @@
 
 import csv
 import io
+import json
 import re
 import struct
 from fnmatch import fnmatchcase
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from millrace.plans.topics.contents import PERSON_SCHEMAS
 from tests.plans.expectations import JOBS
 from tests.support import in_order, query, rows, tables
 
@@ -83,6 +86,29 @@ def test_tracking_messages_are_the_bytes_that_avro_prescribes(spark, data):
     assert rows(JOBS["avro_encode_tracking"](spark, data)) == in_order(expected)
 
 
+def java_statuses(spark, messages):
+    """The status of each message, with the Java Avro library reading the bodies."""
+    java = spark._jvm.org.apache.avro
+    decoders = java.io.DecoderFactory.get()
+    readers = {
+        schema_id: java.generic.GenericDatumReader(java.Schema.Parser().parse(json.dumps(schema)))
+        for schema_id, schema in PERSON_SCHEMAS.items()
+    }
+    for message in messages:
+        if message is None:
+            yield "tombstone"
+        elif len(message) < 5 or message[0] != 0:
+            yield "bad_frame"
+        elif (reader := readers.get(int.from_bytes(message[1:5], "big"))) is None:
+            yield "unknown_schema"
+        else:
+            try:
+                reader.read(None, decoders.binaryDecoder(message[5:], None))
+                yield "ok"
+            except Py4JJavaError:
+                yield "bad_body"
+
+
 def test_decoded_persons_encode_back_to_their_messages(spark, data):
     persons = "topic_records WHERE topic = 'person-avro'"
     sql = f"SELECT partition_no, log_offset, msg_value FROM {persons}"
@@ -91,7 +117,7 @@ def test_decoded_persons_encode_back_to_their_messages(spark, data):
     assert [row[:2] for row in decoded] == [row[:2] for row in messages]
     statuses = {"ok", "tombstone", "bad_frame", "unknown_schema", "bad_body"}
     assert {row[2] for row in decoded} == statuses
-    assert sum(row[2] == "ok" for row in decoded) > 0.8 * len(decoded)
+    assert [row[2] for row in decoded] == list(java_statuses(spark, (row[2] for row in messages)))
     for (*_, message), (_, _, status, schema_id, *fields) in zip(messages, decoded):
         n_written = schema_id + 2 if status == "ok" else 0
         assert fields[n_written:] == [None] * (5 - n_written)
