@@ -37,11 +37,15 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     prefer(spark, PREFERRED_SETTINGS)
-    # The few Python helpers travel with their tasks, so executors need not install the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    ship_with_tasks()
     return spark
 
 
+def ship_with_tasks() -> None:
+    """Let the library's Python helpers travel with their tasks, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Set each of ``settings`` unless the session already has a value for it."""
     for name, value in settings.items():
