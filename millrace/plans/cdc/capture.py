@@ -13,7 +13,7 @@ from millrace.operators.joins import enrich, lookup_table
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.routing import route_by_regex
 from millrace.sinks.tables import KeyedTable
-from millrace.sinks.topics import LOG_POSITION, storable_topic, to_records
+from millrace.sinks.topics import LOG_POSITION, to_records
 from millrace.sources.tables import Tables, read_raw_table
 from millrace.streaming.job import Job, Workspace
 
@@ -83,14 +83,18 @@ def cdc_route_topics(
     with Job(spark, data, workspace, "cdc_route_topics") as job:
         records = to_records(
             route_by_regex(job.stream("cdc_events"), pattern, replacement),
-            ["topic AS source_topic", *LOG_POSITION, "out_topic"],
-            topic=storable_topic("out_topic"),
+            ["topic AS source_topic", *LOG_POSITION],
+            topic="out_topic",
             key="msg_key",
             value="envelope",
         )
         topics = job.publish(records)
     return topics.read().selectExpr(
-        "source_topic AS topic", *LOG_POSITION, "out_topic", "msg_key", "msg_value AS envelope"
+        "source_topic AS topic",
+        *LOG_POSITION,
+        "topic AS out_topic",
+        "msg_key",
+        "msg_value AS envelope",
     )
 
 

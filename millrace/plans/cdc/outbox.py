@@ -13,7 +13,7 @@ from millrace.operators.projection import project
 from millrace.operators.routing import route_by_template
 from millrace.plans.cdc.capture import ADDRESS_TOPIC, PERSON_TOPIC, ROW_FIELDS
 from millrace.sinks.tables import UniqueTable
-from millrace.sinks.topics import IS_PUBLISHED, storable_topic, to_records
+from millrace.sinks.topics import IS_PUBLISHED, TOPIC_FOLDER, to_records, with_topic_folder
 from millrace.sources.tables import Tables, read_raw_table
 from millrace.streaming.job import Job, Workspace
 
@@ -30,21 +30,21 @@ def outbox_route(
 ) -> DataFrame:
     """Publish each outbox event once, to the topic of its type and keyed by its aggregate."""
     with Job(spark, data, workspace, "outbox_route") as job:
-        topics = UniqueTable(job.folder / "topics", ["event_id"], partition_by=["topic"])
+        topics = UniqueTable(job.folder / "topics", ["event_id"], [TOPIC_FOLDER])
 
         def relay(batch: DataFrame, batch_id: int) -> None:
             records = to_records(
                 route_by_template(batch.distinct(), "event_type", template),
-                ["event_id", "created_at AS event_ts", "out_topic"],
-                topic=storable_topic("out_topic"),
+                ["event_id", "created_at AS event_ts"],
+                topic="out_topic",
                 key="aggregate_id",
                 value="payload_json",
                 raw="payload_json",
             )
-            topics.append(records, batch_id)
+            topics.append(with_topic_folder(records), batch_id)
 
         job.each_batch(job.stream("outbox_events"), relay)
-    published = topics.read().where(IS_PUBLISHED)
+    published = topics.read().where(IS_PUBLISHED).withColumnRenamed("topic", "out_topic")
     return published.selectExpr("event_id", "out_topic", "msg_key", "msg_value", "event_ts")
 
 

@@ -15,7 +15,7 @@ from millrace.operators.projection import extend, project, union_all
 from millrace.operators.routing import subscribe
 from millrace.operators.transforms import key_by_json_field, key_by_regex
 from millrace.plans.fleet.model import REFINED_TOPIC, TRACKING_FIELDS, unsafe_events
-from millrace.sinks.topics import IS_PUBLISHED, REJECTED_TOPIC, to_records
+from millrace.sinks.topics import IS_PUBLISHED, NO_TOPIC, to_records
 from millrace.sources.files import AVRO
 from millrace.sources.landing import file_lines, select_files
 from millrace.sources.tables import Tables, spread
@@ -54,7 +54,7 @@ def _log_lines(job: Job) -> DataFrame:
 
 
 def _topic_if_matched(topic: str) -> str:
-    return f"if(outcome = 'matched', {literal(topic)}, {literal(REJECTED_TOPIC)})"
+    return f"if(outcome = 'matched', {literal(topic)}, {NO_TOPIC})"
 
 
 def mqtt_position_bridge(

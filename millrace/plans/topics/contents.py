@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.records import long_key
-from millrace.functions.sql import identifier, literal
+from millrace.functions.sql import identifier
 from millrace.functions.text import utf8_text
 from millrace.operators.avro import decode_avro
 from millrace.operators.decoding import DOCUMENT, REJECTED, Field, decode_json, parse_json
 from millrace.operators.logs import choose
 from millrace.operators.projection import project, summarize
-from millrace.sinks.topics import LOG_POSITION, REJECTED_TOPIC, to_records
+from millrace.sinks.topics import LOG_POSITION, NO_TOPIC, to_records
 from millrace.sources.tables import Tables, read_raw_table
 from millrace.streaming.job import Job, Workspace
 
@@ -93,7 +93,7 @@ def avro_decode_versions(
         records = to_records(
             decode_avro(values, "msg_value", schemas, _PERSON),
             [*LOG_POSITION, "status", "schema_id", f"if({readable}, NULL, msg_value) AS raw"],
-            topic=f"if({readable}, 'person', {literal(REJECTED_TOPIC)})",
+            topic=f"if({readable}, 'person', {NO_TOPIC})",
             key="msg_key",
             value="record",
         )

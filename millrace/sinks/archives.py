@@ -13,7 +13,7 @@ from millrace.functions.times import format_time, millis
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.sizing import shuffle_partitions
 from millrace.sinks.files import write_files
-from millrace.sinks.topics import REJECTED_TOPIC
+from millrace.sinks.topics import NO_TOPIC
 from millrace.storage import Location
 
 # Each folder level, with its start and length in a time written as yyyyMMddHH.
@@ -44,7 +44,7 @@ def into_hour_folders(rows: DataFrame, topic: str, epoch_ms: str, zone: str) ->
         for level, (start, length) in HOUR_FOLDERS.items()
     }
     gathered = extend(rows, _stamp=stamp).hint("rebalance", "_stamp")
-    placed = extend(gathered, topic=f"if(_stamp IS NULL, '{REJECTED_TOPIC}', {topic})", **levels)
+    placed = extend(gathered, topic=f"if(_stamp IS NULL, {NO_TOPIC}, {topic})", **levels)
     return placed.drop("_stamp")
 
 

@@ -1,8 +1,8 @@
 """Topics as folders of records.
 
 A record has ``topic``, ``msg_key`` and ``msg_value``, and keeps the columns that say where it came
-from. Rejected records travel in the same write to a topic of their own, so a job reads its input
-once and commits the good and the bad together.
+from. Rejected records have no topic. They travel in the same write to a folder of their own, so a
+job reads its input once and commits the good and the bad together.
 """
 
 from __future__ import annotations
@@ -10,20 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from millrace.functions.json import json_text
-from millrace.functions.sql import identifier, literal, struct
+from millrace.functions.sql import first_match, identifier, literal, struct
 from millrace.functions.text import matches, to_base64
 from millrace.operators.decoding import ACCEPTED
-from millrace.operators.projection import project
+from millrace.operators.projection import extend, project
 from millrace.sources.tables import file_stream
 from millrace.storage import Location
 
-REJECTED_TOPIC = "rejected"
-IS_PUBLISHED = f"topic != '{REJECTED_TOPIC}'"
+NO_TOPIC = "string(NULL)"
+IS_PUBLISHED = "topic IS NOT NULL"
+
+TOPIC_FOLDER = "topic_folder"
+_REJECTED_FOLDER = "'rejected'"
 
 LOG_POSITION = ("partition_no", "log_offset")
 
@@ -42,8 +45,8 @@ def to_records(
 ) -> DataFrame:
     """Turn rows into records; ``topic``, ``key`` and ``value`` are expressions.
 
-    With ``raw``, the column of the original payload, rows that have a ``rejection`` go to the
-    rejected topic. Their payload is added to it: text as ``raw_text``, bytes as ``record_b64``.
+    With ``raw``, the column of the original payload, rows that have a ``rejection`` get no
+    topic. Their payload is added to the rejection: text as ``raw_text``, bytes as ``record_b64``.
     """
     if raw is None:
         return project(rows, *origin, topic=topic, msg_key=key, msg_value=value)
@@ -53,16 +56,21 @@ def to_records(
     return project(
         rows,
         *origin,
-        topic=f"if({ACCEPTED}, {topic}, '{REJECTED_TOPIC}')",
+        topic=f"if({ACCEPTED}, {topic}, {NO_TOPIC})",
         msg_key=f"if({ACCEPTED}, {key}, NULL)",
         msg_value=f"if({ACCEPTED}, {value}, NULL)",
         rejection=f"if({ACCEPTED}, NULL, {report})",
     )
 
 
-def storable_topic(name: str) -> str:
-    """The name, or its digest if no folder could bear it. For topics that are named by data."""
-    return f"if({matches(name, _STORABLE_TOPIC)}, {name}, sha2({name}, 256))"
+def with_topic_folder(records: DataFrame) -> DataFrame:
+    """Add the column that records are filed by. ``topic`` itself is stored as it is.
+
+    A folder has its topic's name where a file system can bear that, and else the name's digest.
+    """
+    storable = f"{matches('topic', _STORABLE_TOPIC)} AND lower(topic) != {_REJECTED_FOLDER}"
+    names = [(f"NOT {IS_PUBLISHED}", _REJECTED_FOLDER), (storable, "topic")]
+    return extend(records, **{TOPIC_FOLDER: first_match(names, "sha2(topic, 256)")})
 
 
 @dataclass(frozen=True)
@@ -80,18 +88,26 @@ class TopicFolder:
 
     def read(self) -> DataFrame:
         """All records, rejected ones included."""
-        return self.folder.spark.read.load(self.folder.path, self.file_format, self.schema)
+        return self._load(self.folder.spark.read).drop(TOPIC_FOLDER)
 
     def published(self) -> DataFrame:
-        return self.read().where(IS_PUBLISHED)
+        return self._choose(self.folder.spark.read, rejected=False)
 
     def rejected(self) -> DataFrame:
-        return self.read().where(f"NOT {IS_PUBLISHED}")
+        return self._choose(self.folder.spark.read, rejected=True)
 
     def follow(self) -> DataFrame:
         """The published records as a stream, for a later stage."""
-        reader = file_stream(self.folder.spark)
-        return reader.load(self.folder.path, self.file_format, self.schema).where(IS_PUBLISHED)
+        return self._choose(file_stream(self.folder.spark), rejected=False)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.load(self.folder.path, self.file_format, self.schema)
+
+    def _choose(self, reader: DataFrameReader | DataStreamReader, rejected: bool) -> DataFrame:
+        # A test on the folder keeps the other folders from being read.
+        by_folder = f"string({TOPIC_FOLDER}) <=> {_REJECTED_FOLDER}"
+        test = by_folder if TOPIC_FOLDER in self.schema.names else f"NOT {IS_PUBLISHED}"
+        return self._load(reader).where(f"({test}) = {rejected}").drop(TOPIC_FOLDER)
 
 
 def to_kafka_records(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from millrace.operators.decoding import REJECTED, split_rejected
 from millrace.operators.projection import extend
 from millrace.session import configure, prefer
 from millrace.sinks.tables import AppendTable, KeyedTable, Merge
-from millrace.sinks.topics import TopicFolder
+from millrace.sinks.topics import TOPIC_FOLDER, TopicFolder, with_topic_folder
 from millrace.sources.tables import Tables, read_raw_table, read_table, spread, stream_table
 from millrace.storage import Location, ReadOnlyLocation, cached, scratch_folder
 
@@ -112,7 +112,8 @@ class Job:
         records_per_file: int = 0,
     ) -> TopicFolder:
         """Append a stream of records to the folders of their topics, exactly once."""
-        folder, levels = self.folder / name, ["topic", *subfolders]
+        folder, levels = self.folder / name, [TOPIC_FOLDER, *subfolders]
+        records = with_topic_folder(records)
         writer = records.writeStream.format(file_format).partitionBy(*levels)
         self.start(writer.options(path=folder.path, maxRecordsPerFile=records_per_file), name)
         # Spark reads folder columns last. A stream that starts before any folder exists must agree.

@@ -39,7 +39,7 @@ def test_the_vehicle_job_accounts_for_every_record(spark, data, run):
     n_input = count(data, fleet_sql.MQTT_POSITION_BRIDGE) + count(data, fleet_sql.TRUCK_LOG_INGEST)
 
     refined = spark.read.parquet(f"{folder}/refined")
-    rejected = refined.where("topic = 'rejected' AND rejection.reason IS NOT NULL")
+    rejected = refined.where("topic IS NULL AND rejection.reason IS NOT NULL")
     assert refined.count() == n_input == count(data, accepted) + rejected.count()
     assert set(rows(rejected, "feed")) == {("Tracking_SysA",), ("Tracking_SysB",)}
     assert spark.read.format(AVRO).load(f"{folder}/archive").count() == count(data, accepted)
@@ -55,9 +55,9 @@ def test_the_hourly_archive_bounds_its_files_and_loses_nothing(spark, data, run)
     archive = spark.read.format(AVRO).load(f"{folder}/archive")
     source = spark.read.parquet(f"{data}/vehicle_tracking.parquet")
     assert rows(archive, *source.columns) == rows(source)
-    assert not archive.where("topic = 'rejected'").isEmpty()
+    assert not archive.where("topic IS NULL").isEmpty()
     assert rows(archive.groupBy("_metadata.file_path").count(), "max(count)") == [(12,)]
-    hours = folder / "archive" / "topic=vehicle_tracking_refined"
+    hours = folder / "archive" / "topic_folder=vehicle_tracking_refined"
     assert all(list((hours / name).glob("*.avro")) for (name,) in rows(result, "folder"))
 
 
@@ -89,14 +89,14 @@ def test_every_spooled_file_is_filed_away_unchanged(run):
 @pytest.mark.parametrize(
     ("name", "output", "kept"),
     [
-        ("cdc_parse_events", "topics/topic=rejected", "rejection.raw_text"),
+        ("cdc_parse_events", "topics/topic_folder=rejected", "rejection.raw_text"),
         ("cdc_person_replica", "rejected", "envelope"),
         ("social_post_documents", "rejected", "payload"),
         ("sensor_month_buckets", "rejected", "msg_value"),
-        ("legacy_positions_to_json", "topics/topic=rejected", "rejection.record_b64"),
-        ("dangerous_driving_validated", "topics/topic=rejected", "rejection.record_b64"),
-        ("header_key_chain", "topics/topic=rejected", "rejection.record_b64"),
-        ("outbox_route", "topics/*/topic=rejected", "event_id"),
+        ("legacy_positions_to_json", "topics/topic_folder=rejected", "rejection.record_b64"),
+        ("dangerous_driving_validated", "topics/topic_folder=rejected", "rejection.record_b64"),
+        ("header_key_chain", "topics/topic_folder=rejected", "rejection.record_b64"),
+        ("outbox_route", "topics/*/topic_folder=rejected", "event_id"),
         ("flights_refine", "rejected", "line"),
         ("topic_compact", "rejected", "msg_value"),
     ],
