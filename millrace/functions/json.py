@@ -76,6 +76,12 @@ class Json:
         """Whether there is a value other than JSON's null."""
         return f"({self.text(path)} IS NOT NULL)"
 
+    def may_lose_spelling(self, path: str) -> str:
+        """Whether the value is a number that may have been written otherwise, as 1.50 or -0."""
+        plain = self._is(path, "IN ('STRING', 'BIGINT')")
+        zero = f"{self.text(path)} = '0'"
+        return f"if({plain}, {zero}, {self._is(path, _STRING_OR_NUMBER)})"
+
     def typed(self, path: str, data_type: str, coerce: bool = False) -> str:
         """A value as a Spark type. With ``coerce``, numbers may be quoted and text may be bare."""
         if data_type == "string":
@@ -111,6 +117,13 @@ class CaselessJson(Json):
         return super().is_object(path) if path else f"({self.column} IS NOT NULL)"
 
 
+def quote_numbers(text: str) -> str:
+    """Valid JSON text with every number turned into a string."""
+    up_to_number = r'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+'
+    pattern = rf"\G({up_to_number})([-+.0-9eE]++)"
+    return f"""regexp_replace({text}, {literal(pattern)}, '$1"$2"')"""
+
+
 def may_hold_string(text: str, values: Iterable[str]) -> str:
     """A cheap test on JSON text that is true at least where one of ``values`` is a string in it.
 

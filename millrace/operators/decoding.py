@@ -6,12 +6,13 @@ is null for a good record and otherwise holds a ``reason`` code and a ``detail``
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.json import CaselessJson, Json
+from millrace.functions.json import CaselessJson, Json, quote_numbers
 from millrace.functions.sql import first_match, identifier, literal, struct
 from millrace.functions.text import parse_as, split_at
 from millrace.operators.projection import compute_once, extend
@@ -23,8 +24,9 @@ _REJECTION_TYPE = "struct<reason: string, detail: string>"
 NO_REJECTION = f"CAST(NULL AS {_REJECTION_TYPE})"
 
 # Spark's parsers stop at the end of the first value. Parsing "[<text>, <end mark>]" and finding
-# the mark in second place shows that the text was exactly one value.
-_END_MARK = "end-of-payload"
+# the mark in second place shows that the text was exactly one value. The mark is random and never
+# stored, so no payload can imitate it.
+_END_MARK = secrets.token_hex(12)
 
 DOCUMENT = Json("_document", root="$[0]")
 _CASELESS_DOCUMENT = CaselessJson("_document")
@@ -35,8 +37,9 @@ class Field:
     """One column of a declared schema.
 
     ``path`` is where JSON holds it, if not under its name. ``coerce`` lets JSON quote a number or
-    send text as a number. A value that cannot be read is null, unless the field is ``checked``,
-    which rejects the record; a ``required`` field also rejects it when there is no value.
+    send text as a number, which keeps its spelling. A value that cannot be read is null, unless
+    the field is ``checked``, which rejects the record; a ``required`` field also rejects it when
+    there is no value.
     """
 
     name: str
@@ -92,11 +95,15 @@ def _parse_json_caseless(rows: DataFrame, text: str) -> DataFrame:
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
     first, second = f"get({column}, 0)", f"get({column}, 1)"
     whole = f"{first} IS NOT NULL AND map_contains_key({second}, '{_END_MARK}')"
-    folded = struct(
-        names=f"reverse(transform(map_keys({first}), name -> lower(name)))",
-        values=f"reverse(map_values({first}))",
+    folded = f"if({whole}, {_fold_names(first)}, NULL)"
+    return extend(compute_once(rows, column, objects), **{column: folded})
+
+
+def _fold_names(members: str) -> str:
+    return struct(
+        names=f"reverse(transform(map_keys({members}), name -> lower(name)))",
+        values=f"reverse(map_values({members}))",
     )
-    return extend(compute_once(rows, column, objects), **{column: f"if({whole}, {folded}, NULL)"})
 
 
 def read_fields(fields: Sequence[Field], within: str = "", document: Json = DOCUMENT) -> dict:
@@ -125,14 +132,22 @@ def decode_json(
     rows: DataFrame, text: str, fields: Sequence[Field], *, ignore_case: bool = False
 ) -> DataFrame:
     """Add the ``fields`` of the JSON object in ``text``. Other fields are ignored."""
+    quoted = quote_numbers(text)
     if ignore_case:
         parsed, document = _parse_json_caseless(rows, text), _CASELESS_DOCUMENT
+        as_written = CaselessJson(_fold_names(f"from_json({quoted}, 'map<string,variant>')"))
     else:
         parsed, document = parse_json(rows, text), DOCUMENT
+        as_written = Json(f"try_parse_json({quoted})")
+    values = read_fields(fields, document=document)
     checks = [(f"NOT {document.is_object()}", NOT_JSON_OBJECT)]
     for field in fields:
         checks += _field_checks(field, document.is_present(field.source))
-    typed = extend(parsed, **read_fields(fields, document=document))
+        if field.coerce and field.type == "string":
+            # Only the rare payload with such a number is parsed a second time.
+            lossy, exact = document.may_lose_spelling(field.source), as_written.text(field.source)
+            values[field.name] = f"if({lossy}, {exact}, {values[field.name]})"
+    typed = extend(parsed, **values)
     return extend(typed, rejection=first_match(checks)).drop(document.column)
 
 

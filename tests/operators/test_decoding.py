@@ -24,6 +24,7 @@ def decoded(spark, decoder, cases, fields, **options):
 def test_only_one_whole_object_is_accepted(spark, ignore_case):
     bad = [None, "", "null", "7", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}"]
     bad += ['{"a":1},{"a":2}', '{"a":1}]', '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":1,"b":tru}']
+    bad += ['{"a":1},"end-of-payload"] junk', '{"a":1},{"end-of-payload":0}']
     cases = {' {"a" : 1}\r\n': (1, None), "{}": (None, None)}
     cases |= dict.fromkeys(bad, (None, "not_json_object"))
     fields = [Field("a", "bigint")]
@@ -60,6 +61,15 @@ def test_coercion_takes_quoted_numbers_and_bare_text(spark):
     assert decoded(spark, decode_json, cases, fields) == cases
 
 
+@pytest.mark.parametrize("ignore_case", [False, True])
+def test_a_number_read_as_text_keeps_its_spelling(spark, ignore_case):
+    numbers = ["1.50", "10.0", "1e3", "-2E+400", "-0", "0", "1234567890" * 4]
+    cases = {rf'{{"s":"\"7\\","o":{{"t":[1,true]}},"t":0.1,"t": {n} }}': (n, None) for n in numbers}
+    cases |= {'{"t":true}': (None, None), '{"t":1.5': (None, "not_json_object")}
+    fields = [Field("t", coerce=True)]
+    assert decoded(spark, decode_json, cases, fields, ignore_case=ignore_case) == cases
+
+
 def test_a_name_given_twice_takes_its_last_value(spark):
     fields = [Field("id", "bigint", required=True)]
     exact = {'{"id":1,"id":2}': (2, None), '{"ID":1}': (None, "missing_field")}
