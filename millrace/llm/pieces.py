@@ -104,32 +104,36 @@ class Normaliser:
         self._space = _SPACE_MARK if settings.get(_ESCAPE_SPACES, 1) else b" "
         self._space_last = _settings(model, _TRAINER).get(_SPACE_AS_SUFFIX, 0)
 
-    def _rewrite(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def _rewrite(self, source: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+        """The mapped bytes, their origins, and where a rule first gave other than one space."""
         data = np.frombuffer(source, np.uint8)
         places = np.arange(len(data), dtype=np.int32)
         character_starts = np.maximum.accumulate(places * (data & 0xC0 != 0x80))
-        parts, origins, done = [], [], 0
+        parts, origins, done, first_other = [], [], 0, len(source)
         for start, end, replacement in self._map.rewrites(data):
             parts += source[done:start], replacement
             origins += character_starts[done:start], np.full(len(replacement), start, np.int32)
             done = end
+            if replacement != b" ":
+                first_other = min(first_other, start)
         rewritten = np.frombuffer(b"".join([*parts, source[done:]]), np.uint8)
-        return rewritten, np.concatenate([*origins, character_starts[done:]])
+        return rewritten, np.concatenate([*origins, character_starts[done:]]), first_other
 
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end."""
-        data, origins = self._rewrite(source)
-        spaces = data == ord(" ")
+        data, origins, first_other = self._rewrite(source)
+        spaces, begin = data == ord(" "), 0
         if self._trims:
             kept = ~(spaces & np.append(True, spaces)[:-1])
             data, origins, spaces = data[kept], origins[kept], spaces[kept]
-        if not len(data):
+            begin = min([first_other, *origins[:1]])
+        if begin == len(source):
             return b"", np.zeros(1, np.int32)
         text = data.tobytes().replace(b" ", self._space)
         width = len(self._space)
         origins = np.append(np.repeat(origins, 1 + spaces * (width - 1)), np.int32(len(source)))
         if self._adds_space and not self._space_last:
-            text, origins = self._space + text, np.append(origins[:1].repeat(width), origins)
+            text, origins = self._space + text, np.append(np.full(width, begin, np.int32), origins)
         end = len(text)
         while self._trims and text.endswith(self._space, 0, end):
             end -= width
