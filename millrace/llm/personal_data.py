@@ -171,6 +171,11 @@ def _example(snippet: _Snippet, chance: random.Random) -> tuple[str, list[Span]]
     if chance.random() < 0.5:
         decoy = f" {_fill(chance.choice(_DECOYS), chance)} "
         written = (_respell(written, kind, chance) if written else decoy)[:_SNIPPET_CHARS]
+    # A value may also open or close a text, a line or a sentence.
+    if chance.random() < 0.2:
+        before = chance.choice(["", f"{before.rstrip()}\n", f"{before.rstrip()}: "])
+    if chance.random() < 0.3:
+        after = chance.choice(["", f"\n{after.lstrip()}", f".{after}", f",{after}"])
     lead = min(chance.randint(0, _SNIPPET_CHARS - len(written)), len(before))
     text = (before[len(before) - lead :] + written + after)[:_SNIPPET_CHARS]
     return text, [(lead, lead + len(written), kind)] if kind >= 0 else []
