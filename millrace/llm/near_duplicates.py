@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.sql import identifier
 from millrace.llm.arrays import from_binary, owners, runs, split
 from millrace.llm.components import LINKS_PER_TASK, connected_components
 from millrace.llm.frames import annotate, broadcast_if_few, slices, spread, text_of, unused_name
@@ -66,8 +67,7 @@ class _PlausibleSketches:
         head = _SIZE_BYTES // _REGISTER_BYTES
         sizes = [side[:, :head].copy().view("<i8")[:, 0] for side in (ones, others)]
         joint = self.sketch.compare(ones[:, head:], others[:, head:], *sizes)
-        possible = _reaches(self.threshold, np.minimum(*sizes), *sizes)
-        return possible & joint.may_reach(float(self.threshold), self.miss_rate)
+        return joint.may_reach(float(self.threshold), self.miss_rate)
 
     def match_rows(self, ones: pa.Array, others: pa.Array) -> np.ndarray:
         return self._plausible(from_binary(ones, "<u2"), from_binary(others, "<u2"))
@@ -216,7 +216,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     groups = near_duplicate_groups(docs, **options)
     affected = store(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), "duplicates")
     untouched = docs.join(broadcast_if_few(affected.select("doc_id")), "doc_id", "anti")
-    untouched = untouched.select(*(docs[name] for name in docs.columns))
+    untouched = untouched.select(*map(identifier, docs.columns))
     repeated_ids = affected.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return untouched

@@ -88,10 +88,14 @@ class JointLikelihood:
         logs = np.log(np.maximum([up, down, 1 - up - down], 1e-300))
         return self.greater * logs[0] + self.less * logs[1] + self.equal * logs[2]
 
+    @property
+    def ceiling(self) -> np.ndarray:
+        """The similarity if the smaller set lies within the larger."""
+        return np.minimum(self.share / (1 - self.share), (1 - self.share) / self.share)
+
     def estimate(self) -> np.ndarray:
-        """The most likely similarity. The sizes bound it, and the logarithm is concave."""
-        low = np.zeros(len(self.share))
-        high = np.minimum(self.share / (1 - self.share), (1 - self.share) / self.share)
+        """The most likely similarity, by ternary search: the logarithm is concave."""
+        low, high = np.zeros(len(self.share)), self.ceiling
         for _ in range(_TERNARY_STEPS):
             third = (high - low) / 3
             at_left, at_right = self.log(np.stack([low + third, high - third]))
@@ -102,4 +106,5 @@ class JointLikelihood:
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
         """A likelihood-ratio test that clears all but ``miss_rate`` of the pairs at ``threshold``."""
         best = self.estimate()
-        return (best >= threshold) | (self.log(threshold) - self.log(best) >= math.log(miss_rate))
+        credible = self.log(threshold) - self.log(best) >= math.log(miss_rate)
+        return (self.ceiling > threshold - 1e-9) & ((best >= threshold) | credible)

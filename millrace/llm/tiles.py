@@ -22,7 +22,7 @@ from millrace.storage import store
 
 @dataclass(frozen=True)
 class Tile:
-    """The rows of two blocks, at the places ``left`` and ``right``, or of one block at both."""
+    """The rows of two blocks, at the places ``left`` and then ``right``, or of one block at both."""
 
     rows: pa.RecordBatch
     left: np.ndarray
@@ -49,7 +49,7 @@ def map_tiles(members: DataFrame, schema: str, compare: Callable[[Tile], Sequenc
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner", "partners")
         .repartition(*keys)
-        .sortWithinPartitions(*keys)
+        .sortWithinPartitions(*keys, "block")
     )
 
     def compare_all(batches):
