@@ -116,6 +116,18 @@ def pattern_spans(text: str) -> list[Span]:
     )
 
 
+def _confirmed(text: str, tagged: Span) -> Span | None:
+    """A tagged span if it is a whole, valid value. The checksum knows a card better than its shape."""
+    start, end, kind = tagged
+    written = text[start:end]
+    neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
+    if any(char.isascii() and char.isalnum() for char in neighbours):
+        return None
+    if kind != EMAIL and any(map(str.isalpha, written)):
+        return None
+    return next(((start, end, fit) for fit in (kind, CARD) if _is_valid(fit, written)), None)
+
+
 def _named(spans: list[Span]) -> list[tuple[str, int, int]]:
     return [(KINDS[kind], start, end) for start, end, kind in spans]
 
@@ -244,12 +256,8 @@ class PersonalDataFinder:
             taken = bytearray(len(text) if tagged else 0)
             for start, end, _ in base if tagged else ():
                 taken[start:end] = b"\1" * (end - start)
-            added = [
-                (start, end, kind)
-                for start, end, kind in tagged
-                if not any(taken[start:end]) and _is_valid(kind, text[start:end])
-            ]
-            yield base, _in_order(base + added)
+            added = (_confirmed(text, span) for span in tagged if not any(taken[span[0] : span[1]]))
+            yield base, _in_order([*base, *filter(None, added)])
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``pattern_spans`` and ``spans``, by start and then kind, in code points.
