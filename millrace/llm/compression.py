@@ -16,12 +16,11 @@ from millrace.llm.words import utf8
 # A long text would soon be its own dictionary, so it is compressed in blocks of about this size.
 _BLOCK_BYTES = 512
 # A few words prove little, so every text counts as followed by so many bytes of average text.
-_PRIOR_BYTES = 48
+_PRIOR_BYTES = 96
 _LEVEL = 3
 _CALIBRATION_FOLDS = 3
-# The trainer needs several times the dictionary's size in samples.
-_SAMPLE_BYTES_PER_BYTE = 4
-_MIN_DICTIONARY_BYTES = 1024
+# Dictionaries are made of short segments, so that rare languages and styles get their share.
+_TRAINING = {"k": 64, "d": 6, "split_point": 1.0, "level": _LEVEL, "dict_id": 1}
 
 
 def _blocks(text: bytes) -> list[bytes]:
@@ -32,7 +31,7 @@ def _blocks(text: bytes) -> list[bytes]:
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
     samples = [block for text in texts for block in _blocks(text)]
     try:
-        trained = zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL, dict_id=1)
+        trained = zstandard.train_dictionary(size, samples, **_TRAINING)
     except zstandard.ZstdError:
         # Too little to choose from: the samples themselves serve as the dictionary.
         return b" ".join([b" " * 8, *samples])[:size]
@@ -41,16 +40,12 @@ def _train_dictionary(texts: list[bytes], size: int) -> bytes:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """Two dictionaries of the same size, so that neither wins by having seen more."""
-
     good: bytes
     bad: bytes
 
     @classmethod
-    def train(cls, examples: list[tuple[bytes, int]], max_size: int) -> Dictionaries:
+    def train(cls, examples: list[tuple[bytes, int]], size: int) -> Dictionaries:
         good, bad = ([text for text, label in examples if label == value] for value in (1, 0))
-        affordable = min(sum(map(len, texts)) for texts in (good, bad)) // _SAMPLE_BYTES_PER_BYTE
-        size = max(min(max_size, affordable), _MIN_DICTIONARY_BYTES)
         return cls(_train_dictionary(good, size), _train_dictionary(bad, size))
 
     def savings(self, texts: list[bytes]) -> np.ndarray:
@@ -84,7 +79,7 @@ class CompressionClassifier:
         label: str = "quality",
         max_examples: int = 2000,
         max_example_bytes: int = 4 << 20,
-        dictionary_bytes: int = 32 << 10,
+        dictionary_bytes: int = 64 << 10,
     ) -> CompressionClassifier:
         """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, <label>)``, where 1 is good.
 
