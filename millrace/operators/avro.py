@@ -1,16 +1,16 @@
 """Decoding topics of schema-id-framed Avro records that were written under several schemas.
 
 Spark checks the frames. Where a field starts depends on all bytes before it, so the bodies go to
-a small Python reader in Arrow batches, in one pass however many schema versions there are.
+Python in Arrow batches. There each field is read for all messages of a batch at once.
 """
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable, Iterator, Mapping
-from io import BytesIO
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,10 +19,15 @@ from pyspark.sql.types import StructType
 from millrace.functions.sql import first_match, is_in
 from millrace.operators.projection import extend
 
-Reader = Callable[[BytesIO], object]
-
 FRAME_BYTES = 5
 
+# The byte sequences that are well-formed UTF-8.
+_UTF8 = (
+    r"\A(?:[\x00-\x7f]|(?:[\xc2-\xdf]|\xe0[\xa0-\xbf]|\xed[\x80-\x9f]|(?:[\xe1-\xec\xee\xef]"
+    r"|\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf])[\x80-\xbf])*\z"
+)
+_LAST_MILLIS = (2**63 - 1) // 1000
+
 
 def decode_avro(
     rows: DataFrame, value: str, schemas: Mapping[int, dict], record_type: str
@@ -32,22 +37,34 @@ def decode_avro(
     ``schemas`` are the writers' Avro schemas by id. ``record_type`` lists the wanted fields in
     Spark DDL; they match by name and are null where a writer lacks them. ``record`` is null
     unless the status is ``ok``; the others are ``tombstone``, ``bad_frame``, ``unknown_schema``
-    and ``bad_body``.
+    and ``bad_body``. A schema that is recursive or does not fit the wanted fields is refused here,
+    before any stream starts.
     """
     spark_type = StructType.fromDDL(record_type)
     arrow_type = to_arrow_type(spark_type)
 
-    @F.arrow_udf(spark_type)
     def read_bodies(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
-        readers = {schema_id: _reader(schema, {}) for schema_id, schema in schemas.items()}
-        pairs = zip(schema_ids.to_pylist(), bodies.to_pylist())
-        return pa.array([_try_read(readers.get(id_), body) for id_, body in pairs], arrow_type)
+        messages = _Messages(bodies)
+        writers = pc.index_in(schema_ids, pa.array(list(schemas), pa.int32()))
+        writers = writers.fill_null(len(schemas)).to_numpy()
+        parts = [
+            messages.read(schema, np.flatnonzero(writers == number), {}).cast(arrow_type)
+            for number, schema in enumerate(schemas.values())
+        ]
+        return _interleave(parts, writers, messages.bad | (writers == len(schemas)))
+
+    try:
+        read_bodies(pa.array([], pa.int32()), pa.array([], pa.binary()))
+    except (KeyError, pa.ArrowException) as fault:
+        raise ValueError(f"the schemas cannot be read as {record_type}: {fault}") from fault
 
     framed = f"octet_length({value}) >= {FRAME_BYTES} AND substring({value}, 1, 1) = X'00'"
     unsigned_id = f"bigint(conv(hex(substring({value}, 2, 4)), 16, 10))"
     schema_id = f"if({framed}, int(shiftright(shiftleft({unsigned_id}, 32), 32)), NULL)"
-    body = F.expr(f"substring({value}, {FRAME_BYTES + 1})")
-    decoded = extend(rows, schema_id=schema_id).withColumn("record", read_bodies("schema_id", body))
+    body = F.expr(f"coalesce(substring({value}, {FRAME_BYTES + 1}), X'')")
+    # Otherwise the optimizer would copy the call into every filter on the record.
+    record = F.arrow_udf(read_bodies, spark_type).asNondeterministic()("schema_id", body)
+    decoded = extend(rows, schema_id=schema_id).withColumn("record", record)
     faults = [
         (f"{value} IS NULL", "'tombstone'"),
         ("schema_id IS NULL", "'bad_frame'"),
@@ -57,86 +74,126 @@ def decode_avro(
     return extend(decoded, status=first_match(faults, "'ok'"))
 
 
-def _try_read(reader: Reader | None, body: bytes | None) -> object:
-    try:
-        return reader(BytesIO(body)) if reader else None
-    except ValueError:
-        return None
-
-
-def _take(source: BytesIO, size: int) -> bytes:
-    data = source.read(size)
-    if len(data) != size:
-        raise ValueError("the record ends early")
-    return data
-
-
-def _integer(source: BytesIO, bits: int = 64) -> int:
-    number = 0
-    for shift in range(0, bits, 7):
-        byte = _take(source, 1)[0]
-        number |= (byte & 127) << shift
-        if byte < 128:
-            if number >> bits:
-                break
-            return (number >> 1) ^ -(number & 1)
-    raise ValueError(f"the number does not fit {bits} bits")
-
-
-def _choose(options: list, index: int) -> object:
-    if not 0 <= index < len(options):
-        raise ValueError(f"there is no alternative {index}")
-    return options[index]
-
-
-def _items(source: BytesIO) -> Iterator[int]:
-    """Step through the blocks of an array or map. A negative count precedes a byte size."""
-    while count := _integer(source):
-        if count < 0:
-            _integer(source)
-        yield from range(abs(count))
-
-
-def _millis_as_micros(source: BytesIO) -> int | None:
-    micros = _integer(source) * 1000
-    return micros if abs(micros) < 2**63 else None
-
-
-_PRIMITIVES: dict[str, Reader] = {
-    "null": lambda source: None,
-    "boolean": lambda source: _choose([False, True], _take(source, 1)[0]),
-    "int": lambda source: _integer(source, 32),
-    "long": _integer,
-    "float": lambda source: struct.unpack("<f", _take(source, 4))[0],
-    "double": lambda source: struct.unpack("<d", _take(source, 8))[0],
-    "bytes": lambda source: _take(source, _integer(source)),
-    "string": lambda source: _take(source, _integer(source)).decode(),
-}
-
-
-def _reader(schema: dict | list | str, named: dict[str, Reader]) -> Reader:
-    """The function that reads one value of ``schema``. ``named`` gathers the types seen so far."""
-    match schema:
-        case str():
-            return _PRIMITIVES.get(schema) or named[schema.rpartition(".")[2]]
-        case list():
-            branches = [_reader(branch, named) for branch in schema]
-            return lambda source: _choose(branches, _integer(source))(source)
-        case {"type": "record", "name": name, "fields": fields}:
-            parts = [(field["name"], _reader(field["type"], named)) for field in fields]
-            return named.setdefault(
-                name.rpartition(".")[2], lambda source: {key: read(source) for key, read in parts}
-            )
-        case {"type": "enum", "name": name, "symbols": symbols}:
-            return named.setdefault(
-                name.rpartition(".")[2], lambda source: _choose(symbols, _integer(source))
-            )
-        case {"type": "array", "items": items}:
-            item = _reader(items, named)
-            return lambda source: [item(source) for _ in _items(source)]
-        case {"type": "map", "values": values}:
-            key, item = _PRIMITIVES["string"], _reader(values, named)
-            return lambda source: {key(source): item(source) for _ in _items(source)}
-        case {"logicalType": "timestamp-millis"}:
-            return _millis_as_micros
-    return _reader(schema["type"], named)
+def _interleave(parts: list[pa.Array], choices: np.ndarray, null: np.ndarray) -> pa.Array:
+    """One column of ``parts``, which hold the values of the rows with each choice in turn."""
+    places = np.argsort(np.argsort(choices, kind="stable"))
+    return pa.concat_arrays(parts).take(pa.array(places, mask=null))
+
+
+class _Messages:
+    """A batch of bodies, each with its own reading position. ``rows`` pick some, in order.
+
+    A message that cannot be read is marked ``bad``; from then on its values mean nothing.
+    """
+
+    def __init__(self, bodies: pa.Array):
+        _, offsets, data = pa.concat_arrays([bodies.cast(pa.large_binary())]).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1)
+        self._data = np.frombuffer(data.to_pybytes() + bytes(8), np.uint8)
+        self._at, self._end = bounds[:-1].copy(), bounds[1:]
+        self.bad = np.zeros(len(bodies), bool)
+
+    def _require(self, rows: np.ndarray, sound: np.ndarray) -> np.ndarray:
+        self.bad[rows] |= ~sound
+        return ~self.bad[rows]
+
+    def _skip(self, rows: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        starts = self._at[rows]
+        sound = self._require(rows, (sizes >= 0) & (sizes <= self._end[rows] - starts))
+        self._at[rows] += sizes * sound
+        return starts
+
+    def _integers(self, rows: np.ndarray, bits: int = 64) -> np.ndarray:
+        numbers, open_ones = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for shift in range(0, bits, 7):
+            byte = self._data[self._skip(rows[open_ones], 1)].astype(np.uint64)
+            numbers[open_ones] |= (byte & 127) << shift
+            if shift + 7 > bits:
+                self._require(rows[open_ones], byte >> (bits - shift) == 0)
+            open_ones = open_ones[byte > 127]
+        return (numbers >> 1).view(np.int64) ^ -(numbers & 1).view(np.int64)
+
+    def _choices(self, rows: np.ndarray, count: int) -> np.ndarray:
+        chosen = self._integers(rows)
+        return chosen * self._require(rows, (chosen >= 0) & (chosen < count))
+
+    def _bytes(self, rows: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
+        # The values and the gaps between them alternate in one view of the data.
+        cuts = np.append(np.column_stack([self._skip(rows, sizes), self._at[rows]]), len(self._data))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self._data)]
+        view = pa.Array.from_buffers(pa.large_binary(), 2 * len(rows), buffers)
+        return view.take(2 * np.arange(len(rows)))
+
+    def _items(self, item: dict | list | str, rows: np.ndarray, named: dict) -> pa.ListArray:
+        """Lists come in blocks. A negative count is followed by the block's size in bytes."""
+        left, active = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        owners, values = [], []
+        while not values or len(active):
+            due = active[left[active] == 0]
+            counts, at_block = self._integers(rows[due]), rows[due]
+            self._integers(at_block[counts < 0])
+            room = self._end[at_block] - self._at[at_block]
+            left[due] = np.abs(counts) * self._require(at_block, np.abs(counts * 1.0) <= room)
+            active = active[(left[active] > 0) & ~self.bad[rows[active]]]
+            left[active] -= 1
+            owners.append(active)
+            values.append(self.read(item, rows[active], named))
+        owner = np.concatenate(owners)
+        offsets = pa.array(np.cumsum(np.bincount(owner + 1, minlength=len(rows) + 1)), pa.int32())
+        in_order = pa.concat_arrays(values).take(np.argsort(owner, kind="stable"))
+        return pa.ListArray.from_arrays(offsets, in_order)
+
+    def read(self, schema: dict | list | str, rows: np.ndarray, named: dict) -> pa.Array:
+        """The next value of each of ``rows``. ``named`` gathers the types defined so far."""
+        match schema:
+            case "null":
+                return pa.nulls(len(rows))
+            case "boolean":
+                byte = self._data[self._skip(rows, 1)]
+                return pa.array(self._require(rows, byte <= 1) & (byte == 1))
+            case "int":
+                return pa.array(self._integers(rows, 32).astype(np.int32))
+            case "long":
+                return pa.array(self._integers(rows))
+            case "float" | "double":
+                size = 4 if schema == "float" else 8
+                raw = self._data[self._skip(rows, size)[:, None] + np.arange(size)]
+                return pa.array(raw.view(f"<f{size}").ravel())
+            case "bytes":
+                return self._bytes(rows, self._integers(rows))
+            case "string":
+                raw = self.read("bytes", rows, named)
+                valid = pc.match_substring_regex(raw, _UTF8).to_numpy(zero_copy_only=False)
+                return pc.if_else(self._require(rows, valid), raw, None).cast(pa.string())
+            case str():
+                return self.read(named[schema.rpartition(".")[2]], rows, named)
+            case list():
+                chosen = self._choices(rows, len(schema))
+                null = np.array([branch == "null" for branch in schema])[chosen]
+                others = ((n, branch) for n, branch in enumerate(schema) if branch != "null")
+                parts = [self.read(branch, rows[chosen == n], named) for n, branch in others]
+                if len({part.type for part in parts}) > 1:
+                    parts = [part.cast(pa.string()) for part in parts]
+                return _interleave(parts, np.where(null, len(schema), chosen), null)
+            case {"type": "array", "items": item}:
+                return self._items(item, rows, named)
+            case {"type": "map", "values": item}:
+                pair = [{"name": "key", "type": "string"}, {"name": "value", "type": item}]
+                entries = self._items({"type": "record", "name": "", "fields": pair}, rows, named)
+                keys, items = entries.values.flatten()
+                return pa.MapArray.from_arrays(entries.offsets, keys.fill_null(""), items)
+            case {"logicalType": "timestamp-millis"}:
+                millis = self._integers(rows)
+                unshown = (millis > _LAST_MILLIS) | (millis < -_LAST_MILLIS)
+                return pa.array(millis * 1000, mask=unshown)
+            case {"type": "record", "fields": fields}:
+                columns = [self.read(field["type"], rows, named) for field in fields]
+                values = pa.StructArray.from_arrays(columns, [field["name"] for field in fields])
+            case {"type": "enum", "symbols": symbols}:
+                values = pa.array(symbols).take(self._choices(rows, len(symbols)))
+            case {"type": "fixed", "size": size}:
+                values = self._bytes(rows, size)
+            case _:
+                return self.read(schema["type"], rows, named)
+        named[schema["name"].rpartition(".")[2]] = schema
+        return values

@@ -1,6 +1,9 @@
 import json
+import random
 from datetime import date, datetime
 
+import pytest
+
 from millrace.functions import avro
 from millrace.operators.avro import decode_avro
 from millrace.plans.topics.contents import PERSON_SCHEMAS
@@ -86,3 +89,25 @@ def test_enums_maps_and_named_types_are_read(spark):
     wanted = "first string, second string, sizes map<string, int>, at timestamp"
     decoded = decode_avro(frame(spark, "message binary", [(message,)]), "message", schemas, wanted)
     assert rows(decoded, "record.*") == [("HIGH", "LOW", [("k", 7)], datetime(1970, 1, 1, 0, 0, 1))]
+
+
+def test_cut_and_scrambled_messages_never_fail_the_batch(spark):
+    original, chance = samples(spark), random.Random(0)
+    [(whole,)] = rows(original.where("n = 1024"), avro.framed_record(original.schema, 1))
+    # Damaged on purpose.
+    cut = [(whole[:size], True) for size in range(5, len(whole))]
+    scrambled = [(head + chance.randbytes(40), False) for head, _ in cut * 10]
+    messages = frame(spark, "message binary, cut boolean", [*cut, *scrambled, (whole, None)])
+    schemas = {1: avro.writer_schema(original.schema, "Sample")}
+    found = set(rows(decode_avro(messages, "message", schemas, RECORD), "cut", "status"))
+    assert found - {(False, "ok")} == {(None, "ok"), (True, "bad_body"), (False, "bad_body")}
+
+
+def test_fixed_values_are_read_and_recursive_schemas_refused_at_once(spark):
+    def decode(kind):
+        schema = {"type": "record", "name": "Node", "fields": [{"name": "v", "type": kind}]}
+        return decode_avro(frame(spark, "m binary", [(b"\0\0\0\0\1abc",)]), "m", {1: schema}, "v binary")
+
+    assert rows(decode({"type": "fixed", "name": "Two", "size": 2}), "record.v") == [(b"ab",)]
+    with pytest.raises(ValueError, match="Node"):
+        decode(["null", "Node"])
