@@ -23,10 +23,9 @@ def person_table(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> VersionedTable:
     """The stored table with all deliveries merged."""
-    job = Job(spark, data, workspace, "persons")
-    table = VersionedTable(job.folder, _PERSON, "person_id")
-    if not job.workspace.read_only:
-        table.merge(job.table("person_loads"))
+    with Job(spark, data, workspace, "persons") as job:
+        table = VersionedTable(job.folder, _PERSON, "person_id")
+        job.each_batch(job.stream("person_loads"), table.merge)
     return table
 
 

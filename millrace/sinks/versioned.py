@@ -1,13 +1,14 @@
 """A keyed table that takes in numbered loads and can be read as of any of them.
 
-Each load becomes the folder ``load_no=<n>`` with the rows it brought, so a merge never rewrites
-the table, and a version is the newest row of each key up to that load.
+Each load is the folder ``load_no=<n>`` with the rows it brought, so a merge never rewrites the
+table, and a version is the newest row of each key up to that load. A load that arrives in several
+batches gains a subfolder with each, of which the newest holds all of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -36,29 +37,37 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The numbers of the merged loads, oldest first."""
-        return self._numbered("load_no")
+        return [no for no in _numbers(self.folder, "load_no") if self._batches_of(no)]
 
-    def merge(self, loads: DataFrame) -> None:
-        """Merge the loads newer than the table; rows have ``load_no`` and ``loaded_at``.
+    def merge(self, loads: DataFrame, batch_id: int) -> None:
+        """Merge a batch of new rows, once. Rows have ``load_no`` and ``loaded_at``.
 
         Copies of a row within a load count once. Rows without a key, and all rows of a key that
-        a load gives different contents, are rejected. All loads are checked in one pass and then
-        committed one by one, in order, so a stop leaves only whole versions.
+        a load gives different contents, are rejected. A load that gains rows is checked again as
+        a whole, unless expiry has closed it: then its new rows are rejected. All loads are checked
+        in one pass and then committed one by one, in order, so a stop leaves only whole versions.
         """
-        if versions := self.versions():
-            loads = loads.where(f"load_no > {versions[-1]}")
+        rows = extend(loads, n_copies="1L")
+        if known := self.versions():
+            touched = loads.where(is_in("load_no", known)).select("load_no").distinct().collect()
+            checked = self._screen_again(rows, [load_no for (load_no,) in touched])
+        else:
+            checked = self._screen(rows)
         draft = self.folder.draft()
-        self._screen(loads).write.partitionBy("load_no", "kind").parquet(draft.path)
+        sorted_out = extend(checked, kind="if(reason IS NULL, 'accepted', 'rejected')")
+        sorted_out.write.partitionBy("load_no", "kind").parquet(draft.path)
         for load_no in _numbers(draft, "load_no"):
             name = f"load_no={load_no}"
-            self._written_here.append((draft / name).publish_as(self.folder / name))
+            if not (target := self.folder / name / f"batch={batch_id}").exists():
+                (self.folder / name).make_folder()
+                self._written_here.append((draft / name).publish_as(target) / "kind=accepted")
         draft.delete()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the newest, each with its last ``load_no``."""
         rows = self._accepted()
         if version is not None:
-            oldest = self._oldest_readable()
+            oldest = self._last_closed()
             if oldest is not None and version < oldest:
                 raise ValueError(f"versions before {oldest} have expired")
             rows = rows.where(f"load_no <= {int(version)}")
@@ -95,46 +104,60 @@ class VersionedTable:
     def expire(self, retention: timedelta) -> None:
         """Drop the rows replaced by a load more than ``retention`` before the latest load.
 
-        The remaining rows move to a new base folder. Of the folders it replaces, those that this
-        object wrote are deleted; ``superseded_folders`` lists the others.
+        The loads up to the last such one are closed, and what remains of them moves to a new base
+        folder. Of the folders that it replaces, those that this object wrote are deleted;
+        ``superseded_folders`` lists the others.
         """
-        if not self._unexpired_versions():
-            return
         draft = self.folder.draft()
         self._summaries().write.parquet((draft / "summaries").path)
         times = self._read(draft / "summaries", _SUMMARY)
         committed = dict(times.selectExpr("load_no", "unix_micros(committed_at)").collect())
-        horizon = max(committed.values()) - retention // timedelta(microseconds=1)
+        horizon = max(committed.values(), default=0) - retention // timedelta(microseconds=1)
         old = [load_no for load_no, micros in committed.items() if micros < horizon]
-        kept = self.row_versions().where(f"{is_in('superseded_in', old)} IS NOT TRUE")
+        if (last := max(old, default=None)) not in self._open_versions():
+            draft.delete()
+            return
+        remains = f"load_no <= {last} AND {is_in('superseded_in', old)} IS NOT TRUE"
+        # What an open load replaces may still change.
+        settled = f"if(superseded_in <= {last}, superseded_in, NULL)"
+        kept = extend(self.row_versions().where(remains), superseded_in=settled)
         kept.write.parquet((draft / "rows").path)
-        if (oldest := self._oldest_readable()) is not None:
-            old.append(oldest)
-        (draft / "oldest_readable").write_text(str(max(old, default=min(committed))))
-        draft.publish_as(self.folder / f"base={max(committed)}")
-        while self._written_here:
-            (self._written_here.pop() / "kind=accepted").delete()
+        self._written_here.append(draft.publish_as(self.folder / f"base={last}"))
+        superseded = self.superseded_folders()
+        for folder in self._written_here:
+            if folder.path in superseded:
+                folder.delete()
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier runs whose rows have moved to the newest base or expired."""
-        bases = self._numbered("base")
-        moved = set(self.versions()) - set(self._unexpired_versions())
-        folders = [self.folder / f"base={base}" for base in bases[:-1]]
-        folders += [self.folder / f"load_no={load_no}/kind=accepted" for load_no in sorted(moved)]
+        """Folders whose rows have moved to a newer folder or expired."""
+        folders = [self.folder / f"base={base}" for base in _numbers(self.folder, "base")[:-1]]
+        still_open = self._open_versions()
+        for load_no in self.versions():
+            batches = self._batches_of(load_no)
+            replaced = batches[:-1] if load_no in still_open else batches
+            folders += [batch / "kind=accepted" for batch in replaced]
         return [folder.path for folder in folders if folder.exists()]
 
     def _screen(self, loads: DataFrame) -> DataFrame:
         of_key = ["load_no", self._key]
         rows = summarize(
-            loads, *of_key, *self._fields, n_copies="count(*)", loaded_at="max(loaded_at)"
+            loads, *of_key, *self._fields, n_copies="sum(n_copies)", loaded_at="max(loaded_at)"
         )
         conflicts = summarize(rows, *of_key, n_contents="count(*)").where("n_contents > 1")
         faults = [(f"{self._key} IS NULL", "'null_key'"), ("n_contents > 1", "'conflicting_rows'")]
         checked = extend(enrich(rows, lookup_table(conflicts), of_key), reason=first_match(faults))
-        return extend(checked, kind="if(reason IS NULL, 'accepted', 'rejected')").drop("n_contents")
+        return checked.drop("n_contents")
+
+    def _screen_again(self, rows: DataFrame, touched: Sequence[int]) -> DataFrame:
+        last = self._last_closed()
+        closed = "false" if last is None else f"load_no <= {last}"
+        accepted = self._scan("accepted", set(touched) & set(self._open_versions()))
+        stored = union_all(accepted, self._scan("rejected", touched)).drop("superseded_in")
+        together = union_all(stored, extend(rows, reason="'load_closed'"))
+        return union_all(self._screen(together.where(f"NOT {closed}")), together.where(closed))
 
     def _summaries(self) -> DataFrame:
-        recent = self._unexpired_versions()
+        recent = self._open_versions()
         first_loads = summarize(self._accepted(), self._key, load_no="min(load_no)")
         counted = ("load_no", "loaded_at", "n_copies")
         facts = union_all(
@@ -153,40 +176,38 @@ class VersionedTable:
             n_accepted="count_if(kind = 'accepted')",
             n_inserted="count_if(kind = 'inserted')",
         )
-        if (base := self._base()) is None:
-            return summaries
-        return summaries.unionByName(self._read(base / "summaries", _SUMMARY))
+        return self._with_base(summaries, "summaries", _SUMMARY)
 
     def _accepted(self) -> DataFrame:
-        recent = self._scan("accepted", self._unexpired_versions())
-        if (base := self._base()) is None:
+        recent = self._scan("accepted", self._open_versions())
+        return self._with_base(recent, "rows", self._stored_schema)
+
+    def _with_base(self, recent: DataFrame, part: str, schema: str) -> DataFrame:
+        if (last := self._last_closed()) is None:
             return recent
-        return recent.unionByName(self._read(base / "rows", self._stored_schema))
+        closed = self._read(self.folder / f"base={last}" / part, schema)
+        return recent.unionByName(closed.where(f"load_no <= {last}"))
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folders = (self.folder / f"load_no={load_no}/kind={kind}" for load_no in versions)
+    def _scan(self, kind: str, versions: Iterable[int]) -> DataFrame:
+        folders = (self._batches_of(load_no)[-1] / f"kind={kind}" for load_no in versions)
         reader = self.folder.spark.read.schema(self._stored_schema)
         paths = [folder.path for folder in folders if folder.exists()]
-        return reader.option("basePath", self.folder.path).parquet(*paths).drop("kind")
+        return reader.option("basePath", self.folder.path).parquet(*paths).drop("batch", "kind")
 
     def _read(self, folder: Location, schema: str) -> DataFrame:
         return self.folder.spark.read.schema(schema).parquet(folder.path)
 
-    def _numbered(self, prefix: str) -> list[int]:
-        return _numbers(self.folder, prefix)
-
-    def _base(self) -> Location | None:
-        bases = self._numbered("base")
-        return self.folder / f"base={bases[-1]}" if bases else None
+    def _batches_of(self, load_no: int) -> list[Location]:
+        load = self.folder / f"load_no={load_no}"
+        return [load / f"batch={number}" for number in _numbers(load, "batch")]
 
-    def _oldest_readable(self) -> int | None:
-        base = self._base()
-        return None if base is None else int((base / "oldest_readable").read_text())
+    def _last_closed(self) -> int | None:
+        return max(_numbers(self.folder, "base"), default=None)
 
-    def _unexpired_versions(self) -> list[int]:
-        """The versions merged since the last expiry, whose rows are still in their own folders."""
-        bases = self._numbered("base")
-        return [load_no for load_no in self.versions() if not bases or load_no > bases[-1]]
+    def _open_versions(self) -> list[int]:
+        """The versions whose rows are still in their own folders."""
+        last = self._last_closed()
+        return [load_no for load_no in self.versions() if last is None or load_no > last]
 
 
 def _numbers(folder: Location, prefix: str) -> list[int]:

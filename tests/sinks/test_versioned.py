@@ -39,7 +39,7 @@ HISTORY = [(0, 4, 0, 3, 0, 3), (1, 6, 4, 1, 1, 4), (2, 1, 1, 0, 0, 4), (5, 2, 0,
 
 def test_every_version_stays_readable(spark, folder):
     table = opened(folder)
-    table.merge(loads(spark))
+    table.merge(loads(spark), 0)
     assert rows(table.read()) == NEWEST
     assert rows(table.read(0), "id", "name") == [(1, "a"), (2, "b"), (3, "c")]
     assert rows(table.read(4), "id", "name") == [(1, "a"), (2, None), (3, "c"), (4, "d")]
@@ -55,22 +55,22 @@ def test_an_interrupted_merge_leaves_whole_versions_and_resumes(spark, folder, m
     publish = Draft.publish_as
 
     def fail_at_third_load(draft, target):
-        if target.path.endswith("load_no=2"):
+        if target.path.endswith("load_no=2/batch=0"):
             raise OSError("stopped")
-        publish(draft, target)
+        return publish(draft, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Draft, "publish_as", fail_at_third_load)
-        opened(folder).merge(loads(spark))
+        opened(folder).merge(loads(spark), 0)
     assert opened(folder).versions() == [0, 1]
     for _ in range(2):
-        opened(folder).merge(loads(spark))
+        opened(folder).merge(loads(spark), 0)
     assert history(opened(folder)) == HISTORY
 
 
 def test_expiry_frees_replaced_rows_but_keeps_content_and_history(spark, folder):
     table = opened(folder)
-    table.merge(loads(spark))
+    table.merge(loads(spark), 0)
     table.expire(timedelta(days=7))
     assert rows(table.row_versions().where("id <= 2"), "id", "load_no", "superseded_in") == [
         (1, 0, 5),
@@ -85,9 +85,29 @@ def test_expiry_frees_replaced_rows_but_keeps_content_and_history(spark, folder)
 
 
 def test_expiry_deletes_no_folder_of_an_earlier_run(spark, folder):
-    opened(folder).merge(loads(spark, 0, 1, 2))
+    opened(folder).merge(loads(spark, 0, 1, 2), 0)
     table = opened(folder)
     table.expire(timedelta(0))
-    table.merge(loads(spark))
+    table.merge(loads(spark, 5), 1)
     assert len(table.superseded_folders()) == 2
     assert rows(table.read()) == NEWEST and history(table) == HISTORY
+
+
+def test_loads_that_arrive_in_pieces_give_the_same_table(spark, folder):
+    # The second piece brings the row that puts id 3 of load 1 into conflict.
+    for batch_id, piece in enumerate(["name > 'a'", "name IS NULL OR name = 'a'"]):
+        for _ in range(2):
+            opened(folder).merge(loads(spark).where(piece), batch_id)
+    assert rows(opened(folder).read()) == NEWEST and history(opened(folder)) == HISTORY
+
+
+def test_rows_for_a_load_that_expiry_has_closed_are_kept_as_rejected(spark, folder):
+    table = opened(folder)
+    table.merge(loads(spark), 0)
+    table.expire(timedelta(days=7))
+    table.merge(loads(spark, 1).where("id = 4"), 1)
+    assert rows(table.read()) == NEWEST
+    assert rows(table.rejected().where("load_no = 1"), "id", "reason")[-2:] == [
+        (3, "conflicting_rows"),
+        (4, "load_closed"),
+    ]
