@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _parse_value(text: str, annotation: str) -> object:
-    if annotation == "str":
+    if annotation in ("str", "str | None"):
         return text
     if annotation == "timedelta":
         return timedelta(seconds=float(text))

@@ -30,7 +30,7 @@ def outbox_route(
 ) -> DataFrame:
     """Publish each outbox event once, to the topic of its type and keyed by its aggregate."""
     with Job(spark, data, workspace, "outbox_route") as job:
-        topics = UniqueTable(job.folder / "topics", ["event_id"], [TOPIC_FOLDER])
+        topics = UniqueTable(job.folder / "topics", ["event_id"], [TOPIC_FOLDER], "event_ts")
 
         def relay(batch: DataFrame, batch_id: int) -> None:
             records = to_records(

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.times import millis, now_millis
 from millrace.operators.ordered import running_count
 from millrace.operators.windows import WINDOW, assign_windows, recent_windows, window_counts
 from millrace.plans.fleet.model import ARRIVAL_ORDER, unsafe_events
@@ -33,13 +32,15 @@ def unsafe_counts(
     return window_counts(unsafe_events(tracking), epoch_ms, ["event_type"], size, advance)
 
 
-def maintain_counts(job: Job, counts: DataFrame, on_update: OnUpdate | None = None) -> UpdatedTable:
+def maintain_counts(
+    job: Job, counts: DataFrame, on_update: OnUpdate | None = None, state_partitions: int = 8
+) -> UpdatedTable:
     """Keep a stream's ``unsafe_counts`` as the table ``counts``.
 
     There is no watermark, so no event is ever too late. The state grows with the windows that
-    pass, not with the traffic, so a few partitions hold it on a cluster of any size.
+    pass, not with the traffic, so a few ``state_partitions`` hold it on a cluster of any size.
     """
-    with temporary_settings(job.spark, {"spark.sql.shuffle.partitions": "8"}):
+    with temporary_settings(job.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         return materialize(job, counts, COUNT_KEY, "counts", on_update)
 
 
@@ -70,23 +71,24 @@ def event_type_hopping_counts(
 def recent_hourly_counts(
     spark: SparkSession,
     data: Tables,
+    workspace: Workspace | None = None,
     *,
     now: datetime | None = None,
     look_back: timedelta = timedelta(hours=48),
     zone: str = "CET",
 ) -> DataFrame:
-    """The hourly counts of the time before ``now``, by default the present, in local time."""
-    # The bounds on the windows cannot reach the scan, but these wider ones on the rows can.
-    earliest = f"timestamp_millis({now_millis(now)} - {millis(look_back)})"
-    latest = f"timestamp_millis({now_millis(now)} + {millis(HOUR)})"
-    tracking = read_table(spark, data, "vehicle_tracking")
-    nearby = tracking.where(f"record_ts > {earliest} AND record_ts < {latest}")
-    return recent_windows(unsafe_counts(nearby), look_back, zone, now)
+    """Read the hours before ``now``, by default the present, from the stored hourly counts.
+
+    The table is first brought up to date, unless the workspace is only read.
+    """
+    return recent_windows(event_type_hourly_counts(spark, data, workspace), look_back, zone, now)
 
 
-def hourly_counts_local_report(spark: SparkSession, data: Tables) -> DataFrame:
+def hourly_counts_local_report(
+    spark: SparkSession, data: Tables, workspace: Workspace | None = None
+) -> DataFrame:
     """``recent_hourly_counts`` for the weekend on which European summer time ended in 2024."""
-    return recent_hourly_counts(spark, data, now=datetime(2024, 10, 28))
+    return recent_hourly_counts(spark, data, workspace, now=datetime(2024, 10, 28))
 
 
 def hourly_counts_with_grace(
@@ -97,7 +99,7 @@ def hourly_counts_with_grace(
     grace: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Keep a table of unsafe events per hour of device time, counting too late ones apart."""
-    with Job(spark, data, workspace, "hourly_counts_with_grace") as job:
+    with Job(spark, data, workspace, "hourly_counts_with_grace", ordered=True) as job:
         unsafe = unsafe_events(job.stream("vehicle_tracking"))
         table = counts_with_grace(job, unsafe, "event_ms", ["event_type"], HOUR, grace)
     return table.read()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.json import json_text
@@ -12,7 +15,7 @@ from millrace.operators.geofence import locate_in_fences
 from millrace.operators.serving import pie_tiles, text_tiles
 from millrace.operators.windows import counts_as_map
 from millrace.plans.fleet.counts import maintain_counts, unsafe_counts
-from millrace.plans.fleet.drivers import with_current_driver
+from millrace.plans.fleet.drivers import publish_with_driver
 from millrace.plans.fleet.geofences import VEHICLE, destination_fences, positions
 from millrace.plans.fleet.model import unsafe_events
 from millrace.sinks.tables import AppendTable, UpdatedTable
@@ -22,12 +25,15 @@ from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
 from millrace.streaming.running import PREVIOUS, RunningValue
 
+ARRIVAL_MESSAGE = concat_present("'Vehicle '", "string(vehicle_id)", "' is near its destination'")
+
 
-def _tile_records(rows: DataFrame, message: str, key: str) -> DataFrame:
+def tile_records(
+    rows: DataFrame, message: str, key: str, origin: Sequence[str] = LOG_POSITION
+) -> DataFrame:
+    """Records that show a message on the dashboard's text tile."""
     value = json_text(struct("tile", key="tile_key", data="data"))
-    return to_records(
-        text_tiles(rows, message), LOG_POSITION, topic="'dashboard'", key=key, value=value
-    )
+    return to_records(text_tiles(rows, message), origin, topic="'dashboard'", key=key, value=value)
 
 
 def _read_tiles(records: DataFrame, key: str) -> DataFrame:
@@ -40,11 +46,15 @@ def _read_tiles(records: DataFrame, key: str) -> DataFrame:
 def arrival_alerts(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Send a message each time a vehicle enters the fence around its destination."""
-    message = concat_present("'Vehicle '", "string(vehicle_id)", "' is near its destination'")
-    with Job(spark, data, workspace, "arrival_alerts") as job:
+    """Send a message each time a vehicle enters the fence around its destination.
+
+    A position that lands after later ones of its vehicle were judged is kept in ``late`` instead.
+    """
+    with Job(spark, data, workspace, "arrival_alerts", ordered=True) as job:
         fences = destination_fences(job.table("shipment_changes"))
-        previous = RunningValue(job.folder / "last_positions", PREVIOUS, VEHICLE, LOG_ORDER)
+        previous = RunningValue(
+            job.folder / "last_positions", PREVIOUS, VEHICLE, LOG_ORDER, late=job.folder / "late"
+        )
         dashboard = AppendTable(job.folder / "topics")
 
         def alert(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +62,7 @@ def arrival_alerts(
             with cached(located.selectExpr(*VEHICLE, *LOG_POSITION, "inside")) as statuses:
                 steps = previous.advance(statuses, batch_id, "inside", "was_inside")
                 entries = steps.where("inside AND NOT was_inside")
-                dashboard.append(_tile_records(entries, message, "vehicle_id"), batch_id)
+                dashboard.append(tile_records(entries, ARRIVAL_MESSAGE, "vehicle_id"), batch_id)
 
         job.each_batch(positions(job.stream("vehicle_tracking")), alert)
     return _read_tiles(dashboard.read(), "vehicle_id")
@@ -62,12 +72,15 @@ def driver_violation_tiles(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
     """Send a message that names the driver and the violation for each unsafe event."""
-    message = concat_present("first_name", "' '", "last_name", "' '", "event_type")
+    message = concat_present(
+        "driver_row.first_name", "' '", "driver_row.last_name", "' '", "event_type"
+    )
     with Job(spark, data, workspace, "driver_violation_tiles") as job:
         unsafe = unsafe_events(job.stream("vehicle_tracking"))
-        named = with_current_driver(unsafe, job.table("driver_changes"))
-        topics = job.publish(_tile_records(named, message, "driver_id"))
-    return _read_tiles(topics.published(), "driver_id")
+        events = unsafe.selectExpr(*LOG_POSITION, "driver_id", "event_type")
+        as_records = partial(tile_records, message=message, key="driver_id")
+        dashboard = publish_with_driver(job, events, as_records)
+    return _read_tiles(dashboard.read(), "driver_id")
 
 
 def hourly_pie_tiles(

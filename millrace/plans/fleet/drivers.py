@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.registry import register_functions
 from millrace.functions.sql import struct
 from millrace.functions.times import from_epoch
-from millrace.operators.changelog import LOG_ORDER, compact, latest_row
-from millrace.operators.joins import enrich, enrich_as_of, lookup_table
+from millrace.operators.changelog import LOG_ORDER, latest_row
+from millrace.operators.joins import enrich_as_of
 from millrace.operators.projection import extend, project, summarize, union_all
 from millrace.plans.fleet.model import IS_UNSAFE, unsafe_events
 from millrace.sinks.tables import AppendTable
@@ -17,19 +20,43 @@ from millrace.sources.database import Poller
 from millrace.sources.tables import Tables, read_table
 from millrace.storage import Location
 from millrace.streaming.job import Job, Workspace
-from millrace.streaming.joins import join_changelog
+from millrace.streaming.joins import join_changelog, join_current
 
 DETAILS = ("first_name", "last_name", "available")
+EVENT_FIELDS = ("vehicle_id", "route_id", "event_type")
 
-_EVENT = ("vehicle_id", "route_id", "event_type")
 _DETAILS_OF_ROW = tuple(f"driver_row.{name}" for name in DETAILS)
 
 
-def with_current_driver(events: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the ``DETAILS`` of each event's driver as they are now; null for an unknown driver."""
-    log = changes.selectExpr("driver_id", "driver_row", *LOG_ORDER)
-    current = compact(log, ["driver_id"], "driver_row").selectExpr("driver_id", *_DETAILS_OF_ROW)
-    return enrich(events, lookup_table(current), ["driver_id"])
+def enriched_records(
+    enriched: DataFrame, origin: Sequence[str], fields: Sequence[str] = EVENT_FIELDS
+) -> DataFrame:
+    """Events with a ``driver_row`` as records of their ``fields`` and the driver's ``DETAILS``."""
+    others = (name for name in fields if name != "driver_id")
+    return to_records(
+        enriched,
+        origin,
+        topic="'problematic_driving_and_driver'",
+        key="driver_id",
+        value=struct("driver_id", *_DETAILS_OF_ROW, *others),
+    )
+
+
+def publish_with_driver(
+    job: Job, events: DataFrame, as_records: Callable[[DataFrame], DataFrame], name: str = "topics"
+) -> AppendTable:
+    """Add each event's current ``driver_row``, null for an unknown one, and publish the events.
+
+    The job follows the changelog, so new and changed drivers show without a restart.
+    """
+    topic = AppendTable(job.folder / name)
+
+    def publish(enriched: DataFrame, batch_id: int) -> None:
+        topic.append(as_records(enriched), batch_id)
+
+    changes = job.stream("driver_changes", throttled=False)
+    join_current(job, events, changes, ["driver_id"], "driver_row", publish)
+    return topic
 
 
 def driver_poller(folder: Location) -> Poller:
@@ -69,39 +96,33 @@ def problematic_driving_with_driver(
     """Publish the unsafe events with name and availability from the current driver table."""
     with Job(spark, data, workspace, "problematic_driving_with_driver") as job:
         unsafe = unsafe_events(job.stream("vehicle_tracking"))
-        records = to_records(
-            with_current_driver(unsafe, job.table("driver_changes")),
-            LOG_POSITION,
-            topic="'problematic_driving_and_driver'",
-            key="driver_id",
-            value=struct("driver_id", *DETAILS, *_EVENT),
-        )
-        topics = job.publish(records)
-    return topics.published().selectExpr(*LOG_POSITION, "msg_value.*")
+        events = unsafe.selectExpr(*LOG_POSITION, "driver_id", *EVENT_FIELDS)
+        topic = publish_with_driver(job, events, lambda rows: enriched_records(rows, LOG_POSITION))
+    return topic.read().selectExpr(*LOG_POSITION, "msg_value.*")
 
 
 def driver_as_of_stream(
-    spark: SparkSession, data: Tables, workspace: Workspace | None = None
+    spark: SparkSession,
+    data: Tables,
+    workspace: Workspace | None = None,
+    *,
+    lag: timedelta = timedelta(0),
 ) -> DataFrame:
-    """Publish each unsafe event with the driver's details as they stood when it arrived."""
+    """Publish each unsafe event with the driver's details as they stood when it arrived.
+
+    ``lag`` is how far the changelog may fall behind the events; the newest events wait that long.
+    """
     origin = [*LOG_POSITION, "record_ts"]
     with Job(spark, data, workspace, "driver_as_of_stream") as job:
         topic = AppendTable(job.folder / "topics")
 
         def publish(enriched: DataFrame, batch_id: int) -> None:
-            records = to_records(
-                enriched,
-                origin,
-                topic="'problematic_driving_and_driver'",
-                key="driver_id",
-                value=struct("driver_id", *_DETAILS_OF_ROW, *_EVENT),
-            )
-            topic.append(records, batch_id)
+            topic.append(enriched_records(enriched, origin), batch_id)
 
         unsafe = unsafe_events(job.stream("vehicle_tracking"))
-        events = unsafe.selectExpr(*origin, "driver_id", *_EVENT)
+        events = unsafe.selectExpr(*origin, "driver_id", *EVENT_FIELDS)
         changes = job.stream("driver_changes", throttled=False)
-        join_changelog(job, events, changes, ["driver_id"], "driver_row", publish)
+        join_changelog(job, events, changes, ["driver_id"], "driver_row", publish, lag)
     return topic.read().selectExpr(*origin, "msg_value.*")
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.sql import struct
 from millrace.plans.fleet.counts import maintain_counts, unsafe_counts
-from millrace.plans.fleet.drivers import DETAILS, with_current_driver
+from millrace.plans.fleet.drivers import enriched_records, publish_with_driver
 from millrace.plans.fleet.ingest import refined_records
 from millrace.plans.fleet.model import TRACKING_FIELDS, unsafe_events
 from millrace.plans.fleet.tracking import archive_hourly, maintain_vehicle_states
-from millrace.sinks.topics import to_records
 from millrace.sources.tables import Tables
 from millrace.streaming.job import Job, Workspace
 
@@ -40,12 +40,6 @@ def fleet_safety_end_to_end(
         maintain_vehicle_states(job, tracking, _FEED_ORDER)
         hourly = unsafe_counts(tracking.where("event_ms IS NOT NULL"), "event_ms")
         counts = maintain_counts(job, hourly)
-        enriched = to_records(
-            with_current_driver(unsafe_events(tracking), job.table("driver_changes")),
-            _FEED_ORDER,
-            topic="'problematic_driving_and_driver'",
-            key="driver_id",
-            value=struct(*TRACKING_FIELDS, *DETAILS),
-        )
-        job.publish(enriched, name="unsafe_events")
+        as_records = partial(enriched_records, origin=_FEED_ORDER, fields=TRACKING_FIELDS)
+        publish_with_driver(job, unsafe_events(tracking), as_records, "unsafe_events")
     return counts.read().drop("batch_id")

@@ -242,6 +242,19 @@ FROM ({EVENT_TYPE_HOURLY_COUNTS})
 WHERE win_start > epoch_ms(TIMESTAMP '2024-10-26') AND win_start < epoch_ms(TIMESTAMP '2024-10-28')
 """
 
+WINDOW_TABLES_PULL = f"""
+WITH {_UNSAFE}, pulls(pull_no, until) AS (
+    VALUES (1, TIMESTAMPTZ '2024-10-27 01:20:00+00'), (2, TIMESTAMPTZ '2024-10-30 12:45:00+00'),
+           (3, TIMESTAMPTZ 'infinity')
+), windowed AS (
+    SELECT 'tumbling' AS window_table, {_ARRIVAL_HOUR} AS win_start, * FROM unsafe
+    UNION ALL
+    SELECT 'hopping', {window_of("record_ts", _HOUR // 2)} - unnest([0, {_HOUR // 2}]), * FROM unsafe
+)
+SELECT pull_no, window_table, win_start, win_start + {_HOUR} AS win_end, event_type, count(*) AS nof
+FROM windowed JOIN pulls ON record_ts < until GROUP BY ALL
+"""
+
 HOURLY_COUNTS_WITH_GRACE = f"""
 WITH {_UNSAFE}, timed AS (
     SELECT {floor_to("event_ms", _HOUR)} AS win_start, win_start + {_HOUR} AS win_end, event_type,
@@ -276,10 +289,11 @@ FROM shipments WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
 _POINT = rf"\s*{NUMBER}\s+{NUMBER}\s*"
 _RING = rf"\s*\({_POINT}(,{_POINT}){{2,}}\)\s*"
 
-_DESTINATIONS = rf"""{_SHIPMENTS}, fences AS (
+_IS_POLYGON = rf"regexp_full_match(target_wkt, '(?i)\s*polygon\s*\({_RING}(,{_RING})*\)\s*')"
+
+_DESTINATIONS = f"""{_SHIPMENTS}, fences AS (
     SELECT vehicle_id, min(shipment_id) AS shipment_id, arg_min(target_wkt, shipment_id) AS wkt
-    FROM shipments WHERE regexp_full_match(target_wkt, '(?i)\s*polygon\s*\({_RING}(,{_RING})*\)\s*')
-    GROUP BY vehicle_id)"""
+    FROM shipments WHERE {_IS_POLYGON} GROUP BY vehicle_id)"""
 
 _ONE_ZONE = """fences AS (
     SELECT DISTINCT vehicle_id, 0 AS shipment_id,
@@ -287,19 +301,22 @@ _ONE_ZONE = """fences AS (
            || '-90.06866455078125 38.436379603, -90.04669189453125 38.792626957868904))' AS wkt
     FROM vehicle_tracking)"""
 
-_LOCATED = r"""rings AS (
-    SELECT vehicle_id, shipment_id,
+
+def _located(fence_key: str, order: str) -> str:
+    """Each position's status and the one before, given ``fences`` that ``fence_key`` picks from."""
+    return rf"""rings AS (
+    SELECT {fence_key}, shipment_id,
            list_transform(string_split(ring, ','),
                           lambda p: regexp_extract_all(p, '\S+')::DOUBLE[]) AS points
     FROM (SELECT *, unnest(regexp_extract_all(wkt, '\(([^()]*)\)', 1)) AS ring FROM fences)
 ), edges AS (
-    SELECT vehicle_id, shipment_id, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
+    SELECT {fence_key}, shipment_id, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
     FROM (SELECT *, unnest(points) AS a, unnest(points[2:] || points[:1]) AS b FROM rings)
 ), positions AS (
     SELECT *, longitude AS x, latitude AS y FROM vehicle_tracking
     WHERE NOT isnan(latitude) AND NOT isnan(longitude)
 ), located AS (
-    SELECT partition_no, log_offset, vehicle_id, event_ms, shipment_id,
+    SELECT partition_no, log_offset, record_ts, vehicle_id, event_ms, shipment_id,
            if(bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
                       AND x BETWEEN least(x1, x2) AND greatest(x1, x2)
                       AND y BETWEEN least(y1, y2) AND greatest(y1, y2))
@@ -308,12 +325,15 @@ _LOCATED = r"""rings AS (
               'INSIDE', 'OUTSIDE') AS status
     FROM positions JOIN edges USING (vehicle_id) GROUP BY ALL
 ), stepped AS (
-    SELECT *, lag(status) OVER (PARTITION BY vehicle_id ORDER BY log_offset, partition_no) AS was,
+    SELECT *, lag(status) OVER (PARTITION BY vehicle_id ORDER BY {order}) AS was,
            if(was != status, if(status = 'INSIDE', 'ENTERING', 'LEAVING'), status) AS transition,
            row_number() OVER (PARTITION BY vehicle_id ORDER BY log_offset DESC, partition_no DESC)
                = 1 AS is_last
     FROM located)"""
 
+
+_LOCATED = _located("vehicle_id", "log_offset, partition_no")
+
 GEOFENCE_POSITION_STATUS = f"""
 WITH {_DESTINATIONS}, {_LOCATED}
 SELECT partition_no, log_offset, vehicle_id, shipment_id, status FROM located
@@ -347,6 +367,24 @@ SELECT partition_no, log_offset, vehicle_id, 'text' AS tile, 'tweet' AS tile_key
 FROM stepped WHERE transition = 'ENTERING'
 """
 
+SHIPMENT_ARRIVAL_END_TO_END = f"""
+WITH timed AS (
+    SELECT *, coalesce(max(update_ts) OVER (ORDER BY log_pos), '-infinity') AS since
+    FROM (SELECT DISTINCT * FROM shipment_changes)
+), states AS MATERIALIZED (
+    SELECT *, lead(since, 1, 'infinity') OVER (PARTITION BY shipment_id ORDER BY log_pos) AS until
+    FROM timed QUALIFY op != 'd' AND {_IS_POLYGON}
+), fences AS (
+    SELECT partition_no, log_offset, min(shipment_id) AS shipment_id,
+           arg_min(target_wkt, shipment_id) AS wkt
+    FROM vehicle_tracking JOIN states USING (vehicle_id)
+    WHERE since <= record_ts AND record_ts < until GROUP BY ALL
+), {_located("partition_no, log_offset", "record_ts, log_offset, partition_no")}
+SELECT partition_no, log_offset, record_ts, vehicle_id, shipment_id,
+       'Vehicle ' || vehicle_id || ' is near its destination' AS message
+FROM stepped WHERE transition = 'ENTERING'
+"""
+
 DRIVER_VIOLATION_TILES = f"""
 SELECT partition_no, log_offset, driver_id, 'text' AS tile, 'tweet' AS tile_key,
        concat(first_name, ' ', last_name, ' ', event_type) AS message,

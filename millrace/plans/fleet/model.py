@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from millrace.streaming.avro_topics import AvroFormat
+
 REFINED_TOPIC = "vehicle_tracking_refined"
 
-TRACKING_FIELDS = (
-    "source_system",
-    "event_ms",
-    "vehicle_id",
-    "driver_id",
-    "route_id",
-    "event_type",
-    "latitude",
-    "longitude",
-    "correlation_id",
-)
+_TRACKING = """source_system string, event_ms bigint, vehicle_id bigint, driver_id bigint,
+    route_id bigint, event_type string, latitude double, longitude double, correlation_id string"""
+TRACKING_FIELDS = tuple(column.split()[0] for column in _TRACKING.split(","))
+TRACKING_FORMAT = AvroFormat("VehicleTracking", 1, _TRACKING)
 
 ARRIVAL_ORDER = ("record_ts", "log_offset", "partition_no")
 

@@ -12,6 +12,9 @@ from millrace.streaming.job import Job, Workspace
 
 NOT_DELETED = "op != 'd'"
 
+# A piece of a vehicle's list has the shipments whose ids differ only in so many low bits.
+_PIECE_BITS = 12
+
 
 def last_shipment_changes(changes: DataFrame) -> DataFrame:
     """Each shipment's last change. Deletes stay, so that no older change can revive it."""
@@ -27,6 +30,36 @@ def shipment_current_table(
     return table.read().where(NOT_DELETED).drop("log_pos", "op")
 
 
+def _lists(shipments: DataFrame) -> DataFrame:
+    """Each vehicle's count and joined lists. Ranges of ids are sorted and joined side by side, so
+    all that is left to one task is to string a busy vehicle's finished pieces together."""
+
+    def join(entries: DataFrame, *keys: str) -> DataFrame:
+        in_order = "sort_array(collect_list(struct(place, ids, wkts)))"
+        grouped = summarize(entries, *keys, n="sum(n)", any_wkt="count(wkts) > 0", parts=in_order)
+        return project(
+            grouped,
+            "vehicle_id",
+            "n",
+            place="parts[0].place",
+            ids="if(n > 0, array_join(parts.ids, ','), NULL)",
+            wkts="if(any_wkt, array_join(parts.wkts, ';'), NULL)",
+        )
+
+    singles = project(
+        shipments,
+        "vehicle_id",
+        n="int(shipment_id IS NOT NULL)",
+        place="shipment_id",
+        ids="string(shipment_id)",
+        wkts="target_wkt",
+    )
+    whole = join(join(singles, "vehicle_id", f"shiftright(place, {_PIECE_BITS})"), "vehicle_id")
+    return project(
+        whole, "vehicle_id", n_shipments="n", shipment_ids="ids", target_wkts="coalesce(wkts, '')"
+    )
+
+
 def shipments_by_vehicle(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -49,17 +82,7 @@ def shipments_by_vehicle(
                 listed = listed.join(touched, "vehicle_id", "left_semi").unionByName(
                     touched, allowMissingColumns=True
                 )
-            entries = "collect_list(struct(shipment_id, target_wkt)) FILTER (WHERE op IS NOT NULL)"
-            assigned = listed.where("vehicle_id IS NOT NULL")
-            lists.replace(
-                summarize(assigned, "vehicle_id", shipments=f"sort_array({entries})"), batch_id
-            )
+            lists.replace(_lists(listed.where("vehicle_id IS NOT NULL")), batch_id)
 
         job.each_batch(job.stream("shipment_changes").drop("create_ts", "update_ts"), rebuild)
-    return project(
-        lists.read().where("size(shipments) > 0"),
-        "vehicle_id",
-        n_shipments="bigint(size(shipments))",
-        shipment_ids="array_join(CAST(shipments.shipment_id AS array<string>), ',')",
-        target_wkts="array_join(shipments.target_wkt, ';')",
-    )
+    return lists.read().where("n_shipments > 0").drop("batch_id")

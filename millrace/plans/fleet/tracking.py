@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions import avro
 from millrace.functions.records import unquote_key
 from millrace.functions.sql import literal, struct
 from millrace.functions.text import to_hex
@@ -21,7 +20,13 @@ from millrace.operators.changelog import (
 from millrace.operators.ordered import last_known
 from millrace.operators.projection import extend, project, summarize
 from millrace.operators.serving import to_hashes
-from millrace.plans.fleet.model import ARRIVAL_ORDER, REFINED_TOPIC, TRACKING_FIELDS, unsafe_events
+from millrace.plans.fleet.model import (
+    ARRIVAL_ORDER,
+    REFINED_TOPIC,
+    TRACKING_FIELDS,
+    TRACKING_FORMAT,
+    unsafe_events,
+)
 from millrace.session import temporary_settings
 from millrace.sinks.archives import (
     ARCHIVE_TASK_SIZES,
@@ -174,20 +179,14 @@ def avro_encode_tracking(
 ) -> DataFrame:
     """Publish the tracking stream as schema-id-framed Avro messages, and store their schema."""
     with Job(spark, data, workspace, "avro_encode_tracking") as job:
-        tracking = job.raw_stream("vehicle_tracking")
-        schema = tracking.selectExpr(*TRACKING_FIELDS).schema
-        schema_text = json.dumps(avro.writer_schema(schema, "VehicleTracking"), indent=2)
-        schema_file = job.folder / "schemas" / f"{schema_id}.avsc"
-        if not schema_file.exists():
-            schema_file.write_text(schema_text)
-        elif schema_file.read_text() != schema_text:
-            raise ValueError(f"the id {schema_id} belongs to another schema")
+        values = replace(TRACKING_FORMAT, schema_id=schema_id)
+        values.register(job.folder)
         records = to_records(
-            tracking,
+            job.raw_stream("vehicle_tracking"),
             LOG_POSITION,
             topic="'vehicle_tracking_avro'",
             key="row_key",
-            value=avro.framed_record(schema, schema_id),
+            value=values.message(),
         )
         topics = job.publish(records)
     return project(topics.published(), *LOG_POSITION, "msg_key", value_hex=to_hex("msg_value"))
@@ -203,6 +202,6 @@ def stream_preview(
 ) -> DataFrame:
     """Show the first rows of the tracking stream to SQL under the name ``view``, then stop."""
     shown = ("record_ts", "vehicle_id", "driver_id", "event_type", "latitude", "longitude")
-    with Job(spark, data, workspace, "stream_preview") as job:
+    with Job(spark, data, workspace, "stream_preview", ordered=True) as job:
         tracking = job.stream("vehicle_tracking").selectExpr(*LOG_POSITION, *shown)
         return preview(job, tracking, ARRIVAL_ORDER, limit, view)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.text import parse_as
 from millrace.operators.changelog import latest_row, merge
+from millrace.operators.inference import DESCRIPTION, describe_columns, infer_columns
 from millrace.operators.projection import project, summarize
 from millrace.sinks.tables import AppendTable, UniqueTable
 from millrace.sources.database import JdbcTable
-from millrace.sources.landing import csv_rows, select_files
+from millrace.sources.files import register_external_table, table_name
+from millrace.sources.landing import csv_records, csv_rows, select_files
 from millrace.sources.tables import Tables, read_table
+from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
 
 _DELIVERED_COLUMNS = ("iata", "airport", "city", "state", "country", "lat", "long")
@@ -38,7 +43,7 @@ def airports_merge(
     number = snapshots.next_batch_id()
 
     files = select_files(job.raw_table("landed_files"), "airports/*.csv")
-    delivered = csv_rows(files, _DELIVERED_COLUMNS, "modified_at")
+    delivered = csv_rows(csv_records(files, "modified_at"), _DELIVERED_COLUMNS)
     set_aside = UniqueTable(job.folder / "rejected", ["file_path", "row_no"])
     set_aside.append(delivered.where("iata IS NULL"), number)
     corrections = project(
@@ -53,3 +58,31 @@ def airports_merge(
     )
     target = snapshots.batch(number - 1).drop("merge_action")
     return snapshots.append(merge(target, corrections, ["iata"]), number)
+
+
+def airports_infer_schema(
+    spark: SparkSession,
+    data: Tables,
+    workspace: Workspace | None = None,
+    *,
+    glob: str = "airports/*.csv",
+    view: str = "landed_airports",
+) -> DataFrame:
+    """Load CSV files into a table whose schema is inferred from them, and describe its columns.
+
+    The first file's header names the columns, and all values of all files decide their types. Each
+    run stores and registers a new table, which SQL also finds under the name ``view``.
+    """
+    job = Job(spark, data, workspace, "airports_infer_schema")
+    with cached(csv_records(select_files(job.raw_table("landed_files"), glob)).drop("header")) as rows:
+        header = rows.where("row_no = 0").selectExpr("min_by(cells, file_path)").first()[0]
+        if header is None:
+            return spark.createDataFrame([], DESCRIPTION)
+        typed = infer_columns(rows.where("row_no > 0"), "cells", header)
+        draft = job.folder.draft()
+        typed.write.parquet(draft.path)
+    stored = draft.publish_as(job.folder / f"load-{uuid.uuid4().hex}")
+    name = table_name(view, stored)
+    register_external_table(spark, name, stored.path, typed.schema.toNullable().toDDL())
+    spark.table(name).createOrReplaceTempView(view)
+    return describe_columns(spark.table(name))

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.decoding import ACCEPTED, Field, decode_delimited, decode_json
+from millrace.operators.decoding import DOCUMENT, Field, decode_delimited, parse_json
 from millrace.operators.projection import extend
-from millrace.sinks.files import write_files
 from millrace.sinks.tables import AppendTable
-from millrace.sources.files import read_lines, register_external_table
-from millrace.sources.landing import FILE_NAME, file_lines, select_files
+from millrace.sources.files import read_lines, register_external_table, table_name
+from millrace.sources.landing import file_lines, select_files
 from millrace.sources.tables import Tables, spread
-from millrace.storage import Location
 from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
 
@@ -27,7 +23,7 @@ _FLIGHT_COLUMNS = """year int, month int, day_of_month int, day_of_week int, dep
 FLIGHT_FIELDS = tuple(Field(*column.split()) for column in _FLIGHT_COLUMNS.split(","))
 
 _PLANE_COLUMNS = "tailnum type manufacturer issue_date model status aircraft_type engine_type year"
-PLANE_FIELDS = tuple(Field(name, coerce=True) for name in _PLANE_COLUMNS.split())
+_PLANE = ", ".join(f"{name} string" for name in _PLANE_COLUMNS.split())
 
 
 def flight_lines(files: DataFrame, data: Tables) -> DataFrame:
@@ -42,11 +38,14 @@ def _load_flights(job: Job, lines: DataFrame) -> AppendTable:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            flights = decode_delimited(batch, "line", FLIGHT_FIELDS, ragged=True)
-            table.append(flights.where("year IS NOT NULL").selectExpr(*names), batch_id)
-            set_aside.append(flights.where("year IS NULL").selectExpr(*lines.columns), batch_id)
-
-    job.each_batch(lines, append)
+            # Gathering keeps every task from writing a small file for every month.
+            flights = batch.where("year IS NOT NULL").selectExpr(*names)
+            table.append(flights.hint("rebalance", "year", "month"), batch_id)
+            set_aside.append(batch.where("year IS NULL").selectExpr(*lines.columns), batch_id)
+
+    decoded = decode_delimited(lines, "line", FLIGHT_FIELDS, ragged=True).drop("rejection")
+    origin = {name: f"if(year IS NULL, {name}, NULL)" for name in lines.columns}
+    job.each_batch(extend(decoded, **origin), append)
     return table
 
 
@@ -75,41 +74,29 @@ def flights_refine(
     return _load_landed_flights(spark, data, workspace).read()
 
 
-def _table_name(prefix: str, folder: Location) -> str:
-    """A name that belongs to one folder, so that workspaces can share a catalog."""
-    return f"{prefix}_{hashlib.sha256(folder.uri.encode()).hexdigest()[:12]}"
-
-
 def flight_route_counts(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
     """Register the refined flights as an external table, and count them per route in SQL."""
     flights = _load_landed_flights(spark, data, workspace)
-    name = _table_name("flights", flights.folder)
+    name = table_name("flights", flights.folder)
     flights.register(name)
     return spark.sql(f"SELECT origin, dest, count(*) AS n_flights FROM {name} GROUP BY ALL")
 
 
-def register_planes(folder: Location, view: str = "planes") -> None:
-    """Make a folder of JSON lines queryable in place, with the columns ``PLANE_FIELDS``.
-
-    Spark's JSON format would also take arrays and lines that go on after an object, so the
-    external table holds the lines and ``view`` decodes them.
-    """
-    spark, name = folder.spark, _table_name("plane_lines", folder)
-    register_external_table(spark, name, folder.path, "line string", "text", lineSep="\n")
-    planes = decode_json(spark.table(name), "make_valid_utf8(line)", PLANE_FIELDS)
-    planes.where(ACCEPTED).drop("line", "rejection").createOrReplaceTempView(view)
-
-
 def planes_by_year(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Put the landed plane files in a lake folder as they are, and count planes per year in SQL."""
-    job = Job(spark, data, workspace, "planes_by_year")
-    files = select_files(job.table("landed_files"), "planes/*.json")
-    folder = job.folder / "planes"
-    # Spark passes over names that start with "_" or ".", and cannot read those with a colon.
-    write_files(extend(files, file_path=f"concat('part-', url_encode({FILE_NAME}))"), folder)
-    register_planes(folder)
-    return spark.sql("SELECT year, count(*) AS n_planes FROM planes GROUP BY year")
+    """Register the landed plane records as an external JSON table, and count them per year in SQL.
+
+    Spark's JSON format would also take arrays and lines that go on after an object, so only lines
+    that are one whole object enter the table's folder. They are not changed.
+    """
+    with Job(spark, data, workspace, "planes_by_year") as job:
+        folder = job.folder / "planes"
+        lines = file_lines(select_files(job.stream("landed_files"), "planes/*.json"))
+        objects = parse_json(lines, "line").where(DOCUMENT.is_object()).select("line")
+        job.start(objects.writeStream.format("text").option("path", folder.path), "planes")
+    name = table_name("planes", folder)
+    register_external_table(spark, name, folder.path, _PLANE, "json", lineSep="\n")
+    return spark.sql(f"SELECT year, count(*) AS n_planes FROM {name} GROUP BY year")

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.sql import identifier, literal, struct
 from millrace.functions.text import capture
 from millrace.operators.decoding import ACCEPTED, reject_where, split_rejected
+from millrace.operators.joins import enrich
 from millrace.operators.projection import project, union_all
 from millrace.operators.transforms import split_key_value
 from millrace.sinks.files import write_files
 from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import to_records
-from millrace.sources.landing import FILE_NAME, check_csv, csv_rows, file_lines, select_files
+from millrace.sources.landing import (
+    FILE_NAME,
+    csv_faults,
+    csv_records,
+    csv_rows,
+    file_lines,
+    select_files,
+)
 from millrace.sources.tables import Tables
 from millrace.storage import cached
 from millrace.streaming.job import Job, Workspace
@@ -50,22 +58,22 @@ def spool_csv_ingest(
     ``error`` folder; the landing folder itself is never changed.
     """
     with Job(spark, data, workspace, "spool_csv_ingest") as job:
-        topic = AppendTable(job.folder / "topics")
+        topic, failures = AppendTable(job.folder / "topics"), AppendTable(job.folder / "failures")
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            with cached(batch), cached(csv_records(batch)) as split:
+                faults = failures.append(csv_faults(split, columns), batch_id)
                 records = to_records(
-                    csv_rows(batch.where(ACCEPTED), columns),
+                    enrich(csv_rows(split, columns), faults, ["file_path"]).where(ACCEPTED),
                     ["file_path", "row_no"],
                     topic="'spooled-readings'",
                     key=capture(FILE_NAME, r"\A([0-9]+)"),
                     value=struct(*map(identifier, columns)),
                 )
                 topic.append(records, batch_id)
-                write_files(_filed_away(batch), job.folder)
+                write_files(_filed_away(enrich(batch, faults, ["file_path"])), job.folder)
 
-        files = select_files(job.raw_stream("landed_files"), glob)
-        job.each_batch(check_csv(files, columns), ingest)
+        job.each_batch(select_files(job.raw_stream("landed_files"), glob), ingest)
     return topic.read().selectExpr("file_path", "row_no", "msg_key", "msg_value.*")
 
 

@@ -65,8 +65,9 @@ def topic_compact(
         keyless = AppendTable(job.folder / "rejected")
 
         def compact(batch: DataFrame, batch_id: int) -> None:
-            log.upsert(batch.where("msg_key IS NOT NULL"), batch_id)
-            keyless.append(batch.where("msg_key IS NULL"), batch_id)
+            with cached(batch):
+                log.upsert(batch.where("msg_key IS NOT NULL"), batch_id)
+                keyless.append(batch.where("msg_key IS NULL"), batch_id)
 
         job.each_batch(logs.choose(job.stream("topic_records"), topics), compact)
     surviving = log.read().where("msg_value IS NOT NULL")
@@ -85,7 +86,7 @@ def topic_partition_archive(
     with Job(spark, data, workspace, "topic_partition_archive") as job:
         archive = PartitionArchive(job.folder, topic, records_per_file)
         records = logs.choose(job.stream("topic_records"), [topic]).drop("msg_key", "headers")
-        job.each_batch(records, lambda batch, _: archive.write(batch))
+        job.each_batch(records, archive.write)
     return summarize(
         archive.read(),
         "partition_no",

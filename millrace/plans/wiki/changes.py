@@ -47,6 +47,14 @@ META_FIELDS = (
     Field("stream"),
 )
 LENGTH_FIELDS = (Field("old", "bigint"), Field("new", "bigint"))
+TYPED_CHANGE = {
+    **read_fields(CHANGE_FIELDS),
+    "meta": read_object(META_FIELDS, "meta"),
+    "length": read_object(LENGTH_FIELDS, "length"),
+}
+
+EDIT_ROUTES = {"bot": "bot", "human": "NOT bot"}
+EDIT_TOPIC = "concat('wiki_', route, '_edits')"
 
 _USER, _TITLE = DOCUMENT.string("user"), DOCUMENT.string("title")
 _DOMAIN, _PAGE = DOCUMENT.string("meta.domain"), DOCUMENT.string("meta.uri")
@@ -81,11 +89,7 @@ def wiki_typed_changes(
     spark: SparkSession, data: Tables, workspace: Workspace | None = None
 ) -> DataFrame:
     """Publish the changes as nested Avro records, and return their main fields flattened."""
-    change = struct(
-        **read_fields(CHANGE_FIELDS),
-        meta=read_object(META_FIELDS, "meta"),
-        length=read_object(LENGTH_FIELDS, "length"),
-    )
+    change = struct(**TYPED_CHANGE)
     with Job(spark, data, workspace, "wiki_typed_changes") as job:
         parsed = changes(job.raw_stream("wiki_frames"))
         records = to_records(parsed, ["frame_id"], topic=literal(TYPED_TOPIC), value=change)
@@ -145,9 +149,9 @@ def wiki_byte_changes(
             user_name=_USER, title=_TITLE, domain=_DOMAIN, byte_change=f"try_subtract({new}, {old})"
         )
         records = to_records(
-            branch(edits, {"bot": "bot", "human": "NOT bot"}),
+            branch(edits, EDIT_ROUTES),
             ["frame_id", "route"],
-            topic="concat('wiki_', route, '_edits')",
+            topic=EDIT_TOPIC,
             value=edit,
         )
         topics = job.publish(records)

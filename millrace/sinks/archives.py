@@ -6,13 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.json import json_text
-from millrace.functions.sql import struct
 from millrace.functions.text import utf8_text
 from millrace.functions.times import format_time, millis
-from millrace.operators.projection import extend, project, summarize
-from millrace.operators.sizing import shuffle_partitions
-from millrace.sinks.files import write_files
+from millrace.operators.projection import extend, project
 from millrace.sinks.topics import NO_TOPIC
 from millrace.storage import Location
 
@@ -21,9 +17,6 @@ HOUR_FOLDERS = {"year": (1, 4), "month": (5, 2), "day": (7, 2), "hour": (9, 2)}
 
 _END_OF_ARCHIVE_MS = millis(datetime(3000, 1, 1))
 
-# A task takes the records of one partition in runs of this many offsets.
-_OFFSETS_PER_RUN = 50_000
-
 # Archiving costs by the file rather than by the byte, so its tasks should be smaller than most.
 ARCHIVE_TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
@@ -55,41 +48,32 @@ def hour_folder_name() -> str:
 
 
 class PartitionArchive:
-    """A topic as JSON lines in ``topics/<topic>/partition=<n>/<topic>+<n>+<first offset>.json``.
+    """A topic as JSON lines in ``topics/<topic>/partition=<n>``, with a subfolder for each batch.
 
-    Names and contents follow from the records alone, so a repeated batch writes the same files.
+    A partition's share of a batch appears whole or not at all, and is never written twice.
     """
 
     def __init__(self, folder: Location, topic: str, records_per_file: int):
         self.folder = folder / "topics" / topic
         self._records_per_file = records_per_file
 
-    def write(self, records: DataFrame) -> None:
-        """Archive records of the topic, in offset order within each file."""
-        lines = project(
-            records,
-            "topic",
-            "partition_no",
-            "log_offset",
-            run=f"log_offset div {_OFFSETS_PER_RUN}",
-            line=json_text(struct("log_offset", value=utf8_text("msg_value"))),
-        ).repartition(shuffle_partitions(records), "partition_no", "run")
-        number = "row_number() OVER (PARTITION BY partition_no, run ORDER BY log_offset)"
-        files = summarize(
-            extend(lines, file_no=f"({number} - 1) div {self._records_per_file}"),
-            "partition_no",
-            "run",
-            "file_no",
-            "topic",
-            file_path="""format_string('partition=%2$d/%1$s+%2$d+%3$019d.json',
-                topic, partition_no, min(log_offset))""",
-            lines="sort_array(collect_list(struct(log_offset, line))).line",
-        )
-        text = r"concat(array_join(lines, '\n'), '\n')"
-        write_files(extend(files, file_bytes=f"binary({text})"), self.folder)
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        """Archive records of the topic, in offset order. A busy partition takes several tasks."""
+        order = ("partition", "log_offset")
+        lines = project(records, "log_offset", value=utf8_text("msg_value"), partition="partition_no")
+        writer = lines.repartitionByRange(*order).sortWithinPartitions(*order).write
+        options = {"maxRecordsPerFile": self._records_per_file, "ignoreNullFields": False}
+        draft = self.folder.draft()
+        writer.partitionBy("partition").options(**options).json(draft.path)
+        for name in draft.names():
+            target = self.folder / name / f"batch={batch_id:08d}"
+            if name.startswith("partition=") and not target.exists():
+                (self.folder / name).make_folder()
+                (draft / name).publish_as(target)
+        draft.delete()
 
     def read(self) -> DataFrame:
         """``log_offset``, ``value`` and ``partition_no`` of all archived records."""
         schema = "log_offset bigint, value string, partition int"
         lines = self.folder.spark.read.json(self.folder.path, schema)
-        return lines.withColumnRenamed("partition", "partition_no")
+        return lines.withColumnRenamed("partition", "partition_no").drop("batch")

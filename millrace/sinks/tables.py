@@ -9,20 +9,27 @@ from __future__ import annotations
 
 import json
 import re
+import time
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from millrace.functions.sql import is_in
 from millrace.operators.changelog import latest_row
-from millrace.operators.projection import extend
+from millrace.operators.projection import extend, project
 from millrace.sources.files import register_external_table
-from millrace.storage import Location
+from millrace.sources.tables import file_stream
+from millrace.storage import Draft, Location
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# A batch that spans more days than this reads the keys of all days.
+_MAX_LISTED_DAYS = 1000
+
 
 class _Part(NamedTuple):
     """The folder that holds the batches ``first`` to ``last``."""
@@ -50,17 +57,20 @@ class _BatchTable:
         """Whether the batch is stored."""
         return any(part.last == batch_id for part in self._parts)
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The table as the batches before ``batch_id`` left it; ``None`` if there are none."""
+    def before(self, batch_id: int, narrow: Merge = lambda rows: rows) -> DataFrame | None:
+        """The table as the batches before ``batch_id`` left it; ``None`` if there are none.
+
+        ``narrow`` picks some keys. It runs on the stored rows, so other keys are never shuffled.
+        """
         parts = _cover([part for part in self._parts if part.last < batch_id])
-        return self._combine(parts) if parts else None
+        return self._combine(narrow(self._scan(parts)), len(parts)) if parts else None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned rows."""
         parts = _cover(self._list_parts())
         if not parts and not self._schema_file.exists():
             raise FileNotFoundError(f"no batch has been stored in {self.folder}")
-        return self._combine(parts)
+        return self._combine(self._scan(parts), len(parts))
 
     @cached_property
     def _parts(self) -> list[_Part]:
@@ -74,20 +84,21 @@ class _BatchTable:
         found = (re.fullmatch(r"batches=(\d+)_(\d+)", name) for name in self.folder.names())
         return [_Part(int(match[1]), int(match[2])) for match in found if match]
 
-    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._scan(parts)
+    def _combine(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        return rows
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         paths = [(self.folder / part.name).path for part in parts]
         reader = self.folder.spark.read.schema(self._schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).to(self._schema.toNullable())
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, part: _Part) -> Draft:
         draft = self.folder.draft()
         rows.write.parquet(draft.path, partitionBy=self._partition_by or None)
         self.declare(rows.schema)
-        draft.publish_as(self.folder / part.name)
+        written = draft.publish_as(self.folder / part.name)
         self._parts.append(part)
+        return written
 
 
 def _cover(parts: Sequence[_Part]) -> list[_Part]:
@@ -108,9 +119,14 @@ class AppendTable(_BatchTable):
             self._write(rows, _Part(batch_id, batch_id))
         return self.batch(batch_id)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._scan([_Part(batch_id, batch_id)])
+    def batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of one stored batch, or of several."""
+        return self._scan([_Part(batch_id, batch_id) for batch_id in batch_ids])
+
+    def follow(self) -> DataFrame:
+        """The rows as a stream of whole batches. The table must be declared and not partitioned."""
+        reader = file_stream(self.folder.spark).option("recursiveFileLookup", True)
+        return reader.schema(self._schema).parquet(self.folder.path)
 
     def next_batch_id(self) -> int:
         """The number for the next batch of a job that no stream numbers."""
@@ -133,9 +149,13 @@ class KeyedTable(_BatchTable):
     the 7 before it, every 64th with the 63 before it, and so on, so both the folders that a
     reader opens and the times that a row is rewritten grow only with the logarithm of the batches.
     ``layout`` arranges rows for writing, for example by sorting them.
+
+    A run deletes the folders that it wrote itself once they have been superseded for
+    ``READER_GRACE``, so a read of a running job's table should finish within that time.
     """
 
     FAN_IN = 8
+    READER_GRACE = timedelta(hours=1)
 
     def __init__(
         self,
@@ -147,6 +167,8 @@ class KeyedTable(_BatchTable):
         super().__init__(folder, partition_by)
         self._merge = merge
         self._layout = layout
+        self._written_here: dict[str, Draft] = {}
+        self._superseded_at: dict[str, float] = {}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, once."""
@@ -163,7 +185,10 @@ class KeyedTable(_BatchTable):
         absorbed = _cover([part for part in self._parts if part.first >= first])
         if absorbed:
             rows = self._merge(rows.unionByName(self._scan(absorbed)))
-        self._write(self._layout(rows), _Part(first, batch_id))
+        written = self._write(self._layout(rows), _Part(first, batch_id))
+        self._written_here[written.path] = written
+        if absorbed:
+            self.purge(self.READER_GRACE)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last batch need any longer."""
@@ -172,26 +197,50 @@ class KeyedTable(_BatchTable):
         unused = set(parts) - set(_cover(parts)) - set(_cover(older))
         return sorted((self.folder / part.name).path for part in unused)
 
-    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
+    def purge(self, grace: timedelta = timedelta(0)) -> None:
+        """Delete the superseded folders that this object wrote, once ``grace`` has passed."""
+        now = time.monotonic()
+        for path in self._written_here.keys() & self.superseded_folders():
+            if now - self._superseded_at.setdefault(path, now) >= grace.total_seconds():
+                self._written_here.pop(path).delete()
+                del self._superseded_at[path]
+
+    def _combine(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        return self._merge(rows) if n_parts > 1 else rows
 
 
 class UniqueTable(AppendTable):
-    """An append table that leaves out the rows whose key an earlier batch has stored."""
+    """An append table that leaves out the rows whose key an earlier batch has stored.
 
-    def __init__(self, folder: Location, keys: Sequence[str], partition_by: Sequence[str] = ()):
+    If all rows of a key agree in the instant ``dated_by``, the keys are filed by its day, and a
+    batch reads only those of its own days.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        dated_by: str = "NULL",
+    ):
         super().__init__(folder, partition_by)
         self._keys = list(keys)
-        self._stored_keys = KeyedTable(folder / "_keys", lambda rows: rows.distinct())
+        self._day = f"coalesce(unix_date(date({dated_by})), 0)"
+        self._stored_keys = KeyedTable(
+            folder / "_keys", lambda rows: rows, ["day"], lambda rows: rows.hint("rebalance", "day")
+        )
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         previous = max((part.last for part in self._parts if part.last < batch_id), default=None)
         if previous is not None:
-            self._stored_keys.upsert_merged(self.batch(previous).select(*self._keys), previous)
+            keys = project(self.batch(previous), *self._keys, day=self._day)
+            self._stored_keys.upsert(keys, previous)
+            stored = self._stored_keys.before(batch_id)
+            days = [day for (day,) in rows.selectExpr(self._day).distinct().take(_MAX_LISTED_DAYS)]
+            if len(days) < _MAX_LISTED_DAYS:
+                stored = stored.where(is_in("day", days))
             # A batch is usually far smaller than the keys, which are then scanned, not shuffled.
-            repeated = self._stored_keys.before(batch_id).join(rows, self._keys, "left_semi")
-            rows = rows.join(repeated, self._keys, "left_anti")
+            rows = rows.join(stored.join(rows, self._keys, "left_semi"), self._keys, "left_anti")
         return super().append(rows, batch_id)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql import identifier, literal
-from millrace.functions.text import capture
 from millrace.operators.projection import project
 from millrace.sources.tables import file_stream
+from millrace.storage import Location
 
 # Spark's own Avro container format, which goes by "avro" only when an extra package is installed.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -36,17 +37,9 @@ def read_lines(
     return project(lines, file_path="_metadata.file_path", line="make_valid_utf8(value)")
 
 
-def read_event_frames(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """Captures of server-sent events with LF line ends, one row per frame that carries data."""
-    reader = file_stream(spark) if streaming else spark.read
-    data_lines = f"regexp_extract_all(value, {literal(r'(?md)^data: ?(.*)')})"
-    return project(
-        reader.text(path, lineSep="\n\n").where(f"array_size({data_lines}) > 0"),
-        received_at="_metadata.file_modification_time",
-        event_id=capture("value", r"(?md)^id: ?(.*)"),
-        event_name=f"coalesce({capture('value', r'(?md)^event: ?(.*)')}, 'message')",
-        event_data=rf"array_join({data_lines}, '\n')",
-    )
+def table_name(prefix: str, folder: Location) -> str:
+    """A name that belongs to one folder, so that workspaces can share a catalog."""
+    return f"{prefix}_{hashlib.sha256(folder.uri.encode()).hexdigest()[:12]}"
 
 
 def register_external_table(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql import array_of, first_match, literal
 from millrace.functions.text import matches, quote_pattern, split_lines, utf8_text
-from millrace.operators.decoding import rejection
-from millrace.operators.projection import compute_once, extend, project
+from millrace.operators.decoding import REJECTED, rejection
+from millrace.operators.projection import compute_once, extend, project, summarize
 from millrace.sources.tables import file_stream
 from millrace.storage import Location
 
@@ -28,7 +28,12 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _ROW = rf"{_FIELD}(?:,{_FIELD})*+"
 _ROW_END = r"(?:\r?\n|\z)"
-_NEXT_ROW = rf"\G(?:\r?\n)*+(?!\z)({_ROW}|(?s:.++)){_ROW_END}"
+_EMPTY_LINES = r"(?:\r?\n)*+"
+# A row whose quote is never closed takes the rest of the file, and captures nothing.
+_NEXT_ROW = rf"{_EMPTY_LINES}(?!\z)(?:({_ROW}){_ROW_END}|(?s:.++))"
+_NEXT_LINE = r"[^\n]*+(?:\n|\z)"
+
+RECORDS_PER_BLOCK = 8192
 
 
 def read_landing_folder(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
@@ -53,21 +58,44 @@ def select_files(files: DataFrame, glob: str) -> DataFrame:
     return files.where(f"{start} AND {matches('file_path', pattern)}")
 
 
-def split_records(rows: DataFrame, text: str, origin: str, *kept: str) -> DataFrame:
-    """One ``line`` per non-empty line of ``text``; ``line_no`` counts the empty ones too."""
-    split = rows.selectExpr(origin, *kept, f"posexplode({split_lines(text)}) AS (position, line)")
-    return split.where("line != ''").selectExpr(origin, "position + 1 AS line_no", "line", *kept)
+def in_blocks(rows: DataFrame, content: str, text: str, record: str, **per_text: str) -> DataFrame:
+    """Replace the column ``content`` by ``_text``, the expression ``text`` over it, and ``_before``.
+
+    A content that alone would fill a quarter of a task is cut into blocks of whole matches of the
+    pattern ``record``, and only those blocks are dealt out over the cluster. ``_before`` is the
+    number of records in earlier blocks. ``per_text`` are further columns over the uncut ``_text``.
+    """
+    limit = rows.sparkSession._jconf.filesMaxPartitionBytes() // 4
+    small, large = (
+        extend(compute_once(rows.where(f"octet_length({content}) {test}"), "_text", text), **per_text)
+        for test in (f"<= {limit}", f"> {limit}")
+    )
+    block = literal(rf"\G(?:{record}){{1,{RECORDS_PER_BLOCK}}}+")
+    cut = large.selectExpr("*", f"posexplode(regexp_extract_all(_text, {block}, 0)) AS (_no, _block)")
+    blocks = extend(cut, _text="_block", _before=f"_no * {RECORDS_PER_BLOCK}")
+    dealt = blocks.drop(content, "_no", "_block").hint("rebalance", "_before", "_text")
+    return extend(small, _before="0").drop(content).unionByName(dealt)
+
+
+def split_records(rows: DataFrame, content: str, origin: str, *kept: str) -> DataFrame:
+    """One ``line`` per non-empty line of a column; ``line_no`` counts the empty ones too."""
+    lines = f"posexplode({split_lines('_text')}) AS (position, line)"
+    blocks = in_blocks(rows, content, utf8_text(content), _NEXT_LINE)
+    split = blocks.selectExpr(origin, "_before", *kept, lines).where("line != ''")
+    return split.selectExpr(origin, "_before + position + 1 AS line_no", "line", *kept)
 
 
 def file_lines(files: DataFrame, *kept: str) -> DataFrame:
     """``file_path``, ``line_no`` and ``line`` for the non-empty lines of UTF-8 files."""
-    return split_records(files, _TEXT, "file_path", *kept)
+    return split_records(files, "file_bytes", "file_path", *kept)
 
 
 def data_lines(files: DataFrame) -> DataFrame:
     """``file_path``, ``row_no`` and ``line`` for the non-empty lines after each file's header."""
-    lines = f"posexplode(array_remove({split_lines(_TEXT)}, '')) AS (row_no, line)"
-    return files.selectExpr("file_path", lines).where("row_no > 0")
+    lines = f"posexplode(array_remove({split_lines('_text')}, '')) AS (position, line)"
+    blocks = in_blocks(files, "file_bytes", _TEXT, _EMPTY_LINES + _NEXT_LINE)
+    split = blocks.selectExpr("file_path", "_before", lines)
+    return split.selectExpr("file_path", "_before + position AS row_no", "line").where("row_no > 0")
 
 
 def _cells(row: str) -> str:
@@ -78,42 +106,49 @@ def _cells(row: str) -> str:
     return f"""if(contains({row}, '"'), transform({raw}, cell -> {unquoted}), split({row}, ','))"""
 
 
-def _header() -> str:
-    return _cells(f"regexp_extract({_TEXT}, {literal(_NEXT_ROW)})")
-
-
-def check_csv(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``rejection`` for files that are not quoted CSV with just ``columns``, in any order."""
-    full_row = rf"{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}"
-    all_full = matches(_TEXT, rf"(?:\r?\n|{full_row}{_ROW_END})*+")
-    all_closed = matches(_TEXT, rf"(?:{_ROW}{_ROW_END})*+")
-    verdict = first_match(
-        [
-            (matches(_TEXT, r"(?:\r?\n)*+"), "NULL"),
-            (
-                f"sort_array({_header()}) != sort_array({array_of(columns)})",
-                rejection("wrong_header", f"expected the columns {', '.join(columns)}"),
-            ),
-            (all_full, "NULL"),
-            (all_closed, rejection("wrong_field_count", f"expected {len(columns)} fields per row")),
-        ],
-        rejection("open_quote", "a quoted field is never closed"),
+def csv_records(files: DataFrame, *kept: str) -> DataFrame:
+    """``file_path``, ``row_no``, the file's ``header`` and the ``cells`` of each row of quoted CSV.
+
+    The header itself is row 0. Quoted fields may hold commas, doubled quotes and line breaks, and
+    empty lines are skipped. A row whose quote is never closed is the last, and has null cells.
+    """
+    pattern = literal(rf"\G{_NEXT_ROW}")
+    blocks = in_blocks(files, "file_bytes", _TEXT, _NEXT_ROW, _head=f"regexp_extract(_text, {pattern})")
+    rows = f"posexplode(regexp_extract_all(_text, {pattern})) AS (position, _row)"
+    headed = compute_once(blocks, "header", _cells("_head"))
+    return project(
+        headed.selectExpr("file_path", "_before", "header", *kept, rows),
+        "file_path",
+        "_before + position AS row_no",
+        "header",
+        *kept,
+        cells=f"if(_row = '', NULL, {_cells('_row')})",
     )
-    return compute_once(files, "rejection", verdict)
 
 
-def csv_rows(files: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """``file_path``, ``row_no`` and the text of ``columns``, found by name in each file's header.
+def csv_faults(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``file_path`` and ``rejection`` of the files that lack just ``columns``, in any order."""
+    faults = {
+        f"row_no = 0 AND sort_array(header) != sort_array({array_of(columns)})": rejection(
+            "wrong_header", f"expected the columns {', '.join(columns)}"
+        ),
+        "cells IS NULL": rejection("open_quote", "a quoted field is never closed"),
+        f"array_size(cells) != {len(columns)}": rejection(
+            "wrong_field_count", f"expected {len(columns)} fields per row"
+        ),
+    }
+    faulty = extend(records, rejection=first_match(faults.items())).where(REJECTED)
+    return summarize(faulty, "file_path", rejection="min_by(rejection, row_no)")
+
+
+def csv_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records after the headers, with the text of ``columns`` in place of their cells.
 
-    Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped, and
-    empty or missing fields are null.
+    Columns are found by name in each file's header. Empty or missing fields are null.
     """
-    rows = f"posexplode(regexp_extract_all({_TEXT}, {literal(_NEXT_ROW)})) AS (row_no, _row)"
-    with_header = compute_once(files, "_header", _header())
-    split = with_header.selectExpr("file_path", *kept, "_header", rows)
     values = {
-        column: f"nullif(get(_cells, int(array_position(_header, {literal(column)})) - 1), '')"
+        column: f"nullif(get(cells, int(array_position(header, {literal(column)})) - 1), '')"
         for column in columns
     }
-    cells = extend(split.where("row_no > 0"), _cells=_cells("_row"))
-    return project(cells, "file_path", "row_no", *kept, **values)
+    kept = records.drop("header", "cells").columns
+    return project(records.where("row_no > 0"), *kept, **values)

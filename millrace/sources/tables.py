@@ -36,6 +36,7 @@ SCHEMAS = {
         last_name string, rating string""",
     "social_feed": f"{_LOG}, payload string",
     "wiki_frames": "frame_id bigint, received_at timestamp, event_name string, event_data string",
+    "wiki_captures": "capture_id bigint, closed_at timestamp, capture_bytes binary",
     "airports": """iata string, airport string, city string, state_code string, country string,
         latitude double, longitude double""",
     "customer": "c_custkey bigint, c_mktsegment string",

@@ -51,13 +51,26 @@ class Workspace:
 
 
 class Job:
-    """Starts the streams of a job. Leaving the ``with`` block waits for all of them."""
+    """Starts the streams of a job. Leaving the ``with`` block waits for all of them.
 
-    def __init__(self, spark: SparkSession, data: Tables, workspace: Workspace | None, name: str):
+    The result of an ``ordered`` job depends on the order of its rows. Any file of a backlog may
+    hold the earliest one, so each of its batches takes all files that have landed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data: Tables,
+        workspace: Workspace | None,
+        name: str,
+        *,
+        ordered: bool = False,
+    ):
         self.spark = configure(spark)
         self.data = data
         self.workspace = workspace or Workspace()
         self.folder = self.workspace.folder(spark, name)
+        self._max_files = None if ordered else self.workspace.max_files_per_batch
         self._queries: list[StreamingQuery] = []
         if self.folder.uri.startswith("file:"):
             prefer(spark, _MOUNTED_DISK_SETTINGS)
@@ -83,8 +96,7 @@ class Job:
 
     def stream(self, name: str, *, throttled: bool = True) -> DataFrame:
         """An input table as a stream. An unthrottled one is always read up to its end."""
-        max_files = self.workspace.max_files_per_batch if throttled else None
-        return stream_table(self.spark, self.data, name, max_files)
+        return stream_table(self.spark, self.data, name, self._max_files if throttled else None)
 
     def raw_stream(self, name: str) -> DataFrame:
         """Like ``stream``, for a table whose payloads are about to be parsed on all cores."""

@@ -1,17 +1,122 @@
-"""Joining a stream to a table that keeps changing."""
+"""Joining a stream to a table that keeps changing.
+
+Events and changes run in one query, so an event sees every change that has landed when its batch
+starts. Do not throttle the changes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.sql import literal
 from millrace.operators.changelog import LOG_ORDER, latest_row
-from millrace.operators.joins import enrich_as_of
-from millrace.operators.projection import extend
-from millrace.sinks.tables import KeyedTable
-from millrace.storage import cached
+from millrace.operators.joins import enrich, enrich_as_of, lookup_table
+from millrace.operators.ordered import previous_value
+from millrace.operators.projection import extend, union_all
+from millrace.sinks.tables import AppendTable, KeyedTable
+from millrace.storage import Location, cached
 from millrace.streaming.job import Job
+from millrace.streaming.running import set_late_rows_aside
+
+Emit = Callable[[DataFrame, int], object]
+
+
+def each_batch_of_both(
+    job: Job,
+    events: DataFrame,
+    changes: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, int], object],
+) -> None:
+    """Call ``handle`` with the new rows of two streams, and the number of the batch."""
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            new_events = batch.where("_is_event").selectExpr(*events.columns)
+            handle(new_events, batch.where("NOT _is_event").selectExpr(*changes.columns), batch_id)
+
+    both = extend(events, _is_event="true").unionByName(
+        extend(changes, _is_event="false"), allowMissingColumns=True
+    )
+    job.each_batch(both, split, "join")
+
+
+def _needed_by(events: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    return table.join(events.select(*on).distinct(), list(on), "left_semi")
+
+
+def join_current(
+    job: Job, events: DataFrame, changelog: DataFrame, on: Sequence[str], value: str, emit: Emit
+) -> None:
+    """Give each event the newest ``value`` of its key that has landed, and ``emit`` the batches."""
+    table = KeyedTable(job.folder / "lookup", lambda rows: latest_row(rows, on))
+
+    def join(new_events: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        table.upsert(changes, batch_id)
+        current = table.before(batch_id + 1, lambda rows: _needed_by(new_events, rows, on))
+        emit(enrich(new_events, lookup_table(current.select(*on, value)), on), batch_id)
+
+    each_batch_of_both(job, events, changelog.select(*on, value, *LOG_ORDER), join)
+
+
+class VersionHistory:
+    """All versions of a table's rows, stored so that a batch reads only those valid in its time.
+
+    A version has ``record_ts`` and, to break ties, the columns ``order``. The newest version of
+    each key is in one table. Replaced ones are in another, filed by the day of their replacement.
+    """
+
+    def __init__(
+        self, folder: Location, on: Sequence[str], value: str, order: Sequence[str] = LOG_ORDER
+    ):
+        self._on, self._value, self._order = on, value, order
+        self._arrived = AppendTable(folder / "arrived")
+        self._newest = KeyedTable(
+            folder / "newest", lambda rows: latest_row(rows, on, ["record_ts", *order])
+        )
+        self._replaced = KeyedTable(folder / "replaced", lambda rows: rows, ["replaced_on"])
+
+    def enrich(self, events: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's changes, and add the value as of its ``record_ts`` to each event."""
+        versions = self._arrived.append(changes, batch_id)
+        if batch_id > 0:
+            self._file(batch_id - 1)
+            versions = union_all(versions, self._valid_for(events, batch_id))
+        return enrich_as_of(
+            events,
+            versions,
+            self._on,
+            event_time="record_ts",
+            version_time="record_ts",
+            version_order=self._order,
+            value=self._value,
+        )
+
+    def _file(self, batch_id: int) -> None:
+        if self._newest.has(batch_id):
+            return
+        versions = changes = self._arrived.batch(batch_id)
+        earlier = self._newest.before(batch_id, lambda rows: _needed_by(changes, rows, self._on))
+        if earlier is not None:
+            versions = union_all(changes, earlier)
+        backwards = [f"~{place}" for place in ("unix_micros(record_ts)", *self._order)]
+        ended = previous_value(versions, self._on, backwards, replaced_at="record_ts")
+        replaced = extend(ended.where("replaced_at IS NOT NULL"), replaced_on="date(replaced_at)")
+        self._replaced.upsert(replaced.hint("rebalance", "replaced_on"), batch_id)
+        self._newest.upsert(changes, batch_id)
+
+    def _valid_for(self, events: DataFrame, batch_id: int) -> DataFrame:
+        span = events.selectExpr("unix_micros(min(record_ts))", "unix_micros(max(record_ts))")
+        first, last = (f"timestamp_micros({literal(micros)})" for micros in span.first())
+        replaced = self._replaced.before(batch_id).where(
+            f"replaced_on >= date({first}) AND replaced_at > {first} AND record_ts <= {last}"
+        )
+        return union_all(
+            self._newest.before(batch_id, lambda rows: _needed_by(events, rows, self._on)),
+            _needed_by(events, replaced.drop("replaced_at", "replaced_on"), self._on),
+        )
 
 
 def join_changelog(
@@ -20,36 +125,32 @@ def join_changelog(
     changelog: DataFrame,
     on: Sequence[str],
     value: str,
-    emit: Callable[[DataFrame, int], object],
+    emit: Emit,
+    lag: timedelta = timedelta(0),
 ) -> None:
     """Give each event the changelog's ``value`` as of its ``record_ts``, and ``emit`` the batches.
 
-    Both streams run in one query, and the versions seen so far are kept in a stored table. An
-    event sees every change that has landed when its batch starts, so do not throttle the
-    changelog.
+    If the changelog may lag, an event waits until the events have moved on by ``lag``. Changes that
+    still arrive behind emitted events count for later ones, and are kept in the table ``late``.
     """
-    history = KeyedTable(job.folder / "versions", lambda rows: latest_row(rows, [*on, "record_ts"]))
+    history = VersionHistory(job.folder / "versions", on, value)
+    waiting, clocks = AppendTable(job.folder / "waiting"), job.folder / "emitted_until"
+    lagged = f"unix_micros(max(record_ts)) - {lag // timedelta(microseconds=1)}"
 
-    def join(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_events = batch.where("_is_event").selectExpr(*events.columns)
-            new_versions = batch.where("NOT _is_event").selectExpr(*changelog.columns)
-            history.upsert(new_versions, batch_id)
-            versions = history.before(batch_id + 1)
-            if batch_id > 0:
-                versions = versions.join(new_events.select(*on).distinct(), list(on), "left_semi")
-            enriched = enrich_as_of(
-                new_events,
-                versions,
-                on,
-                event_time="record_ts",
-                version_time="record_ts",
-                version_order=LOG_ORDER,
-                value=value,
-            )
-            emit(enriched, batch_id)
+    def join(due: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        earlier = (clocks / str(batch_id - 1)).read_text() if batch_id else "NULL"
+        if batch_id:
+            late = changes.where(f"unix_micros(record_ts) <= {earlier}")
+            set_late_rows_aside(job.folder / "late", late, batch_id)
+        if waiting.has(batch_id - 1):
+            due = union_all(due, waiting.batch(batch_id - 1))
+        until = literal(due.selectExpr(f"greatest({lagged}, {earlier})").first()[0])
+        if not (clocks / str(batch_id)).exists():
+            (clocks / str(batch_id)).write_text(until)
+        if lag:
+            too_new = f"unix_micros(record_ts) > {until}"
+            waiting.append(due.where(too_new), batch_id)
+            due = due.where(f"({too_new}) IS NOT TRUE")
+        emit(history.enrich(due, changes, batch_id), batch_id)
 
-    both = extend(events, _is_event="true").unionByName(
-        extend(changelog, _is_event="false"), allowMissingColumns=True
-    )
-    job.each_batch(both, join, "join")
+    each_batch_of_both(job, events, changelog, join)

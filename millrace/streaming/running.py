@@ -2,11 +2,13 @@
 
 The state is one row per key in a stored table. It enters each batch ahead of the key's new rows,
 and the batch is then scanned like any table, so a busy key is split over many tasks where keyed
-stream state would confine it to one. Batches must follow the order; rows within one need not.
+stream state would confine it to one. Rows within a batch may come in any order. A row is late if
+an earlier batch had a row of its key that it should have preceded.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.sql import struct
 from millrace.operators import ordered
+from millrace.operators.joins import enrich, lookup_table
 from millrace.operators.projection import extend, project, summarize
-from millrace.sinks.tables import KeyedTable
+from millrace.sinks.tables import AppendTable, KeyedTable
 from millrace.storage import Location
 
 
@@ -31,22 +34,48 @@ MAXIMUM = Running(ordered.running_max, "max(value)")
 PREVIOUS = Running(ordered.previous_value, "max_by(value, place)")
 
 
+def set_late_rows_aside(folder: Location, rows: DataFrame, batch_id: int) -> None:
+    """Append rows that came behind output already sent to a table, and log their number."""
+    if count := AppendTable(folder).append(rows, batch_id).count():
+        logging.getLogger(__name__).warning("%d late rows are kept in %s", count, folder)
+
+
 class RunningValue:
-    """The ``TOTAL``, ``MAXIMUM`` or ``PREVIOUS`` of a value per key, over all batches so far."""
+    """The ``TOTAL``, ``MAXIMUM`` or ``PREVIOUS`` of a value per key, over all batches so far.
+
+    With ``late``, late rows are stored in that folder. They still count towards a total or a
+    maximum, as if they came next, but they are nobody's previous row and get none themselves.
+    """
 
-    def __init__(self, folder: Location, kind: Running, keys: Sequence[str], order: Sequence[str]):
-        self._kind, self._keys, self._order = kind, list(keys), order
-        measures = {"value": kind.state} | ({"place": "max(place)"} if kind is PREVIOUS else {})
+    def __init__(
+        self,
+        folder: Location,
+        kind: Running,
+        keys: Sequence[str],
+        order: Sequence[str],
+        late: Location | None = None,
+    ):
+        self._kind, self._keys, self._order, self._late = kind, list(keys), order, late
+        measures = {"value": kind.state}
+        if kind is PREVIOUS or late:
+            measures["place"] = "max(place)"
         self._state = KeyedTable(folder, lambda rows: summarize(rows, *keys, **measures))
 
     def advance(self, batch: DataFrame, batch_id: int, value: str, name: str) -> DataFrame:
         """Add the running ``value`` as the column ``name``. A repeated batch gets the same."""
         keys, order = self._keys, self._order
-        self._state.upsert(project(batch, *keys, place=struct(*order), value=value), batch_id)
-        earlier = self._state.before(batch_id)
-        if earlier is None:
+        place = struct(*order) if len(order) > 1 else order[0]
+        self._state.upsert(project(batch, *keys, place=place, value=value), batch_id)
+        present = batch.select(*keys).distinct()
+        touched = self._state.before(batch_id, lambda rows: rows.join(present, keys, "left_semi"))
+        if touched is None:
             return self._kind.scan(batch, keys, order, **{name: value})
-        touched = earlier.join(batch.select(*keys).distinct(), keys, "left_semi")
+        if self._late:
+            placed = enrich(batch, lookup_table(project(touched, *keys, _reached="place")), keys)
+            is_late = f"coalesce({place} < _reached, false)"
+            set_late_rows_aside(self._late, placed.where(is_late).drop("_reached"), batch_id)
+            if self._kind is PREVIOUS:
+                batch = placed.where(f"NOT {is_late}").drop("_reached")
         rows = extend(batch, _is_new="true", **{name: value}).unionByName(
             project(touched, *keys, _is_new="false", **{name: "value"}), allowMissingColumns=True
         )

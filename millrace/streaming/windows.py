@@ -71,11 +71,14 @@ def counts_with_grace(
     """Keep a table of ``nof``, the events counted per window and key, and ``n_too_late``.
 
     Each log partition has a clock of its own: the highest event time up to an offset. An event is
-    too late if that clock is ``grace`` or more past the end of its window.
+    too late if that clock is ``grace`` or more past the end of its window. An event that lands
+    after higher offsets were counted is judged by the clock they left, and also kept in ``late``.
     """
     groups = [*WINDOW, *keys]
     table = KeyedTable(job.folder / "counts", lambda rows: add_counts(rows, groups))
-    clock = RunningValue(job.folder / "clocks", MAXIMUM, ["partition_no"], ["log_offset"])
+    clock = RunningValue(
+        job.folder / "clocks", MAXIMUM, ["partition_no"], ["log_offset"], late=job.folder / "late"
+    )
     too_late = f"coalesce(_stream_ms >= try_add(win_end, {millis(grace)}), false)"
     tallies = {"nof": f"count_if(NOT {too_late})", "n_too_late": f"count_if({too_late})"}
 

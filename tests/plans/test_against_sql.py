@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, compared with DuckDB on the test tables."""
 
+import re
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -9,7 +10,7 @@ from millrace.plans.fleet.expected_sql import LEGACY_POSITIONS_WITHOUT_PARTITION
 from millrace.plans.lake.expected_sql import TOP_UNSHIPPED_ORDERS
 from millrace.plans.wiki.expected_sql import EXACT_DISTINCT_EDITORS
 from tests.plans.expectations import EXPECTED_SQL, JOBS
-from tests.support import assert_same, bag, query, rows, tables
+from tests.support import assert_same, bag, executed_plans, query, rows, tables
 
 # The jobs that cut ranges or salt joins once their input is large.
 SKEW_AWARE = [
@@ -23,6 +24,7 @@ SKEW_AWARE = [
     "problematic_driving_with_driver",
     "recording_rebase_gaps",
     "sensor_month_buckets",
+    "shipment_arrival_end_to_end",
     "social_follow_match",
     "topic_time_slice",
 ]
@@ -34,10 +36,12 @@ def data():
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_job_matches_its_sql(spark, data, name):
+def test_job_matches_its_sql_without_python_per_row_or_pairing_all_rows(spark, data, name):
     expected = query(data, EXPECTED_SQL[name])
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, data), expected)
+    with executed_plans(spark) as plans:
+        assert_same(JOBS[name](spark, data), expected)
+    assert plans and not re.search("BatchEvalPython|Cartesian|NestedLoop", "".join(plans))
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)

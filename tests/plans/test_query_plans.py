@@ -29,7 +29,7 @@ def test_no_python_and_no_pairing_of_all_rows(spark, name):
     ("name", "pushed", "unread"),
     [
         ("vehicle_history_lookup", "EqualTo(vehicle_id,60)", None),
-        ("hourly_counts_local_report", "GreaterThan(record_ts,", "latitude"),
+        ("hourly_counts_local_report", "GreaterThan(win_start,", "vehicle_tracking"),
         ("hourly_count_changelog", "Not(EqualTo(event_type,Normal))", "vehicle_id"),
         ("topic_balance_sum", "EqualTo(topic,accounts)", "headers"),
         ("recording_rebase_gaps", "StringStartsWith(file_path,recordings/gaps_)", "modified_at"),

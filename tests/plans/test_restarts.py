@@ -1,6 +1,7 @@
 """Stored results do not depend on batch boundaries, stops or repeated batches."""
 
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,6 +42,9 @@ GROWING_TABLES = {
     "flight_route_counts": ["landed_files"],
     "topic_compact": ["topic_records"],
     "topic_partition_archive": ["topic_records"],
+    "person_table_history": ["person_loads"],
+    "planes_by_year": ["landed_files"],
+    "wiki_changes_end_to_end": ["wiki_captures"],
 }
 
 TWO_TABLES_PER_BATCH = [
@@ -99,8 +103,43 @@ def test_job_resumes_after_a_crash_between_two_of_its_tables(spark, tmp_path, mo
         if published:
             raise OSError("stopped")
         published.append(publish(draft, target))
+        return published[0]
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Draft, "publish_as", publish_only_once)
         run()
     assert_as_in_one_batch(spark, name, run())
+
+
+@pytest.mark.parametrize("name", ["arrival_alerts", "hourly_counts_with_grace", "stream_preview"])
+@pytest.mark.parametrize("order", ["record_ts", "partition_no", [("record_ts", "descending")]])
+def test_a_backlog_gives_the_same_result_however_it_is_filed(spark, tmp_path, name, order):
+    source, data = Path(tables("sf0.01")), tmp_path / "data"
+    land(data, "shipment_changes", pq.read_table(source / "shipment_changes.parquet"), 0)
+    tracking = pq.read_table(source / "vehicle_tracking.parquet").sort_by(order)
+    size = len(tracking) // 4 + 1
+    for part in range(4):
+        land(data, "vehicle_tracking", tracking.slice(part * size, size), part)
+    result = JOBS[name](spark, str(data), Workspace(str(tmp_path), max_files_per_batch=1))
+    assert_same(result, query(source, EXPECTED_SQL[name]))
+
+
+@pytest.mark.parametrize(
+    "name", ["fleet_topic_chain", "shipment_arrival_end_to_end", "window_tables_pull"]
+)
+def test_an_ordered_job_resumes_as_time_goes_on(spark, tmp_path, name):
+    source, data = tables("sf0.001"), tmp_path / "data"
+    arrivals = {
+        "vehicle_tracking": "record_ts",
+        "shipment_changes": "coalesce(max(update_ts) OVER (ORDER BY log_pos), '2000-01-01')",
+        "device_messages": "received_at",
+        "landed_files": "modified_at",
+    }
+    for part, (start, end) in enumerate(pairwise(["-infinity", "2024-10-27", "2024-10-29", "infinity"])):
+        for table, time in arrivals.items():
+            timed = f"SELECT * EXCLUDE (t) FROM (SELECT *, {time} AS t FROM {table})"
+            land(data, table, query(source, f"{timed} WHERE t >= '{start}' AND t < '{end}'"), part)
+        if part == 2:
+            forget_last_commits(tmp_path / "work")
+        result = JOBS[name](spark, str(data), Workspace(str(tmp_path / "work")))
+    assert_as_in_one_batch(spark, name, result)

@@ -5,13 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from millrace import Workspace
+from millrace import Job, Workspace
 from millrace.__main__ import main
 from millrace.plans.fleet import expected_sql as fleet_sql
+from millrace.plans.fleet.model import TRACKING_FIELDS
+from millrace.plans.fleet.tracking import STATE_FIELDS
 from millrace.plans.lake.flights import load_flight_folder
-from millrace.sources.files import AVRO
+from millrace.sinks.topics import TopicFolder, to_kafka_records
+from millrace.sources.files import AVRO, table_name
+from millrace.storage import Location
 from tests.plans.expectations import JOBS
-from tests.support import frame, query, rows, tables
+from tests.support import assert_same, frame, query, rows, tables, write_table
 
 
 @pytest.fixture(scope="module")
@@ -42,12 +46,19 @@ def test_the_vehicle_job_accounts_for_every_record(spark, data, run):
     rejected = refined.where("topic IS NULL AND rejection.reason IS NOT NULL")
     assert refined.count() == n_input == count(data, accepted) + rejected.count()
     assert set(rows(rejected, "feed")) == {("Tracking_SysA",), ("Tracking_SysB",)}
-    assert spark.read.format(AVRO).load(f"{folder}/archive").count() == count(data, accepted)
-    unsafe = spark.read.parquet(f"{folder}/unsafe_events")
-    assert unsafe.count() == count(data, f"{accepted} WHERE event_type != 'Normal'")
-    assert not unsafe.where("msg_value.last_name IS NOT NULL").isEmpty()
-    vehicles = f"SELECT DISTINCT vehicle_id {accepted} WHERE vehicle_id IS NOT NULL"
-    assert spark.read.parquet(f"{folder}/vehicle_states").count() == count(data, vehicles)
+    archive = spark.read.format(AVRO).load(f"{folder}/archive")
+    assert_same(archive.select(*TRACKING_FIELDS), query(data, accepted))
+    unsafe = spark.read.parquet(f"{folder}/unsafe_events").select("msg_value.*")
+    named = f"""SELECT {", ".join(unsafe.columns)} {accepted}
+        LEFT JOIN ({fleet_sql.DRIVER_CURRENT_TABLE}) USING (driver_id) WHERE event_type != 'Normal'"""
+    assert_same(unsafe, query(data, named))
+
+    states, known = {}, archive.where("vehicle_id IS NOT NULL")
+    for row in rows(known, "vehicle_id", "arrived_at", "origin", "position", *STATE_FIELDS):
+        pairs = zip(row[4:], states.get(row[0], row[4:]))
+        states[row[0]] = [old if new is None else new for new, old in pairs]
+    stored = rows(spark.read.parquet(f"{folder}/vehicle_states"), "vehicle_id", *STATE_FIELDS)
+    assert stored == [(vehicle, *state) for vehicle, state in states.items()]
 
 
 def test_the_hourly_archive_bounds_its_files_and_loses_nothing(spark, data, run):
@@ -64,7 +75,8 @@ def test_the_hourly_archive_bounds_its_files_and_loses_nothing(spark, data, run)
 def test_the_partition_archive_has_small_files_in_offset_order(run):
     result, folder = run("topic_partition_archive", records_per_file=4)
     for name, n_records in rows(result, "folder", "n_records"):
-        files = [file.read_text().splitlines() for file in sorted((folder / name).iterdir())]
+        paths = sorted((folder / name).rglob("*.json"))
+        files = [path.read_text().splitlines() for path in paths]
         offsets = [json.loads(line)["log_offset"] for lines in files for line in lines]
         assert max(map(len, files)) <= 4
         assert offsets == sorted(set(offsets)) and len(offsets) == n_records
@@ -106,6 +118,26 @@ def test_unusable_records_are_set_aside(spark, run, name, output, kept):
     assert not spark.read.parquet(f"{folder}/{output}").where(f"{kept} IS NOT NULL").isEmpty()
 
 
+@pytest.mark.parametrize(("name", "options"), [("cdc_route_topics", {}), ("outbox_route", {"template": "{}"})])
+def test_every_topic_keeps_its_name(spark, tmp_path, run, name, options):
+    names = ["007", "KundeGeändert", "__HIVE_DEFAULT_PARTITION__", "rejected", "t" * 249]
+    write_table(tmp_path / "in", "cdc_events", [{"topic": topic} for topic in names])
+    events = [{"event_id": topic, "event_type": topic} for topic in ["", *names]]
+    write_table(tmp_path / "in", "outbox_events", events)
+    _, folder = run(name, str(tmp_path / "in"), **options)
+    topics = TopicFolder.open(spark, f"{folder}/topics")
+    with Job(spark, {}, None, "relay") as job:
+        relayed = job.publish(to_kafka_records(topics.follow()))
+    assert rows(topics.published(), "topic") == rows(relayed.read(), "topic") == list(zip(names))
+
+
+def test_the_catalog_shows_the_columns_of_the_planes(spark, run):
+    _, folder = run("planes_by_year")
+    name = table_name("planes", Location(spark, f"{folder}/planes"))
+    assert spark.catalog.getTable(name).tableType == "EXTERNAL"
+    assert spark.table(name).columns[::4] == ["tailnum", "model", "year"]
+
+
 def test_merging_the_same_airports_again_changes_none(spark, run):
     first, _ = run("airports_merge", tables("sf0.01"))
     second, folder = run("airports_merge", tables("sf0.01"))

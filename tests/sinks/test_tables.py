@@ -1,4 +1,5 @@
 import shutil
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -51,6 +52,30 @@ def test_a_unique_table_skips_keys_of_any_earlier_batch(spark, folder):
     assert rows(AppendTable(folder).read()) == [("a", 1), ("b", 2), ("c", 4)]
 
 
+def test_a_dated_unique_table_reads_only_the_keys_of_a_batchs_days(spark, folder, tmp_path):
+    def events(*days):
+        values = [(f"event {day}", day and datetime(2024, 10, day)) for day in days]
+        return frame(spark, "key string, at timestamp", values)
+
+    table = UniqueTable(folder, ["key"], dated_by="at")
+    table.append(events(1, 2, None), 0)
+    table.append(events(3), 1)
+    # Damaged on purpose: reading the keys of that day would fail.
+    [unneeded] = tmp_path.glob("_keys/*/day=19997/*.parquet")
+    unneeded.write_bytes(b"not Parquet")
+    assert rows(table.append(events(2, 3, 4, None), 2), "key") == [("event 4",)]
+
+
+def test_a_run_purges_what_it_has_superseded_and_nothing_else(spark, folder, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FAN_IN", 2)
+    monkeypatch.setattr(KeyedTable, "READER_GRACE", timedelta(0))
+    first_run, second_run = (KeyedTable(folder, lambda p: add_counts(p, ["key"])) for _ in range(2))
+    for batch_id, table in enumerate([first_run, second_run, second_run, second_run]):
+        table.upsert(counts(spark, a=1), batch_id)
+    assert second_run.superseded_folders() == [f"{folder}/batches=00000000_00000000"]
+    assert rows(second_run.read()) == [("a", 4)] and rows(second_run.before(3)) == [("a", 3)]
+
+
 def test_merged_batches_count_once_and_keep_reads_short(spark, folder, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FAN_IN", 2)
 

@@ -5,7 +5,7 @@ import pytest
 
 from millrace.operators.projection import extend
 from millrace.sinks.topics import kafka_writer, to_kafka_records
-from millrace.sources import files
+from millrace.sources import captures, files
 from millrace.sources.database import JdbcTable, Poller
 from millrace.sources.kafka import read_kafka
 from millrace.sources.tables import SCHEMAS
@@ -28,8 +28,9 @@ def test_lines_come_only_from_matching_files(spark, tmp_path):
 
 def test_event_frames_join_their_data_lines(spark, tmp_path):
     capture = ':ok\n\nevent: ping\ndata:\n\nid: 7\ndata: {"a":\ndata:  1}\n\n'
-    (tmp_path / "capture.txt").write_text(capture)
-    assert rows(files.read_event_frames(spark, str(tmp_path)).drop("received_at")) == [
+    (tmp_path / "capture.txt").write_text(capture, newline="\r\n")
+    frames = captures.cut_frames(captures.read_captures(spark, str(tmp_path)))
+    assert rows(frames, "event_id", "event_name", "event_data") == [
         (None, "ping", ""),
         ("7", "message", '{"a":\n 1}'),
     ]

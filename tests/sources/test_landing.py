@@ -4,8 +4,11 @@ import random
 
 import pytest
 
+from millrace.session import temporary_settings
 from millrace.sources import landing
-from tests.support import frame, rows
+from millrace.sources.captures import carry_event_ids, cut_frames
+from millrace.sources.tables import SCHEMAS
+from tests.support import client_frames, frame, rows
 
 COLUMNS = ["a", "b", "c"]
 
@@ -15,6 +18,15 @@ def files(spark, contents):
     return frame(spark, "file_path string, file_bytes binary", values).repartition(2)
 
 
+@pytest.fixture(params=["whole", "in blocks"])
+def cutting(request, spark, monkeypatch):
+    """Read files whole, and then as if each were too large for one task."""
+    monkeypatch.setattr(landing, "RECORDS_PER_BLOCK", 2)
+    size = "128m" if request.param == "whole" else "4"
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+        yield
+
+
 @pytest.mark.parametrize(
     ("glob", "expected"),
     [("in/*.png", ["in/é x.png"]), ("in/**.png", ["in/deep/y.png", "in/é x.png"])],
@@ -25,13 +37,13 @@ def test_globs(spark, glob, expected):
     assert [path for (path,) in rows(chosen, "file_path")] == expected
 
 
-def test_lines_are_numbered_with_and_rows_without_the_empty_ones(spark):
+def test_lines_are_numbered_with_and_rows_without_the_empty_ones(spark, cutting):
     landed = files(spark, {"f": "head\r\n\r\n \nlast", "empty": ""})
     assert rows(landing.file_lines(landed)) == [("f", 1, "head"), ("f", 3, " "), ("f", 4, "last")]
     assert rows(landing.data_lines(landed)) == [("f", 1, " "), ("f", 2, "last")]
 
 
-def test_quoted_csv_reads_back_what_a_csv_writer_wrote(spark):
+def test_quoted_csv_reads_back_what_a_csv_writer_wrote(spark, cutting):
     chance = random.Random(8)
     pieces = ["x", "é", " ", ",", '"', "\n", "\r\n", "\\"]
     contents, expected = {}, []
@@ -50,12 +62,12 @@ def test_quoted_csv_reads_back_what_a_csv_writer_wrote(spark):
             expected.append((f"{number:02}", row_no, *(cell or None for cell in cells)))
         whole = text.getvalue()
         contents[f"{number:02}"] = whole.rstrip("\r\n") if number % 2 else whole
-    landed = files(spark, contents)
-    assert landing.check_csv(landed, COLUMNS).where("rejection IS NOT NULL").isEmpty()
-    assert rows(landing.csv_rows(landed, COLUMNS)) == expected
+    records = landing.csv_records(files(spark, contents))
+    assert landing.csv_faults(records, COLUMNS).isEmpty()
+    assert rows(landing.csv_rows(records, COLUMNS)) == expected
 
 
-def test_each_fault_fails_the_whole_file(spark):
+def test_each_fault_fails_the_whole_file(spark, cutting):
     # Files made up for the test, most of them damaged on purpose.
     cases = {
         "": None,
@@ -68,18 +80,49 @@ def test_each_fault_fails_the_whole_file(spark):
         'a,b,c\n1,2,"open\n1,2,3\n': "open_quote",
         'a,b,c\n1,2,"open""': "open_quote",
     }
-    checked = landing.check_csv(files(spark, {text: text for text in cases}), COLUMNS)
-    assert dict(rows(checked, "file_path", "rejection.reason")) == cases
+    records = landing.csv_records(files(spark, {text: text for text in cases}))
+    faults = dict(rows(landing.csv_faults(records, COLUMNS), "file_path", "rejection.reason"))
+    assert dict.fromkeys(cases) | faults == cases
 
 
 def test_large_files_and_fields_are_read_whole(spark):
     note = 'line ""quoted""\n' * 30_000
     landed = files(spark, {"f": "a,b,c\n" + "1,2,3\n" * 30_000 + f'1,2,"{note}"'})
-    assert rows(landing.check_csv(landed, COLUMNS), "rejection") == [(None,)]
-    read = landing.csv_rows(landed, COLUMNS)
+    assert landing.csv_faults(landing.csv_records(landed), COLUMNS).isEmpty()
+    read = landing.csv_rows(landing.csv_records(landed), COLUMNS)
     assert rows(read, "count(*)", "max(length(c))") == [(30_001, len(note.replace('""', '"')))]
 
 
+def test_a_file_with_a_third_of_all_lines_is_split_by_several_tasks(spark):
+    sizes = {"large": 60_000} | {f"small{n}": 2000 for n in range(60)}
+    texts = {name: "\n".join(map(str, range(1, size + 1))) for name, size in sizes.items()}
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with temporary_settings(spark, small_tasks):
+        lines = landing.file_lines(files(spark, texts))
+        found = rows(lines, "file_path", "spark_partition_id()", "line_no = line")
+    assert len(found) == 180_000 and all(numbered for _, _, numbered in found)
+    assert len({task for name, task, _ in found if name == "large"}) > 2
+
+
+def test_captures_give_the_frames_that_a_client_would_see(spark, cutting):
+    # Captures made up for the test, most of them damaged on purpose.
+    chance = random.Random(3)
+    lines = ["", "", "data", "data:", "data: a", "data:  é\u2028b", "Data: x", "datax", ":c", " "]
+    lines += ["event: ping", "event", "id: 7", "id:8", "id", "id: a\0", "\ufeffdata: m", "retry: 1"]
+    ends = [b"\n", b"\n", b"\r\n", b"\r", b"\xc3\n"]
+    captures = [
+        b"".join(line.encode() + chance.choice(ends) for line in chance.choices(lines, k=n % 40))
+        for n in range(400)
+    ]
+    values = [(n, None, data[: len(data) - n % 3]) for n, data in enumerate(captures)]
+    frames = carry_event_ids(cut_frames(frame(spark, SCHEMAS["wiki_captures"], values)))
+    expected = [(n, *found) for n, _, data in values for found in client_frames(data)]
+    assert rows(frames.drop("closed_at")) == expected
+
+
 def test_a_real_folder_reads_like_the_landing_table(spark, tmp_path):
     picture = tmp_path / "in box" / "images" / "dock é.png"
     picture.parent.mkdir(parents=True)

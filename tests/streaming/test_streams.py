@@ -1,7 +1,7 @@
 import threading
 import time
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +12,7 @@ from millrace.functions.times import millis
 from millrace.operators.joins import enrich, lookup_table
 from millrace.plans.fleet.counts import COUNT_KEY, HOUR, hourly_counts_with_grace
 from millrace.plans.fleet.dashboard import arrival_alerts, driver_violation_tiles
+from millrace.plans.fleet.driver_sync import DRIVER_FORMAT, sync_drivers
 from millrace.plans.fleet.drivers import driver_as_of_stream
 from millrace.plans.fleet.end_to_end import fleet_safety_end_to_end
 from millrace.plans.fleet.geofences import geofence_fixed_zone
@@ -20,10 +21,12 @@ from millrace.plans.fleet.tracking import stream_preview
 from millrace.plans.lake.airports import airports_merge
 from millrace.plans.topics.logs import live_push_subscription
 from millrace.session import temporary_settings
+from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import TopicFolder
+from millrace.streaming.joins import VersionHistory
 from millrace.streaming.live import to_memory
 from millrace.streaming.windows import counts_with_watermark, materialize
-from tests.support import rows, tables, write_table
+from tests.support import frame, rows, tables, write_table
 
 START = datetime(2024, 10, 25)
 SQUARE = "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"
@@ -56,13 +59,14 @@ def wait_until(condition):
 
 
 @contextmanager
-def running(spark, job, *arguments, **parameters):
-    """Run an endless job in the background, and stop it once it is idle."""
+def running(spark, job, *arguments, idle=True, **parameters):
+    """Run an endless job in the background, and stop it, by default once it is ``idle``."""
     thread = threading.Thread(target=job, args=(spark, *arguments), kwargs=parameters)
     thread.start()
     try:
         yield
-        wait_until(lambda: not any(q.status["isDataAvailable"] for q in spark.streams.active))
+        if idle:
+            wait_until(lambda: not any(q.status["isDataAvailable"] for q in spark.streams.active))
     finally:
         for query in spark.streams.active:
             query.stop()
@@ -82,6 +86,58 @@ def test_events_see_the_driver_of_their_moment_and_are_never_revised(spark, data
     assert seen == [(1, None), (2, "Y"), (3, "Y"), (5, "N"), (7, None)]
 
 
+def test_events_wait_for_a_lagging_changelog_and_later_changes_are_recorded(spark, data, workspace):
+    batches = [([1, 12, 20], {0: "A"}), ([40], {5: "B", 11: "C"})]
+    for part, (events, changes) in enumerate(batches):
+        write_table(data, "vehicle_tracking", [unsafe(n, driver_id=1) for n in events], part)
+        versions = [record(n, driver_id=1, driver_row={"available": v}) for n, v in changes.items()]
+        write_table(data, "driver_changes", versions, part)
+        result = driver_as_of_stream(spark, str(data), workspace, lag=timedelta(minutes=10))
+    assert rows(result, "log_offset", "available") == [(1, "A"), (12, "C"), (20, "C")]
+    late = spark.read.parquet(f"{workspace.path}/driver_as_of_stream/late")
+    assert rows(late, "log_offset") == [(5,)]
+
+
+def test_a_batch_reads_old_versions_only_for_old_events(spark, folder, tmp_path):
+    history = VersionHistory(folder, ["key"], "day", ["day"])
+
+    def seen(batch_id, event_days, change_days):
+        events, changes = (
+            frame(spark, "key int, record_ts timestamp, day int", [(1, datetime(2024, 10, d), d) for d in days])
+            for days in (event_days, change_days)
+        )
+        return [day for *_, day in rows(history.enrich(events.drop("day"), changes, batch_id))]
+
+    assert seen(0, [1], [2, 4, 8]) == [None]
+    assert seen(1, [3, 5, 7, 11], [6, 10]) == [2, 4, 6, 10]
+    # Damaged on purpose: reading the version that was replaced on that day would fail.
+    [unneeded] = tmp_path.glob("replaced/*/replaced_on=2024-10-04/*.parquet")
+    unneeded.write_bytes(b"not Parquet")
+    assert seen(2, [7, 9, 12], []) == [6, 8, 10] and seen(3, [], []) == []
+
+
+def test_a_live_sync_brings_new_drivers_to_later_events(spark, data, tmp_path):
+    drivers, polls = [], []
+
+    def source(time):
+        polls.append(len(drivers))
+        return frame(spark, DRIVER_FORMAT.columns, drivers)
+
+    def land_event(part):
+        event = unsafe(part, driver_id=1, record_ts=datetime.now(UTC))
+        write_table(data, "vehicle_tracking", [event], part)
+        polled = len(polls)
+        wait_until(lambda: len(polls) > polled + 2)
+
+    write_table(data, "vehicle_tracking", [unsafe(0, driver_id=1)])
+    with running(spark, sync_drivers, source, str(data), Workspace(str(tmp_path), "1 second"), idle=False):
+        drivers.append((1, "Ann", None, None, None, START))
+        wait_until(lambda: 1 in polls)
+        land_event(1)
+    enriched = spark.read.parquet(f"{tmp_path}/driver_sync/topics")
+    assert rows(enriched, "log_offset", "msg_value.first_name") == [(0, None), (1, "Ann")]
+
+
 def test_a_partition_clock_carries_over_batches_and_closes_windows_exactly(spark, data, workspace):
     closing = millis(START + timedelta(hours=25))
     batches = [
@@ -91,7 +147,7 @@ def test_a_partition_clock_carries_over_batches_and_closes_windows_exactly(spark
     ]
     for part, batch in enumerate(batches):
         write_table(data, "vehicle_tracking", batch, part)
-    counts = hourly_counts_with_grace(spark, str(data), workspace)
+        counts = hourly_counts_with_grace(spark, str(data), workspace)
     assert rows(counts.where(f"win_start = {millis(START)}"), "nof", "n_too_late") == [(2, 1)]
 
 
@@ -109,12 +165,14 @@ def test_a_watermark_drops_events_after_the_grace(spark, data, workspace):
 def test_only_entries_alert_even_across_batches(spark, data, workspace):
     shipment = {"log_pos": 1, "op": "c", "shipment_id": 1, "vehicle_id": 5, "target_wkt": SQUARE}
     write_table(data, "shipment_changes", [shipment])
-    for part, path in enumerate([{1: 1.0, 2: 9.0}, {3: None, 4: 2.0}, {5: 1.0, 6: 9.0, 7: 1.0}]):
+    paths = [{1: 1.0, 2: 9.0}, {3: None, 4: 2.0}, {0: 9.0, 5: 1.0, 6: 9.0, 7: 1.0}]
+    for part, path in enumerate(paths):
         positions = [record(n, vehicle_id=5, latitude=1.0, longitude=x) for n, x in path.items()]
         write_table(data, "vehicle_tracking", positions, part)
-    alerts = arrival_alerts(spark, str(data), workspace)
+        alerts = arrival_alerts(spark, str(data), workspace)
     message = "Vehicle 5 is near its destination"
     assert rows(alerts, "log_offset", "message") == [(4, message), (7, message)]
+    assert rows(spark.read.parquet(f"{workspace.path}/arrival_alerts/late"), "log_offset") == [(0,)]
 
 
 def test_zone_status_takes_late_offsets_and_single_positions(spark, data, workspace):
@@ -167,7 +225,7 @@ def test_a_live_subscription_pushes_only_what_arrives_after_it(spark, data, tmp_
     assert received == [[], [("a", 2, 1), ("b", 2, 1)], [("a", 3, 2)]]
 
 
-def test_the_vehicle_job_keeps_counting_while_it_runs(spark, data, tmp_path):
+def test_the_vehicle_job_keeps_counting_and_learns_new_drivers_while_it_runs(spark, data, tmp_path):
     def land_log(part):
         line = f"B,{part},1,2,3,Overspeed,1:2,4".encode()
         file = {"file_path": f"logs/{part}.dat", "modified_at": START, "file_bytes": line}
@@ -177,15 +235,23 @@ def test_the_vehicle_job_keeps_counting_while_it_runs(spark, data, tmp_path):
         reading = Workspace(endless.path, read_only=True)
         return rows(fleet_safety_end_to_end(spark, str(data), reading), "nof")
 
+    def named():
+        unsafe_events = AppendTable(endless.folder(spark, "fleet_safety_end_to_end/unsafe_events"))
+        columns = "msg_value.event_ms", "msg_value.first_name"
+        return unsafe_events.has(0) and rows(unsafe_events.read(), *columns)
+
     write_table(data, "device_messages", [])
     write_table(data, "driver_changes", [])
     land_log(0)
     endless = Workspace(str(tmp_path / "work"), every="200 milliseconds")
     with running(spark, fleet_safety_end_to_end, str(data), endless):
         wait_until(lambda: len(spark.streams.active) == 5)
-        wait_until(lambda: counted() == [(1,)])
+        wait_until(lambda: counted() == [(1,)] and named() == [(0, None)])
+        hired = record(0, driver_id=2, driver_row={"first_name": "Ann"})
+        write_table(data, "driver_changes", [hired], part=1)
         land_log(1)
         wait_until(lambda: counted() == [(2,)])
+        wait_until(lambda: named() == [(0, None), (1, "Ann")])
 
 
 def test_a_reading_run_cannot_write(spark, tmp_path):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -138,3 +140,37 @@ def forget_last_commits(workspace: Path) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that ends up with the plans of all that ran in the block, streams included."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier, plans = executions(), []
+    last_id = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    newest_first = executions()
+    while newest_first.hasNext() and (ran := newest_first.next()).executionId() > last_id:
+        plans.append(ran.physicalPlanDescription())
+
+
+def client_frames(capture: bytes) -> list[tuple]:
+    """Number, id, name and data of each server-sent event, read line by line as a client does."""
+    frames, last_id, name, data = [], None, "", []
+    for line in re.split("\r\n|\r|\n", capture.decode(errors="replace").removeprefix("\ufeff"))[:-1]:
+        field, _, value = line.partition(":")
+        value = value.removeprefix(" ")
+        if not line:
+            frames += [(len(frames) + 1, last_id, name or "message", "\n".join(data))] if data else []
+            name, data = "", []
+        elif field == "data":
+            data.append(value)
+        elif field == "event":
+            name = value
+        elif field == "id" and "\0" not in value:
+            last_id = value
+    return frames
