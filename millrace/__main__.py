@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from millrace.plans.catalog import all_jobs
@@ -67,10 +67,10 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, obje
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:32} {job.__doc__.splitlines()[0]}")

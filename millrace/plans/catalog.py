@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,18 @@ def _is_job(function: Callable) -> bool:
     )
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's own public functions from ``(spark, data)`` to a DataFrame."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``millrace.plans`` from ``(spark, data)`` to a DataFrame."""
+    """The jobs of all modules in ``millrace.plans``."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                jobs[name] = member
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs

@@ -323,7 +323,7 @@ def _located(fence_key: str, order: str) -> str:
               OR count(*) FILTER (
                   (y1 > y) != (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1,
               'INSIDE', 'OUTSIDE') AS status
-    FROM positions JOIN edges USING (vehicle_id) GROUP BY ALL
+    FROM positions JOIN edges USING ({fence_key}) GROUP BY ALL
 ), stepped AS (
     SELECT *, lag(status) OVER (PARTITION BY vehicle_id ORDER BY {order}) AS was,
            if(was != status, if(status = 'INSIDE', 'ENTERING', 'LEAVING'), status) AS transition,
