@@ -171,8 +171,10 @@ def near_duplicate_groups(
     sketches = store(sketch_documents(spread(texts), width, sketch).drop("text"), "sketches")
 
     worded = sketches.where("n_shingles > 0")
-    firsts = store(worded.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
-    distinct = worded.join(broadcast_if_few(firsts.selectExpr("first AS id")), "id", "semi")
+    by_set = worded.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    firsts = broadcast_if_few(store(by_set.where("first < last").drop("last"), "copies"))
+    distinct = worded.join(firsts, "digest", "left").where("first IS NULL OR first = id")
+    distinct = store(distinct.select("id", "sketch"), "distinct")
 
     bands, band_width = sketch.bands(threshold, miss_rate)
     band_bytes = band_width * _REGISTER_BYTES
