@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import from_lists, to_lists
+from millrace.llm.arrays import from_lists, offsets, to_lists
 from millrace.llm.frames import annotate, slices, text_of
 from millrace.llm.learning import sample_texts
 from millrace.llm.sparse import SparseRows, inverse_document_frequencies
@@ -23,15 +23,15 @@ _TERMS = 1 << _TERM_BITS
 _LONGEST_NGRAM = 3
 # 2^32 divided by the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint32(0x9E3779B1)
+# Very long texts are counted so many characters at a time.
+_STRETCH = 2 << 20
 _CLUSTER_PASSES = 6
+# Bounds the model, which every task gets, at 256 KB per centroid.
+_MAX_CENTROIDS = 1024
 
 
-def count_ngrams(texts: pa.Array) -> SparseRows:
-    """Hashed counts of each text's 1- to 3-grams of lower-case letters and word breaks."""
-    padded = [f" {text.decode()} " for text in letters_only(texts)]
-    joined = " ".join([*padded, " " * (_LONGEST_NGRAM - 1)])
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(text) + 1 for text in padded])
+def _count_stretch(codes: np.ndarray, rows: np.ndarray, height: int) -> SparseRows:
+    """The n-grams that start in a stretch of code points, each of which belongs to one of ``rows``."""
     letter = codes != ord(" ")
     size = len(rows)
     # Single letters, pairs that end in a letter and triples around one: none spans two words.
@@ -42,10 +42,23 @@ def count_ngrams(texts: pa.Array) -> SparseRows:
         state += codes[step : size + step]
         state *= _SPREAD
         np.multiply(state >> np.uint32(32 - _TERM_BITS), wanted[step], out=terms[step])
-    # All unwanted places were given the term 0, which is thus the first term of every row.
-    tallied = SparseRows.tally(rows, terms, (len(texts), _TERMS))
+    tallied = SparseRows.tally(rows, terms, (height, _TERMS))
+    # All unwanted places were given the term 0.
     real = tallied.terms != 0
-    return SparseRows(tallied.terms[real], tallied.weights[real], tallied.counts - 1)
+    counts = np.diff(np.searchsorted(np.flatnonzero(real), offsets(tallied.counts)))
+    return SparseRows(tallied.terms[real], tallied.weights[real], counts)
+
+
+def count_ngrams(texts: pa.Array) -> SparseRows:
+    """Hashed counts of each text's 1- to 3-grams of lower-case letters and word breaks."""
+    padded = [f" {text.decode()}  " for text in letters_only(texts)]
+    codes = np.frombuffer("".join([*padded, " " * _LONGEST_NGRAM]).encode("utf-32-le"), np.uint32)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(text) for text in padded])
+    parts = [
+        _count_stretch(codes[at:][: _STRETCH + _LONGEST_NGRAM], rows[at:][:_STRETCH], len(texts))
+        for at in range(0, len(rows), _STRETCH)
+    ]
+    return parts[0] if len(parts) == 1 else SparseRows.add(parts, _TERMS)
 
 
 def _cluster(vectors: SparseRows, clusters: int) -> np.ndarray:
@@ -93,8 +106,10 @@ class LanguageIdentifier:
         The IDF and the rejection floors come from all of them. Each language is clustered in a
         task of its own, on at most ``max_examples`` whole texts of ``max_example_bytes`` in all.
         A text is rejected if its cosine falls short of the mean for its size by more than the
-        share ``tolerance``. The model takes 256 KB per centroid.
+        share ``tolerance``.
         """
+        if docs.select("lang").distinct().count() * centroids_per_language > _MAX_CENTROIDS:
+            raise ValueError(f"more than {_MAX_CENTROIDS} centroids; take fewer per language")
         known = docs.select("lang", text_of("text").alias("text")).where(
             F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
         )

@@ -2,11 +2,14 @@
 
 Texts are normalised here, through the model's compiled character map, and every normalised byte
 remembers its origin. The sentencepiece library, with its own normaliser switched off, then only
-segments, and each piece's place in the normalised text is projected back to the source.
+segments, and each piece's place in the normalised text is projected back to the source. A
+model's user-defined symbols are not exempt from its character map here.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,6 +34,10 @@ _NO_NORMALISER = bytes.fromhex("1a08 1200 1800 2000 2800")
 _SPACE_MARK = "▁".encode()
 _FIXED_WIDTHS = {1: 8, 5: 4}
 
+# The library needs some sixty bytes per character, so long texts go to it in stretches that end
+# between a word and the space after it, unless a piece could span that place.
+_STRETCH = re.compile(r"(?s).{32768,}?(?<!▁)(?=▁)|.+")
+
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
     value = shift = 0
@@ -150,8 +157,9 @@ class AlignedEncoder:
         self._normalise = Normaliser(model)
         self._segmenter = segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISER)
         ids = list(range(len(segmenter)))
-        written = [len(piece.encode()) for piece in segmenter.id_to_piece(ids)]
-        self._widths = np.where(segmenter.is_byte(ids), 1, written)
+        pieces = segmenter.id_to_piece(ids)
+        self._widths = np.where(segmenter.is_byte(ids), 1, [len(p.encode()) for p in pieces])
+        self._spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
         self._begin, self._end = (
             np.array([marker] if add_markers and marker >= 0 else [], np.int32)
             for marker in (segmenter.bos_id(), segmenter.eos_id())
@@ -160,11 +168,12 @@ class AlignedEncoder:
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids, and where each starts and ends."""
         text, origins = self._normalise(source)
-        ids = np.array(self._segmenter.encode(text), np.int32)
+        stretches = [text.decode()] if self._spans_words else _STRETCH.findall(text.decode())
+        ids = np.fromiter(itertools.chain.from_iterable(map(self._segmenter.encode, stretches)), "i4")
         widths = self._widths[ids]
         if self._segmenter.unk_id() in ids:
-            pieces = self._segmenter.encode(text.decode(), out_type=str)
-            widths = [len(piece.encode()) for piece in pieces]
+            segmented = (self._segmenter.encode(stretch, out_type=str) for stretch in stretches)
+            widths = [len(piece.encode()) for pieces in segmented for piece in pieces]
         cuts = origins[offsets(widths)]
         before, after = np.zeros_like(self._begin), np.full_like(self._end, len(source))
         return (

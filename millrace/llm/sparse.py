@@ -34,6 +34,14 @@ class SparseRows:
         counts = np.diff(np.searchsorted(keys, np.arange(height + 1, dtype=kind) * kind(width)))
         return cls((keys % kind(width)).astype(np.int64), occurrences, counts)
 
+    @classmethod
+    def add(cls, parts: list[SparseRows], width: int) -> SparseRows:
+        """The sum of matrices of equal height, whose rows may list terms twice and in any order."""
+        cells = np.concatenate([owners(part.counts) * width + part.terms for part in parts])
+        cells, places = np.unique(cells, return_inverse=True)
+        weights = np.bincount(places, np.concatenate([part.weights for part in parts]))
+        return cls(cells % width, weights, np.bincount(cells // width, minlength=len(parts[0])))
+
     @classmethod
     def stack(cls, parts: list[SparseRows]) -> SparseRows:
         columns = zip(*((part.terms, part.weights, part.counts) for part in parts))

@@ -7,7 +7,7 @@ is significantly more common in toxic examples, and one for all other words toge
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +104,8 @@ class ExampleIndex:
 
     def vectors(self, counts: SparseRows) -> SparseRows:
         """Unit TF-IDF vectors, in which all terms but the cues are pooled as term 0."""
-        width = len(self._idf)
-        cells = owners(counts.counts) * width + counts.terms * self._is_cue[counts.terms]
-        cells, places = np.unique(cells, return_inverse=True)
-        sizes = np.bincount(cells // width, minlength=len(counts))
-        return SparseRows(cells % width, np.bincount(places, counts.weights), sizes).tf_idf(self._idf)
+        pooled = replace(counts, terms=counts.terms * self._is_cue[counts.terms])
+        return SparseRows.add([pooled], len(self._idf)).tf_idf(self._idf)
 
     def nearest(self, counts: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and cosines of each text's k nearest examples."""

@@ -99,6 +99,10 @@ def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     return others.select("*", F.posexplode(chunks).alias("chunk_no", "data")).drop("payload")
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _head(lines: Iterable[str]) -> bytes:
     return "".join(f"{line}\r\n" for line in [*lines, ""]).encode()
 
@@ -153,7 +157,7 @@ def write_archives(
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
-        system, inside = fs.FileSystem.from_uri(uri)
+        system, inside = _locate(uri)
         parts = (batch.slice(at, 16) for batch in batches for at in range(0, len(batch), 16))
         rows = (row for part in parts for row in part.to_pylist())
         for opening in rows:
@@ -218,7 +222,7 @@ def _read_payload(stream: BinaryIO, fields: dict[str, str], chunk_bytes: int) ->
 
 def _read_archive(path: str, chunk_bytes: int) -> Iterator[tuple]:
     names = "record-id", "type", "target-uri", "date", "refers-to", "payload-digest"
-    system, inside = fs.FileSystem.from_uri(path)
+    system, inside = _locate(path)
     with io.BufferedReader(system.open_input_stream(inside, compression=None), 1 << 16) as file:
         stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(_GZIP_MAGIC) else file
         for record_no in itertools.count():
@@ -261,7 +265,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
             yield list(zip(*held))
 
     paths = archives.select("path")
-    return map_partitions(paths.repartition(max(paths.count(), 1)), CHUNKS, read)
+    return map_partitions(paths.repartitionByRange(max(paths.count(), 1), "path"), CHUNKS, read)
 
 
 def summarise(chunks: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def test_languages_are_named_and_foreign_texts_rejected(spark):
     assert model.languages.count("aa") > 1 and set(model.languages) == {"aa", "bb"}
 
     langs = ["aa", "bb"] * 20
-    unseen = [*map(text, langs), prose(chance, 50) + prose(chance, 50_000, "bb")]
+    unseen = [*map(text, langs), prose(chance, 50) + prose(chance, 300_000, "bb")]
     found = rows(model.identify(documents(spark, unseen)), "doc_id", "lang_pred", "rejected")
     assert found == [(n, lang, False) for n, lang in enumerate([*langs, "bb"])]
 
