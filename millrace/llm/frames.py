@@ -55,11 +55,11 @@ def _to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
+def slices(values: pa.Array, size: int = _SLICE_SIZE) -> Iterator[pa.Array]:
     """A column of texts or lists in consecutive parts of bounded size."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_SIZE)
-    for start, length in zip(*runs(ends // _SLICE_SIZE)):
+    for start, length in zip(*runs(ends // size)):
         yield values.slice(start, length)
 
 

@@ -6,23 +6,26 @@ import itertools
 import math
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from millrace.llm.arrays import ranges, split, to_lists
 from millrace.llm.frames import map_partitions, slices, text_of, unused_name
-from millrace.llm.words import utf8
 from millrace.session import ship_with_tasks
 from millrace.storage import store
 
 _ID_BYTES = 4
-_MAX_REMEMBERED_BYTES = 96 << 20
-_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 2000
+# The more text is encoded together, the more often a word repeats in it.
+_TEXT_BYTES_AT_ONCE = 40 << 20
+_WORDS_PER_CALL = 500
+_SEPARATOR = " ~ "
 _LAST_RESORT = 1e18
 # A tokenizer that treats this like its words, one by one, ignores white space.
 _PROBE = " It's a  test,\tof 12 words\r\nand\x0b\x0cbreaks . \n"
@@ -37,31 +40,33 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID_BYTES).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in itertools.pairwise(cuts))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        by_word = np.concatenate([self._whole(word) for word in _PROBE.split()])
+        self._separator = self._whole(_SEPARATOR)
+        self._by_word = np.array_equal(self._whole(_PROBE), by_word) and len(self._separator) == 1
+
+    def _whole(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word: in one call, unless some word has the separator's id itself."""
+        listed = words.to_numpy(zero_copy_only=False)
+        ids = self._whole(_SEPARATOR.join([*listed, ""]))
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) == len(words):
+            return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        return pa.array(map(self._whole, listed), pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         if not self._by_word:
-            return [self._whole(text.decode()) for text in texts]
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = [text.split() for text in texts]
-        for new in itertools.batched(set().union(*words).difference(self._known), _WORDS_PER_CALL):
-            self._learn(new)
-        return [b"".join(map(self._known.__getitem__, of_text)) for of_text in words]
+            return (self._whole(text.as_py()).tobytes() for text in texts)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        starts = range(0, len(coded.dictionary) + 1, _WORDS_PER_CALL)
+        ids = pa.concat_arrays(self._each(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts)
+        values, firsts, counts = ids.values.to_numpy(), ids.offsets.to_numpy(), np.diff(ids.offsets)
+        of_texts = split(coded.indices.to_numpy(), words.value_lengths().to_numpy())
+        return (values[ranges(firsts[chosen], counts[chosen])].tobytes() for chosen in of_texts)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -80,9 +85,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         for batch in batches:
             encoder = encoder or _Encoder(definition)
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 pieces = []
-                for ids, doc_id in zip(encoder.encode(utf8(texts)), doc_ids):
+                for ids, doc_id in zip(encoder.encode(texts), doc_ids):
                     ids += end
                     starts = range(0, len(ids), step)
                     pieces += [(doc_id, at // step, ids[at : at + step]) for at in starts]
