@@ -29,7 +29,9 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
-    samples = [block for text in texts for block in _blocks(text)]
+    # Each line counts once, or boilerplate would be learned as a sign of one of the labels.
+    lines = dict.fromkeys(line for text in texts for line in text.split(b"\n"))
+    samples = _blocks(b"\n".join(lines))
     try:
         trained = zstandard.train_dictionary(size, samples, **_TRAINING)
     except zstandard.ZstdError:
