@@ -54,9 +54,10 @@ def to_batch(examples: Sequence[tuple[str, list[Span]]], length: int) -> tuple[n
 def best_scores(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The score of the best path that ends in each tag at each step (Viterbi)."""
     scores = emissions.copy()
-    moves = transitions[:, :, None]
+    moves = np.repeat(transitions[:, :, None], scores.shape[2], axis=2)
+    options = np.empty_like(moves)
     for step in range(1, len(scores)):
-        scores[step] += (scores[step - 1][:, None] + moves).max(axis=0)
+        scores[step] += np.add(scores[step - 1][:, None], moves, out=options).max(axis=0)
     return scores
 
 
@@ -131,27 +132,28 @@ class Tagger:
         length, count = symbols.shape
         hidden = self.readout.shape[2]
         table = self.own_embeddings + self.class_embeddings[:, _CLASS_OF]
-        inputs = np.ones((2, self.gates.shape[2], count), table.dtype)
-        state, cell = inputs[:, :hidden], np.zeros((2, hidden, count), table.dtype)
+        # The two directions lie side by side, so that each gate is one contiguous array.
+        inputs = np.ones((self.gates.shape[2], 2, count), table.dtype)
+        active = np.empty((4 * hidden, 2, count), table.dtype)
+        state, openings = inputs[:hidden], active[: 3 * hidden]
+        let_in, keep, let_out, candidate = np.split(active, 4)
+        cell, squashed = np.zeros((2, *state.shape), table.dtype)
         state[:] = 0
-        active = np.empty((2, 4 * hidden, count), table.dtype)
-        openings = active[:, : 3 * hidden]
-        let_in, keep, let_out, candidate = np.split(active, 4, axis=1)
         scores = np.tile(self.tag_bias, (length, 1, count))
         for step in range(length):
-            inputs[0, hidden:-1] = table.take(symbols[step], axis=1)
-            inputs[1, hidden:-1] = table.take(symbols[~step], axis=1)
+            table.take(symbols[[step, ~step]], axis=1, out=inputs[hidden:-1], mode="clip")
+            np.matmul(self.gates, inputs.swapaxes(0, 1), out=active.swapaxes(0, 1))
             # One tanh serves all four parts: (1 + tanh x) / 2 is the logistic function of 2x.
-            np.tanh(np.matmul(self.gates, inputs, out=active), out=active)
+            np.tanh(active, out=active)
             openings *= 0.5
             openings += 0.5
             earlier, cell = cell, keep * cell
-            cell += let_in * candidate
-            squashed = np.tanh(cell)
+            cell += np.multiply(let_in, candidate, out=squashed)
+            np.tanh(cell, out=squashed)
             if tape is not None:
-                tape.append((inputs.copy(), active.copy(), earlier, squashed))
+                tape.append([a.swapaxes(0, 1).copy() for a in (inputs, active, earlier, squashed)])
             np.multiply(let_out, squashed, out=state)
-            forwards, backwards = self.readout @ state
+            forwards, backwards = self.readout @ state.swapaxes(0, 1)
             scores[step] += forwards
             scores[~step] += backwards
         return scores
@@ -228,7 +230,8 @@ class Tagger:
             scores = self.emissions(symbols)
             # Relative to the outside tag, the path without spans scores exactly 0.
             scores -= scores[:, :1].copy()
-            np.copyto(scores[:, 1:], _IMPOSSIBLE, where=symbols[:, None] == _PADDING)
+            steps, columns = np.nonzero(symbols == _PADDING)
+            scores[steps, 1:, columns] = _IMPOSSIBLE
             best = best_scores(scores, self.transitions - self.transitions[0, 0])[-1].max(axis=0)
             for column in np.flatnonzero(best > 0):
                 yield *batch[column][:2], scores[_MARGIN:-_MARGIN, :, column].copy()
