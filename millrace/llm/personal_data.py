@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import annotate, map_partitions, text_of, unused_name
@@ -212,7 +212,7 @@ class PersonalDataFinder:
     ) -> PersonalDataFinder:
         """Train on ``labelled(text, spans)``, with spans of ``KINDS`` in code points.
 
-        Snippets are cut from all rows. By hash, ``max_snippets`` of them are drawn for each kind,
+        Snippets are cut from all rows. By hash, up to ``max_snippets`` are drawn for each kind,
         for plain text and for text with other numbers. Spans that are null, lie outside their text
         or have another kind are ignored. Without any span the tagger finds nothing.
         """
@@ -232,11 +232,13 @@ class PersonalDataFinder:
         fields = "before", "written", "after", "kind"
         rows = labelled.select(text_of("text").alias("text"), F.filter("spans", usable).alias("spans"))
         schema = "before string, written string, after string, kind int, stratum int"
-        rank = F.row_number().over(Window.partitionBy("stratum").orderBy(F.xxhash64(*fields)))
-        sample = map_partitions(rows, schema, cut).distinct().withColumn("rank", rank)
+        # Each slot keeps its snippet of lowest hash, so no stratum has to meet in one task.
+        slot = F.pmod(F.xxhash64(*fields), F.lit(max_snippets)).alias("slot")
+        lowest = F.min_by(F.struct(*fields), F.xxhash64(*fields))
+        sample = map_partitions(rows, schema, cut).groupBy("stratum", slot).agg(lowest)
         strata: dict[int, list[_Snippet]] = {}
-        for row in sorted(sample.where(F.col("rank") <= max_snippets).collect()):
-            strata.setdefault(row.stratum, []).append(row[: len(fields)])
+        for stratum, _, snippet in sorted(sample.collect()):
+            strata.setdefault(stratum, []).append(snippet)
 
         tagger = Tagger.untrained(len(KINDS))
         if any(stratum >= 0 for stratum in strata):
