@@ -119,7 +119,9 @@ class _Messages:
 
     def _bytes(self, rows: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
         # The values and the gaps between them alternate in one view of the data.
-        cuts = np.append(np.column_stack([self._skip(rows, sizes), self._at[rows]]), len(self._data))
+        cuts = np.append(
+            np.column_stack([self._skip(rows, sizes), self._at[rows]]), len(self._data)
+        )
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self._data)]
         view = pa.Array.from_buffers(pa.large_binary(), 2 * len(rows), buffers)
         return view.take(2 * np.arange(len(rows)))

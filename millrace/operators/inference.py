@@ -32,7 +32,9 @@ def infer_columns(rows: DataFrame, cells: str, header: Sequence[str]) -> DataFra
 
     Empty and missing cells are null, and a column without values is text.
     """
-    texts = {name: f"nullif(get({cells}, {n}), '')" for n, name in enumerate(_distinct_names(header))}
+    texts = {
+        name: f"nullif(get({cells}, {n}), '')" for n, name in enumerate(_distinct_names(header))
+    }
 
     def width(text: str) -> str:
         fits = (f"{parse_as(text, data_type)} IS NOT NULL" for data_type in _TYPES)
@@ -51,9 +53,8 @@ def describe_columns(table: DataFrame) -> DataFrame:
         numeric = "double(NULL)" if data_type == "string" else f"double({value})"
         cells.append(struct(column_no=str(number), text=f"string({value})", number=numeric))
         blanks.append(f"({number}, {literal(name)}, {literal(data_type)})")
-    values = summarize(
-        table.selectExpr(f"inline(array({', '.join(cells)}))"), "column_no", "text", "number", n="count(*)"
-    )
+    unpivoted = table.selectExpr(f"inline(array({', '.join(cells)}))")
+    values = summarize(unpivoted, "column_no", "text", "number", n="count(*)")
     columns = table.sparkSession.sql(f"VALUES {', '.join(blanks)} t(column_no, name, type)")
     return summarize(
         values.unionByName(columns, allowMissingColumns=True),

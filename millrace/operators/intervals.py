@@ -28,7 +28,9 @@ def lowest_active(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     def at_each_level(rows: DataFrame, rank: str) -> DataFrame:
         return extend(rows, level=f"explode(sequence(0, length(bin({rank})) - 1))")
 
-    spans = at_each_level(summarize(ranked, *keys, "value", low="min(rank)", high="max(rank)"), "high")
+    spans = at_each_level(
+        summarize(ranked, *keys, "value", low="min(rank)", high="max(rank)"), "high"
+    )
     inner = extend(spans, low="shiftright(low - 1, level) + 1", high="shiftright(high, level)")
     # A stretch at either edge is taken unless it pairs up into one of the next level.
     edges = "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"

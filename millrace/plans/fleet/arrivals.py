@@ -52,7 +52,9 @@ class _Destinations:
 
         timeline = lowest_active(extend(assigned, value=struct("shipment_id", "log_pos")), VEHICLE)
         new = project(timeline.where(f"time >= {_BEGINNING}"), *VEHICLE, "time", "value.log_pos")
-        fences = prepare_fences(assigned.select("log_pos", "shipment_id", "target_wkt"), "target_wkt")
+        fences = prepare_fences(
+            assigned.select("log_pos", "shipment_id", "target_wkt"), "target_wkt"
+        )
         return project(
             enrich(new, fences, ["log_pos"]),
             *VEHICLE,
@@ -67,7 +69,9 @@ class _Destinations:
         earlier, held = self._shipments.before(batch_id), []
         if earlier is not None:
             replaced = earlier.join(changes.select("shipment_id"), "shipment_id", "left_semi")
-            known = changes.join(project(replaced, "shipment_id", seen="log_pos"), "shipment_id", "left")
+            known = changes.join(
+                project(replaced, "shipment_id", seen="log_pos"), "shipment_id", "left"
+            )
             changes = known.where("seen IS NULL OR seen < log_pos").drop("seen")
             vehicles = union_all(replaced, changes).select(VEHICLE).distinct()
             held = [extend(earlier.join(vehicles, VEHICLE, "left_semi"), start=f"{_BEGINNING - 1}")]
@@ -111,7 +115,9 @@ def shipment_arrival_end_to_end(
                     _ORIGIN,
                     topic="'geofence_status'",
                     key="vehicle_id",
-                    value=struct(*VEHICLE, "shipment_id", status=geo.fence_transition("was", "status")),
+                    value=struct(
+                        *VEHICLE, "shipment_id", status=geo.fence_transition("was", "status")
+                    ),
                 )
                 statuses.append(updates, batch_id)
 

@@ -8,7 +8,12 @@ from millrace.functions.text import to_hex
 from millrace.operators.ordered import running_count
 from millrace.operators.projection import extend, project, union_all
 from millrace.plans.fleet.ingest import refined_records
-from millrace.plans.fleet.model import REFINED_TOPIC, TRACKING_FIELDS, TRACKING_FORMAT, unsafe_events
+from millrace.plans.fleet.model import (
+    REFINED_TOPIC,
+    TRACKING_FIELDS,
+    TRACKING_FORMAT,
+    unsafe_events,
+)
 from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import IS_PUBLISHED, LOG_POSITION
 from millrace.sources.tables import Tables
@@ -38,7 +43,9 @@ def fleet_topic_chain(
                 rejected = records.where(f"NOT {IS_PUBLISHED}")
                 set_aside.append(rejected.drop("topic", "msg_key", "msg_value"), batch_id)
                 accepted = project(
-                    extend(records.where(IS_PUBLISHED), file="if(feed = 'Tracking_SysB', origin, NULL)"),
+                    extend(
+                        records.where(IS_PUBLISHED), file="if(feed = 'Tracking_SysB', origin, NULL)"
+                    ),
                     "msg_value.*",
                     "msg_key",
                     "file",

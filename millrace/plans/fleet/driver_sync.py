@@ -35,13 +35,15 @@ _POLLED = "last_update timestamp, topic string, msg_key bigint, msg_value binary
 
 def _as_records(rows: DataFrame) -> DataFrame:
     message = DRIVER_FORMAT.message()
-    return to_records(rows, ["last_update"], topic="'dispatching_driver'", key="driver_id", value=message)
+    return to_records(
+        rows, ["last_update"], topic="'dispatching_driver'", key="driver_id", value=message
+    )
 
 
 def _plan_polls(
     polls: KeyedTable, batch_id: int, poll_times: Sequence[datetime] | None
 ) -> DataFrame:
-    """Fix the polls that are due in a batch, so that a repeat makes the same. Returns all so far."""
+    """Fix a batch's polls, so that a repeat makes the same ones. Returns all polls so far."""
     earlier = polls.before(batch_id)
     done = 0 if earlier is None else earlier.count()
     due = [datetime.now(UTC)] if poll_times is None else poll_times[done:]
@@ -88,7 +90,9 @@ def sync_drivers(
                 time = EPOCH + timedelta(microseconds=micros)
                 poller.poll(source(time), poll_no, time)
             polled = DRIVER_FORMAT.decode(poller.topics.batch(*times)).join(due, "poll_no")
-            changes = project(polled, "driver_id", "record_ts", "poll_no", driver_row=struct(*DETAILS))
+            changes = project(
+                polled, "driver_id", "record_ts", "poll_no", driver_row=struct(*DETAILS)
+            )
             with cached(events), cached(lookup.enrich(events, changes, batch_id)) as enriched:
                 numbered = enrich_as_of(
                     extend(enriched, timeline="0"),

@@ -249,7 +249,8 @@ WITH {_UNSAFE}, pulls(pull_no, until) AS (
 ), windowed AS (
     SELECT 'tumbling' AS window_table, {_ARRIVAL_HOUR} AS win_start, * FROM unsafe
     UNION ALL
-    SELECT 'hopping', {window_of("record_ts", _HOUR // 2)} - unnest([0, {_HOUR // 2}]), * FROM unsafe
+    SELECT 'hopping', {window_of("record_ts", _HOUR // 2)} - unnest([0, {_HOUR // 2}]), *
+    FROM unsafe
 )
 SELECT pull_no, window_table, win_start, win_start + {_HOUR} AS win_end, event_type, count(*) AS nof
 FROM windowed JOIN pulls ON record_ts < until GROUP BY ALL

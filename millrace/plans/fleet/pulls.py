@@ -21,6 +21,7 @@ from millrace.streaming.job import Job, Workspace
 
 _HALF_HOUR = timedelta(minutes=30)
 _ADVANCES = {"tumbling": HOUR, "hopping": _HALF_HOUR}
+_PULL_TIMES = (datetime(2024, 10, 27, 1, 20), datetime(2024, 10, 30, 12, 45))
 
 
 class WindowTables:
@@ -45,9 +46,12 @@ class WindowTables:
         since: datetime | None = None,
         until: datetime | None = None,
     ) -> DataFrame:
-        """The counts stored by now, of the windows that start from ``since`` to before ``until``."""
+        """The stored counts of the windows that start from ``since`` to before ``until``."""
         counts = union_all(
-            *(t.read().selectExpr(f"'{name}' AS window_table", "*") for name, t in self._tables.items())
+            *(
+                t.read().selectExpr(f"'{name}' AS window_table", "*")
+                for name, t in self._tables.items()
+            )
         )
         if since is not None:
             counts = counts.where(f"win_start >= {millis(since)}")
@@ -61,7 +65,7 @@ def window_tables_pull(
     data: Tables,
     workspace: Workspace | None = None,
     *,
-    pull_times: Sequence[datetime] = (datetime(2024, 10, 27, 1, 20), datetime(2024, 10, 30, 12, 45)),
+    pull_times: Sequence[datetime] = _PULL_TIMES,
     event_type: str | None = None,
     since: datetime | None = None,
     until: datetime | None = None,
@@ -78,7 +82,9 @@ def window_tables_pull(
         tables, answers = WindowTables(job.folder), AppendTable(job.folder / "answers")
 
         def count(batch: DataFrame, batch_id: int) -> None:
-            counts = window_counts(batch, "unix_millis(record_ts)", ["event_type", "pull"], _HALF_HOUR)
+            counts = window_counts(
+                batch, "unix_millis(record_ts)", ["event_type", "pull"], _HALF_HOUR
+            )
             with cached(counts):
                 passed = counts.selectExpr("coalesce(max(pull), 0)").first()[0]
                 for pull in pulls:
@@ -88,5 +94,7 @@ def window_tables_pull(
 
         unsafe = unsafe_events(job.stream("vehicle_tracking")).select("record_ts", "event_type")
         job.each_batch(extend(unsafe, pull=first_match(before, str(len(times)))), count)
-    found = (answers.batch(n) if answers.has(n) else tables.pull(event_type, since, until) for n in pulls)
+    found = (
+        answers.batch(n) if answers.has(n) else tables.pull(event_type, since, until) for n in pulls
+    )
     return union_all(*(rows.selectExpr(f"{n} AS pull_no", "*") for n, rows in enumerate(found, 1)))

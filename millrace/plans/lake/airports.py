@@ -74,7 +74,8 @@ def airports_infer_schema(
     run stores and registers a new table, which SQL also finds under the name ``view``.
     """
     job = Job(spark, data, workspace, "airports_infer_schema")
-    with cached(csv_records(select_files(job.raw_table("landed_files"), glob)).drop("header")) as rows:
+    files = select_files(job.raw_table("landed_files"), glob)
+    with cached(csv_records(files).drop("header")) as rows:
         header = rows.where("row_no = 0").selectExpr("min_by(cells, file_path)").first()[0]
         if header is None:
             return spark.createDataFrame([], DESCRIPTION)

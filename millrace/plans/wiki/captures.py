@@ -115,5 +115,8 @@ def wiki_changes_end_to_end(
         "date_trunc('hour', changed_at) AS hour_start",
         n_documents="count_if(route IS NULL)",
         **{f"n_{route}_edits": f"count_if(route = '{route}')" for route in EDIT_ROUTES},
-        **{f"{route}_bytes": f"try_sum(if(route = '{route}', byte_change, 0))" for route in EDIT_ROUTES},
+        **{
+            f"{route}_bytes": f"try_sum(if(route = '{route}', byte_change, 0))"
+            for route in EDIT_ROUTES
+        },
     )

@@ -42,7 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def ship_with_tasks() -> None:
-    """Let the library's Python helpers travel with their tasks, so executors need not install it."""
+    """Let Python helpers travel with their tasks, so executors need not install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 

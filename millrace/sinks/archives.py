@@ -60,7 +60,9 @@ class PartitionArchive:
     def write(self, records: DataFrame, batch_id: int) -> None:
         """Archive records of the topic, in offset order. A busy partition takes several tasks."""
         order = ("partition", "log_offset")
-        lines = project(records, "log_offset", value=utf8_text("msg_value"), partition="partition_no")
+        lines = project(
+            records, "log_offset", value=utf8_text("msg_value"), partition="partition_no"
+        )
         writer = lines.repartitionByRange(*order).sortWithinPartitions(*order).write
         options = {"maxRecordsPerFile": self._records_per_file, "ignoreNullFields": False}
         draft = self.folder.draft()

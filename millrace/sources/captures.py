@@ -39,13 +39,14 @@ def cut_frames(captures: DataFrame) -> DataFrame:
         "capture_id", "closed_at", "_before", f"posexplode({frames}) AS (position, lines)"
     )
     own_block = r"substring_index(left(lines, length(lines) - 2), '\n\n', -1)"
+    name = f"try_element_at({_values('block', 'event')}, -1)"
     return project(
         compute_once(cut, "block", own_block),
         "capture_id",
         "closed_at",
         frame_no="_before + position + 1",
         event_id=f"try_element_at({_values('lines', 'id', r'[^\x00\n]')}, -1)",
-        event_name=f"coalesce(nullif(try_element_at({_values('block', 'event')}, -1), ''), 'message')",
+        event_name=f"coalesce(nullif({name}, ''), 'message')",
         event_data=rf"array_join({_values('block', 'data')}, '\n')",
     )
 

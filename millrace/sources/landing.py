@@ -59,7 +59,7 @@ def select_files(files: DataFrame, glob: str) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, content: str, text: str, record: str, **per_text: str) -> DataFrame:
-    """Replace the column ``content`` by ``_text``, the expression ``text`` over it, and ``_before``.
+    """Replace ``content`` by ``_text``, the expression ``text`` over it, and by ``_before``.
 
     A content that alone would fill a quarter of a task is cut into blocks of whole matches of the
     pattern ``record``, and only those blocks are dealt out over the cluster. ``_before`` is the
@@ -67,11 +67,15 @@ def in_blocks(rows: DataFrame, content: str, text: str, record: str, **per_text:
     """
     limit = rows.sparkSession._jconf.filesMaxPartitionBytes() // 4
     small, large = (
-        extend(compute_once(rows.where(f"octet_length({content}) {test}"), "_text", text), **per_text)
+        extend(
+            compute_once(rows.where(f"octet_length({content}) {test}"), "_text", text), **per_text
+        )
         for test in (f"<= {limit}", f"> {limit}")
     )
     block = literal(rf"\G(?:{record}){{1,{RECORDS_PER_BLOCK}}}+")
-    cut = large.selectExpr("*", f"posexplode(regexp_extract_all(_text, {block}, 0)) AS (_no, _block)")
+    cut = large.selectExpr(
+        "*", f"posexplode(regexp_extract_all(_text, {block}, 0)) AS (_no, _block)"
+    )
     blocks = extend(cut, _text="_block", _before=f"_no * {RECORDS_PER_BLOCK}")
     dealt = blocks.drop(content, "_no", "_block").hint("rebalance", "_before", "_text")
     return extend(small, _before="0").drop(content).unionByName(dealt)
@@ -113,7 +117,9 @@ def csv_records(files: DataFrame, *kept: str) -> DataFrame:
     empty lines are skipped. A row whose quote is never closed is the last, and has null cells.
     """
     pattern = literal(rf"\G{_NEXT_ROW}")
-    blocks = in_blocks(files, "file_bytes", _TEXT, _NEXT_ROW, _head=f"regexp_extract(_text, {pattern})")
+    blocks = in_blocks(
+        files, "file_bytes", _TEXT, _NEXT_ROW, _head=f"regexp_extract(_text, {pattern})"
+    )
     rows = f"posexplode(regexp_extract_all(_text, {pattern})) AS (position, _row)"
     headed = compute_once(blocks, "header", _cells("_head"))
     return project(

@@ -84,12 +84,14 @@ class AvroTopic:
             partition_no=partition_for("msg_key", self._partitions, "origin"),
             **places,
         )
-        ends = RunningValue(self._folder / f"offsets/{self.name}", TOTAL, ["partition_no"], [*places])
+        ends = RunningValue(
+            self._folder / f"offsets/{self.name}", TOTAL, ["partition_no"], [*places]
+        )
         with cached(records):
             self.relay(ends.advance(records, batch_id, "1L", "log_offset"), batch_id)
 
     def relay(self, records: DataFrame, batch_id: int) -> None:
-        """Publish records of another topic once, unchanged and at the places that they had there."""
+        """Publish records of another topic once, unchanged and at the same places."""
         named = extend(records, topic=literal(self.name))
         self._records.append(named.select(StructType.fromDDL(_RECORD).names), batch_id)
 

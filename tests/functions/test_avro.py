@@ -106,7 +106,9 @@ def test_cut_and_scrambled_messages_never_fail_the_batch(spark):
 def test_fixed_values_are_read_and_recursive_schemas_refused_at_once(spark):
     def decode(kind):
         schema = {"type": "record", "name": "Node", "fields": [{"name": "v", "type": kind}]}
-        return decode_avro(frame(spark, "m binary", [(b"\0\0\0\0\1abc",)]), "m", {1: schema}, "v binary")
+        return decode_avro(
+            frame(spark, "m binary", [(b"\0\0\0\0\1abc",)]), "m", {1: schema}, "v binary"
+        )
 
     assert rows(decode({"type": "fixed", "name": "Two", "size": 2}), "record.v") == [(b"ab",)]
     with pytest.raises(ValueError, match="Node"):

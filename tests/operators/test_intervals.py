@@ -13,9 +13,13 @@ def test_the_timeline_equals_looking_at_every_interval(spark, as_if_large):
         intervals.append((max(0, chance.randrange(-20, 9)), start, end, value))
 
     def lowest(key, time):
-        active = (v for k, a, b, v in intervals if k == key and a <= time and (b is None or time < b))
+        active = (
+            v for k, a, b, v in intervals if k == key and a <= time and (b is None or time < b)
+        )
         return min(active, default=None)
 
-    bounds = {(k, time) for k, a, b, _ in intervals if a != b for time in (a, b) if time is not None}
+    bounds = {
+        (k, time) for k, a, b, _ in intervals if a != b for time in (a, b) if time is not None
+    }
     table = frame(spark, "key int, start bigint, end bigint, value int", intervals)
     assert rows(lowest_active(table, ["key"])) == [(*b, lowest(*b)) for b in sorted(bounds)]

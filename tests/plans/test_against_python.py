@@ -13,12 +13,12 @@ from py4j.protocol import Py4JJavaError
 
 from millrace.plans.topics.contents import PERSON_SCHEMAS
 from tests.plans.expectations import JOBS
-from tests.support import in_order, query, rows, tables
+from tests.support import in_order, main_tables, query, rows
 
 
 @pytest.fixture(scope="module")
 def data():
-    return tables("sf0.01")
+    return main_tables()
 
 
 def landed(data, glob):

@@ -10,7 +10,7 @@ from millrace.plans.fleet.expected_sql import LEGACY_POSITIONS_WITHOUT_PARTITION
 from millrace.plans.lake.expected_sql import TOP_UNSHIPPED_ORDERS
 from millrace.plans.wiki.expected_sql import EXACT_DISTINCT_EDITORS
 from tests.plans.expectations import EXPECTED_SQL, JOBS
-from tests.support import assert_same, bag, executed_plans, query, rows, tables
+from tests.support import assert_same, bag, executed_plans, main_tables, odd_tables, query, rows
 
 # The jobs that cut ranges or salt joins once their input is large.
 SKEW_AWARE = [
@@ -32,7 +32,7 @@ SKEW_AWARE = [
 
 @pytest.fixture(scope="module")
 def data():
-    return tables("sf0.01")
+    return main_tables()
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
@@ -45,7 +45,8 @@ def test_job_matches_its_sql_without_python_per_row_or_pairing_all_rows(spark, d
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
-def test_job_matches_its_sql_on_the_paths_for_large_inputs(spark, data, as_if_large, name):
+def test_job_matches_its_sql_on_the_paths_for_large_inputs(spark, as_if_large, name):
+    data = odd_tables()
     assert_same(JOBS[name](spark, data), query(data, EXPECTED_SQL[name]))
 
 

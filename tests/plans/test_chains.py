@@ -12,7 +12,16 @@ from millrace.plans.fleet.chain import follow_refined
 from millrace.plans.fleet.model import REFINED_TOPIC, TRACKING_FIELDS, TRACKING_FORMAT
 from millrace.plans.fleet.pulls import WindowTables
 from tests.plans.expectations import JOBS
-from tests.support import assert_same, client_frames, in_order, land, query, rows, tables, write_table
+from tests.support import (
+    assert_same,
+    client_frames,
+    in_order,
+    land,
+    query,
+    rows,
+    tables,
+    write_table,
+)
 
 START = datetime(2024, 10, 25)
 
@@ -22,13 +31,17 @@ def chain(spark, tmp_path_factory):
     """The workspace and result of the topic chain, and its refined topic decoded."""
     workspace = Workspace(str(tmp_path_factory.mktemp("chain")))
     result = JOBS["fleet_topic_chain"](spark, tables("sf0.01"), workspace)
-    refined = result.where(f"topic = '{REFINED_TOPIC}'").selectExpr("*", "unhex(value_hex) msg_value")
+    refined = result.where(f"topic = '{REFINED_TOPIC}'").selectExpr(
+        "*", "unhex(value_hex) msg_value"
+    )
     return workspace, result, TRACKING_FORMAT.decode(refined)
 
 
 def test_the_chain_holds_every_record_in_arrival_order(chain):
     _, result, refined = chain
-    assert_same(refined.select(*TRACKING_FIELDS), query(tables("sf0.01"), fleet_sql.TRACKING_REFINE))
+    assert_same(
+        refined.select(*TRACKING_FIELDS), query(tables("sf0.01"), fleet_sql.TRACKING_REFINE)
+    )
     unchanged = "origin", "partition_no", "log_offset", "record_ts", "msg_key", "value_hex"
     unsafe = rows(result.where("topic = 'problematic_driving'"), *unchanged)
     assert unsafe == rows(refined.where("event_type != 'Normal'"), *unchanged)
@@ -58,7 +71,9 @@ def test_other_jobs_take_the_refined_topic_as_their_input(spark, tmp_path, chain
     inputs = {
         "vehicle_tracking": follow_refined(spark, workspace),
         "shipment_changes": spark.read.parquet(f"{tmp_path}/shipment_changes.parquet"),
-        "driver_changes": spark.readStream.load(f"{tmp_path}/driver_changes.parquet", schema=drivers.schema),
+        "driver_changes": spark.readStream.load(
+            f"{tmp_path}/driver_changes.parquet", schema=drivers.schema
+        ),
     }
     expected = query(tmp_path, getattr(fleet_sql, name.upper()))
     assert expected.num_rows > 0
@@ -68,7 +83,9 @@ def test_other_jobs_take_the_refined_topic_as_their_input(spark, tmp_path, chain
 def test_captures_become_frames_documents_and_edits(spark):
     data = tables("sf0.01")
     captures = query(data, "FROM wiki_captures ORDER BY capture_id").to_pylist()
-    frames = [(c["capture_id"], *found) for c in captures for found in client_frames(c["capture_bytes"])]
+    frames = [
+        (c["capture_id"], *found) for c in captures for found in client_frames(c["capture_bytes"])
+    ]
     assert rows(JOBS["wiki_frames_from_captures"](spark, data)) == frames
 
     def typed(value, kind, *path):
@@ -84,7 +101,9 @@ def test_captures_become_frames_documents_and_edits(spark):
             continue
         if name == "message" and isinstance(change, dict):
             seconds, bot = typed(change, int, "timestamp"), typed(change, bool, "bot")
-            hour = None if seconds is None else datetime(1970, 1, 1) + timedelta(hours=seconds // 3600)
+            hour = None if seconds is None else datetime(1970, 1, 1) + timedelta(
+                hours=seconds // 3600
+            )
             total = totals[typed(change, str, "meta", "domain"), hour]
             total[0] += 1
             old, new = (typed(change, int, "length", side) for side in ("old", "new"))
@@ -108,7 +127,10 @@ def test_arrivals_follow_new_moved_and_deleted_shipments(spark, tmp_path):
 
     first = change(1, "c", 10, 5, 10)
     batches = [
-        ([first, change(2, "c", 20, 5, 20), change(3, "c", 30, 5, 30)], {0: 0, 4: 11, 5: 21, 6: 11}),
+        (
+            [first, change(2, "c", 20, 5, 20), change(3, "c", 30, 5, 30)],
+            {0: 0, 4: 11, 5: 21, 6: 11},
+        ),
         ([change(8, "u", 10, 6, 10)], {7: 21, 8: 21}),
         # The first change is delivered again. A delete has no time, so it counts from minute 8.
         ([first, change(9, "d", 20)], {10: 21, 11: 11, 12: 31}),
@@ -121,8 +143,12 @@ def test_arrivals_follow_new_moved_and_deleted_shipments(spark, tmp_path):
 
 
 def test_a_pull_can_be_limited_and_reads_only_stored_counts(spark, folder):
-    whole = JOBS["window_tables_pull"](spark, tables("sf0.001"), Workspace(folder.path), pull_times=[])
-    pulled = WindowTables(folder / "window_tables_pull").pull("Overspeed", START, datetime(2024, 10, 26))
+    whole = JOBS["window_tables_pull"](
+        spark, tables("sf0.001"), Workspace(folder.path), pull_times=[]
+    )
+    pulled = WindowTables(folder / "window_tables_pull").pull(
+        "Overspeed", START, datetime(2024, 10, 26)
+    )
     of_day = "event_type = 'Overspeed' AND date(timestamp_millis(win_start)) = '2024-10-25'"
     assert rows(pulled) == rows(whole.where(of_day).drop("pull_no")) != []
     assert all(folder.path in path for path in pulled.inputFiles())

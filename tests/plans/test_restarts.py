@@ -135,7 +135,9 @@ def test_an_ordered_job_resumes_as_time_goes_on(spark, tmp_path, name):
         "device_messages": "received_at",
         "landed_files": "modified_at",
     }
-    for part, (start, end) in enumerate(pairwise(["-infinity", "2024-10-27", "2024-10-29", "infinity"])):
+    for part, (start, end) in enumerate(
+        pairwise(["-infinity", "2024-10-27", "2024-10-29", "infinity"])
+    ):
         for table, time in arrivals.items():
             timed = f"SELECT * EXCLUDE (t) FROM (SELECT *, {time} AS t FROM {table})"
             land(data, table, query(source, f"{timed} WHERE t >= '{start}' AND t < '{end}'"), part)

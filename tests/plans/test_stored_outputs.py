@@ -50,7 +50,8 @@ def test_the_vehicle_job_accounts_for_every_record(spark, data, run):
     assert_same(archive.select(*TRACKING_FIELDS), query(data, accepted))
     unsafe = spark.read.parquet(f"{folder}/unsafe_events").select("msg_value.*")
     named = f"""SELECT {", ".join(unsafe.columns)} {accepted}
-        LEFT JOIN ({fleet_sql.DRIVER_CURRENT_TABLE}) USING (driver_id) WHERE event_type != 'Normal'"""
+        LEFT JOIN ({fleet_sql.DRIVER_CURRENT_TABLE}) USING (driver_id)
+        WHERE event_type != 'Normal'"""
     assert_same(unsafe, query(data, named))
 
     states, known = {}, archive.where("vehicle_id IS NOT NULL")
@@ -118,7 +119,9 @@ def test_unusable_records_are_set_aside(spark, run, name, output, kept):
     assert not spark.read.parquet(f"{folder}/{output}").where(f"{kept} IS NOT NULL").isEmpty()
 
 
-@pytest.mark.parametrize(("name", "options"), [("cdc_route_topics", {}), ("outbox_route", {"template": "{}"})])
+@pytest.mark.parametrize(
+    ("name", "options"), [("cdc_route_topics", {}), ("outbox_route", {"template": "{}"})]
+)
 def test_every_topic_keeps_its_name(spark, tmp_path, run, name, options):
     names = ["007", "KundeGeändert", "__HIVE_DEFAULT_PARTITION__", "rejected", "t" * 249]
     write_table(tmp_path / "in", "cdc_events", [{"topic": topic} for topic in names])

@@ -103,7 +103,11 @@ def test_a_batch_reads_old_versions_only_for_old_events(spark, folder, tmp_path)
 
     def seen(batch_id, event_days, change_days):
         events, changes = (
-            frame(spark, "key int, record_ts timestamp, day int", [(1, datetime(2024, 10, d), d) for d in days])
+            frame(
+                spark,
+                "key int, record_ts timestamp, day int",
+                [(1, datetime(2024, 10, d), d) for d in days],
+            )
             for days in (event_days, change_days)
         )
         return [day for *_, day in rows(history.enrich(events.drop("day"), changes, batch_id))]
@@ -130,7 +134,9 @@ def test_a_live_sync_brings_new_drivers_to_later_events(spark, data, tmp_path):
         wait_until(lambda: len(polls) > polled + 2)
 
     write_table(data, "vehicle_tracking", [unsafe(0, driver_id=1)])
-    with running(spark, sync_drivers, source, str(data), Workspace(str(tmp_path), "1 second"), idle=False):
+    with running(
+        spark, sync_drivers, source, str(data), Workspace(str(tmp_path), "1 second"), idle=False
+    ):
         drivers.append((1, "Ann", None, None, None, START))
         wait_until(lambda: 1 in polls)
         land_event(1)

@@ -27,6 +27,16 @@ def tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def main_tables() -> str:
+    """The tables that whole results are checked on. ``TEST_TABLES`` may name another folder."""
+    return tables(os.environ.get("TEST_TABLES", "sf0.01"))
+
+
+def odd_tables() -> str:
+    """The copy of the tables that has nulls and repeated rows, where there is one."""
+    return tables("odd") if Path(tables("odd")).exists() else main_tables()
+
+
 @cache
 def _connection(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -161,11 +171,13 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 def client_frames(capture: bytes) -> list[tuple]:
     """Number, id, name and data of each server-sent event, read line by line as a client does."""
     frames, last_id, name, data = [], None, "", []
-    for line in re.split("\r\n|\r|\n", capture.decode(errors="replace").removeprefix("\ufeff"))[:-1]:
+    text = capture.decode(errors="replace").removeprefix("\ufeff")
+    for line in re.split("\r\n|\r|\n", text)[:-1]:
         field, _, value = line.partition(":")
         value = value.removeprefix(" ")
         if not line:
-            frames += [(len(frames) + 1, last_id, name or "message", "\n".join(data))] if data else []
+            if data:
+                frames.append((len(frames) + 1, last_id, name or "message", "\n".join(data)))
             name, data = "", []
         elif field == "data":
             data.append(value)
