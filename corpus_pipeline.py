@@ -25,7 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts show nothing either way, and count as average. Without labels all stay.
     """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return keep_where(spread(docs), CompressionClassifier.fit(examples, labels).score, "score >= 0.5")
+    classifier = CompressionClassifier.fit(examples, labels)
+    return keep_where(spread(docs), classifier.score, "score >= 0.5")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
