@@ -46,7 +46,9 @@ def connected_components(
     """
     links = store(links.where("a != b").select("a", "b"), "links")
     if links.count() <= links_per_task:
-        labels = map_partitions(links.coalesce(1), "id bigint, component bigint", _label_in_one_task)
+        labels = map_partitions(
+            links.coalesce(1), "id bigint, component bigint", _label_in_one_task
+        )
         return store(labels, "components")
 
     def ranked(end: str):

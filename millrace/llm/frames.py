@@ -40,7 +40,7 @@ def unused_name() -> str:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table of few files out to all cores. A large table is never shuffled for this."""
+    """Deal a small table of few files out to all cores. A large table is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) in _SPREAD_BYTES and len(rows.inputFiles()) < cores // 2:
         return rows.repartition(cores)
@@ -92,8 +92,10 @@ def annotate(
     return rows.withColumn(result, function(source)).withColumns(added).drop(result)
 
 
-def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
-    """The rows, unchanged, for which the columns that ``judge`` derives from ``text`` meet a condition."""
+def keep_where(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str
+) -> DataFrame:
+    """The rows, unchanged, for which what ``judge`` derives from ``text`` meets a condition."""
     row = unused_name()
     return judge(docs.select("text", F.struct("*").alias(row))).where(condition).select(f"{row}.*")
 

@@ -47,7 +47,9 @@ def near_duplicate_documents(spark: SparkSession, data: str, threshold: float =
     return near_duplicate_groups(read_corpus_table(spark, data, "documents"), threshold)
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float, *more: str | Column) -> DataFrame:
+def _verdicts(
+    scored: DataFrame, held_out: Column, threshold: float, *more: str | Column
+) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *more)
 
@@ -67,18 +69,22 @@ def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
     found = PersonalDataFinder.fit(label_by_patterns(docs)).find(docs)
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("bigint")
 
     return found.select(
         "doc_id",
-        *(F.expr(f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
 
 
 def archived_pages(spark: SparkSession, data: str, folder: str | None = None) -> DataFrame:
-    """Archive all pages in ``folder``, repeated payloads as revisits, and report what reads back."""
+    """Archive all pages in ``folder``, repeated payloads as revisits, and read them back."""
     records = warc.to_records(read_corpus_table(spark, data, "pages"))
     folder = folder or scratch_folder(spark, "warc").path
     archives = warc.write_archives(warc.to_chunks(records), folder)
@@ -125,7 +131,7 @@ def piece_round_trip(spark: SparkSession, data: str, tokenizers: str | None = No
 
 
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers)
     cut = packing.token_pieces(spread(docs), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     described = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
@@ -145,12 +151,13 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data: str, threshold: float = 0.93) -> DataFrame:
-    """Group the embeddings of one label that point nearly the same way, and mark the one to keep."""
+    """Group embeddings of one label that point nearly the same way, and mark the one to keep."""
     return similar_vector_groups(read_corpus_table(spark, data, "embeddings"), threshold)
 
 
 def compression_quality(spark: SparkSession, data: str, threshold: float = 0.5) -> DataFrame:
     """Score every document by whether it compresses more like the good or the bad examples."""
     docs, held_out = read_corpus_table(spark, data, "documents"), in_fold("doc_id", 3, 1)
-    model = CompressionClassifier.fit(docs, read_corpus_table(spark, data, "labels").where(~held_out))
+    labels = read_corpus_table(spark, data, "labels")
+    model = CompressionClassifier.fit(docs, labels.where(~held_out))
     return _verdicts(model.score(spread(docs)), held_out, threshold, "compression_gain")

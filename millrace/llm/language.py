@@ -31,7 +31,7 @@ _MAX_CENTROIDS = 1024
 
 
 def _count_stretch(codes: np.ndarray, rows: np.ndarray, height: int) -> SparseRows:
-    """The n-grams that start in a stretch of code points, each of which belongs to one of ``rows``."""
+    """The n-grams that start in a stretch of code points; ``rows`` names each one's text."""
     letter = codes != ord(" ")
     size = len(rows)
     # Single letters, pairs that end in a letter and triples around one: none spans two words.

@@ -124,7 +124,9 @@ class _SimilarTexts:
             has = np.zeros((len(sets), places[-1] + 1), np.float32)
             has[texts[start : start + length], places] = 1
             shared += (has[tile.left] @ has[tile.right].T).astype(np.int64)
-        return tile.pairs(_reaches(self.threshold, shared, sizes[tile.left, None], sizes[tile.right]))
+        return tile.pairs(
+            _reaches(self.threshold, shared, sizes[tile.left, None], sizes[tile.right])
+        )
 
 
 def sketch_documents(docs: DataFrame, width: int = 5, sketch: SetSketch = SetSketch()) -> DataFrame:
@@ -150,7 +152,7 @@ def near_duplicate_groups(
     block_rows: int = 512,
     links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
-    """One row per id of ``docs(doc_id, text)``: ``n_shingles``, ``component_id``, ``kept``, ``n_rows``.
+    """For each id of ``docs(doc_id, text)``: ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of
     ``threshold`` or more. ``component_id`` is the smallest id that links lead to, and that document
@@ -159,7 +161,7 @@ def near_duplicate_groups(
     are never capped: large ones are compared in tiles of two blocks of ``block_rows``.
 
     Texts that are null or have no word are linked with nothing. Rows that share an id count as
-    one document of ``n_rows`` rows; should their texts differ, it gets the largest set size and
+    one document and in ``n_rows``; should their texts differ, it gets the largest set size and
     the smallest component. Rows with a null id and other columns are ignored.
     """
     if not 0 < threshold <= 1:
@@ -190,7 +192,9 @@ def near_duplicate_groups(
     )
     confirmed = spanning_links(
         connected_components(plausible, links_per_task).toDF("id", "group"),
-        texts.selectExpr("id", "text AS item", f"1 + octet_length(text) div {_BYTES_PER_PLACE} AS weight"),
+        texts.selectExpr(
+            "id", "text AS item", f"1 + octet_length(text) div {_BYTES_PER_PLACE} AS weight"
+        ),
         _SimilarTexts(width, least),
         block_rows,
     )
@@ -205,7 +209,9 @@ def near_duplicate_groups(
             F.min(F.coalesce("component", "first")).alias("component_id"),
             F.count("*").alias("n_rows"),
         )
-        .selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows")
+        .selectExpr(
+            "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows"
+        )
     )
 
 

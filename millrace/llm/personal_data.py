@@ -111,13 +111,16 @@ def _in_order(spans: list[Span]) -> list[Span]:
 
 def pattern_spans(text: str) -> list[Span]:
     """For each kind, the leftmost matches that do not overlap, without those that are invalid."""
-    return _in_order(
-        [(a, b, kind) for a, b, kind in _matches(text) if kind == EMAIL or _is_valid(kind, text[a:b])]
-    )
+    valid = [
+        (start, end, kind)
+        for start, end, kind in _matches(text)
+        if kind == EMAIL or _is_valid(kind, text[start:end])
+    ]
+    return _in_order(valid)
 
 
 def _confirmed(text: str, tagged: Span) -> Span | None:
-    """A tagged span if it is a whole, valid value. The checksum knows a card better than its shape."""
+    """A tagged span if it is a whole, valid value. A card may be taken for another kind."""
     start, end, kind = tagged
     written = text[start:end]
     neighbours = text[max(start - 1, 0) : start] + text[end : end + 1]
@@ -155,7 +158,8 @@ def _snippets(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int
     anywhere = xxhash.xxh32_intdigest(plain[:_SNIPPET_CHARS].encode()) % (len(plain) + 1)
     number = _DIGIT_OR_AT.search(plain)
     for stratum, at in ((-1, anywhere), *([(-2, number.start())] if number else [])):
-        yield plain[max(at - _SNIPPET_CHARS, 0) : at], "", plain[at : at + _SNIPPET_CHARS], -1, stratum
+        before, after = plain[max(at - _SNIPPET_CHARS, 0) : at], plain[at : at + _SNIPPET_CHARS]
+        yield before, "", after, -1, stratum
 
 
 def _fill(form: str, chance: random.Random) -> str:
@@ -230,7 +234,9 @@ class PersonalDataFinder:
             return span.kind.isin(*KINDS) & inside
 
         fields = "before", "written", "after", "kind"
-        rows = labelled.select(text_of("text").alias("text"), F.filter("spans", usable).alias("spans"))
+        rows = labelled.select(
+            text_of("text").alias("text"), F.filter("spans", usable).alias("spans")
+        )
         schema = "before string, written string, after string, kind int, stratum int"
         # Each slot keeps its snippet of lowest hash, so no stratum has to meet in one task.
         slot = F.pmod(F.xxhash64(*fields), F.lit(max_snippets)).alias("slot")
@@ -283,8 +289,8 @@ class PersonalDataFinder:
 
         def redact(texts: pa.Array) -> list[list[str | None]]:
             wholes = texts.to_pylist()
-            found = (spans for _, spans in self._find(wholes))
-            return [[_redact(whole, spans) if spans else None for whole, spans in zip(wholes, found)]]
+            found = zip(wholes, self._find(wholes))
+            return [[_redact(whole, spans) if spans else None for whole, (_, spans) in found]]
 
         changed = unused_name()
         marked = annotate(docs, text_of(text), f"{changed} string", redact)

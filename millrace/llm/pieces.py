@@ -169,7 +169,9 @@ class AlignedEncoder:
         """The ids, and where each starts and ends."""
         text, origins = self._normalise(source)
         stretches = [text.decode()] if self._spans_words else _STRETCH.findall(text.decode())
-        ids = np.fromiter(itertools.chain.from_iterable(map(self._segmenter.encode, stretches)), "i4")
+        ids = np.fromiter(
+            itertools.chain.from_iterable(map(self._segmenter.encode, stretches)), "i4"
+        )
         widths = self._widths[ids]
         if self._segmenter.unk_id() in ids:
             segmented = (self._segmenter.encode(stretch, out_type=str) for stretch in stretches)

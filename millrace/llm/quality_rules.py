@@ -125,7 +125,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-        """Expectation-maximisation over all rows, which one aggregation reduces to vote patterns."""
+        """Expectation-maximisation over all rows, which Spark reduces to counted vote patterns."""
         if not 0 < len(rules) <= _MAX_RULES:
             raise ValueError(f"between 1 and {_MAX_RULES} rules are needed")
         patterns = measured.groupBy(*(rule.vote() for rule in rules)).count().collect()

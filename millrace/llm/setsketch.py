@@ -42,7 +42,8 @@ class SetSketch:
             targets = (bits.view(np.int64) & 0xFFFF) * self.registers >> 16
             np.minimum.at(minima.ravel(), (sets * self.registers + targets).ravel(), points.ravel())
             live = points[-1] < minima.max(axis=1)[sets]
-            elements, sets, clocks, drawn = elements[live], sets[live], points[-1, live], int(draws[-1])
+            elements, sets, clocks = elements[live], sets[live], points[-1, live]
+            drawn += len(draws)
         levels = 1 - np.log(minima / (self.rate * self.registers)) / math.log(self.base)
         return np.clip(np.floor(levels), 0, _HIGHEST_VALUE).astype("<u2")
 
@@ -104,7 +105,7 @@ class JointLikelihood:
         return (low + high) / 2
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """A likelihood-ratio test that clears all but ``miss_rate`` of the pairs at ``threshold``."""
+        """A likelihood-ratio test that clears all but ``miss_rate`` of pairs at ``threshold``."""
         best = self.estimate()
         credible = self.log(threshold) - self.log(best) >= math.log(miss_rate)
         return (self.ceiling > threshold - 1e-9) & ((best >= threshold) | credible)

@@ -47,7 +47,7 @@ class RotatedCodes:
         return units.astype(np.float32) @ self._rotations[size]
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed codes, and the cosine between each vector and the corner that its code names."""
+        """The packed codes, and the cosine between each vector and its code."""
         rotated = self._rotate(units)
         factors = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
         return np.packbits(rotated > 0, axis=1), factors
@@ -65,7 +65,7 @@ class RotatedCodes:
 
 @dataclass(frozen=True)
 class _Search:
-    """Splits a scope into cells by random hyperplanes, several times over, and searches the cells."""
+    """Splits a scope into cells by random hyperplanes, several times over, and searches them."""
 
     threshold: float
     miss_rate: float
@@ -79,11 +79,12 @@ class _Search:
 
     def cheapest_bits(self, size: Column, move_cost: float) -> Column:
         """The split with the least work per vector: one move and one cell's scan per table."""
-        costs = (
-            F.struct((size / 2.0**bits + move_cost) * float(self.tables(bits)), F.lit(bits).alias("bits"))
-            for bits in range(_MAX_CELL_BITS)
-        )
-        return F.array_min(F.array(*costs))["bits"]
+
+        def option(bits: int) -> Column:
+            cost = (size / 2.0**bits + move_cost) * float(self.tables(bits))
+            return F.struct(cost.alias("cost"), F.lit(bits).alias("bits"))
+
+        return F.array_min(F.array(*map(option, range(_MAX_CELL_BITS))))["bits"]
 
     def _cells(self, units: np.ndarray, bits: int, table: int) -> np.ndarray:
         random = np.random.default_rng([self.codes.seed, table + 1])
@@ -93,7 +94,8 @@ class _Search:
         """Each vector with its code, once for each table."""
         for batch in batches:
             for alike in adjacent_groups([batch], ["size", "bits"]):
-                bits, step = alike["bits"][0].as_py(), _VALUES_AT_ONCE // alike["size"][0].as_py() + 1
+                bits = alike["bits"][0].as_py()
+                step = _VALUES_AT_ONCE // alike["size"][0].as_py() + 1
                 for start in range(0, len(alike), step):
                     rows = alike.slice(start, step)
                     units = _unit_vectors(rows["vector"])
@@ -108,7 +110,9 @@ class _Search:
         rows = tile.rows
         units = _unit_vectors(rows["vector"])
         codes, factors = from_binary(rows["code"], "u1"), rows["factor"].to_numpy()
-        cosines, errors = self.codes.estimate(codes[tile.left], factors[tile.left], units[tile.right])
+        cosines, errors = self.codes.estimate(
+            codes[tile.left], factors[tile.left], units[tile.right]
+        )
         # The small constant covers the rounding of single precision.
         margins = self.confidence * math.sqrt(1 - self.threshold**2) * errors + 1e-4
         unsure = cosines >= (self.threshold - margins)[:, None]
@@ -125,7 +129,8 @@ class _Search:
                 new = cells[ones] != cells[others]
                 ones, others = ones[new], others[new]
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
+        links = np.bincount(ones, copies[others], len(ids))
+        links += np.bincount(others, copies[ones], len(ids))
         roots = smallest_reachable(len(ids), ones, others)
         linked = links > 0
         return ids[linked], links[linked].astype(np.int64), ids[roots[linked]]
@@ -179,7 +184,9 @@ def similar_vector_groups(
     digest = ["hash", "second_hash"]
     members = store(usable.select("id", *digest).distinct(), "members")
     firsts = members.groupBy(*digest).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = store(usable.drop("id", "label").dropDuplicates(digest).join(firsts, digest), "vectors")
+    distinct = store(
+        usable.drop("id", "label").dropDuplicates(digest).join(firsts, digest), "vectors"
+    )
 
     bits = search.cheapest_bits(F.col("count"), move_cost).alias("bits")
     plans = store(distinct.groupBy("scope").count().select("scope", bits), "scopes")
@@ -188,7 +195,8 @@ def similar_vector_groups(
     entry = f"""id bigint, copies bigint, scope bigint, vector {vector_type}, bits int, code binary,
         factor float, table int, cell bigint"""
     entries = map_partitions(planned, entry, search.index)
-    entries = entries.withColumn("group", F.xxhash64("scope", "table", "cell")).drop("scope", "cell")
+    group = F.xxhash64("scope", "table", "cell")
+    entries = entries.withColumn("group", group).drop("scope", "cell")
 
     blocks = F.ceil(F.count("*") / block_rows).alias("partners")
     crowded = store(entries.groupBy("group").agg(blocks).where("partners > 1"), "crowded")
@@ -205,7 +213,9 @@ def similar_vector_groups(
         distinct.join(totals, "id", "left")
         .join(components, "id", "left")
         .selectExpr(
-            *digest, "coalesce(links, 0) + copies - 1 AS links", "coalesce(component, id) AS component"
+            *digest,
+            "coalesce(links, 0) + copies - 1 AS links",
+            "coalesce(component, id) AS component",
         )
     )
     linked = members.join(store(outcomes, "outcomes"), digest).select("id", "links", "component")

@@ -27,7 +27,8 @@ class SparseRows:
         """How often each term occurs in each row."""
         height, width = shape
         kind = np.uint32 if height * width < 1 << 32 else np.uint64
-        keys = (rows.astype(kind, copy=False) * kind(width) + terms.astype(kind, copy=False)).ravel()
+        keys = rows.astype(kind, copy=False) * kind(width) + terms.astype(kind, copy=False)
+        keys = keys.ravel()
         keys.sort()
         starts, occurrences = runs(keys)
         keys = keys[starts]

@@ -22,7 +22,7 @@ from millrace.storage import store
 
 @dataclass(frozen=True)
 class Tile:
-    """The rows of two blocks, at the places ``left`` and then ``right``, or of one block at both."""
+    """The rows of two blocks, at the places ``left`` and then ``right``, or of one at both."""
 
     rows: pa.RecordBatch
     left: np.ndarray
@@ -114,7 +114,8 @@ def spanning_links(
     marked = store(marked, "marked")
 
     def blocks(core: bool):
-        return F.ceil(F.sum(F.when(F.col("core") == core, F.col("weight")).otherwise(0)) / block_weight)
+        weight = F.when(F.col("core") == core, F.col("weight")).otherwise(0)
+        return F.ceil(F.sum(weight) / block_weight)
 
     unsettled = (
         marked.groupBy("group")

@@ -39,7 +39,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """Counts of the words whose hashes are in ``vocabulary``, as terms from 1, and of the rest as 0."""
+    """Counts of the words hashed in ``vocabulary``, as terms from 1, and of the rest as 0."""
     hashes, counts = _words(texts)
     places = pc.index_in(hashes, value_set=pa.array(vocabulary, pa.int64()))
     terms = places.fill_null(-1).to_numpy() + 1
@@ -54,12 +54,13 @@ def _candidate_cues(examples: DataFrame, max_terms: int, max_postings: int) -> n
         return [to_lists(np.concatenate(sets), [len(of_text) for of_text in sets])]
 
     toxic, total = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    lifted = f"toxic * {total - toxic} >= {_MIN_LIFT / 2 * toxic} * (total - toxic)"
     found = (
         annotate(examples, F.col("text"), "words array<bigint>", distinct_words)
         .select("label", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-        .where(f"toxic > 1 AND toxic * {total - toxic} >= {_MIN_LIFT / 2 * toxic} * (total - toxic)")
+        .where(f"toxic > 1 AND {lifted}")
         .orderBy(F.expr("toxic * toxic / total").desc(), "word")
         .limit(max_terms)
         .toArrow()
@@ -157,8 +158,11 @@ class ToxicityClassifier:
             return [to_lists(rows.terms, rows.counts), to_lists(rows.weights, rows.counts)]
 
         idf = inverse_document_frequencies(docs.select(text_of("text")), count, len(vocabulary) + 1)
-        counted = annotate(stored, F.col("text"), "terms array<bigint>, counts array<int>", as_lists)
-        table = counted.drop("text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        counted = annotate(
+            stored, F.col("text"), "terms array<bigint>, counts array<int>", as_lists
+        )
+        table = counted.drop("text").toArrow()
+        table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
         terms, sizes = from_lists(table["terms"].combine_chunks())
         counts = SparseRows(terms, from_lists(table["counts"].combine_chunks())[0], sizes)
         marks, ids = table["label"].to_numpy(), table["doc_id"].to_numpy()
@@ -186,8 +190,9 @@ class ToxicityClassifier:
         examples = self.examples
         neighbours, cosines = examples.nearest(count_terms(texts, self.vocabulary), self.k)
         found = neighbours >= 0
+        chosen = neighbours[found]
         evidence = pa.StructArray.from_arrays(
-            [examples.ids[neighbours[found]], cosines[found], examples.toxic_shares[neighbours[found]]],
+            [examples.ids[chosen], cosines[found], examples.toxic_shares[chosen]],
             ["doc_id", "cosine", "toxic_share"],
         )
         scores = self.calibration(examples.votes(neighbours, cosines))

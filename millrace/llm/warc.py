@@ -94,7 +94,9 @@ def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         }
     )
     numbers = F.expr(f"sequence(0, int(greatest(octet_length(payload) - 1, 0) div {chunk_bytes}))")
-    chunks = F.transform(numbers, lambda n: F.substring("payload", n * chunk_bytes + 1, chunk_bytes))
+    chunks = F.transform(
+        numbers, lambda n: F.substring("payload", n * chunk_bytes + 1, chunk_bytes)
+    )
     others = sized.drop("chunk_no", "data")
     return others.select("*", F.posexplode(chunks).alias("chunk_no", "data")).drop("payload")
 
@@ -107,7 +109,9 @@ def _head(lines: Iterable[str]) -> bytes:
     return "".join(f"{line}\r\n" for line in [*lines, ""]).encode()
 
 
-def _record_bytes(first: dict, chunks: Iterator[dict], date: str, media_type: str) -> Iterator[bytes]:
+def _record_bytes(
+    first: dict, chunks: Iterator[dict], date: str, media_type: str
+) -> Iterator[bytes]:
     """The parts of the record that starts with the chunk ``first`` and goes on in ``chunks``."""
     size, revisit = first["payload_bytes"], first["record_type"] == "revisit"
     http = _head(["HTTP/1.1 200 OK", f"Content-Type: {media_type}", f"Content-Length: {size}"])
@@ -144,7 +148,7 @@ def write_archives(
     media_type: str = "text/html; charset=utf-8",
     file_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Write the rows of ``to_chunks`` as ``.warc.gz`` files, and return their ``path`` and ``bytes``.
+    """Write the rows of ``to_chunks`` as ``.warc.gz`` files, and list ``path`` and ``bytes``.
 
     A record's chunks must follow each other, as they do unless they were shuffled; then
     repartition them by ``record_id`` and sort. Each record is a gzip member of its own, and a file
@@ -179,7 +183,8 @@ def write_archives(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``bytes`` of the ``.warc`` and ``.warc.gz`` files below a folder."""
     reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return reader.load(folder, "binaryFile").selectExpr("_metadata.file_path AS path", "length AS bytes")
+    files = reader.load(folder, "binaryFile")
+    return files.selectExpr("_metadata.file_path AS path", "length AS bytes")
 
 
 def _read_head(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
@@ -279,7 +284,9 @@ def summarise(chunks: DataFrame) -> DataFrame:
     )
     described = "record_id", "record_type", "target_uri", "refers_to"
     measured = "bytes_so_far AS payload_bytes", "digest_so_far AS payload_digest"
-    records = store(chunks.where(last).selectExpr(*described, "stated_digest", *measured), "records")
+    records = store(
+        chunks.where(last).selectExpr(*described, "stated_digest", *measured), "records"
+    )
     full = records.where("record_type IS DISTINCT FROM 'revisit'")
     originals = full.selectExpr(
         "record_id AS refers_to", "stated_digest", "payload_bytes", "payload_digest"

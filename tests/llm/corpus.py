@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "One",
     "\x00 nul \x00",
-    "no break here \x1c\x85 é İß 😀 漢字",
+    "no\u00a0break\u2028here \x1c\x85 e\u0301 İß 😀 漢字",
     "x" * 5000,
     "12 345 ...",
 ]
@@ -47,7 +47,8 @@ def query_corpus(folder: str, sql: str):
     connection = duckdb.connect()
     for name in ("documents", "labels", "pages", "embeddings"):
         path = Path(folder) / f"{name}.parquet"
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection.sql(sql).to_arrow_table()
 
 

@@ -33,8 +33,12 @@ def sparse(dense):
 @pytest.mark.parametrize("block_rows", [1, 7, 500])
 def test_block_max_search_equals_brute_force_with_ties(block_rows):
     chance = np.random.default_rng(2)
-    indexed, queries = (chance.integers(4, size=(n, 30)) * (chance.random((n, 30)) < 0.1) for n in (200, 80))
-    found, scores = BlockMaxIndex(sparse(indexed * 1.0), block_rows).search(sparse(queries * 1.0), 12)
+    indexed, queries = (
+        chance.integers(4, size=(n, 30)) * (chance.random((n, 30)) < 0.1) for n in (200, 80)
+    )
+    found, scores = BlockMaxIndex(sparse(indexed * 1.0), block_rows).search(
+        sparse(queries * 1.0), 12
+    )
     products = queries @ indexed.T
     best = np.argsort(-products, axis=1, kind="stable")[:, :12]
     assert (scores == np.take_along_axis(products, best, axis=1)).all()
@@ -44,7 +48,9 @@ def test_block_max_search_equals_brute_force_with_ties(block_rows):
 def test_block_max_search_skips_blocks_that_cannot_win(monkeypatch):
     index, visited = BlockMaxIndex(sparse(np.arange(1.0, 641.0)[:, None])), []
     score = index._scores
-    monkeypatch.setattr(index, "_scores", lambda q, blocks: visited.extend(blocks) or score(q, blocks))
+    monkeypatch.setattr(
+        index, "_scores", lambda q, blocks: visited.extend(blocks) or score(q, blocks)
+    )
     assert index.search(sparse(np.ones((1, 1))), 2)[0].tolist() == [[639, 638]] and visited == [9]
 
 
@@ -75,7 +81,9 @@ def test_junk_compresses_like_other_junk(spark):
 
     marks = [int(n % 4 > 0) for n in range(200)]
     model = CompressionClassifier.fit(documents(spark, map(text, marks)), labels(spark, marks), "y")
-    unseen = [text(n % 2) for n in range(40)] + [text(1) + text(0, 50_000), text(0) + text(1, 50_000)]
+    unseen = [text(n % 2) for n in range(40)] + [
+        text(1) + text(0, 50_000), text(0) + text(1, 50_000)
+    ]
     for doc_id, score in rows(model.score(documents(spark, unseen)), "doc_id", "score"):
         assert abs(score - doc_id % 2) < 0.3
     scores = rows(model.score(odd_documents(spark)), "score")
@@ -83,8 +91,12 @@ def test_junk_compresses_like_other_junk(spark):
 
 
 @pytest.mark.parametrize("classifier", [ToxicityClassifier, CompressionClassifier])
-@pytest.mark.parametrize(("marks", "low", "high"), [([], 0.5, 0.5), ([1] * 8, 0.99, 1), ([0, 1, None], 0, 1)])
-def test_classifiers_learn_what_they_can_from_hardly_any_labels(spark, classifier, marks, low, high):
+@pytest.mark.parametrize(
+    ("marks", "low", "high"), [([], 0.5, 0.5), ([1] * 8, 0.99, 1), ([0, 1, None], 0, 1)]
+)
+def test_classifiers_learn_what_they_can_from_hardly_any_labels(
+    spark, classifier, marks, low, high
+):
     docs = odd_documents(spark)
     model = classifier.fit(docs, labels(spark, marks), "y")
     assert all(low <= score <= high for (score,) in rows(model.score(docs), "score"))
@@ -96,10 +108,16 @@ def test_languages_are_named_and_foreign_texts_rejected(spark):
 
     def text(lang):
         # One language is written in two scripts, which a single centroid would serve badly.
-        return prose(chance, chance.choice([5, 40, 200]), lang if lang == "bb" else chance.choice(["aa", "cc"]))
+        return prose(
+            chance,
+            chance.choice([5, 40, 200]),
+            lang if lang == "bb" else chance.choice(["aa", "cc"]),
+        )
 
     known = [(text(lang), lang) for lang in ["aa", "bb"] * 80] + [(None, "xx"), ("abc", None)]
-    model = LanguageIdentifier.fit(with_clashes(frame(spark, "text string, lang string", known), "size"))
+    model = LanguageIdentifier.fit(
+        with_clashes(frame(spark, "text string, lang string", known), "size")
+    )
     assert model.languages.count("aa") > 1 and set(model.languages) == {"aa", "bb"}
 
     langs = ["aa", "bb"] * 20
@@ -109,11 +127,15 @@ def test_languages_are_named_and_foreign_texts_rejected(spark):
 
     foreign = documents(spark, ["αυτό είναι ένα κείμενο " * 9, "漢字", "qxj vvyq jjxq fqyx " * 9])
     assert set(rows(model.identify(foreign), "lang_pred != 'und'", "rejected")) == {(True, True)}
-    for text, lang, score in rows(model.identify(odd_documents(spark)), "text", "lang_pred", "score"):
+    for text, lang, score in rows(
+        model.identify(odd_documents(spark)), "text", "lang_pred", "score"
+    ):
         assert (lang != "und") == any(map(str.isalpha, text or "")) and 0 <= score <= 1
 
 
 def test_without_known_languages_all_are_undetermined(spark):
     model = LanguageIdentifier.fit(frame(spark, "text string, lang string", []))
-    found = rows(model.identify(documents(spark, ["words", "123"])), "lang_pred", "score", "rejected")
+    found = rows(
+        model.identify(documents(spark, ["words", "123"])), "lang_pred", "score", "rejected"
+    )
     assert found == [("und", 0, False), ("und", 0, True)]

@@ -16,12 +16,12 @@ from tests.llm import test_near_duplicates, test_personal_data, test_quality_rul
 from tests.llm.corpus import ODD_TEXTS, query_corpus, with_clashes
 from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_warc import digest
-from tests.support import assert_same, frame, rows, tables
+from tests.support import assert_same, frame, main_tables, rows, tables
 
 
 @pytest.fixture(scope="module")
 def data():
-    return tables("sf0.01")
+    return main_tables()
 
 
 def mapping(data, sql):
@@ -50,18 +50,26 @@ def test_near_duplicates_match_their_sql(spark, data, job):
         (jobs.document_languages, "lang_pred", "lang FROM documents", (3, 1), 0.98),
     ],
 )
-def test_classifiers_are_accurate_on_their_held_out_fold(spark, data, texts, job, answer, truth, fold, least):
+def test_classifiers_are_accurate_on_their_held_out_fold(
+    spark, data, texts, job, answer, truth, fold, least
+):
     truths = mapping(data, f"SELECT doc_id, {truth}")
     found = rows(job(spark, data), "doc_id", "held_out", answer)
     folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1]) for doc_id in texts]
     assert [row[:2] for row in found] == folds
-    assert np.mean([truths[n] == given for n, held, given in found if held and n in truths]) >= least
+    assert np.mean(
+        [truths[n] == given for n, held, given in found if held and n in truths]
+    ) >= least
 
 
-@pytest.mark.parametrize(("job", "fold"), [(jobs.toxicity_scores, "4 = 2"), (jobs.compression_quality, "3 = 1")])
+@pytest.mark.parametrize(
+    ("job", "fold"), [(jobs.toxicity_scores, "4 = 2"), (jobs.compression_quality, "3 = 1")]
+)
 def test_held_out_labels_do_not_change_any_score(spark, tmp_path, job, fold):
     source = tables("sf0.001")
-    flipped = (f"if(crc32(string(doc_id)) % {fold}, 1 - {y}, {y}) AS {y}" for y in ("quality", "toxic"))
+    flipped = (
+        f"if(crc32(string(doc_id)) % {fold}, 1 - {y}, {y}) AS {y}" for y in ("quality", "toxic")
+    )
     labels = spark.read.parquet(f"{source}/labels.parquet").selectExpr("doc_id", *flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{source}/documents.parquet")
@@ -137,6 +145,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_the_pipeline_takes_empty_tables(spark, data, tmp_path):
     for name in ("documents", "labels"):
-        jobs.read_corpus_table(spark, data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        jobs.read_corpus_table(spark, data, name).limit(0).write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
     assert rows(jobs.toxicity_scores(spark, str(tmp_path))) == []

@@ -24,7 +24,9 @@ def test_sketches_merge_and_do_not_depend_on_their_batch():
     assert (sketches(elements[:3])[0] == few).all() and few.all()
 
 
-@pytest.mark.parametrize(("only_one", "shared", "only_other"), [(1, 8, 1), (0, 850, 150), (90, 60, 50)])
+@pytest.mark.parametrize(
+    ("only_one", "shared", "only_other"), [(1, 8, 1), (0, 850, 150), (90, 60, 50)]
+)
 def test_the_joint_estimate_is_unbiased_and_no_worse_than_counting(only_one, shared, only_other):
     total, trials = only_one + shared + only_other, 400
     unions = np.random.default_rng(1).integers(2**64, size=(trials, total), dtype=np.uint64)
@@ -63,7 +65,9 @@ def awkward_corpus():
 
     base, passage, long = prose(chance, 200), prose(chance, 80), prose(chance, 30_000)
     around_the_threshold = [edited(base, chance.randint(1, 5)) for _ in range(90)]
-    chain = itertools.accumulate(range(25), lambda text, _: edited(text, 2), initial=prose(chance, 150))
+    chain = itertools.accumulate(
+        range(25), lambda text, _: edited(text, 2), initial=prose(chance, 150)
+    )
     sharing = [f"{passage} {prose(chance, chance.randint(3, 40))}" for _ in range(60)]
     # Sets of 100, 85 and 72 shingles within each other: exactly 85%, and just below it.
     nested = [" ".join(f"w{n}" for n in range(size + 4)) for size in (100, 85, 72)]

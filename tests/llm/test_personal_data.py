@@ -55,7 +55,9 @@ def test_the_crf_equals_enumerating_all_paths():
     chance = np.random.default_rng(0)
     emissions, transitions = chance.normal(size=(5, 3, 1)), chance.normal(size=(3, 3))
     paths = np.array(list(itertools.product(range(3), repeat=5)))
-    scores = emissions[np.arange(5), paths, 0].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+    scores = emissions[np.arange(5), paths, 0].sum(1) + transitions[
+        paths[:, :-1], paths[:, 1:]
+    ].sum(1)
     assert (best_paths(emissions, transitions)[:, 0] == paths[scores.argmax()]).all()
     loss, _, _ = crf_loss(emissions, transitions, paths[77][:, None])
     assert loss == pytest.approx(np.log(np.exp(scores).sum()) - scores[77])
@@ -69,7 +71,9 @@ def test_gradients_equal_finite_differences():
     for number, gradient in enumerate(gradients):
         step = 1e-6 * chance.normal(size=gradient.shape)
         up, down = (
-            Tagger(*start[:number], start[number] + change, *start[number + 1 :]).gradients(*batch)[0]
+            Tagger(
+                *start[:number], start[number] + change, *start[number + 1 :]
+            ).gradients(*batch)[0]
             for change in (step, -step)
         )
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
@@ -122,10 +126,14 @@ def test_odd_texts_stay_as_they_are_and_offsets_count_code_points(spark, finder)
     *odd, (_, spans) = rows(finder.find(docs), "doc_id", "spans")
     assert not any(spans for _, spans in odd)
     assert spans == [{"kind": "phone", "start": len(long) + 1, "end": len(long) + 15}]
-    assert rows(finder.redact(docs), "doc_id", "text") == [*enumerate([*ODD_TEXTS, f"{long} [PHONE]"])]
+    assert rows(finder.redact(docs), "doc_id", "text") == [
+        *enumerate([*ODD_TEXTS, f"{long} [PHONE]"])
+    ]
 
 
-@pytest.mark.parametrize("spans", [[], [None, [None], [("name", 0, 1), ("ip", 2, 99), ("ip", None, 1)]]])
+@pytest.mark.parametrize(
+    "spans", [[], [None, [None], [("name", 0, 1), ("ip", 2, 99), ("ip", None, 1)]]]
+)
 def test_without_usable_labels_the_patterns_still_work(spark, spans):
     labelled = frame(spark, f"text string, spans {SPANS}", [("abc", marked) for marked in spans])
     redacted = PersonalDataFinder.fit(labelled).redact(documents(spark, [f"pay {CARD}"]))

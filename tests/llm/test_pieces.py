@@ -28,11 +28,15 @@ def with_character_map(name, trims):
 
 def awkward_texts():
     chance = random.Random(0)
-    parts = [*"aA  \n\t\0é▁ﬁ①㍿¨ ​́😀𐍈�", "ｶﾞ", "é", "the", "<s>", "가"]
+    parts = [
+        *"aA  \n\t\0é▁ﬁ①㍿¨\u00a0\u200b\u0301😀𐍈\ufffd", "ｶﾞ", "e\u0301", "the", "<s>", "\u1100\u1161"
+    ]
     return ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(1500)]
 
 
-@pytest.mark.parametrize("rules", [None, ("nmt_nfkc", True), ("nfkc_cf", False), ("nmt_nfkc", False)])
+@pytest.mark.parametrize(
+    "rules", [None, ("nmt_nfkc", True), ("nfkc_cf", False), ("nmt_nfkc", False)]
+)
 def test_ids_and_spans_equal_those_of_the_library(rules):
     model = with_character_map(*rules) if rules else MODEL
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -52,7 +56,9 @@ def test_texts_survive_a_round_trip_and_spans_tile_them(spark):
     columns = "doc_id", "ids", "byte_starts", "byte_ends", "decoded"
     found = rows(pieces.decode(encoded, MODEL_FILE), *columns)
     for text, (_, ids, starts, ends, decoded) in zip(texts, found, strict=True):
-        assert decoded == (text or "") and ids == library.encode(decoded, add_bos=True, add_eos=True)
+        assert decoded == (text or "") and ids == library.encode(
+            decoded, add_bos=True, add_eos=True
+        )
         assert [0, *ends] == [*starts, len(decoded.encode())]
 
 

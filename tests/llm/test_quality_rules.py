@@ -25,7 +25,7 @@ def brute_force(text):
 
 def test_measures_equal_brute_force(spark):
     chance = random.Random(0)
-    parts = ["a ", "b ", "A", "é", "😀", "\n", "\r\n", "\t", "#", "<|>", " ", "\x1f"]
+    parts = ["a ", "b ", "A", "é", "😀", "\n", "\r\n", "\t", "#", "<|>", "\u00a0", "\x1f"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(400)]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "x y z", "x y z", prose(chance, 250_000)]
     found = rows(measure(with_clashes(documents(spark, texts), "n_words")), "doc_id", *EXACT)

@@ -29,7 +29,9 @@ def archive(spark, folder, pages, min_revisit_bytes=0, **options):
 
 def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
     htmls = ["", "é" * 350, "x" * 1000, "WARC/1.1\r\nContent-Length: 3\r\n\r\n\0" * 200]
-    archive(spark, tmp_path / "a b", [(n, None, html) for n, html in enumerate(htmls)], file_bytes=1)
+    archive(
+        spark, tmp_path / "a b", [(n, None, html) for n, html in enumerate(htmls)], file_bytes=1
+    )
     archives = warc.list_archives(spark, str(tmp_path))
     assert archives.count() == len(htmls)
     columns = "record_id", "chunk_no", "data", "bytes_so_far", "digest_so_far", "is_last"
@@ -37,7 +39,9 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
     for n, payload in enumerate(html.encode() for html in htmls):
         for number, start in enumerate(range(0, len(payload) or 1, 700)):
             head = payload[: start + 700]
-            expected.append((f"urn:page:{n}", number, head[start:], len(head), digest(head), head == payload))
+            expected.append(
+                (f"urn:page:{n}", number, head[start:], len(head), digest(head), head == payload)
+            )
     assert rows(warc.read_chunks(archives, 700), *columns) == expected
 
 
@@ -52,11 +56,15 @@ def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, least, empty_ref
         ("urn:page:4", empty_refers_to, 0, digest(b"")),
         ("urn:page:5", None, 0, digest(b"")),
     ]
-    assert summary.where("NOT verified OR (record_type = 'response') != isnull(refers_to)").isEmpty()
+    assert summary.where(
+        "NOT verified OR (record_type = 'response') != isnull(refers_to)"
+    ).isEmpty()
 
 
 def test_each_record_is_a_gzip_member_in_the_standard_layout(spark, tmp_path):
-    archive(spark, tmp_path, [(7, "http://a.example/é", "hi")], date=datetime(2024, 1, 2, tzinfo=UTC))
+    archive(
+        spark, tmp_path, [(7, "http://a.example/é", "hi")], date=datetime(2024, 1, 2, tzinfo=UTC)
+    )
     [file] = tmp_path.glob("*.warc.gz")
     head, block = zlib.decompress(file.read_bytes(), 31).split(b"\r\n\r\n", 1)
     assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith(b"\r\n\r\nhi\r\n\r\n")
