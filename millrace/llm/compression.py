@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ _BLOCK_BYTES = 512
 # A few words prove little, so every text counts as followed by so many bytes of average text.
 _PRIOR_BYTES = 96
 _LEVEL = 3
+_SENTENCE = re.compile(rb"[^.\n]+[.\n]*")
 _CALIBRATION_FOLDS = 3
 # Dictionaries are made of short segments, so that rare languages and styles get their share.
 _TRAINING = {"k": 64, "d": 6, "split_point": 1.0, "level": _LEVEL, "dict_id": 1}
@@ -29,9 +31,9 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
-    # Each line counts once, or boilerplate would be learned as a sign of one of the labels.
-    lines = dict.fromkeys(line for text in texts for line in text.split(b"\n"))
-    samples = _blocks(b"\n".join(lines))
+    # Each sentence counts once, or boilerplate would be learned as a sign of one of the labels.
+    sentences = dict.fromkeys(sentence for text in texts for sentence in _SENTENCE.findall(text))
+    samples = _blocks(b"".join(sentences))
     try:
         trained = zstandard.train_dictionary(size, samples, **_TRAINING)
     except zstandard.ZstdError:
@@ -50,27 +52,36 @@ class Dictionaries:
         good, bad = ([text for text, label in examples if label == value] for value in (1, 0))
         return cls(_train_dictionary(good, size), _train_dictionary(bad, size))
 
-    def savings(self, texts: list[bytes]) -> np.ndarray:
-        """The bytes that the good dictionary saves over the bad one on each text."""
-        good, bad = (
-            zstandard.ZstdCompressor(
-                _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-            ).compress
-            for content in (self.good, self.bad)
-        )
-        return np.array([sum(len(bad(b)) - len(good(b)) for b in _blocks(text)) for text in texts])
+    def sizes(self, texts: list[bytes]) -> np.ndarray:
+        """For each text, its compressed size with the good dictionary and with the bad one."""
+        sizes = np.zeros((len(texts), 2))
+        for column, content in enumerate((self.good, self.bad)):
+            dictionary = zstandard.ZstdCompressionDict(content)
+            compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_dict_id=False).compress
+            sizes[:, column] = [sum(map(len, map(compress, _blocks(text)))) for text in texts]
+        return sizes
 
 
-def _gains(texts: list[bytes], savings: np.ndarray, average_gain: float) -> np.ndarray:
-    """The savings per byte of each text, as a column."""
-    sizes = np.array([len(text) for text in texts])
-    return ((savings + average_gain * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES))[:, None]
+def _rates(texts: list[bytes], sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The compressed sizes per byte, drawn towards the ``usual`` ones for short texts."""
+    lengths = np.array([len(text) for text in texts])
+    return (sizes + usual * _PRIOR_BYTES) / (lengths[:, None] + _PRIOR_BYTES)
+
+
+def _signals(texts: list[bytes], sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """What the good dictionary gains over the bad one per byte, and how repetitive a text is.
+
+    A text that only repeats itself needs neither dictionary. Its gain of about 0 must be told from
+    that of a text that is like both kinds.
+    """
+    good, bad = _rates(texts, sizes, usual).T
+    return np.column_stack([bad - good, np.maximum(usual[0] - good, 0)])
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
     dictionaries: Dictionaries
-    average_gain: float
+    usual_rates: np.ndarray
     calibration: Calibration
 
     @classmethod
@@ -94,16 +105,15 @@ class CompressionClassifier:
         sample = sample.sort_by([(name, "ascending") for name in ("label", "doc_id", "text")])
         texts, marks = utf8(sample["text"]), sample["label"].to_numpy()
         examples = list(zip(texts, marks))
-        savings = np.zeros(len(examples))
+        sizes = np.zeros((len(examples), 2))
         for fold in range(_CALIBRATION_FOLDS):
             seen = [example for n, example in enumerate(examples) if n % _CALIBRATION_FOLDS != fold]
             unseen = slice(fold, None, _CALIBRATION_FOLDS)
-            savings[unseen] = Dictionaries.train(seen, dictionary_bytes).savings(texts[unseen])
-        plain = _gains(texts, savings, 0)[:, 0]
-        means = np.bincount(marks, plain, 2) / np.maximum(np.bincount(marks, minlength=2), 1)
-        average = float(means @ [1 - share, share])
-        calibration = Calibration.fit(_gains(texts, savings, average), marks, share)
-        return cls(Dictionaries.train(examples, dictionary_bytes), average, calibration)
+            sizes[unseen] = Dictionaries.train(seen, dictionary_bytes).sizes(texts[unseen])
+        weights = np.where(marks, share, 1 - share) / np.bincount(marks)[marks]
+        usual = weights @ _rates(texts, sizes, np.full(2, 0.5))
+        calibration = Calibration.fit(_signals(texts, sizes, usual), marks, share)
+        return cls(Dictionaries.train(examples, dictionary_bytes), usual, calibration)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``compression_gain`` and ``score``, the probability that the whole text is good.
@@ -114,5 +124,5 @@ class CompressionClassifier:
 
     def _score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw = utf8(texts)
-        gains = _gains(raw, self.dictionaries.savings(raw), self.average_gain)
-        return gains[:, 0], self.calibration(gains)
+        signals = _signals(raw, self.dictionaries.sizes(raw), self.usual_rates)
+        return signals[:, 0], self.calibration(signals)

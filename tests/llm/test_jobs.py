@@ -57,9 +57,8 @@ def test_classifiers_are_accurate_on_their_held_out_fold(
     found = rows(job(spark, data), "doc_id", "held_out", answer)
     folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1]) for doc_id in texts]
     assert [row[:2] for row in found] == folds
-    assert np.mean(
-        [truths[n] == given for n, held, given in found if held and n in truths]
-    ) >= least
+    right = [truths[n] == given for n, held, given in found if held and truths.get(n) is not None]
+    assert np.mean(right) >= least
 
 
 @pytest.mark.parametrize(
@@ -95,7 +94,7 @@ def test_rules_count_exactly_and_agree_with_the_labels(spark, data, texts):
     result = jobs.rule_quality(spark, data)
     expected = [(doc_id, *test_quality_rules.brute_force(text)) for doc_id, text in texts.items()]
     assert rows(result, "doc_id", *test_quality_rules.EXACT) == expected
-    good = mapping(data, "SELECT doc_id, quality = 1 FROM labels")
+    good = mapping(data, "SELECT doc_id, quality = 1 FROM labels WHERE quality IS NOT NULL")
     judged = rows(result.where("NOT base_failed"), "doc_id", "kept")
     assert np.mean([good[doc_id] == kept for doc_id, kept in judged if doc_id in good]) > 0.98
 

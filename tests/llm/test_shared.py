@@ -70,11 +70,8 @@ def test_samples_keep_their_bounds_beside_many_copies(spark):
 
 def test_examples_are_bounded_per_label_and_the_share_is_that_of_all(spark):
     labels = [(n, int(n < 10)) for n in range(100)] + [(None, 1), (3, None), (4, 7)]
-    examples, share = labelled_examples(
-        documents(spark, map(str, range(100))), frame(
-            spark, "doc_id bigint, y int", labels
-        ), "y", 20
-    )
+    docs, table = documents(spark, map(str, range(100))), frame(spark, "doc_id long, y int", labels)
+    examples, share = labelled_examples(docs, table, "y", 20)
     assert rows(examples.groupBy("label").count()) == [(0, 20), (1, 10)] and share == 0.1
 
 
