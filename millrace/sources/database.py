@@ -72,6 +72,8 @@ class Poller:
 
     def mark(self, before: int | None = None) -> int | None:
         """The newest change that polls have emitted, in epoch microseconds."""
+        if before is not None and (last := self._marks / str(before - 1)).exists():
+            return int(last.read_text())
         polls = [int(name) for name in self._marks.names() if name.isdigit()]
         earlier = [poll_no for poll_no in polls if before is None or poll_no < before]
         return int((self._marks / str(max(earlier))).read_text()) if earlier else self._initial_mark
@@ -86,6 +88,6 @@ class Poller:
         mark_file = self._marks / str(poll_no)
         if not mark_file.exists():
             newest = emitted.selectExpr(f"unix_micros(max({self._modified}))").first()[0]
-            if newest is not None and (mark is None or newest > mark):
-                mark_file.write_text(str(newest))
+            if known := {newest, mark} - {None}:
+                mark_file.write_text(str(max(known)))
         return emitted

@@ -16,6 +16,7 @@ from millrace.operators.changelog import LOG_ORDER, latest_row
 from millrace.operators.joins import enrich, enrich_as_of, lookup_table
 from millrace.operators.ordered import previous_value
 from millrace.operators.projection import extend, union_all
+from millrace.operators.sizing import fits_broadcast
 from millrace.sinks.tables import AppendTable, KeyedTable
 from millrace.storage import Location, cached
 from millrace.streaming.job import Job
@@ -55,7 +56,9 @@ def join_current(
 
     def join(new_events: DataFrame, changes: DataFrame, batch_id: int) -> None:
         table.upsert(changes, batch_id)
-        current = table.before(batch_id + 1, lambda rows: _needed_by(new_events, rows, on))
+        current = table.before(batch_id + 1)
+        if not fits_broadcast(current):
+            current = table.before(batch_id + 1, lambda rows: _needed_by(new_events, rows, on))
         emit(enrich(new_events, lookup_table(current.select(*on, value)), on), batch_id)
 
     each_batch_of_both(job, events, changelog.select(*on, value, *LOG_ORDER), join)
