@@ -4,69 +4,23 @@ from __future__ import annotations
 
 import itertools
 import math
-import os
 from collections import defaultdict
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from millrace.llm.arrays import ranges, split, to_lists
 from millrace.llm.frames import map_partitions, slices, text_of, unused_name
+from millrace.llm.tokenizing import BatchTokenizer
 from millrace.session import ship_with_tasks
 from millrace.storage import store
 
 _ID_BYTES = 4
 # The more text is encoded together, the more often a word repeats in it.
-_TEXT_BYTES_AT_ONCE = 40 << 20
-_WORDS_PER_CALL = 500
-_SEPARATOR = " ~ "
+_TEXT_BYTES_AT_ONCE = 20 << 20
 _LAST_RESORT = 1e18
-# A tokenizer that treats this like its words, one by one, ignores white space.
-_PROBE = " It's a  test,\tof 12 words\r\nand\x0b\x0cbreaks . \n"
-
-
-class _Encoder:
-    """Token ids as little-endian bytes. Where it is safe, each distinct word is encoded once."""
-
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        by_word = np.concatenate([self._whole(word) for word in _PROBE.split()])
-        self._separator = self._whole(_SEPARATOR)
-        self._by_word = np.array_equal(self._whole(_PROBE), by_word) and len(self._separator) == 1
-
-    def _whole(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
-
-    def _each(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word: in one call, unless some word has the separator's id itself."""
-        listed = words.to_numpy(zero_copy_only=False)
-        ids = self._whole(_SEPARATOR.join([*listed, ""]))
-        ends = np.flatnonzero(ids == self._separator)
-        if len(ends) == len(words):
-            return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-        return pa.array(map(self._whole, listed), pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        if not self._by_word:
-            return (self._whole(text.as_py()).tobytes() for text in texts)
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        starts = range(0, len(coded.dictionary) + 1, _WORDS_PER_CALL)
-        ids = pa.concat_arrays(self._each(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts)
-        values, firsts, counts = ids.values.to_numpy(), ids.offsets.to_numpy(), np.diff(ids.offsets)
-        of_texts = split(coded.indices.to_numpy(), words.value_lengths().to_numpy())
-        return (values[ranges(firsts[chosen], counts[chosen])].tobytes() for chosen in of_texts)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -78,17 +32,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     read here, so executors need no copy of it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast value from task to task, so it builds its tokenizer once.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end, step = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
 
     def cut(batches):
-        encoder = None
+        kept = per_worker.value
+        if "tokenizer" not in kept:
+            kept["tokenizer"] = BatchTokenizer(kept["definition"])
         for batch in batches:
-            encoder = encoder or _Encoder(definition)
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 pieces = []
-                for ids, doc_id in zip(encoder.encode(texts), doc_ids):
-                    ids += end
+                for tokens, doc_id in zip(kept["tokenizer"].encode(texts), doc_ids):
+                    ids = tokens.astype("<u4").tobytes() + end
                     starts = range(0, len(ids), step)
                     pieces += [(doc_id, at // step, ids[at : at + step]) for at in starts]
                 yield list(zip(*pieces))

@@ -2,14 +2,17 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from millrace.llm.jobs import tokenizer_file
 from millrace.llm.packing import pack, place_by_sum_of_squares, to_sequences, token_pieces
+from millrace.llm.tokenizing import BatchTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows
 
@@ -56,6 +59,17 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert rows(token_pieces(docs, tokenizer_file(name), 16, 1)) == expected
 
 
+def test_words_merged_together_get_the_ids_of_the_library():
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
+    library, batched, chance = Tokenizer.from_str(definition), BatchTokenizer(definition), random.Random(0)
+    assert batched._encode_plain != batched._by_library
+    parts = [token.removesuffix("</w>") for token in sorted(library.get_vocab())]
+    words = [f"{char}a{char * 5}.{char}" for char in map(chr, range(0x500))]
+    words += ["".join(chance.choices(parts, k=chance.randint(1, 4))).title() for _ in range(30_000)]
+    expected = [encoding.ids for encoding in library.encode_batch(words, add_special_tokens=False)]
+    assert [ids.tolist() for ids in batched.encode(pa.array(words))] == expected
+
+
 def test_shards_pack_every_row_tightly(spark):
     chance = random.Random(0)
     values = [(n, 0, min(128, 1 + int(chance.expovariate(1 / 30)))) for n in range(4000)]
