@@ -7,6 +7,7 @@ time first and the sequences of a batch last, so that each step works on contigu
 from __future__ import annotations
 
 import itertools
+import math
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -31,6 +32,7 @@ _CLASS_OF = np.array(
 # Each window answers for a stride of characters, and sees a margin of context on both sides.
 _STRIDE, _MARGIN = 384, 32
 _WINDOWS_AT_ONCE = 384
+_CACHE_LINE = 64
 _IMPOSSIBLE = np.float32(-30)
 
 
@@ -51,18 +53,31 @@ def to_batch(examples: Sequence[tuple[str, list[Span]]], length: int) -> tuple[n
     return symbols, tags
 
 
-def best_scores(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The score of the best path that ends in each tag at each step (Viterbi)."""
-    scores = emissions.copy()
-    moves = np.repeat(transitions[:, :, None], scores.shape[2], axis=2)
-    options = np.empty_like(moves)
-    for step in range(1, len(scores)):
-        scores[step] += np.add(scores[step - 1][:, None], moves, out=options).max(axis=0)
-    return scores
+def _aligned(values: np.ndarray | float, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """A filled array that starts on a cache line, where vector instructions are a third faster."""
+    size = math.prod(shape) * dtype.itemsize
+    raw = np.empty(size + _CACHE_LINE, np.uint8)
+    array = raw[-raw.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+    array[:] = values
+    return array
+
+
+def best_scores(emissions: np.ndarray, transitions: np.ndarray) -> Iterator[np.ndarray]:
+    """For each step, the score of the best path that ends in each tag, in one reused array."""
+    _, tags, count = emissions.shape
+    moves = _aligned(transitions[:, :, None], (tags, tags, count), emissions.dtype)
+    options = _aligned(0, moves.shape, emissions.dtype)
+    best = _aligned(emissions[0], (tags, count), emissions.dtype)
+    yield best
+    for scores in emissions[1:]:
+        np.maximum.reduce(np.add(best[:, None], moves, out=options), out=best)
+        best += scores
+        yield best
 
 
 def best_paths(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    scores = best_scores(emissions, transitions)
+    """The most likely tags of each sequence (Viterbi)."""
+    scores = np.array([best.copy() for best in best_scores(emissions, transitions)])
     tags = np.empty((len(scores), scores.shape[2]), np.int64)
     tags[-1] = scores[-1].argmax(axis=0)
     for step in range(len(scores) - 2, -1, -1):
@@ -133,37 +148,40 @@ class Tagger:
         hidden = self.readout.shape[2]
         table = self.own_embeddings + self.class_embeddings[:, _CLASS_OF]
         # The two directions lie side by side, so that each gate is one contiguous array.
-        inputs = np.ones((self.gates.shape[2], 2, count), table.dtype)
-        active = np.empty((4 * hidden, 2, count), table.dtype)
-        state, openings = inputs[:hidden], active[: 3 * hidden]
+        inputs = _aligned(1, (self.gates.shape[2], 2, count), table.dtype)
+        active = _aligned(0, (4 * hidden, 2, count), table.dtype)
+        cell = _aligned(0, (hidden, 2, count), table.dtype)
+        outputs = _aligned(0, (2, len(self.tag_bias), count), table.dtype)
+        scores = _aligned(self.tag_bias, (length, len(self.tag_bias), count), table.dtype)
+        state, embedded, openings = inputs[:hidden], inputs[hidden:-1], active[: 3 * hidden]
         let_in, keep, let_out, candidate = np.split(active, 4)
-        cell, squashed = np.zeros((2, *state.shape), table.dtype)
         state[:] = 0
-        scores = np.tile(self.tag_bias, (length, 1, count))
-        for step in range(length):
-            table.take(symbols[[step, ~step]], axis=1, out=inputs[hidden:-1], mode="clip")
+        for step, pair in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+            table.take(pair, axis=1, out=embedded, mode="wrap")
             np.matmul(self.gates, inputs.swapaxes(0, 1), out=active.swapaxes(0, 1))
             # One tanh serves all four parts: (1 + tanh x) / 2 is the logistic function of 2x.
             np.tanh(active, out=active)
             openings *= 0.5
             openings += 0.5
-            earlier, cell = cell, keep * cell
-            cell += np.multiply(let_in, candidate, out=squashed)
-            np.tanh(cell, out=squashed)
             if tape is not None:
-                tape.append([a.swapaxes(0, 1).copy() for a in (inputs, active, earlier, squashed)])
-            np.multiply(let_out, squashed, out=state)
-            forwards, backwards = self.readout @ state.swapaxes(0, 1)
-            scores[step] += forwards
-            scores[~step] += backwards
+                tape.append([array.swapaxes(0, 1).copy() for array in (inputs, active, cell)])
+            cell *= keep
+            candidate *= let_in
+            cell += candidate
+            np.tanh(cell, out=state)
+            state *= let_out
+            np.matmul(self.readout, state.swapaxes(0, 1), out=outputs)
+            scores[step] += outputs[0]
+            scores[~step] += outputs[1]
         return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The loss of a batch, and its gradient by each of ``weights``, through time."""
         tape: list = []
         loss, by_score, by_transition = crf_loss(self.emissions(symbols, tape), self.transitions, tags)
-        inputs, active, earlier, squashed = map(np.stack, zip(*tape))
+        inputs, active, earlier = map(np.stack, zip(*tape))
         let_in, keep, let_out, candidate = np.split(active, 4, axis=2)
+        squashed = np.tanh(keep * earlier + let_in * candidate)
         hidden = squashed.shape[2]
         by_output = np.stack([by_score, by_score[::-1]], axis=1)
         by_state = self.readout.swapaxes(1, 2) @ by_output
@@ -232,8 +250,8 @@ class Tagger:
             scores -= scores[:, :1].copy()
             steps, columns = np.nonzero(symbols == _PADDING)
             scores[steps, 1:, columns] = _IMPOSSIBLE
-            best = best_scores(scores, self.transitions - self.transitions[0, 0])[-1].max(axis=0)
-            for column in np.flatnonzero(best > 0):
+            *_, best = best_scores(scores, self.transitions - self.transitions[0, 0])
+            for column in np.flatnonzero(best.max(axis=0) > 0):
                 yield *batch[column][:2], scores[_MARGIN:-_MARGIN, :, column].copy()
 
     def find_spans(self, texts: Sequence[str]) -> list[list[Span]]:
