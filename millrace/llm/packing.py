@@ -123,7 +123,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 25_000) -> Da
 
 
 def to_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its joined ``ids``, and ``doc_ids`` and ``offsets``."""
+    """One row per sequence of packed pieces: its joined ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (

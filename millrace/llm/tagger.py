@@ -40,7 +40,9 @@ def to_symbols(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), _OTHER).astype(np.uint8)
 
 
-def to_batch(examples: Sequence[tuple[str, list[Span]]], length: int) -> tuple[np.ndarray, np.ndarray]:
+def to_batch(
+    examples: Sequence[tuple[str, list[Span]]], length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The symbols and tags of texts of at most ``length`` characters, centred in padding."""
     symbols = np.full((length, len(examples)), _PADDING, np.uint8)
     tags = np.zeros(symbols.shape, np.int64)
@@ -178,7 +180,9 @@ class Tagger:
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The loss of a batch, and its gradient by each of ``weights``, through time."""
         tape: list = []
-        loss, by_score, by_transition = crf_loss(self.emissions(symbols, tape), self.transitions, tags)
+        loss, by_score, by_transition = crf_loss(
+            self.emissions(symbols, tape), self.transitions, tags
+        )
         inputs, active, earlier = map(np.stack, zip(*tape))
         let_in, keep, let_out, candidate = np.split(active, 4, axis=2)
         squashed = np.tanh(keep * earlier + let_in * candidate)
@@ -209,8 +213,9 @@ class Tagger:
             by_cell *= keep[step]
 
         by_embedding = by_input[:-1, 0, hidden:-1] + by_input[-2::-1, 1, hidden:-1]
+        dimensions = by_embedding.swapaxes(0, 1).reshape(-1, symbols.size)
         by_own, by_class = (
-            np.array([np.bincount(keys.ravel(), part.ravel(), _PADDING + 1) for part in by_embedding.swapaxes(0, 1)])
+            np.array([np.bincount(keys.ravel(), part, _PADDING + 1) for part in dimensions])
             for keys in (symbols, _CLASS_OF[symbols])
         )
         by_gates = (flat @ inputs.swapaxes(2, 3)).sum(axis=0)
@@ -218,8 +223,10 @@ class Tagger:
         by_bias = by_score.sum(axis=(0, 2))[:, None]
         return loss, [by_own, by_class, by_gates, by_readout, by_bias, by_transition]
 
-    def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.03) -> None:
-        """Change the weights in place by Adam, with a rate that falls to zero over the second half."""
+    def train(
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.03
+    ) -> None:
+        """Change the weights in place by Adam; the rate falls to zero over the second half."""
         means, squares = ([np.zeros_like(array) for array in self.weights] for _ in range(2))
         # Symbols should first learn what their class has in common.
         paces = [0.1 if array is self.own_embeddings else 1.0 for array in self.weights]
@@ -227,14 +234,17 @@ class Tagger:
             _, gradients = self.gradients(symbols, tags)
             norm = np.sqrt(sum((gradient**2).sum() for gradient in gradients))
             scale = 1 / max(norm, 5 * symbols.shape[1])
-            size = rate * min(1, 2 * (1 - step / (steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for array, gradient, mean, square, pace in zip(self.weights, gradients, means, squares, paces):
+            unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            size = rate * min(1, 2 * (1 - step / (steps + 1))) * unbiasing
+            for array, gradient, mean, square, pace in zip(
+                self.weights, gradients, means, squares, paces
+            ):
                 mean += 0.1 * (gradient * scale - mean)
                 square += 0.01 * ((gradient * scale) ** 2 - square)
                 array -= pace * size * mean / (np.sqrt(square) + 1e-8)
 
     def _windows_with_spans(self, texts: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Text, start and tag scores of each stride whose window decodes to more than outside tags."""
+        """Text, start and tag scores of each stride whose window decodes to some span."""
 
         def windows():
             for number, text in enumerate(texts):
@@ -281,5 +291,6 @@ class Tagger:
                 borders = np.cumsum((tags % 2 == 1) | (np.diff(kinds, prepend=-1) != 0))
                 for start, length in zip(*(part.tolist() for part in runs(borders))):
                     if tags[start]:
-                        found[number].append((shift + start, shift + start + length, int(kinds[start])))
+                        first = shift + start
+                        found[number].append((first, first + length, int(kinds[start])))
         return [sorted(spans) for spans in found]

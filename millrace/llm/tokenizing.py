@@ -73,7 +73,8 @@ class _Merges:
             goes_on[left + 1] = False
             places, sizes = places[goes_on], sizes[merges] - 1
         remaining = np.flatnonzero(ids >= 0)
-        return to_lists(ids[remaining].astype(np.int32), np.diff(np.searchsorted(remaining, bounds)))
+        counts = np.diff(np.searchsorted(remaining, bounds))
+        return to_lists(ids[remaining].astype(np.int32), counts)
 
 
 class BatchTokenizer:

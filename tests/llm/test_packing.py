@@ -38,7 +38,8 @@ def test_each_item_goes_where_the_sum_of_squares_becomes_smallest():
     for length, chosen, offset in zip(lengths, *place_by_sum_of_squares(lengths, 20)):
         options = [n for n, gap in enumerate(gaps) if gap >= length]
         options += [len(gaps)] if len(gaps) < needed or not options else []
-        assert chosen in options and squares(chosen, length) == min(squares(n, length) for n in options)
+        assert chosen in options
+        assert squares(chosen, length) == min(squares(n, length) for n in options)
         gaps += [20] * int(chosen == len(gaps))
         assert offset == 20 - gaps[chosen]
         gaps[chosen] -= length
@@ -61,7 +62,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
 
 def test_words_merged_together_get_the_ids_of_the_library():
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
-    library, batched, chance = Tokenizer.from_str(definition), BatchTokenizer(definition), random.Random(0)
+    library, batched = Tokenizer.from_str(definition), BatchTokenizer(definition)
+    chance = random.Random(0)
     assert batched._encode_plain != batched._by_library
     parts = [token.removesuffix("</w>") for token in sorted(library.get_vocab())]
     words = [f"{char}a{char * 5}.{char}" for char in map(chr, range(0x500))]
