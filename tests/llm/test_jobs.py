@@ -18,6 +18,8 @@ from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_warc import digest
 from tests.support import assert_same, frame, main_tables, rows, tables
 
+LANGUAGE = "if(text IS NULL, 'und', lang)"
+
 
 @pytest.fixture(scope="module")
 def data():
@@ -47,7 +49,7 @@ def test_near_duplicates_match_their_sql(spark, data, job):
     [
         (jobs.toxicity_scores, "predicted", "toxic FROM labels", (4, 2), 0.93),
         (jobs.compression_quality, "predicted", "quality FROM labels", (3, 1), 0.96),
-        (jobs.document_languages, "lang_pred", "lang FROM documents", (3, 1), 0.98),
+        (jobs.document_languages, "lang_pred", f"{LANGUAGE} FROM documents", (3, 1), 0.98),
     ],
 )
 def test_classifiers_are_accurate_on_their_held_out_fold(
