@@ -9,13 +9,12 @@ from __future__ import annotations
 import itertools
 import math
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from millrace.llm.arrays import runs
+from millrace.llm.arrays import offsets, runs
 
 # A span is its start, its end and the number of its kind.
 Span = tuple[int, int, int]
@@ -87,6 +86,50 @@ def best_paths(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
+def _crossings(parts: Sequence[np.ndarray], transitions: np.ndarray) -> Iterator[np.ndarray]:
+    """For each part, the best score from each tag before it (row) to each tag at its end."""
+    tags = len(transitions)
+    for batch in itertools.batched(parts, _WINDOWS_AT_ONCE // tags):
+        emissions = np.repeat(np.stack(batch, axis=2), tags, axis=2)
+        emissions[0] += np.tile(transitions.T, len(batch))
+        *_, best = best_scores(emissions, transitions)
+        yield from best.T.reshape(-1, tags, tags)
+
+
+def _border_tags(crossings: Iterable[np.ndarray], transitions: np.ndarray) -> list[int]:
+    """The tag of the best path before the first part and at the end of each."""
+    best, origins = np.where(np.arange(len(transitions)), -np.inf, 0), []
+    for crossing in crossings:
+        options = best[:, None] + crossing
+        best = options.max(axis=0)
+        origins.append(options.argmax(axis=0))
+    tags = [(best + transitions[:, 0]).argmax()]
+    for origin in reversed(origins):
+        tags.append(origin[tags[-1]])
+    return tags[::-1]
+
+
+def reconcile(stretches: Sequence[list[np.ndarray]], transitions: np.ndarray) -> list[np.ndarray]:
+    """The exact best path through each stretch of equally long parts, between outside tags.
+
+    Only the choice of the tags at the borders runs along a stretch. All else is done for many
+    parts at once, so a stretch may be of any length.
+    """
+    parts = [part for stretch in stretches for part in stretch]
+    crossings, borders, paths = _crossings(parts, transitions), [], []
+    for stretch in stretches:
+        tags = _border_tags(itertools.islice(crossings, len(stretch)), transitions)
+        borders += itertools.pairwise(tags)
+    for start in range(0, len(parts), _WINDOWS_AT_ONCE):
+        emissions = np.stack(parts[start : start + _WINDOWS_AT_ONCE], axis=2)
+        before, last = np.array(borders[start : start + _WINDOWS_AT_ONCE]).T
+        emissions[0] += transitions[before].T
+        emissions[-1, np.arange(len(transitions))[:, None] != last] = -np.inf
+        paths.extend(best_paths(emissions, transitions).T)
+    bounds = offsets([len(stretch) for stretch in stretches])
+    return [np.concatenate(paths[start:end]) for start, end in itertools.pairwise(bounds)]
+
+
 def crf_loss(
     emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -271,26 +314,19 @@ class Tagger:
         found something is then decoded again as one sequence, every character scored by the window
         that saw the most around it. So windows cannot disagree, and no span is cut at a border.
         """
-        stretches: list[tuple[int, int, list[np.ndarray]]] = []
-        following = None
+        places, stretches, following = [], [], None
         for number, start, scores in self._windows_with_spans(texts):
             if (number, start) != following:
-                stretches.append((number, start, []))
-            stretches[-1][2].append(scores)
+                places.append((number, start))
+                stretches.append([])
+            stretches[-1].append(scores)
             following = number, start + _STRIDE
-        by_length = defaultdict(list)
-        for stretch in stretches:
-            by_length[len(stretch[2])].append(stretch)
 
         found: list[list[Span]] = [[] for _ in texts]
-        for alike in by_length.values():
-            scores = np.stack([np.concatenate(parts) for _, _, parts in alike], axis=2)
-            for (number, shift, _), tags in zip(alike, best_paths(scores, self.transitions).T):
-                kinds = (tags - 1) // 2
-                # A span ends where the kind changes or a new one begins.
-                borders = np.cumsum((tags % 2 == 1) | (np.diff(kinds, prepend=-1) != 0))
-                for start, length in zip(*(part.tolist() for part in runs(borders))):
-                    if tags[start]:
-                        first = shift + start
-                        found[number].append((first, first + length, int(kinds[start])))
-        return [sorted(spans) for spans in found]
+        for (number, shift), tags in zip(places, reconcile(stretches, self.transitions)):
+            kinds = (tags - 1) // 2
+            # A span ends where the kind changes or a new one begins.
+            starts, lengths = runs(np.cumsum((tags % 2 == 1) | (np.diff(kinds, prepend=-1) != 0)))
+            spans = np.column_stack([shift + starts, shift + starts + lengths, kinds[starts]])
+            found[number] += map(tuple, spans[tags[starts] > 0].tolist())
+        return found

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from millrace.llm.personal_data import SPANS, PersonalDataFinder, label_by_patterns, pattern_spans
-from millrace.llm.tagger import Tagger, best_paths, crf_loss, to_batch
+from millrace.llm.tagger import Tagger, best_paths, crf_loss, reconcile, to_batch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows
 
@@ -63,6 +63,15 @@ def test_the_crf_equals_enumerating_all_paths():
     assert loss == pytest.approx(np.log(np.exp(scores).sum()) - scores[77])
 
 
+def test_reconciled_parts_equal_one_path_through_the_whole():
+    chance = np.random.default_rng(0)
+    transitions, outside = 2 * chance.normal(size=(3, 3)), np.array([[0, -np.inf, -np.inf]])
+    stretches = [list(chance.normal(size=(parts, 4, 3))) for parts in (1, 500, 2)]
+    for stretch, tags in zip(stretches, reconcile(stretches, transitions), strict=True):
+        whole = np.concatenate([outside, *stretch, outside])[:, :, None]
+        assert (tags == best_paths(whole, transitions)[1:-1, 0]).all()
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     start = [chance.normal(size=w.shape) / 2 for w in Tagger.untrained(2, hidden=3).weights]
