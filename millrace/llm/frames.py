@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.arrays import runs
 from millrace.operators.sizing import estimated_bytes
-from millrace.session import ship_with_tasks
+from millrace.session import prefer, ship_with_tasks
 
+BATCH_BYTES = 4 << 20
 # A slice holds about this many bytes of text or list items, plus at most one row.
 _SLICE_SIZE = 1 << 20
 # What an empty row counts for, which bounds the number of rows in a slice.
@@ -47,6 +48,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _prepare(rows: DataFrame) -> None:
+    ship_with_tasks()
+    # A batch is held several times over outside the JVM's heap, where Spark does not count it.
+    prefer(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def _to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
@@ -75,7 +82,7 @@ def annotate(
     Only ``source`` travels to Python, and nothing is shuffled. ``setup`` runs once per task, and
     its result becomes the first argument of ``compute``.
     """
-    ship_with_tasks()
+    _prepare(rows)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -104,7 +111,7 @@ def map_partitions(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 ) -> DataFrame:
     """The columns that ``compute`` yields for the batches of each partition."""
-    ship_with_tasks()
+    _prepare(rows)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     return rows.mapInArrow(

@@ -12,14 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import map_partitions, slices, text_of, unused_name
+from millrace.llm.frames import BATCH_BYTES, map_partitions, slices, text_of, unused_name
 from millrace.llm.tokenizing import BatchTokenizer
 from millrace.session import ship_with_tasks
 from millrace.storage import store
 
 _ID_BYTES = 4
-# The more text is encoded together, the more often a word repeats in it.
-_TEXT_BYTES_AT_ONCE = 20 << 20
 _LAST_RESORT = 1e18
 
 
@@ -42,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             kept["tokenizer"] = BatchTokenizer(kept["definition"])
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+            for texts in slices(batch["text"], BATCH_BYTES):
                 pieces = []
                 for tokens, doc_id in zip(kept["tokenizer"].encode(texts), doc_ids):
                     ids = tokens.astype("<u4").tobytes() + end
