@@ -54,6 +54,12 @@ def _prepare(rows: DataFrame) -> None:
     prefer(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or a worker would keep the peaks of all operators that it has run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
@@ -91,6 +97,7 @@ def annotate(
         for batch in batches:
             for part in slices(batch):
                 yield _to_batch(work(part), arrow_schema).to_struct_array()
+        _release_memory()
 
     # Otherwise the optimizer would copy the call into every filter on its result.
     function = F.arrow_udf(apply, fields).asNondeterministic()
@@ -114,9 +121,12 @@ def map_partitions(
     _prepare(rows)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
-    return rows.mapInArrow(
-        lambda batches: (_to_batch(columns, arrow_schema) for columns in compute(batches)), fields
-    )
+
+    def apply(batches):
+        yield from (_to_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, fields)
 
 
 def adjacent_groups(

@@ -22,7 +22,7 @@ from millrace.llm.frames import annotate, spread
 from millrace.llm.language import LanguageIdentifier
 from millrace.llm.learning import in_fold
 from millrace.llm.near_duplicates import near_duplicate_groups
-from millrace.llm.personal_data import KINDS, PersonalDataFinder, label_by_patterns
+from millrace.llm.personal_data import KINDS, PersonalDataFinder
 from millrace.llm.quality_rules import judge_by_rules
 from millrace.llm.similar_vectors import similar_vector_groups
 from millrace.llm.toxicity import ToxicityClassifier
@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data: str, threshold: float = 0.3) -> D
 def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
     """List the personal data in every document, and count and digest what the patterns found."""
     docs = spread(read_corpus_table(spark, data, "documents"))
-    found = PersonalDataFinder.fit(label_by_patterns(docs)).find(docs)
+    found = PersonalDataFinder.fit(docs).find(docs)
 
     def listed(spans: str) -> Column:
         written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

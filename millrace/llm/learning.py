@@ -6,8 +6,10 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.llm.frames import text_of
 from millrace.storage import store
@@ -60,8 +62,10 @@ def sample_texts(rows: DataFrame, by: str, max_rows: int, max_bytes: int) -> Dat
         if rows_taken[value] + count <= max_rows and bytes_taken[value] + size <= max_bytes:
             rows_taken[value] += count
             bytes_taken[value] += size
-            taken.append((value, number))
-    bins = rows.sparkSession.createDataFrame(taken, sizes.select(by, "bin").schema)
+            taken.append({by: value, "bin": number})
+    # Unlike a list, an Arrow table needs no further Python workers on the executors.
+    schema = sizes.select(by, "bin").schema
+    bins = rows.sparkSession.createDataFrame(pa.Table.from_pylist(taken, to_arrow_schema(schema)))
     return binned.join(F.broadcast(bins), [by, "bin"], "semi").drop("bin")
 
 

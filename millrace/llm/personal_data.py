@@ -135,15 +135,6 @@ def _named(spans: list[Span]) -> list[tuple[str, int, int]]:
     return [(KINDS[kind], start, end) for start, end, kind in spans]
 
 
-def label_by_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the ``spans`` that the patterns find: labels for a corpus that nobody has annotated."""
-
-    def label(texts: pa.Array) -> list[list]:
-        return [[_named(pattern_spans(whole)) for whole in texts.to_pylist()]]
-
-    return annotate(docs, text_of(text), f"spans {SPANS}", label)
-
-
 def _snippets(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int, int]]:
     """Each span with its context, and two stretches without spans, each with its stratum."""
     spans = sorted(spans)
@@ -212,21 +203,27 @@ class PersonalDataFinder:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_snippets: int = 1000, steps: int = 300, batch_size: int = 32
+        cls,
+        docs: DataFrame,
+        labels: str | None = None,
+        max_snippets: int = 1000,
+        steps: int = 300,
+        batch_size: int = 32,
     ) -> PersonalDataFinder:
-        """Train on ``labelled(text, spans)``, with spans of ``KINDS`` in code points.
+        """Train on ``text`` and the column ``labels``, which has ``SPANS`` in code points.
 
-        Snippets are cut from all rows. By hash, up to ``max_snippets`` are drawn for each kind,
-        for plain text and for text with other numbers. Spans that are null, lie outside their text
-        or have another kind are ignored. Without any span the tagger finds nothing.
+        Where there are no labels, or they are null, the patterns supply them. Spans that are null,
+        lie outside their text or are of none of the ``KINDS`` are ignored. Snippets are cut from
+        all rows. By hash, up to ``max_snippets`` are drawn for each kind, for plain text and for
+        text with other numbers. Without any span the tagger finds nothing.
         """
 
         def cut(batches):
             for batch in batches:
                 found = []
-                for text, marked in zip(batch["text"], batch["spans"].to_pylist()):
+                for text, marked in zip(*batch.to_pydict().values()):
                     spans = [(s["start"], s["end"], KINDS.index(s["kind"])) for s in marked or ()]
-                    found += _snippets(text.as_py(), spans)
+                    found += _snippets(text, pattern_spans(text) if marked is None else spans)
                 yield list(zip(*found))
 
         def usable(span):
@@ -234,9 +231,8 @@ class PersonalDataFinder:
             return span.kind.isin(*KINDS) & inside
 
         fields = "before", "written", "after", "kind"
-        rows = labelled.select(
-            text_of("text").alias("text"), F.filter("spans", usable).alias("spans")
-        )
+        given = F.filter(labels, usable) if labels else F.lit(None).cast(SPANS)
+        rows = docs.select(text_of("text").alias("text"), given.alias("spans"))
         schema = "before string, written string, after string, kind int, stratum int"
         # Each slot keeps its snippet of lowest hash, so no stratum has to meet in one task.
         slot = F.pmod(F.xxhash64(*fields), F.lit(max_snippets)).alias("slot")

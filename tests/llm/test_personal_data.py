@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from millrace.llm.personal_data import SPANS, PersonalDataFinder, label_by_patterns, pattern_spans
+from millrace.llm.personal_data import SPANS, PersonalDataFinder, pattern_spans
 from millrace.llm.tagger import Tagger, best_paths, crf_loss, reconcile, to_batch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows
@@ -102,7 +102,7 @@ def finder(spark):
         yield f"+1 ({number(3)}) 555-{number(4)}"
 
     texts = [f"{prose(chance, 30)} {v} {prose(chance, 30)}" for _ in range(80) for v in values()]
-    return PersonalDataFinder.fit(label_by_patterns(documents(spark, texts)))
+    return PersonalDataFinder.fit(documents(spark, texts))
 
 
 def test_the_tagger_adds_other_spellings_and_leaves_other_numbers(spark, finder):
@@ -145,5 +145,5 @@ def test_odd_texts_stay_as_they_are_and_offsets_count_code_points(spark, finder)
 )
 def test_without_usable_labels_the_patterns_still_work(spark, spans):
     labelled = frame(spark, f"text string, spans {SPANS}", [("abc", marked) for marked in spans])
-    redacted = PersonalDataFinder.fit(labelled).redact(documents(spark, [f"pay {CARD}"]))
+    redacted = PersonalDataFinder.fit(labelled, "spans").redact(documents(spark, [f"pay {CARD}"]))
     assert rows(redacted) == [(0, "pay [CARD]")]
