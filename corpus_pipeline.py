@@ -15,7 +15,7 @@ from millrace.llm.frames import keep_where, spread
 from millrace.llm.jobs import pack_documents, read_corpus_table
 from millrace.llm.language import LanguageIdentifier
 from millrace.llm.near_duplicates import drop_near_duplicates
-from millrace.llm.personal_data import PersonalDataFinder, label_by_patterns
+from millrace.llm.personal_data import PersonalDataFinder
 from millrace.storage import store
 
 
@@ -46,7 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace addresses and numbers by marks, and count ``n_chars`` anew. Every row stays."""
     docs = spread(docs)
-    redacted = PersonalDataFinder.fit(label_by_patterns(docs)).redact(docs)
+    redacted = PersonalDataFinder.fit(docs).redact(docs)
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
