@@ -33,8 +33,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 
-def read_corpus_table(spark: SparkSession, data: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{data}/{name}.parquet")
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables, with all the columns that it has."""
+    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

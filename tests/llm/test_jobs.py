@@ -9,8 +9,10 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from millrace.__main__ import main
 from millrace.llm import expected_sql, jobs
 from millrace.llm.personal_data import KINDS
+from millrace.plans.catalog import jobs_of
 from millrace.storage import store
 from tests.llm import test_near_duplicates, test_personal_data, test_quality_rules
 from tests.llm.corpus import ODD_TEXTS, query_corpus, with_clashes
@@ -151,3 +153,8 @@ def test_the_pipeline_takes_empty_tables(spark, data, tmp_path):
         )
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
     assert rows(jobs.toxicity_scores(spark, str(tmp_path))) == []
+
+
+def test_the_command_line_lists_the_ten_jobs(capsys):
+    main(["list"], jobs_of(jobs))
+    assert len(capsys.readouterr().out.splitlines()) == 10
