@@ -34,6 +34,14 @@ def _label_in_one_task(batches):
         yield ids, ids[smallest_reachable(len(ids), *places.reshape(2, -1))]
 
 
+def between_owners(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``links(a, b)`` with each end replaced by its owner in ``nodes(id, owner)``."""
+    for end in ("a", "b"):
+        named = links.join(nodes.select(F.col("id").alias(end), "owner"), end)
+        links = named.drop(end).withColumnRenamed("owner", end)
+    return links
+
+
 def connected_components(
     links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int = 0
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sql import identifier
 from millrace.llm.arrays import from_binary, owners, runs, split
-from millrace.llm.components import LINKS_PER_TASK, connected_components
+from millrace.llm.components import LINKS_PER_TASK, between_owners, connected_components
 from millrace.llm.frames import annotate, broadcast_if_few, slices, spread, text_of, unused_name
 from millrace.llm.setsketch import SetSketch
 from millrace.llm.tiles import Tile, spanning_links
@@ -143,6 +143,22 @@ def sketch_documents(docs: DataFrame, width: int = 5, sketch: SetSketch = SetSke
     return annotate(docs, text_of("text"), schema, summarise)
 
 
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row for each set, that of its ``first`` owner, and the first owners of repeated sets.
+
+    The rows get an ``id`` of their own, because a document's id may be shared by any number of
+    rows, and joins on it would pair them all.
+    """
+    by_set = sketches.groupBy("digest").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
+    firsts = broadcast_if_few(store(by_set.where("n > 1").drop("n"), "copies"))
+    single = sketches.join(firsts, "digest", "anti")
+    repeated = sketches.join(firsts, "digest").where("first = owner").dropDuplicates(["digest"])
+    numbered = single.unionByName(repeated.drop("first")).select(
+        F.monotonically_increasing_id().alias("id"), "owner", "text_hash", "sketch"
+    )
+    return store(numbered, "distinct"), firsts
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -168,15 +184,12 @@ def near_duplicate_groups(
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint").alias("id"), text_of("text").alias("text")
+        F.col("doc_id").cast("bigint").alias("owner"),
+        F.xxhash64(text_of("text")).alias("text_hash"),
+        text_of("text").alias("text"),
     )
     sketches = store(sketch_documents(spread(texts), width, sketch).drop("text"), "sketches")
-
-    worded = sketches.where("n_shingles > 0")
-    by_set = worded.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = broadcast_if_few(store(by_set.where("first < last").drop("last"), "copies"))
-    distinct = worded.join(firsts, "digest", "left").where("first IS NULL OR first = id")
-    distinct = store(distinct.select("id", "sketch"), "distinct")
+    distinct, firsts = _distinct_sets(sketches.where("n_shingles > 0"))
 
     bands, band_width = sketch.bands(threshold, miss_rate)
     band_bytes = band_width * _REGISTER_BYTES
@@ -190,20 +203,23 @@ def near_duplicate_groups(
         _PlausibleSketches(sketch, least, miss_rate),
         block_rows,
     )
+    families = connected_components(plausible, links_per_task).toDF("id", "group")
+    related = store(families.join(distinct.drop("sketch"), "id"), "related")
+    related_texts = texts.join(broadcast_if_few(related), ["owner", "text_hash"])
     confirmed = spanning_links(
-        connected_components(plausible, links_per_task).toDF("id", "group"),
-        texts.selectExpr(
+        families,
+        related_texts.dropDuplicates(["id"]).selectExpr(
             "id", "text AS item", f"1 + octet_length(text) div {_BYTES_PER_PLACE} AS weight"
         ),
         _SimilarTexts(width, least),
         block_rows,
     )
-    components = connected_components(confirmed, links_per_task).toDF("first", "component")
+    components = connected_components(between_owners(confirmed, related), links_per_task)
     return (
         sketches.join(firsts, "digest", "left")
-        .withColumn("first", F.coalesce("first", "id"))
-        .join(components, "first", "left")
-        .groupBy(F.col("id").alias("doc_id"))
+        .withColumn("first", F.coalesce("first", "owner"))
+        .join(components.toDF("first", "component"), "first", "left")
+        .groupBy(F.col("owner").alias("doc_id"))
         .agg(
             F.max("n_shingles").alias("n_shingles"),
             F.min(F.coalesce("component", "first")).alias("component_id"),

@@ -80,9 +80,9 @@ def spanning_links(
     """Links ``(a, b)`` between matching ids that connect all matching pairs of every group.
 
     ``members(group, id)`` says who may match, and ``items(id, item, weight)`` holds what is
-    compared and how much of a block it fills. Everyone is first compared with one leader of the
-    group, which settles a group of copies in linear time. Only those who miss their leader are
-    then compared with all other members, in tiles.
+    compared and how much of a block it fills, one row per id. Everyone is first compared with one
+    leader of the group, which settles a group of copies in linear time. Only those who miss their
+    leader are then compared with all other members, in tiles.
     """
     leader = F.min_by("id", F.xxhash64("id")).alias("leader")
     shared = members.groupBy("group").agg(leader, F.count("*").alias("size")).where("size > 1")

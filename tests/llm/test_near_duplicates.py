@@ -7,6 +7,7 @@ import pytest
 from millrace.llm import frames
 from millrace.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from millrace.llm.setsketch import SetSketch
+from millrace.storage import store
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, smallest_ids, with_clashes
 from tests.support import frame, rows
 
@@ -100,3 +101,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("texts_per_id", [1, 100])
+def test_much_repeated_ids_are_not_joined_with_themselves(spark, monkeypatch, texts_per_id):
+    chance, sizes = random.Random(0), []
+    texts = [prose(chance, 80) for _ in range(texts_per_id)] * (100 // texts_per_id)
+    values = [(doc_id, f"{text} end{doc_id}") for text in texts for doc_id in (3, 4, 5)]
+
+    def measured(table, purpose="stage"):
+        sizes.append((stored := store(table, purpose)).count())
+        return stored
+
+    monkeypatch.setattr("millrace.llm.tiles.store", measured)
+    groups = near_duplicate_groups(frame(spark, DOCUMENT, values))
+    assert rows(groups, "doc_id", "component_id", "n_rows") == [(n, 3, 100) for n in (3, 4, 5)]
+    bands, _ = SetSketch().bands(0.8, 3e-6)
+    assert max(sizes) <= 3 * texts_per_id * bands
