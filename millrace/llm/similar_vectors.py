@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import from_binary, from_lists
-from millrace.llm.components import LINKS_PER_TASK, connected_components, smallest_reachable
+from millrace.llm.components import (
+    LINKS_PER_TASK,
+    between_owners,
+    connected_components,
+    smallest_reachable,
+)
 from millrace.llm.frames import adjacent_groups, broadcast_if_few, map_partitions
 from millrace.llm.tiles import Tile, map_tiles
 from millrace.storage import store
@@ -183,10 +188,10 @@ def similar_vector_groups(
     )
     digest = ["hash", "second_hash"]
     members = store(usable.select("id", *digest).distinct(), "members")
-    firsts = members.groupBy(*digest).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = store(
-        usable.drop("id", "label").dropDuplicates(digest).join(firsts, digest), "vectors"
-    )
+    firsts = members.groupBy(*digest).agg(F.min("id").alias("owner"), F.count("*").alias("copies"))
+    distinct = usable.drop("label").dropDuplicates(digest).join(firsts, digest)
+    # Vectors are numbered anew, since any number of them may share an id and would share a block.
+    distinct = store(distinct.withColumn("id", F.monotonically_increasing_id()), "vectors")
 
     bits = search.cheapest_bits(F.col("count"), move_cost).alias("bits")
     plans = store(distinct.groupBy("scope").count().select("scope", bits), "scopes")
@@ -206,16 +211,17 @@ def similar_vector_groups(
         .withColumn("block", F.pmod(F.xxhash64("id"), "partners"))
     )
     found = store(map_tiles(placed, "a bigint, links bigint, b bigint", search.search), "found")
-    components = connected_components(found.select("a", "b").distinct(), links_per_task)
+    links = between_owners(found.where("a != b").select("a", "b").distinct(), distinct)
+    components = connected_components(links, links_per_task).toDF("owner", "component")
 
     totals = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     outcomes = (
         distinct.join(totals, "id", "left")
-        .join(components, "id", "left")
+        .join(components, "owner", "left")
         .selectExpr(
             *digest,
             "coalesce(links, 0) + copies - 1 AS links",
-            "coalesce(component, id) AS component",
+            "coalesce(component, owner) AS component",
         )
     )
     linked = members.join(store(outcomes, "outcomes"), digest).select("id", "links", "component")

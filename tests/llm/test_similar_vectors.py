@@ -69,3 +69,11 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows(similar_vector_groups(frame(spark, VECTOR, []), within=None)) == []
+
+
+def test_an_id_with_several_vectors_counts_each_link_once(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    values = [(1, east), (1, north), (2, east), (3, [1.0, 0.1]), (4, [0.1, 1.0])]
+    vectors = frame(spark, "vec_id bigint, embedding array<double>", values)
+    found = rows(similar_vector_groups(vectors, within=None), "vec_id", "n_links", "component_id")
+    assert found == [(1, 3, 1), (2, 2, 1), (3, 2, 1), (4, 1, 1)]
