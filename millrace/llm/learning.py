@@ -29,14 +29,15 @@ def labelled_examples(
 
     At most ``max_per_label`` ids of each of the labels 0 and 1 are drawn by hash. Only they are
     broadcast, so the corpus is not shuffled. Other labels, null ids and labels without a document
-    are ignored, and equal texts with the same label count once.
+    are ignored. Equal texts with the same label count once, and an id gives at most one text.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
         "doc_id IS NOT NULL AND label IN (0, 1)"
     )
     share = known.agg(F.avg("label")).first()[0]
+    ids = known.distinct()
     zeros, ones = (
-        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(max_per_label)
+        ids.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(max_per_label)
         for value in (0, 1)
     )
     examples = (
@@ -45,7 +46,10 @@ def labelled_examples(
         .groupBy("label", text_of("text").alias("text"))
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    return store(examples, "examples"), 0.5 if share is None else share
+    stored = store(examples.withColumn("hash", F.xxhash64("text")), "examples")
+    one_each = stored.groupBy("doc_id", "label").agg(F.min("hash").alias("hash"))
+    sample = stored.join(F.broadcast(one_each), one_each.columns, "semi").drop("hash")
+    return sample, 0.5 if share is None else share
 
 
 def sample_texts(rows: DataFrame, by: str, max_rows: int, max_bytes: int) -> DataFrame:

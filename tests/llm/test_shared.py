@@ -82,3 +82,10 @@ def test_calibration_recovers_the_curve_from_a_balanced_sample():
     sample = np.r_[np.flatnonzero(labels)[:5000], np.flatnonzero(~labels)[:5000]]
     curve = Calibration.fit(signals[sample], labels[sample], labels.mean())
     assert (curve.slopes[0], curve.intercept) == pytest.approx((2, -3), abs=0.12)
+
+
+def test_a_much_repeated_id_neither_fills_nor_bursts_the_examples(spark):
+    docs = spark.range(2000).selectExpr("id % 10 AS doc_id", "string(id) AS text")
+    examples, share = labelled_examples(docs, docs.selectExpr("doc_id", "doc_id % 2 AS y"), "y", 3)
+    assert rows(examples, "label") == [(0,)] * 3 + [(1,)] * 3 and share == 0.5
+    assert len(set(rows(examples, "doc_id"))) == 6
