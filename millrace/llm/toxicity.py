@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, which are returned as evidence.
 
 A few words make a long text toxic, so over the whole vocabulary the nearest examples would be
-those on the same topic. The TF-IDF vectors therefore have one dimension for each cue, a word that
-is significantly more common in toxic examples, and one for all other words together.
+those on the same topic. The TF-IDF vectors therefore have one dimension for each cue, a term that
+is significantly more common in toxic examples, and one for all other terms together. Terms are
+words and their stems, so that an inflected form counts even if no example has it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import from_lists, owners, split, to_lists
+from millrace.llm.arrays import from_lists, offsets, owners, split, to_lists
 from millrace.llm.block_max import BlockMaxIndex
 from millrace.llm.frames import annotate, text_of
 from millrace.llm.learning import Calibration, labelled_examples
@@ -29,43 +30,49 @@ _MIN_G = 15.0
 _CALIBRATION_FOLDS = 5
 # A neighbour's vote is weighted by its cosine to this power.
 _SHARPNESS = 2
+# A stem is the start of a word, which needs no knowledge of its language.
+_STEM_BYTES = 5
 
 _NEIGHBOUR = "struct<doc_id: bigint, cosine: double, toxic_share: double>"
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and of the stems of the longer ones, and their number per text."""
     words = Words.of(letters_only(texts))
-    return words.hashes().view(np.int64), words.counts
+    longer = np.flatnonzero(words.lengths > _STEM_BYTES)
+    per_text = np.diff(np.searchsorted(longer, offsets(words.counts)))
+    stems = Words(words.data, words.starts[longer], np.full(len(longer), _STEM_BYTES), per_text)
+    return np.insert(words.hashes(), longer, stems.hashes()).view(np.int64), words.counts + per_text
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """Counts of the words hashed in ``vocabulary``, as terms from 1, and of the rest as 0."""
-    hashes, counts = _words(texts)
+    """Counts of the terms hashed in ``vocabulary``, as terms from 1, and of the rest as 0."""
+    hashes, counts = _terms(texts)
     places = pc.index_in(hashes, value_set=pa.array(vocabulary, pa.int64()))
     terms = places.fill_null(-1).to_numpy() + 1
     return SparseRows.tally(owners(counts), terms, (len(texts), len(vocabulary) + 1))
 
 
 def _candidate_cues(examples: DataFrame, max_terms: int, max_postings: int) -> np.ndarray:
-    """The hashes of the words that some fold of the examples may find to be cues."""
+    """The hashes of the terms that some fold of the examples may find to be cues."""
 
-    def distinct_words(texts: pa.Array) -> list[pa.ListArray]:
-        sets = [np.unique(of_text) for of_text in split(*_words(texts))]
+    def distinct_terms(texts: pa.Array) -> list[pa.ListArray]:
+        sets = [np.unique(of_text) for of_text in split(*_terms(texts))]
         return [to_lists(np.concatenate(sets), [len(of_text) for of_text in sets])]
 
     toxic, total = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     lifted = f"toxic * {total - toxic} >= {_MIN_LIFT / 2 * toxic} * (total - toxic)"
     found = (
-        annotate(examples, F.col("text"), "words array<bigint>", distinct_words)
-        .select("label", F.explode("words").alias("word"))
-        .groupBy("word")
+        annotate(examples, F.col("text"), "terms array<bigint>", distinct_terms)
+        .select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
         .where(f"toxic > 1 AND {lifted}")
-        .orderBy(F.expr("toxic * toxic / total").desc(), "word")
+        .orderBy(F.expr("toxic * toxic / total").desc(), "term")
         .limit(max_terms)
         .toArrow()
     )
-    return found["word"].to_numpy()[np.cumsum(found["total"].to_numpy()) <= max_postings]
+    return found["term"].to_numpy()[np.cumsum(found["total"].to_numpy()) <= max_postings]
 
 
 def _find_cues(counts: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
@@ -143,7 +150,7 @@ class ToxicityClassifier:
         """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, <label>)``, where 1 is toxic.
 
         The index, which every task gets, has at most ``max_examples`` examples per label,
-        ``max_terms`` words and ``max_postings`` postings of them. The IDF is that of all ``docs``.
+        ``max_terms`` terms and ``max_postings`` postings of them. The IDF is that of all ``docs``.
         Scores are calibrated on examples that neither the cues nor the index had seen. With only
         one label every text gets that label's score, and with none 0.5.
         """

@@ -72,6 +72,21 @@ def test_toxic_words_are_found_in_long_texts_with_their_evidence(spark):
     assert len(scores) == 2 * len(ODD_TEXTS) + 1 and all(0 <= score < 0.1 for (score,) in scores)
 
 
+def test_unseen_forms_of_toxic_words_are_found_by_their_stem(spark):
+    chance = random.Random(0)
+
+    def text(toxic, endings):
+        rude = (word + chance.choice(endings) for word in chance.sample(RUDE, 2 * toxic))
+        return " ".join([prose(chance, 120), *rude])
+
+    marks = [int(n % 6 == 0) for n in range(400)]
+    seen = documents(spark, [text(mark, ["", "s"]) for mark in marks])
+    model = ToxicityClassifier.fit(seen, labels(spark, marks), "y")
+    unseen = documents(spark, [text(n % 2, ["ing", "ery"]) for n in range(20)])
+    for doc_id, score in rows(model.score(unseen), "doc_id", "score"):
+        assert abs(score - doc_id % 2) < 0.3
+
+
 def test_junk_compresses_like_other_junk(spark):
     chance = random.Random(0)
 
