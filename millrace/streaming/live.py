@@ -7,19 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sinks.tables import KeyedTable
+from millrace.sinks.tables import AppendTable, KeyedTable
 from millrace.storage import scratch_folder
 from millrace.streaming.job import Job
 
 
-def to_memory(stream: DataFrame, view: str, output_mode: str = "append") -> StreamingQuery:
-    """Show a stream under the name ``view`` until the returned query is stopped.
+def to_view(stream: DataFrame, view: str, output_mode: str = "append") -> StreamingQuery:
+    """Keep a stream's output queryable under the name ``view`` until the returned query stops.
 
-    The rows are held in the application's memory, so this is for small results in a notebook.
+    The view has all rows emitted so far, or in ``complete`` mode those of the latest batch. They
+    lie in the shared scratch folder, so the application's memory does not limit their number.
     """
-    checkpoint = scratch_folder(stream.sparkSession, "memory")
-    writer = stream.writeStream.format("memory").queryName(view).outputMode(output_mode)
-    return writer.option("checkpointLocation", checkpoint.path).start()
+    folder = scratch_folder(stream.sparkSession, "view")
+    table = AppendTable(folder / "rows")
+    table.declare(stream.schema)
+    table.read().createOrReplaceTempView(view)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        latest = table.append(batch, batch_id)
+        (latest if output_mode == "complete" else table.read()).createOrReplaceTempView(view)
+
+    writer = stream.writeStream.foreachBatch(show).queryName(view).outputMode(output_mode)
+    return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
 
 
 def preview(job: Job, stream: DataFrame, order: Sequence[str], limit: int, view: str) -> DataFrame:

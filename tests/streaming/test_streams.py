@@ -24,7 +24,7 @@ from millrace.session import temporary_settings
 from millrace.sinks.tables import AppendTable
 from millrace.sinks.topics import TopicFolder
 from millrace.streaming.joins import VersionHistory
-from millrace.streaming.live import to_memory
+from millrace.streaming.live import to_view
 from millrace.streaming.windows import counts_with_watermark, materialize
 from tests.support import frame, rows, tables, write_table
 
@@ -301,13 +301,26 @@ def test_a_failing_stream_stops_the_others(spark, data, tmp_path):
     assert spark.streams.active == []
 
 
-def test_sql_functions_work_on_a_stream_shown_in_memory(spark, data):
+def test_sql_functions_work_on_a_stream_shown_as_a_view(spark, data):
     write_table(data, "vehicle_tracking", [record(1, event_type="Lane Departure")])
     register_functions(spark, "delete_whitespace")
     stream = Job(spark, str(data), None, "shown").stream("vehicle_tracking")
-    query = to_memory(spark.sql("SELECT delete_whitespace(event_type) FROM {s}", s=stream), "shown")
+    query = to_view(spark.sql("SELECT delete_whitespace(event_type) FROM {s}", s=stream), "shown")
     try:
         query.processAllAvailable()
         assert rows(spark.table("shown")) == [("LaneDeparture",)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("mode", "shown"), [("complete", [(2,)]), ("update", [(1,), (2,)])])
+def test_a_view_follows_its_stream_from_stored_files(spark, tmp_path, mode, shown):
+    query = to_view(spark.readStream.text(str(tmp_path)).groupBy().count(), "lines", mode)
+    try:
+        assert rows(spark.table("lines")) == []
+        for _ in range(2):
+            spark.sql("SELECT 'line'").write.mode("append").text(str(tmp_path))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(spark.table("lines")) == shown and spark.table("lines").inputFiles()
