@@ -53,29 +53,36 @@ class Dictionaries:
         return cls(_train_dictionary(good, size), _train_dictionary(bad, size))
 
     def sizes(self, texts: list[bytes]) -> np.ndarray:
-        """For each text, its compressed size with the good dictionary and with the bad one."""
-        sizes = np.zeros((len(texts), 2))
-        for column, content in enumerate((self.good, self.bad)):
-            dictionary = zstandard.ZstdCompressionDict(content)
-            compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_dict_id=False).compress
-            sizes[:, column] = [sum(map(len, map(compress, _blocks(text)))) for text in texts]
+        """For each text, its compressed size with the good dictionary and with the bad one, and
+        that of its largest block with the good one."""
+        dictionaries = map(zstandard.ZstdCompressionDict, (self.good, self.bad))
+        compressors = [
+            zstandard.ZstdCompressor(_LEVEL, one, write_dict_id=False) for one in dictionaries
+        ]
+        sizes = np.zeros((len(texts), 3))
+        for row, blocks in enumerate(map(_blocks, texts)):
+            good, bad = ([len(one.compress(block)) for block in blocks] for one in compressors)
+            sizes[row] = sum(good), sum(bad), max(good, default=0)
         return sizes
 
 
 def _rates(texts: list[bytes], sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """The compressed sizes per byte, drawn towards the ``usual`` ones for short texts."""
     lengths = np.array([len(text) for text in texts])
-    return (sizes + usual * _PRIOR_BYTES) / (lengths[:, None] + _PRIOR_BYTES)
+    per_block = lengths / np.maximum(np.ceil(lengths / _BLOCK_BYTES), 1)
+    original = np.column_stack([lengths, lengths, per_block])
+    return (sizes + usual[[0, 1, 0]] * _PRIOR_BYTES) / (original + _PRIOR_BYTES)
 
 
 def _signals(texts: list[bytes], sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """What the good dictionary gains over the bad one per byte, and how repetitive a text is.
 
     A text that only repeats itself needs neither dictionary. Its gain of about 0 must be told from
-    that of a text that is like both kinds.
+    that of a text that is like both kinds. Repetition is measured over the whole text and in its
+    least repetitive block, which tells prose with a refrain from a text with no prose at all.
     """
-    good, bad = _rates(texts, sizes, usual).T
-    return np.column_stack([bad - good, np.maximum(usual[0] - good, 0)])
+    good, bad, densest = _rates(texts, sizes, usual).T
+    return np.column_stack([bad - good, *np.maximum(usual[0] - [good, densest], 0)])
 
 
 @dataclass(frozen=True)
@@ -105,7 +112,7 @@ class CompressionClassifier:
         sample = sample.sort_by([(name, "ascending") for name in ("label", "doc_id", "text")])
         texts, marks = utf8(sample["text"]), sample["label"].to_numpy()
         examples = list(zip(texts, marks))
-        sizes = np.zeros((len(examples), 2))
+        sizes = np.zeros((len(examples), 3))
         for fold in range(_CALIBRATION_FOLDS):
             seen = [example for n, example in enumerate(examples) if n % _CALIBRATION_FOLDS != fold]
             unseen = slice(fold, None, _CALIBRATION_FOLDS)

@@ -105,6 +105,22 @@ def test_junk_compresses_like_other_junk(spark):
     assert len(scores) == 2 * len(ODD_TEXTS) + 1 and all(0 <= score <= 1 for (score,) in scores)
 
 
+def test_prose_with_a_refrain_is_told_from_mere_repetition(spark):
+    chance = random.Random(0)
+
+    def text(good, n):
+        if not good:
+            return "".join(f"{word} " * 5 for word in prose(chance, 60).split())
+        return prose(chance, 200) + f" {prose(chance, 4)}." * (150 if n % 10 == 1 else 0)
+
+    marks = [int(n % 4 > 0) for n in range(400)]
+    seen = documents(spark, map(text, marks, range(400)))
+    model = CompressionClassifier.fit(seen, labels(spark, marks), "y")
+    unseen = documents(spark, [text(n % 2, 1) for n in range(40)])
+    for doc_id, score in rows(model.score(unseen), "doc_id", "score"):
+        assert abs(score - doc_id % 2) < 0.3
+
+
 @pytest.mark.parametrize("classifier", [ToxicityClassifier, CompressionClassifier])
 @pytest.mark.parametrize(
     ("marks", "low", "high"), [([], 0.5, 0.5), ([1] * 8, 0.99, 1), ([0, 1, None], 0, 1)]
