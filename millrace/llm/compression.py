@@ -87,7 +87,7 @@ def _signals(texts: list[bytes], sizes: np.ndarray, usual: np.ndarray) -> np.nda
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    dictionaries: Dictionaries
+    dictionaries: list[Dictionaries]
     usual_rates: np.ndarray
     calibration: Calibration
 
@@ -104,7 +104,8 @@ class CompressionClassifier:
         """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, <label>)``, where 1 is good.
 
         Per label, at most ``max_examples`` whole texts of ``max_example_bytes`` in all reach the
-        trainer. The curve is fitted to the gains of texts that the dictionaries had not seen.
+        trainer. Several pairs of dictionaries each leave out a fold of them. The curve is fitted to
+        the gains of the texts left out, and new texts get their mean sizes under those same pairs.
         With only one label every text gets that label's score, and with none 0.5.
         """
         stored, share = labelled_examples(docs, labels, label, max_examples)
@@ -112,15 +113,16 @@ class CompressionClassifier:
         sample = sample.sort_by([(name, "ascending") for name in ("label", "doc_id", "text")])
         texts, marks = utf8(sample["text"]), sample["label"].to_numpy()
         examples = list(zip(texts, marks))
-        sizes = np.zeros((len(examples), 3))
+        pairs, sizes = [], np.zeros((len(examples), 3))
         for fold in range(_CALIBRATION_FOLDS):
             seen = [example for n, example in enumerate(examples) if n % _CALIBRATION_FOLDS != fold]
             unseen = slice(fold, None, _CALIBRATION_FOLDS)
-            sizes[unseen] = Dictionaries.train(seen, dictionary_bytes).sizes(texts[unseen])
+            pairs.append(Dictionaries.train(seen, dictionary_bytes))
+            sizes[unseen] = pairs[-1].sizes(texts[unseen])
         weights = np.where(marks, share, 1 - share) / np.bincount(marks)[marks]
         usual = weights @ _rates(texts, sizes, np.full(2, 0.5))
         calibration = Calibration.fit(_signals(texts, sizes, usual), marks, share)
-        return cls(Dictionaries.train(examples, dictionary_bytes), usual, calibration)
+        return cls(pairs, usual, calibration)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``compression_gain`` and ``score``, the probability that the whole text is good.
@@ -131,5 +133,6 @@ class CompressionClassifier:
 
     def _score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw = utf8(texts)
-        signals = _signals(raw, self.dictionaries.sizes(raw), self.usual_rates)
+        sizes = np.mean([pair.sizes(raw) for pair in self.dictionaries], axis=0)
+        signals = _signals(raw, sizes, self.usual_rates)
         return signals[:, 0], self.calibration(signals)
