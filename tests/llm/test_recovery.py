@@ -31,7 +31,7 @@ def compare_with_lost_tasks(data: str, losses: Path) -> None:
         assert len(list(losses.iterdir())) > lost, name
 
 
-def test_every_job_survives_the_loss_of_each_python_task(tmp_path):
+def test_every_job_survives_the_loss_of_its_python_map_tasks(tmp_path):
     # The shared session never retries a task, so this needs a process of its own.
     command = [sys.executable, "-m", __name__, tables("sf0.001"), tmp_path]
     subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=900)
