@@ -7,6 +7,9 @@ import numpy as np
 from millrace.llm.arrays import owners, ranges, runs
 from millrace.llm.sparse import SparseRows
 
+# Queries are searched in parts that touch about so many entries at a time, plus one query's.
+_PART_ENTRIES = 1 << 21
+
 
 class BlockMaxIndex:
     """An index over sparse rows of positive weights, cut into blocks of consecutive rows.
@@ -58,6 +61,14 @@ class BlockMaxIndex:
 
         Rows that share no term with a query are never returned: missing places hold -1 and 0.
         """
+        rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+        entries = np.cumsum(queries.counts + 1) * max(self._blocks, self._block_rows)
+        for start, length in zip(*runs(entries // _PART_ENTRIES)):
+            part = np.arange(start, start + length)
+            rows[part], scores[part] = self._search_part(queries.take(part), k)
+        return rows, scores
+
+    def _search_part(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         bounds = self._bounds(queries)
         promising = np.argsort(-bounds, axis=1, kind="stable")
         best_rows, best_scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))

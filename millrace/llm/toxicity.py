@@ -33,6 +33,7 @@ _SHARPNESS = 2
 # A stem is the start of a word, which needs no knowledge of its language.
 _STEM_BYTES = 5
 
+_EXAMPLE_ORDER = [("doc_id", "ascending"), ("label", "ascending")]
 _NEIGHBOUR = "struct<doc_id: bigint, cosine: double, toxic_share: double>"
 
 
@@ -53,44 +54,66 @@ def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows.tally(owners(counts), terms, (len(texts), len(vocabulary) + 1))
 
 
-def _candidate_cues(examples: DataFrame, max_terms: int, max_postings: int) -> np.ndarray:
-    """The hashes of the terms that some fold of the examples may find to be cues."""
+def _cue_test(present: list[str], sizes: list[int]) -> str:
+    """Whether a term is a cue, if ``present`` of the ``sizes`` examples of each label have it."""
+    absent = [f"({size} - {count})" for count, size in zip(present, sizes)]
+    # An empty cell has no logarithm, and adds nothing.
+    cells = (
+        f"coalesce({n} * ln(try_divide({n} * {sum(sizes)}, ({' + '.join(row)}) * {size})), 0)"
+        for row in (present, absent)
+        for n, size in zip(row, sizes)
+    )
+    lifted = f"{present[1]} * {sizes[0]} >= {_MIN_LIFT}D * {present[0]} * {sizes[1]}"
+    return f"{lifted} AND 2 * ({' + '.join(cells)}) >= {_MIN_G}D"
+
+
+def _folds(count: int) -> np.ndarray:
+    """The calibration fold of each example, in the order of their ids and labels."""
+    return np.arange(count) % _CALIBRATION_FOLDS
+
+
+def _find_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all cues, and which of the terms that ``count_terms`` gives for them are cues.
+
+    The latter has a row for the examples without each fold, and a last one for all examples.
+    """
 
     def distinct_terms(texts: pa.Array) -> list[pa.ListArray]:
         sets = [np.unique(of_text) for of_text in split(*_terms(texts))]
         return [to_lists(np.concatenate(sets), [len(of_text) for of_text in sets])]
 
-    toxic, total = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    lifted = f"toxic * {total - toxic} >= {_MIN_LIFT / 2 * toxic} * (total - toxic)"
+    keys = examples.select("doc_id", "label").toArrow().sort_by(_EXAMPLE_ORDER)
+    marks, folds = keys["label"].to_numpy(), _folds(len(keys))
+    folded = examples.sparkSession.createDataFrame(keys.append_column("fold", pa.array(folds)))
+    counts, tests = [], []
+    for left_out in range(_CALIBRATION_FOLDS + 1):
+        names = [f"clean{left_out}", f"toxic{left_out}"]
+        for mark, name in enumerate(names):
+            counts.append(F.expr(f"count_if(fold != {left_out} AND label = {mark}) AS {name}"))
+        tests.append(_cue_test(names, np.bincount(marks[folds != left_out], minlength=2).tolist()))
+    placed = examples.join(F.broadcast(folded), keys.column_names)
     found = (
-        annotate(examples, F.col("text"), "terms array<bigint>", distinct_terms)
-        .select("label", F.explode("terms").alias("term"))
+        annotate(placed, F.col("text"), "terms array<bigint>", distinct_terms)
+        .select("label", "fold", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-        .where(f"toxic > 1 AND {lifted}")
-        .orderBy(F.expr("toxic * toxic / total").desc(), "term")
-        .limit(max_terms)
+        .agg(*counts)
+        .selectExpr("term", f"array({', '.join(tests)}) AS is_cue")
+        .where("array_contains(is_cue, true)")
         .toArrow()
+        .sort_by("term")
     )
-    return found["term"].to_numpy()[np.cumsum(found["total"].to_numpy()) <= max_postings]
-
-
-def _find_cues(counts: SparseRows, labels: np.ndarray, width: int) -> np.ndarray:
-    """Whether each term is a cue."""
-    sizes = np.bincount(labels, minlength=2)
-    cells = counts.terms * 2 + np.repeat(labels, counts.counts)
-    present = np.bincount(cells, minlength=width * 2).reshape(width, 2)
-    observed = np.stack([present, sizes - present])
-    expected = observed.sum(axis=2, keepdims=True) * sizes / max(len(labels), 1)
-    ratios = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-    g_statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 2))
-    lifted = present[:, 1] * sizes[0] >= _MIN_LIFT * present[:, 0] * sizes[1]
-    return lifted & (g_statistic >= _MIN_G)
+    is_cue = np.zeros((len(found) + 1, len(tests)), bool)
+    is_cue[1:] = pc.list_flatten(found["is_cue"]).to_numpy().reshape(-1, len(tests))
+    return found["term"].to_numpy(), is_cue.T
 
 
 def _distinct(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """The first row with each vector, in the order of their terms, and each row's place there."""
-    keys = [(terms.tolist(), weights.tolist()) for terms, weights in vectors.each()]
+    # Big-endian bytes sort like these numbers, in a fraction of the memory that lists take.
+    keys = [
+        (terms.astype(">u4").tobytes(), weights.astype(">f8").tobytes())
+        for terms, weights in vectors.each()
+    ]
     _, firsts, places = np.unique(
         np.fromiter(keys, object, len(keys)), return_index=True, return_inverse=True
     )
@@ -100,9 +123,15 @@ def _distinct(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
 class ExampleIndex:
     """Labelled examples, searchable by cosine. Examples with equal vectors vote as one."""
 
-    def __init__(self, counts: SparseRows, labels: np.ndarray, ids: np.ndarray, idf: np.ndarray):
-        self._idf = idf
-        self._is_cue = _find_cues(counts, labels, len(idf))
+    def __init__(
+        self,
+        counts: SparseRows,
+        labels: np.ndarray,
+        ids: np.ndarray,
+        idf: np.ndarray,
+        is_cue: np.ndarray,
+    ):
+        self._idf, self._is_cue = idf, is_cue
         vectors = self.vectors(counts)
         firsts, places = _distinct(vectors)
         self._index = BlockMaxIndex(vectors.take(firsts))
@@ -144,18 +173,16 @@ class ToxicityClassifier:
         label: str = "toxic",
         k: int = 10,
         max_examples: int = 20_000,
-        max_terms: int = 50_000,
-        max_postings: int = 2_000_000,
     ) -> ToxicityClassifier:
         """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, <label>)``, where 1 is toxic.
 
-        The index, which every task gets, has at most ``max_examples`` examples per label,
-        ``max_terms`` terms and ``max_postings`` postings of them. The IDF is that of all ``docs``.
+        The index, which every task gets, has at most ``max_examples`` examples per label with all
+        their cues, so its size follows that of their texts. The IDF is that of all ``docs``.
         Scores are calibrated on examples that neither the cues nor the index had seen. With only
         one label every text gets that label's score, and with none 0.5.
         """
         stored, share = labelled_examples(docs, labels, label, max_examples)
-        vocabulary = _candidate_cues(stored, max_terms, max_postings)
+        vocabulary, is_cue = _find_cues(stored)
 
         def count(texts: pa.Array) -> SparseRows:
             return count_terms(texts, vocabulary)
@@ -168,19 +195,18 @@ class ToxicityClassifier:
         counted = annotate(
             stored, F.col("text"), "terms array<bigint>, counts array<int>", as_lists
         )
-        table = counted.drop("text").toArrow()
-        table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        table = counted.drop("text").toArrow().sort_by(_EXAMPLE_ORDER)
         terms, sizes = from_lists(table["terms"].combine_chunks())
         counts = SparseRows(terms, from_lists(table["counts"].combine_chunks())[0], sizes)
         marks, ids = table["label"].to_numpy(), table["doc_id"].to_numpy()
 
         votes = np.zeros((len(marks), 1))
-        folds = np.arange(len(marks)) % _CALIBRATION_FOLDS
+        folds = _folds(len(marks))
         for fold in range(_CALIBRATION_FOLDS):
             seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-            trial = ExampleIndex(counts.take(seen), marks[seen], ids[seen], idf)
+            trial = ExampleIndex(counts.take(seen), marks[seen], ids[seen], idf, is_cue[fold])
             votes[unseen] = trial.votes(*trial.nearest(counts.take(unseen), k))
-        examples = ExampleIndex(counts, marks, ids, idf)
+        examples = ExampleIndex(counts, marks, ids, idf, is_cue[-1])
         return cls(vocabulary, examples, Calibration.fit(votes, marks, share), k)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:

@@ -1,15 +1,17 @@
 # The rude words in this file are made up for the tests.
 
+import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.llm.block_max import BlockMaxIndex
 from millrace.llm.compression import CompressionClassifier
 from millrace.llm.language import LanguageIdentifier
 from millrace.llm.sparse import SparseRows
-from millrace.llm.toxicity import ToxicityClassifier
+from millrace.llm.toxicity import ToxicityClassifier, count_terms
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows
 
@@ -87,6 +89,24 @@ def test_unseen_forms_of_toxic_words_are_found_by_their_stem(spark):
         assert abs(score - doc_id % 2) < 0.3
 
 
+def test_near_copies_of_one_toxic_text_crowd_out_no_cue(spark):
+    chance = random.Random(0)
+
+    def text(toxic):
+        return " ".join([prose(chance, 120), *chance.sample(RUDE, 2 * toxic)])
+
+    # Made-up words, each in more toxic examples than any rude word: 2.6 million postings in all.
+    filler = " ".join(map("".join, itertools.product("bcdfghjkq", repeat=5)))
+    copies = [f"{filler} {prose(chance, 5)}" for _ in range(45)]
+    marks = [int(n % 6 == 0) for n in range(400)]
+    seen = documents(spark, [*map(text, marks), *copies])
+    model = ToxicityClassifier.fit(seen, labels(spark, marks + [1] * len(copies)), "y")
+    unseen = documents(spark, [text(n % 2) for n in range(21)] + [filler])
+    for doc_id, score in rows(model.score(unseen), "doc_id", "score"):
+        assert abs(score - doc_id % 2) < 0.2
+    assert count_terms(pa.array([*RUDE, filler]), model.vocabulary).terms.all()
+
+
 def test_junk_compresses_like_other_junk(spark):
     chance = random.Random(0)
 
