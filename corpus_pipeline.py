@@ -51,8 +51,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its sequence and offset. A null text is only its end mark."""
-    return pack_documents(docs)
+    """Give each piece of each row its token ids, sequence and offset.
+
+    ``packing.to_sequences`` joins them into one row per sequence. A null text is only its end mark.
+    """
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

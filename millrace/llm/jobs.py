@@ -131,12 +131,19 @@ def piece_round_trip(spark: SparkSession, data: str, tokenizers: str | None = No
     )
 
 
-def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+def pack_documents(
+    docs: DataFrame, tokenizers: str | None = None, keep_ids: bool = False
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids.
+
+    With ``keep_ids`` each piece also has its ``ids``, which ``packing.to_sequences`` needs.
+    """
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizers)
     cut = packing.token_pieces(spread(docs), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    described = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(described, SEQUENCE_TOKENS)
+    described = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
+    if keep_ids:
+        return packing.pack_with_ids(cut.select(*described, "ids"), SEQUENCE_TOKENS)
+    return packing.pack(cut.select(*described), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:

@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import BATCH_BYTES, map_partitions, slices, text_of, unused_name
+from millrace.llm.frames import (
+    BATCH_BYTES,
+    broadcast_if_few,
+    map_partitions,
+    slices,
+    text_of,
+    unused_name,
+)
 from millrace.llm.tokenizing import BatchTokenizer
 from millrace.session import ship_with_tasks
 from millrace.storage import store
@@ -120,6 +127,20 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 25_000) -> Da
     return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``pack``, for pieces with wide columns such as ``ids``.
+
+    Only the lengths are dealt into shards, and the places are joined back to the stored pieces, so
+    no task holds the tokens of a whole shard.
+    """
+    row = unused_name()
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    stored = store(numbered, "tokens")
+    packed = pack(stored.select(row, "doc_id", "piece", "length"), capacity)
+    places = store(packed.select(row, "sequence_id", "offset"), "places")
+    return stored.join(broadcast_if_few(places), row).drop(row)
+
+
 def to_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its joined ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

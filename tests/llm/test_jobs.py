@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,12 +11,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from millrace.__main__ import main
-from millrace.llm import expected_sql, jobs
+from millrace.llm import expected_sql, jobs, packing
 from millrace.llm.personal_data import KINDS
 from millrace.plans.catalog import jobs_of
 from millrace.storage import store
 from tests.llm import test_near_duplicates, test_personal_data, test_quality_rules
-from tests.llm.corpus import ODD_TEXTS, query_corpus, with_clashes
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, query_corpus, with_clashes
 from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_warc import digest
 from tests.support import assert_same, frame, main_tables, rows, tables
@@ -146,6 +147,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert rows(results[-1].where("piece = 0"), "doc_id") == [row[:1] for row in redacted]
 
 
+def test_the_last_stage_gives_sequences_with_every_token(spark, data):
+    values = [(1, "one two " * 3000), (2, "same"), (2, "same"), (2, "same id"), (None, None)]
+    tokenizer, expected = Tokenizer.from_file(jobs.tokenizer_file("word_bpe_49k.json")), []
+    for doc_id, text in values:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        parts = np.split(ids, range(4096, len(ids), 4096))
+        expected += [(doc_id, part.tobytes()) for part in parts]
+    _, stage = corpus_pipeline.STAGES[-1]
+    sequences, found = packing.to_sequences(stage(spark, frame(spark, DOCUMENT, values), data)), []
+    for _, ids, doc_ids, offsets in rows(sequences):
+        assert len(ids) <= 4 * 4096
+        found += zip(doc_ids, map(bytes, np.split(np.frombuffer(ids, "<u4"), offsets[1:])))
+    assert Counter(found) == Counter(expected)
+
+
 def test_the_pipeline_takes_empty_tables(spark, data, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_corpus_table(spark, data, name).limit(0).write.parquet(
