@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from millrace.functions import avro
+from millrace.functions import avro, avro_reading
 from millrace.functions.records import partition_for
 from millrace.functions.sql import literal
 from millrace.operators.avro import decode_avro
-from millrace.operators.projection import extend, project
+from millrace.operators.projection import compute_once, extend, project
 from millrace.sinks.tables import AppendTable
 from millrace.storage import Location, cached
 from millrace.streaming.running import TOTAL, RunningValue
@@ -48,6 +48,11 @@ class AvroFormat:
 
     def decode(self, records: DataFrame) -> DataFrame:
         """Add the columns that ``msg_value`` holds. They are null if it cannot be read."""
+        schema = StructType.fromDDL(self.columns)
+        if avro_reading.has_fixed_cells(schema):
+            cells = avro_reading.cells("msg_value", schema, self.schema_id)
+            values = avro_reading.fields("msg_value", "_cells", schema)
+            return project(compute_once(records, "_cells", cells), "*", **values).drop("_cells")
         decoded = decode_avro(records, "msg_value", {self.schema_id: self.schema}, self.columns)
         return decoded.select(*records.columns, "record.*")
 

@@ -7,7 +7,8 @@ import pytest
 from millrace.functions import avro
 from millrace.operators.avro import decode_avro
 from millrace.plans.topics.contents import PERSON_SCHEMAS
-from tests.support import frame, rows
+from millrace.streaming.avro_topics import AvroFormat
+from tests.support import frame, physical_plan, rows
 
 RECORD = """n bigint, small int, real double, text string, data binary, flag boolean, day date,
     time timestamp, inner struct<a: string, b: bigint>, items array<struct<tag: string>>"""
@@ -113,3 +114,23 @@ def test_fixed_values_are_read_and_recursive_schemas_refused_at_once(spark):
     assert rows(decode({"type": "fixed", "name": "Two", "size": 2}), "record.v") == [(b"ab",)]
     with pytest.raises(ValueError, match="Node"):
         decode(["null", "Node"])
+
+
+def test_own_formats_are_decoded_by_spark_like_by_the_general_reader(spark):
+    original, chance = samples(spark).drop("items"), random.Random(0)
+    own = AvroFormat("Sample", 300, original.schema.toDDL())
+    sound = [message for (message,) in rows(original, own.message())]
+    [(whole,)] = rows(original.where("n = 1024"), own.message())
+    # Made up for the test, and damaged on purpose.
+    cut = [whole[:size] for size in range(len(whole))]
+    changed = [head + chance.randbytes(1) + whole[len(head) + 1 :] for head in cut * 10]
+    values = enumerate([*sound, *cut, *changed, whole + b"++", None])
+    messages = frame(spark, "place int, msg_value binary", values)
+    decoded = own.decode(messages)
+    assert "Python" not in physical_plan(decoded)
+    general = decode_avro(messages, "msg_value", {300: own.schema}, own.columns)
+    expected = general.select(*messages.columns, "record.*")
+    assert decoded.dtypes == expected.dtypes
+    shown = ["place", *(f"hex(string(`{name}`))" for name in original.columns)]
+    assert rows(decoded, *shown) == rows(expected, *shown)
+    assert rows(decoded.where(f"place < {len(sound)}").select(original.columns)) == rows(original)
