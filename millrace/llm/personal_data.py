Tag only the text around possible personal data

Symptom: personal_data_spans, and the pipeline's redaction with it, ran the BiLSTM-CRF over every character, although a tagged span is kept only if it holds an at sign or at least four digits.
Evidence: on 0.51 GB the tagging stage took 888 of 921 task seconds, and a profile puts 89% of the search in the LSTM.
Fix: the tagger starts from the windows with an at sign or a fourth digit and follows their neighbours for as long as these decode to a span, so every span that can be kept is decoded as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 943 -> 363 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8282 -> 1616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 185 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 512 -> 306 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -36,8 +36,12 @@ _PATTERNS = (
 )
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _NUMBER = re.compile("[0-9]+")
-_SPELLED_AT = re.compile(r"\w\s*(?:@|[\[(]at[\])]| AT )\s*\w")
+_AT_SIGNS = "@", r"\[at[\])]", r"\(at[\])]", " AT "
+_SPELLED_AT = re.compile(rf"\w\s*(?:{'|'.join(_AT_SIGNS)})\s*\w")
 _SPELLED_DOT = re.compile(r"\w(?:\.|\s*[\[(]dot[\])]\s*| DOT )\w")
+# A valid value has an at sign, or no fewer digits than the shortest IP address. The signs are
+# searched one by one, which is faster than as alternatives.
+_ANCHORS = tuple(map(re.compile, (*_AT_SIGNS, "[0-9](?:[^0-9]*+[0-9]){3}")))
 
 # What the tagger is shown in place of the standard marks.
 _AT_AND_DOT = (
@@ -131,6 +135,11 @@ def _confirmed(text: str, tagged: Span) -> Span | None:
     return next(((start, end, fit) for fit in (kind, CARD) if _is_valid(fit, written)), None)
 
 
+def _anchors(text: str) -> Iterator[int]:
+    """Where each at sign and every fourth digit is. No span is confirmed unless it covers one."""
+    return (match.end() - 1 for pattern in _ANCHORS for match in pattern.finditer(text))
+
+
 def _named(spans: list[Span]) -> list[tuple[str, int, int]]:
     return [(KINDS[kind], start, end) for start, end, kind in spans]
 
@@ -255,7 +264,7 @@ class PersonalDataFinder:
             yield to_batch([_example(snippet, chance) for snippet in snippets], _SNIPPET_CHARS)
 
     def _find(self, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
-        for text, tagged in zip(texts, self.tagger.find_spans(texts)):
+        for text, tagged in zip(texts, self.tagger.find_spans(texts, map(_anchors, texts))):
             base = pattern_spans(text)
             taken = bytearray(len(text) if tagged else 0)
             for start, end, _ in base if tagged else ():

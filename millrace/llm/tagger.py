@@ -18,6 +18,8 @@ from millrace.llm.arrays import offsets, runs
 
 # A span is its start, its end and the number of its kind.
 Span = tuple[int, int, int]
+# A window is the number of its text and the start of its stride.
+_Window = tuple[int, int]
 
 # ASCII characters are symbols of their own. All others share one, and one pads short sequences.
 _OTHER, _PADDING = 128, 129
@@ -286,18 +288,16 @@ class Tagger:
                 square += 0.01 * ((gradient * scale) ** 2 - square)
                 array -= pace * size * mean / (np.sqrt(square) + 1e-8)
 
-    def _windows_with_spans(self, texts: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Text, start and tag scores of each stride whose window decodes to some span."""
-
-        def windows():
-            for number, text in enumerate(texts):
-                padded = np.full(len(text) + _STRIDE + 2 * _MARGIN, _PADDING, np.uint8)
-                padded[_MARGIN : _MARGIN + len(text)] = to_symbols(text)
-                for start in range(0, len(text), _STRIDE):
-                    yield number, start, padded[start : start + _STRIDE + 2 * _MARGIN]
-
-        for batch in itertools.batched(windows(), _WINDOWS_AT_ONCE):
-            symbols = np.array([window for _, _, window in batch]).T.copy()
+    def _windows_with_spans(
+        self, texts: Sequence[str], windows: Iterable[_Window]
+    ) -> Iterator[tuple[_Window, np.ndarray]]:
+        """Those of the windows that decode to some span, with the tag scores of their strides."""
+        for batch in itertools.batched(windows, _WINDOWS_AT_ONCE):
+            symbols = np.full((_STRIDE + 2 * _MARGIN, len(batch)), _PADDING, np.uint8)
+            for column, (number, start) in enumerate(batch):
+                shift = max(_MARGIN - start, 0)
+                seen = texts[number][start - _MARGIN + shift : start + _STRIDE + _MARGIN]
+                symbols[shift : shift + len(seen), column] = to_symbols(seen)
             scores = self.emissions(symbols)
             # Relative to the outside tag, the path without spans scores exactly 0.
             scores -= scores[:, :1].copy()
@@ -305,17 +305,46 @@ class Tagger:
             scores[steps, 1:, columns] = _IMPOSSIBLE
             *_, best = best_scores(scores, self.transitions - self.transitions[0, 0])
             for column in np.flatnonzero(best.max(axis=0) > 0):
-                yield *batch[column][:2], scores[_MARGIN:-_MARGIN, :, column].copy()
+                yield batch[column], scores[_MARGIN:-_MARGIN, :, column].copy()
 
-    def find_spans(self, texts: Sequence[str]) -> list[list[Span]]:
+    def _whole_runs(self, texts: Sequence[str], windows: set[_Window]) -> dict[_Window, np.ndarray]:
+        """Like ``_windows_with_spans``, going on to both sides for as long as windows have spans.
+
+        The reach doubles with each pass, so even a long run takes only a few.
+        """
+        found, tried, reach = {}, set(), 1
+        while windows:
+            hits = dict(self._windows_with_spans(texts, sorted(windows)))
+            found |= hits
+            tried |= windows
+            beyond = {
+                (number, start + step * distance)
+                for number, start in hits
+                for step in (-_STRIDE, _STRIDE)
+                if (number, start + step) not in tried
+                for distance in range(1, reach + 1)
+            }
+            windows = {(text, at) for text, at in beyond - tried if 0 <= at < len(texts[text])}
+            reach *= 2
+        return found
+
+    def find_spans(
+        self, texts: Sequence[str], anchors: Iterable[Iterable[int]] | None = None
+    ) -> list[list[Span]]:
         """The spans in each whole text, in order.
 
         Overlapping windows are first decoded on their own. Each run of neighbouring windows that
         found something is then decoded again as one sequence, every character scored by the window
         that saw the most around it. So windows cannot disagree, and no span is cut at a border.
+
+        With ``anchors``, some positions in each text, the search starts only from those. Every span
+        that covers an anchor is found just as without them; other spans may be left out.
         """
+        if anchors is None:
+            anchors = (range(0, len(text), _STRIDE) for text in texts)
+        windows = {(number, at - at % _STRIDE) for number, own in enumerate(anchors) for at in own}
         places, stretches, following = [], [], None
-        for number, start, scores in self._windows_with_spans(texts):
+        for (number, start), scores in sorted(self._whole_runs(texts, windows).items()):
             if (number, start) != following:
                 places.append((number, start))
                 stretches.append([])

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from millrace.llm import personal_data
 from millrace.llm.personal_data import SPANS, PersonalDataFinder, pattern_spans
 from millrace.llm.tagger import Tagger, best_paths, crf_loss, reconcile, to_batch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -129,6 +130,55 @@ def test_spans_are_whole_wherever_the_windows_are_cut(finder):
     assert found == [[(at, at + len(phone), 3)] for at in places]
 
 
+@pytest.fixture
+def scored(monkeypatch):
+    """The number of windows in each batch that a tagger scores in this process."""
+    sizes, emissions = [], Tagger.emissions
+
+    def counted(tagger, symbols):
+        sizes.append(symbols.shape[1])
+        return emissions(tagger, symbols)
+
+    monkeypatch.setattr(Tagger, "emissions", counted)
+    return sizes
+
+
+def test_only_windows_around_possible_values_are_scored(finder, scored):
+    filler, phone = prose(random.Random(3), 5000), "(202) 555-0143"
+    found = list(finder._find([filler, "", f"{filler} {phone} {filler}"]))
+    assert [spans for _, spans in found] == [[], [], [(len(filler) + 1, len(filler) + 15, 3)]]
+    assert sum(scored) <= 8
+
+
+def test_anchors_lose_nothing_that_tagging_every_window_confirms(finder, monkeypatch):
+    chance = random.Random(4)
+    signs = "@", " @ ", " [at] ", "(at)", "[at)", "(at]", " AT "
+    parts = [f"komi{sign}rasu{dot}org" for sign in signs for dot in (".", " [dot] ", " DOT ")]
+    parts += ["1[.]2[.]3[.]4", "202-555-0143", "4111.1111.1111.1111", f"a.{CARD}.b", "7", "😀\n"]
+    parts += ["ta.ko" * 200, "12 " * 300]
+    texts = [
+        " ".join(f"{part} {prose(chance, chance.randrange(200))}" for part in some).strip()
+        for some in (chance.choices(parts, k=chance.randrange(5)) for _ in range(400))
+    ]
+    found = list(finder._find(texts))
+    assert {kind for base, spans in found for *_, kind in set(spans) - set(base)} == {0, 1, 2, 3}
+    monkeypatch.setattr(personal_data, "_anchors", lambda text: range(len(text)))
+    assert found == list(finder._find(texts))
+
+
+def test_a_long_span_is_followed_from_one_anchor_in_few_passes(scored):
+    tagger, text = Tagger.untrained(1), "a" * 100_000
+    tagger.tag_bias[2] = 10
+    assert tagger.find_spans([text, text], [[70_000], []]) == [[(0, len(text), 0)], []]
+    assert len(scored) <= 10
+
+
+def test_null_empty_and_repeated_rows_are_each_searched(spark, finder):
+    texts = [(1, None), (2, ""), *[(3, "tako 202-555-0143")] * 2, (None, "tako 202-555-0143")]
+    redacted = finder.redact(frame(spark, "doc_id bigint, text string", texts))
+    assert rows(redacted) == [(None, "tako [PHONE]"), *texts[:2], *[(3, "tako [PHONE]")] * 2]
+
+
 def test_odd_texts_stay_as_they_are_and_offsets_count_code_points(spark, finder):
     long = "😀 " + prose(random.Random(2), 60_000)
     docs = with_clashes(documents(spark, [*ODD_TEXTS, f"{long} (202) 555-0143"]), "spans")
