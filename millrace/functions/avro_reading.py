Decode only the Avro values that a topic's reader uses

Symptom: the second stage of fleet_topic_chain rebuilt all nine values of every record that the first had just encoded, only to test the event type.
Evidence: that stage took 35 of 61 task seconds for 428,623 records, in an interpreted fold over 18 cells a record whose results were all handed to the batch.
Fix: the reader checks the whole message in compiled projections and makes a value only for a column in use, and the stage drops the decoded columns once it has filtered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1906 -> 939 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.44 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6147 -> 2996 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 19.77 GB, longest task 271 -> 58 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1704 -> 1202 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.52 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,11 +1,15 @@
 """Reading what ``avro.framed_record`` writes, as column expressions.
 
-Without arrays, a record is a fixed list of cells: for each field the branch of its union, then its
-value. One walk finds each cell's ``number`` and the position ``at`` which its bytes start.
+Without arrays, a record is a fixed list of fields, each the branch of its union and then its value.
+A walk with steps of its own for each field, which Spark can compile, checks the message and gives
+each field that is not null a cell: the position ``at`` which its bytes start, after the ``number``
+that the check had to read, if any. Values are made from the cells only for the columns in use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import types as T
 
 from millrace.functions.sql import first_match, struct
@@ -19,7 +23,10 @@ _KINDS = {
     T.BinaryType: "bytes",
     T.DateType: "int",
     T.TimestampType: "long",
+    T.StructType: "record",
 }
+# The kinds that start with a number whose range must be checked.
+_CHECKED_NUMBERS = ("int", "string", "bytes")
 # The hexadecimal digits of a variable-length number of at most 64 bits.
 _VARINT = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
 
@@ -29,73 +36,78 @@ def has_fixed_cells(schema: T.StructType) -> bool:
     return all(kind for kind, _ in _steps(schema))
 
 
-def cells(message: str, schema: T.StructType, schema_id: int) -> str:
-    """The cells of a message, or null if it is damaged or has another schema id."""
-    steps = ", ".join(
-        struct(place=str(place), kind=f"'{kind}'", span=str(span))
-        for place, (kind, span) in enumerate(_steps(schema))
-    )
-    end, number = f"octet_length({message}) + 1", "_cell.number"
-    sized, data = "_step.kind IN ('string', 'bytes')", _data(message, "_cell")
-    sound = [
-        ("_step.kind = 'union'", f"{number} IN (0, 1)"),
-        ("_step.kind = 'int'", f"shiftright({number}, 31) IN (0, -1)"),
-        ("_step.kind = 'boolean'", f"substring({message}, _cell.at, 1) <= X'01'"),
-        (f"{sized} AND ({number} < 0 OR {number} > {end} - _cell.at)", "false"),
-        ("_step.kind = 'string'", f"is_valid_utf8(string({data}))"),
-    ]
-    sizes = [
-        (sized, f"int({number})"),
-        ("_step.kind = 'double'", "8"),
-        ("_step.kind = 'boolean'", "1"),
-    ]
-    # A null branch also stands in for the cells of its value.
-    repeats = f"if({number} = 0, 1 + _step.span, 1)"
-    moved = struct(
-        at=f"if({first_match(sound, 'true')}, _cell.at + {first_match(sizes, '0')}, NULL)",
-        cells=f"concat(_walk.cells, array_repeat(_cell, {repeats}))",
-    )
-    bare = struct(at="_walk.at", number="0L")
-    cell = f"if(_step.kind IN ('boolean', 'double'), {bare}, {_varint(message, '_walk.at')})"
-    start = struct(
-        at=f"if(substring({message}, 1, 5) = X'00{schema_id:08X}', 6, NULL)",
-        cells="cast(array() AS array<struct<at: int, number: bigint>>)",
-    )
-    passed = "_walk.at IS NULL OR size(_walk.cells) > _step.place"
-    return f"""aggregate(array({steps}), {start},
-        (_walk, _step) -> if({passed}, _walk, transform(array({cell}), _cell -> {moved})[0]),
-        _walk -> if(_walk.at <= {end}, _walk.cells, NULL))"""
+def cells(message: str, schema: T.StructType, schema_id: int) -> Iterator[dict[str, str]]:
+    """Projections that, applied in turn, leave the cells of a message in ``_walked``.
+
+    That is null if the message is damaged or has another schema id.
+    """
+    yield {
+        "_at": f"if(substring({message}, 1, 5) = X'00{schema_id:08X}', 6, NULL)",
+        "_walked": "cast(array() AS array<struct<at: int, number: bigint>>)",
+    }
+    for kind, parent in _steps(schema):
+        branch = _varint(message, "_at")
+        if parent is not None:
+            # The fields of a null record take up no bytes.
+            branch = f"if(_walked[{parent}] IS NULL, {struct(at='_at', number='0L')}, {branch})"
+        cell = _varint(message, "_branch.at") if kind in _CHECKED_NUMBERS else "_branch"
+        ends = [("_branch.number = 0", "_branch.at"), ("_branch.number = 1", _end(message, kind))]
+        yield {"_branch": branch}
+        yield {"_cell": f"if(_branch.number = 1, {cell}, NULL)"}
+        yield {"_at": first_match(ends), "_walked": "concat(_walked, array(_cell))"}
+    yield {"_walked": f"if(_at <= octet_length({message}) + 1, _walked, NULL)"}
 
 
 def fields(message: str, found: str, schema: T.StructType, place: int = 0) -> dict[str, str]:
     """The value of each field by name, given the column ``found`` with the message's ``cells``."""
     values = {}
     for field in schema:
-        value = _value(message, found, field.dataType, place + 1)
-        values[field.name] = f"if({found}[{place}].number = 1, {value}, NULL)"
+        value = _value(message, found, field.dataType, place)
+        values[field.name] = f"if({found}[{place}] IS NULL, NULL, {value})"
         place += 1 + len(_steps(field.dataType))
     return values
 
 
-def _steps(data_type: T.DataType) -> list[tuple[str | None, int]]:
-    """The kind of each cell, and for a union the number of cells that its value has."""
-    if not isinstance(data_type, T.StructType):
-        return [(_KINDS.get(type(data_type)), 0)]
-    values = [_steps(field.dataType) for field in data_type]
-    return [step for value in values for step in [("union", len(value)), *value]]
+def _steps(data_type: T.DataType, place: int | None = None) -> list[tuple[str | None, int | None]]:
+    """For each field within the type at ``place``, its kind and the place of its record."""
+    steps, first = [], 0 if place is None else place + 1
+    for field in data_type if isinstance(data_type, T.StructType) else ():
+        inner = _steps(field.dataType, first + len(steps))
+        steps += [(_KINDS.get(type(field.dataType)), place), *inner]
+    return steps
+
+
+def _end(message: str, kind: str) -> str:
+    """The position after the value of ``_cell``, or null if the value is not sound."""
+    match kind:
+        case "record":
+            return "_cell.at"
+        case "boolean":
+            return f"if(substring({message}, _cell.at, 1) <= X'01', _cell.at + 1, NULL)"
+        case "int":
+            return "if(shiftright(_cell.number, 31) IN (0, -1), _cell.at, NULL)"
+        case "long":
+            return f"_cell.at + nullif(shiftright(length({_digits(message, '_cell.at')}), 1), 0)"
+        case "double":
+            return "_cell.at + 8"
+    outside = f"_cell.number < 0 OR _cell.number > octet_length({message}) + 1 - _cell.at"
+    sound = f"is_valid_utf8(string({_data(message, '_cell')}))" if kind == "string" else "true"
+    return first_match([(outside, "NULL"), (sound, "_cell.at + int(_cell.number)")])
 
 
 def _value(message: str, found: str, data_type: T.DataType, place: int) -> str:
     cell = f"{found}[{place}]"
     match data_type:
         case T.StructType():
-            return struct(**fields(message, found, data_type, place))
+            return struct(**fields(message, found, data_type, place + 1))
         case T.BooleanType():
             return f"substring({message}, {cell}.at, 1) = X'01'"
+        case T.IntegerType():
+            return f"int({cell}.number)"
         case T.DateType():
             return f"date_from_unix_date(int({cell}.number))"
         case T.TimestampType():
-            return f"timestamp_micros({cell}.number)"
+            return f"timestamp_micros({_value(message, found, T.LongType(), place)})"
         case T.DoubleType():
             digits = [f"hex(substring({message}, {cell}.at + {n}, 1))" for n in range(8)]
             moved = (f"shiftleft(bigint(conv({digits[n]}, 16, 10)), {8 * n})" for n in range(8))
@@ -103,7 +115,11 @@ def _value(message: str, found: str, data_type: T.DataType, place: int) -> str:
             return f"double(java_method('java.lang.Double', 'longBitsToDouble', {bits}))"
         case T.StringType() | T.BinaryType():
             return f"{data_type.simpleString()}({_data(message, cell)})"
-    return f"{data_type.simpleString()}({cell}.number)"
+    return f"{_varint(message, f'{cell}.at')}.number"
+
+
+def _digits(message: str, at: str) -> str:
+    return f"regexp_extract(hex(substring({message}, {at}, 10)), '{_VARINT}', 0)"
 
 
 def _data(message: str, cell: str) -> str:
@@ -118,10 +134,9 @@ def _varint(message: str, at: str) -> str:
         return struct(at=f"{at} + {size}", number=number)
 
     first, size = f"substring({message}, {at}, 1)", "shiftright(length(_hex), 1)"
-    digits = f"regexp_extract(hex(substring({message}, {at}, 10)), '{_VARINT}', 0)"
     group = "shiftleft(bigint(conv(substring(_hex, 2 * _n + 1, 2), 16, 10)) & 127, 7 * _n)"
     joined = f"""aggregate(sequence(0, {size} - 1), 0L, (_bits, _n) -> _bits | {group},
         _bits -> {cell(size, "_bits")})"""
     short = cell("1", f"bigint(ascii(string({first})))")
-    long = f"transform(array({digits}), _hex -> if(_hex = '', NULL, {joined}))[0]"
+    long = f"transform(array({_digits(message, at)}), _hex -> if(_hex = '', NULL, {joined}))[0]"
     return f"if({first} < X'80', {short}, {long})"

@@ -57,7 +57,9 @@ def fleet_topic_chain(
 
         job.each_batch(refined_records(job), refine, "refine")
         job.catch_up()
-        job.each_batch(unsafe_events(refined.follow()), unsafe.relay, "filter")
+        # A batch is computed with all its columns, and relaying needs none of the decoded ones.
+        unsafe_records = unsafe_events(refined.follow()).drop(*TRACKING_FIELDS)
+        job.each_batch(unsafe_records, unsafe.relay, "filter")
     both = union_all(refined.read(), unsafe.read())
     ranked = running_count(both, ["topic", "msg_key"], ["log_offset"], "rank")
     return project(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions import avro, avro_reading
 from millrace.functions.records import partition_for
-from millrace.functions.sql import literal
+from millrace.functions.sql import identifier, literal
 from millrace.operators.avro import decode_avro
 from millrace.operators.projection import compute_once, extend, project
 from millrace.sinks.tables import AppendTable
@@ -50,9 +50,11 @@ class AvroFormat:
         """Add the columns that ``msg_value`` holds. They are null if it cannot be read."""
         schema = StructType.fromDDL(self.columns)
         if avro_reading.has_fixed_cells(schema):
-            cells = avro_reading.cells("msg_value", schema, self.schema_id)
+            walked, kept = records, map(identifier, records.columns)
+            for step in avro_reading.cells("msg_value", schema, self.schema_id):
+                walked = extend(walked, **step)
             values = avro_reading.fields("msg_value", "_cells", schema)
-            return project(compute_once(records, "_cells", cells), "*", **values).drop("_cells")
+            return project(compute_once(walked, "_cells", "_walked"), *kept, **values)
         decoded = decode_avro(records, "msg_value", {self.schema_id: self.schema}, self.columns)
         return decoded.select(*records.columns, "record.*")
 

@@ -134,3 +134,19 @@ def test_own_formats_are_decoded_by_spark_like_by_the_general_reader(spark):
     shown = ["place", *(f"hex(string(`{name}`))" for name in original.columns)]
     assert rows(decoded, *shown) == rows(expected, *shown)
     assert rows(decoded.where(f"place < {len(sound)}").select(original.columns)) == rows(original)
+
+
+def test_nested_null_records_and_padded_numbers_are_read(spark):
+    own = AvroFormat("Nested", 1, "a struct<b: struct<c: bigint>, d: string>, e bigint")
+    # Made up for the test; the last two are damaged on purpose.
+    cases = [
+        ("00 0202", (None, 1)),
+        ("02 00 020278 00", ({"b": None, "d": "x"}, None)),
+        ("02 02 028001 00 0201", ({"b": {"c": 64}, "d": None}, -1)),
+        ("8200 8000 02820078 028400", ({"b": None, "d": "x"}, 2)),
+        ("02 00 020278 0280", (None, None)),
+        ("02 00 020278 04", (None, None)),
+    ]
+    messages = enumerate(bytes.fromhex(f"0000000001 {body}") for body, _ in cases)
+    decoded = own.decode(frame(spark, "place int, msg_value binary", messages).repartition(1))
+    assert [row[1:] for row in rows(decoded, "place", "a", "e")] == [row for _, row in cases]

@@ -15,6 +15,7 @@ from tests.plans.expectations import JOBS
 from tests.support import (
     assert_same,
     client_frames,
+    executed_plans,
     in_order,
     land,
     query,
@@ -56,6 +57,38 @@ def test_the_chain_holds_every_record_in_arrival_order(chain):
     assert all(records == sorted(records) for records in by_key.values())
 
 
+@pytest.fixture(scope="module")
+def odd_chain(spark, tmp_path_factory):
+    """The result and the executed plans of the topic chain over null, repeated and bad records."""
+    # Made up for the test.
+    speeding = '{"truckId": 7, "eventType": "Overspeed", "latitude": 1.5}'
+    others = ['{"truckId": 7, "eventType": "Normal"}', '{"truckId": 7}', '{"eventType": ""}']
+    messages = [
+        {"message_id": number, "received_at": START, "topic": "truck/7/position", "payload": text}
+        for number, text in enumerate([speeding, *others, speeding, None, "", "{"])
+    ]
+    data = tmp_path_factory.mktemp("odd_chain")
+    write_table(data, "device_messages", messages)
+    write_table(data, "landed_files", [])
+    with executed_plans(spark) as plans:
+        result = JOBS["fleet_topic_chain"](spark, str(data))
+    return result, plans
+
+
+def test_the_chain_keeps_repeats_and_records_without_a_key_or_type(odd_chain):
+    result, _ = odd_chain
+    assert rows(result, "topic", "origin", "key_seq") == [
+        *(("problematic_driving", *record) for record in zip("034", [1, None, 2])),
+        *((REFINED_TOPIC, *record) for record in zip("01234", [1, 2, 3, None, 4])),
+    ]
+
+
+def test_the_second_stage_decodes_only_the_event_type(odd_chain):
+    _, plans = odd_chain
+    [filtering] = [plan for plan in plans if "Normal" in plan]
+    assert {name for name in TRACKING_FIELDS if f" AS {name}#" in filtering} <= {"event_type"}
+
+
 @pytest.mark.parametrize(
     "name", ["geofence_status_stream", "driver_as_of_stream", "hourly_counts_with_grace"]
 )
