Find the cuts of busy keys in one query

Symptom: every running value cached its sample, counted it and read it again to choose cuts; fleet_topic_chain did so for its offsets and again for key_seq.
Evidence: 10 of the job's 23 stages served these two samples, six of them with a task for every input partition.
Fix: one query keeps a bounded random part of the sample by a top-k and returns its size together with the cuts, so nothing is cached or counted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1906 -> 939 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.44 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6147 -> 2996 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 19.77 GB, longest task 271 -> 58 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1704 -> 1202 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.52 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from millrace.functions.sql import identifier, literal, struct
 from millrace.operators.projection import compute_once, extend, project, summarize
 from millrace.operators.sizing import estimated_bytes, shuffle_partitions
-from millrace.storage import cached
 
 Columns = Sequence[str]
 
@@ -148,20 +147,19 @@ def _find_cuts(places: DataFrame) -> tuple[str, int]:
     min_rows = int(places.sparkSession.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))
     if estimated_bytes(places) <= 2 * min_rows * _SMALL_ROW_BYTES:
         return "", 0
-    with cached(places.sample(fraction=min(1.0, _SAMPLES_PER_CUT / min_rows), seed=1)) as sample:
-        n_sampled = sample.count()
-        if n_sampled < 2 * _SAMPLES_PER_CUT:
-            return "", 0
-        n_wanted = min(8 * shuffle_partitions(places), MAX_CUTS) * _SAMPLES_PER_CUT
-        thinned = sample.sample(fraction=min(1.0, n_wanted / n_sampled), seed=2**32)
-        # Only a key that fills a whole stride of the sorted sample is worth cutting.
-        last = _SAMPLES_PER_CUT - 1
-        chosen = project(
-            summarize(thinned, sorted="sort_array(collect_list(_place))"),
-            cuts=f"""filter(sorted, (place, i) ->
-                pmod(i, {_SAMPLES_PER_CUT}) = {last} AND place.key = sorted[i - {last}].key)""",
-        )
-        text, n_cuts = chosen.selectExpr("to_json(cuts)", "size(cuts)").first()
+    sample = places.sample(fraction=min(1.0, _SAMPLES_PER_CUT / min_rows), seed=1)
+    n_wanted = min(8 * shuffle_partitions(places), MAX_CUTS) * _SAMPLES_PER_CUT
+    thinned = sample.orderBy(F.rand(seed=2**32)).limit(n_wanted)
+    # Only a key that fills a whole stride of the sorted sample is worth cutting.
+    last = _SAMPLES_PER_CUT - 1
+    chosen = extend(
+        summarize(thinned, sorted="sort_array(collect_list(_place))"),
+        cuts=f"""filter(sorted, (place, i) ->
+            pmod(i, {_SAMPLES_PER_CUT}) = {last} AND place.key = sorted[i - {last}].key)""",
+    )
+    text, n_cuts, n_sampled = project(chosen, "to_json(cuts)", "size(cuts)", "size(sorted)").first()
+    if n_sampled < 2 * _SAMPLES_PER_CUT:
+        return "", 0
     data_type = chosen.schema["cuts"].dataType.simpleString()
     return f"sort_array(from_json({literal(text)}, {literal(data_type)}))", n_cuts
 

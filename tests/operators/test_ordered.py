@@ -7,7 +7,7 @@ import pytest
 from millrace.operators import ordered
 from millrace.session import temporary_settings
 from millrace.storage import store
-from tests.support import frame, physical_plan, rows
+from tests.support import executed_plans, frame, physical_plan, rows
 
 
 def known(values):
@@ -71,6 +71,21 @@ def test_looking_further_back_crosses_cuts(events, table, as_if_large):
     assert rows(result, "number", "result") == list(expected)
 
 
+def test_cuts_are_found_by_one_query(spark, table, as_if_large):
+    with executed_plans(spark) as plans:
+        numbered = ordered.running_count(table, ["key"], ["number"], "n")
+    assert "_range" in physical_plan(numbered)
+    assert len(plans) == 1 and "TakeOrderedAndProject" in plans[0]
+
+
+@pytest.mark.parametrize("size", [0, 20])
+def test_too_few_rows_are_not_cut(table, as_if_large, size):
+    few = table.where(f"number < {size}").selectExpr("string(NULL) AS key", "number")
+    numbered = ordered.running_count(few, ["key"], ["number"], "n")
+    assert "_range" not in physical_plan(numbered)
+    assert rows(numbered, "number", "n") == [(number, number + 1) for number in range(size)]
+
+
 def test_a_single_key_is_shared_among_the_tasks(spark, as_if_large):
     single = spark.range(400_000).selectExpr("0 AS key", "id")
     numbered = ordered.running_count(single, ["key"], ["id"], "n").where("n = id + 1")
