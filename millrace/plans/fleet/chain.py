Cache each batch of the topic chain once

Symptom: fleet_topic_chain cached every batch twice, decoded for the split into accepted and rejected records, and encoded for numbering the offsets.
Evidence: a stage of its own copied the 66 MB cache into a second one of 56 MB, yet only one of the four passes over that reads the encoded value.
Fix: AvroTopic.append can leave out its cache for rows that come from one. The chain now encodes on the way into the shuffle, and the other passes read only keys and order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1906 -> 939 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.44 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6147 -> 2996 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 19.77 GB, longest task 271 -> 58 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1704 -> 1202 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.52 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -53,7 +53,7 @@ def fleet_topic_chain(
                     origin="concat_ws(':', file, position)",
                     record_ts="arrived_at",
                 )
-                refined.append(accepted, batch_id, ["record_ts", "file", "position"])
+                refined.append(accepted, batch_id, ["record_ts", "file", "position"], cache=False)
 
         job.each_batch(refined_records(job), refine, "refine")
         job.catch_up()

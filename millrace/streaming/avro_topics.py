@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -76,10 +77,13 @@ class AvroTopic:
         self._records.declare(StructType.fromDDL(_RECORD))
         return self
 
-    def append(self, rows: DataFrame, batch_id: int, order: Sequence[str]) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int, order: Sequence[str], *, cache: bool = True
+    ) -> None:
         """Publish a batch once, with offsets that rise in ``order`` and from batch to batch.
 
         Besides the value's columns, the rows have ``origin``, ``record_ts`` and ``msg_key``.
+        They are read several times but encoded once, so rows that come from a cache need no other.
         """
         places = {f"_order{number}": place for number, place in enumerate(order)}
         records = project(
@@ -94,7 +98,7 @@ class AvroTopic:
         ends = RunningValue(
             self._folder / f"offsets/{self.name}", TOTAL, ["partition_no"], [*places]
         )
-        with cached(records):
+        with cached(records) if cache else nullcontext():
             self.relay(ends.advance(records, batch_id, "1L", "log_offset"), batch_id)
 
     def relay(self, records: DataFrame, batch_id: int) -> None:

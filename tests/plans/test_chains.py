@@ -1,6 +1,7 @@
 """Jobs of several stages, and jobs that take another job's output as their input."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -89,6 +90,12 @@ def test_the_second_stage_decodes_only_the_event_type(odd_chain):
     assert {name for name in TRACKING_FIELDS if f" AS {name}#" in filtering} <= {"event_type"}
 
 
+def test_the_first_stage_caches_its_batch_once_and_encodes_it_once(odd_chain):
+    _, plans = odd_chain
+    assert len(set(re.findall(r"InMemoryRelation\s+Arguments: \[(\w+)", "".join(plans)))) == 1
+    assert sum("doubleToRawLongBits" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize(
     "name", ["geofence_status_stream", "driver_as_of_stream", "hourly_counts_with_grace"]
 )
