Derive shipment changes and fences once per batch

Symptom: shipment_arrival_end_to_end removed duplicate changes five times a batch, each time from the cache that also holds all positions, and built the fence timeline twice.
Evidence: five stages scanned the same 99 MB and shuffled the same 49,263 rows, and four more scanned and shuffled the same 38,645 assignments.
Fix: the distinct changes and the timeline are cached until what follows from them is stored, and both sides of the timeline's self-join share one scan and shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 1012 s, shuffle 1.92 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 5.22 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2158 -> 2443 s, shuffle 11.47 -> 8.67 GB, spill 0.48 -> 0.48 GB, read 56.17 -> 29.07 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 860 -> 1026 s, shuffle 1.93 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 5.25 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,25 +45,35 @@ class _Destinations:
         )
         self._assignments = AppendTable(folder / "assignments")
 
-    def fence_changes(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """``vehicle_id``, ``record_ts`` and the ``fence`` from then on, which may be null."""
-        states = self._states(changes.distinct(), batch_id)
-        spans = previous_value(states, ["shipment_id"], ["~log_pos"], end="start")
-        usable = f"{NOT_DELETED} AND vehicle_id IS NOT NULL AND {geo.is_polygon('target_wkt')}"
-        assigned = self._assignments.append(spans.where(usable), batch_id)
-
-        timeline = lowest_active(extend(assigned, value=struct("shipment_id", "log_pos")), VEHICLE)
+    @contextmanager
+    def fence_changes(self, changes: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """``vehicle_id``, ``record_ts`` and the ``fence`` from then on, which may be null.
+
+        Store them within the block, while the timeline that they come from is cached.
+        """
+        with cached(changes.distinct()) as unique:
+            states = self._states(unique, batch_id)
+            spans = previous_value(states, ["shipment_id"], ["~log_pos"], end="start")
+            usable = f"{NOT_DELETED} AND vehicle_id IS NOT NULL AND {geo.is_polygon('target_wkt')}"
+            assigned = self._assignments.append(spans.where(usable), batch_id)
+
+        # Spark infers this filter for one side of the timeline's self-join. With it on both,
+        # they share one scan and one shuffle.
+        keyed = assigned.where("vehicle_id IS NOT NULL")
+        timeline = lowest_active(extend(keyed, value=struct("shipment_id", "log_pos")), VEHICLE)
         new = project(timeline.where(f"time >= {_BEGINNING}"), *VEHICLE, "time", "value.log_pos")
         fences = prepare_fences(
             assigned.select("log_pos", "shipment_id", "target_wkt"), "target_wkt"
         )
-        return project(
-            enrich(new, fences, ["log_pos"]),
-            *VEHICLE,
-            record_ts="timestamp_micros(time)",
-            batch_id=f"{batch_id}L",
-            fence=f"if(log_pos IS NULL, NULL, {struct('shipment_id', 'edges', 'box')})",
-        )
+        # The join samples the timeline for busy keys before it reads it.
+        with cached(new):
+            yield project(
+                enrich(new, fences, ["log_pos"]),
+                *VEHICLE,
+                record_ts="timestamp_micros(time)",
+                batch_id=f"{batch_id}L",
+                fence=f"if(log_pos IS NULL, NULL, {struct('shipment_id', 'edges', 'box')})",
+            )
 
     def _states(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The new states of shipments with their ``start``, after those that their vehicles had."""
@@ -100,7 +112,8 @@ def shipment_arrival_end_to_end(
         inside = geo.covers("fence.edges", "fence.box", "longitude", "latitude")
 
         def locate(moves: DataFrame, changes: DataFrame, batch_id: int) -> None:
-            fenced = fences.enrich(moves, destinations.fence_changes(changes, batch_id), batch_id)
+            with destinations.fence_changes(changes, batch_id) as new_fences:
+                fenced = fences.enrich(moves, new_fences, batch_id)
             located = project(
                 fenced.where("fence IS NOT NULL"),
                 *_ORIGIN,

@@ -12,6 +12,7 @@ from millrace.plans.fleet import expected_sql as fleet_sql
 from millrace.plans.fleet.chain import follow_refined
 from millrace.plans.fleet.model import REFINED_TOPIC, TRACKING_FIELDS, TRACKING_FORMAT
 from millrace.plans.fleet.pulls import WindowTables
+from millrace.session import temporary_settings
 from tests.plans.expectations import JOBS
 from tests.support import (
     assert_same,
@@ -182,6 +183,45 @@ def test_arrivals_follow_new_moved_and_deleted_shipments(spark, tmp_path):
     assert rows(alerts, "log_offset", "shipment_id") == [(6, 10), (8, 20), (12, 30)]
 
 
+@pytest.fixture(scope="module")
+def odd_arrivals(spark, tmp_path_factory):
+    """The alerts for null, empty and repeated rows, and the plans that ran without broadcasts."""
+    square = "POLYGON ((10 0, 12 0, 12 2, 10 2))"
+    shipments = [(None, square), (5, None), (5, ""), (5, square), (6, square)]
+    changes = [
+        {"log_pos": no, "op": "c", "shipment_id": no, "vehicle_id": vehicle, "target_wkt": wkt}
+        for no, (vehicle, wkt) in enumerate(shipments)
+    ]
+    path = [(5, 0), (5, None), (5, 11), (5, 11), (None, 0), (None, 11), (6, 11), (7, 0), (7, 11)]
+    place = {"partition_no": 0, "record_ts": START, "latitude": 1.0}
+    moves = [dict(place, log_offset=n, vehicle_id=v, longitude=x) for n, (v, x) in enumerate(path)]
+    data = tmp_path_factory.mktemp("odd_arrivals")
+    write_table(data, "shipment_changes", changes * 2)
+    write_table(data, "vehicle_tracking", moves)
+    by_shuffle = temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with by_shuffle, executed_plans(spark) as plans:
+        alerts = JOBS["shipment_arrival_end_to_end"](spark, str(data))
+    return alerts, plans
+
+
+def test_arrivals_pass_over_null_empty_and_repeated_rows(odd_arrivals):
+    alerts, _ = odd_arrivals
+    assert rows(alerts, "log_offset", "vehicle_id", "shipment_id") == [(2, 5, 3)]
+
+
+@pytest.mark.parametrize("table", ["shipments", "assignments", "fences/arrived"])
+def test_arrivals_store_changes_and_fences_without_deriving_them_again(odd_arrivals, table):
+    _, plans = odd_arrivals
+    [writing] = [plan for plan in plans if f"/{table}/_draft" in plan]
+    above_cache, cache, _ = writing.partition("InMemoryRelation")
+    assert cache and "HashAggregate" not in above_cache
+
+
+def test_both_sides_of_the_fence_timeline_share_one_scan(odd_arrivals):
+    _, plans = odd_arrivals
+    assert any("ReusedExchange" in plan for plan in plans if "stretch#" in plan)
+
+
 def test_a_pull_can_be_limited_and_reads_only_stored_counts(spark, folder):
     whole = JOBS["window_tables_pull"](
         spark, tables("sf0.001"), Workspace(folder.path), pull_times=[]
