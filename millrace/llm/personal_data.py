Run personal data patterns only where they can match

Symptom: personal_data_spans, and the pipeline's redaction with it, ran regular expressions over every character of every text, both to cut training snippets and to find spans.
Evidence: a profile of 12,000 documents puts about half of the Python time in these scans, although only a tenth of the texts hold a digit or an at sign.
Fix: a substring test rules out texts without the needed characters, and the patterns search only the word around an at sign and runs of digits long enough to be a value.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 943 -> 363 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8282 -> 1616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 185 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 512 -> 306 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -34,14 +34,21 @@ _PATTERNS = (
     re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 )
+# Every valid number lies in a run that starts with as many digits and marks as the shortest IP
+# address has. A run goes on to the next word, so that a table of numbers is searched in one piece.
+_NUMERIC_RUN = re.compile(r"[+0-9][ ().+0-9-]{6}[\W0-9]*")
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _NUMBER = re.compile("[0-9]+")
-_AT_SIGNS = "@", r"\[at[\])]", r"\(at[\])]", " AT "
-_SPELLED_AT = re.compile(rf"\w\s*(?:{'|'.join(_AT_SIGNS)})\s*\w")
+# Each way to write an at sign, under a character that it cannot do without.
+_AT_SIGNS = {"@": "@", "[": r"\[at[\])]", "(": r"\(at[\])]", "T": " AT "}
+_SPELLED_AT = re.compile(rf"\w\s*(?:{'|'.join(_AT_SIGNS.values())})\s*\w")
 _SPELLED_DOT = re.compile(r"\w(?:\.|\s*[\[(]dot[\])]\s*| DOT )\w")
 # A valid value has an at sign, or no fewer digits than the shortest IP address. The signs are
 # searched one by one, which is faster than as alternatives.
-_ANCHORS = tuple(map(re.compile, (*_AT_SIGNS, "[0-9](?:[^0-9]*+[0-9]){3}")))
+_ANCHORS = {
+    marks: re.compile(pattern)
+    for marks, pattern in (*_AT_SIGNS.items(), (string.digits, "[0-9](?:[^0-9]*+[0-9]){3}"))
+}
 
 # What the tagger is shown in place of the standard marks.
 _AT_AND_DOT = (
@@ -102,11 +109,28 @@ def _is_valid(kind: int, written: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
+def _holds_any(text: str, marks: str) -> bool:
+    """Whether one of the characters occurs, which a pattern takes far longer to rule out."""
+    return any(mark in text for mark in marks)
+
+
+def _candidates(text: str) -> Iterator[Span]:
+    """The stretches in which a kind may have a valid match. No match crosses their ends."""
+    end = 0
+    while (at := text.find("@", end)) >= 0:
+        space = text.find(" ", at)
+        end = space if space >= 0 else len(text)
+        yield text.rfind(" ", 0, at) + 1, end, EMAIL
+    if _holds_any(text, string.digits):
+        for run in _NUMERIC_RUN.finditer(text):
+            yield from ((*run.span(), kind) for kind in (IP, CARD, PHONE))
+
+
 def _matches(text: str) -> Iterator[Span]:
-    if _DIGIT_OR_AT.search(text):
-        for kind, pattern in enumerate(_PATTERNS):
-            if kind != EMAIL or "@" in text:
-                yield from ((*match.span(), kind) for match in pattern.finditer(text) if match[1])
+    for start, end, kind in _candidates(text):
+        for match in _PATTERNS[kind].finditer(text, start, end):
+            if match[1]:
+                yield *match.span(), kind
 
 
 def _in_order(spans: list[Span]) -> list[Span]:
@@ -137,7 +161,8 @@ def _confirmed(text: str, tagged: Span) -> Span | None:
 
 def _anchors(text: str) -> Iterator[int]:
     """Where each at sign and every fourth digit is. No span is confirmed unless it covers one."""
-    return (match.end() - 1 for pattern in _ANCHORS for match in pattern.finditer(text))
+    patterns = (pattern for marks, pattern in _ANCHORS.items() if _holds_any(text, marks))
+    return (match.end() - 1 for pattern in patterns for match in pattern.finditer(text))
 
 
 def _named(spans: list[Span]) -> list[tuple[str, int, int]]:
@@ -156,7 +181,7 @@ def _snippets(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int
             yield before[-_CONTEXT_CHARS:], text[start:end], after[:_CONTEXT_CHARS], kind, kind
     plain = max(gaps, key=len)
     anywhere = xxhash.xxh32_intdigest(plain[:_SNIPPET_CHARS].encode()) % (len(plain) + 1)
-    number = _DIGIT_OR_AT.search(plain)
+    number = _holds_any(plain, f"{string.digits}@") and _DIGIT_OR_AT.search(plain)
     for stratum, at in ((-1, anywhere), *([(-2, number.start())] if number else [])):
         before, after = plain[max(at - _SNIPPET_CHARS, 0) : at], plain[at : at + _SNIPPET_CHARS]
         yield before, "", after, -1, stratum

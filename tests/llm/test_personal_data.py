@@ -130,6 +130,27 @@ def test_spans_are_whole_wherever_the_windows_are_cut(finder):
     assert found == [[(at, at + len(phone), 3)] for at in places]
 
 
+def test_patterns_search_only_around_at_signs_and_long_numbers():
+    filler = prose(random.Random(5), 2000)
+    # The address and the number are made up for the test.
+    text = f"{filler} komi@rasu.org {filler} in 1984, {filler} 10.0.0.1, {filler}"
+    searched = {text[start:end] for start, end, _ in personal_data._candidates(text)}
+    assert searched == {"komi@rasu.org", "10.0.0.1, "}
+
+
+def test_narrowed_patterns_find_what_a_search_of_the_whole_text_finds(monkeypatch):
+    chance = random.Random(6)
+    # Made up for the test, and joined without gaps so that values touch and overlap.
+    parts = ["a@b.c", "1.2.3.4", "+1 (202) 555-0143", CARD, "256", *"@. -+()_17a\n😀"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    found = list(map(pattern_spans, texts))
+    assert {kind for spans in found for *_, kind in spans} == {0, 1, 2, 3}
+    monkeypatch.setattr(
+        personal_data, "_candidates", lambda text: [(0, len(text), kind) for kind in range(4)]
+    )
+    assert found == list(map(pattern_spans, texts))
+
+
 @pytest.fixture
 def scored(monkeypatch):
     """The number of windows in each batch that a tagger scores in this process."""
