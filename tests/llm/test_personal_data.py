@@ -195,7 +195,10 @@ def test_a_long_span_is_followed_from_one_anchor_in_few_passes(scored):
 
 
 def test_null_empty_and_repeated_rows_are_each_searched(spark, finder):
-    texts = [(1, None), (2, ""), *[(3, "tako 202-555-0143")] * 2, (None, "tako 202-555-0143")]
+    # The number is made up for the test. Only the tagger finds it.
+    call = "tako (202) 555-0143"
+    assert not pattern_spans(call)
+    texts = [(1, None), (2, ""), (3, call), (3, call), (None, call)]
     redacted = finder.redact(frame(spark, "doc_id bigint, text string", texts))
     assert rows(redacted) == [(None, "tako [PHONE]"), *texts[:2], *[(3, "tako [PHONE]")] * 2]
 
