Reconcile tagged windows without copying their scores

Symptom: personal_data_spans copied each tagged window's scores nine times.
Evidence: the copies set a worker's traced peak, 8.1 MB on 3,600 documents.
Fix: NumPy broadcasts the scores instead.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 943 -> 363 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8282 -> 1616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 185 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 512 -> 306 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -92,10 +92,11 @@ def _crossings(parts: Sequence[np.ndarray], transitions: np.ndarray) -> Iterator
     """For each part, the best score from each tag before it (row) to each tag at its end."""
     tags = len(transitions)
     for batch in itertools.batched(parts, _WINDOWS_AT_ONCE // tags):
-        emissions = np.repeat(np.stack(batch, axis=2), tags, axis=2)
-        emissions[0] += np.tile(transitions.T, len(batch))
-        *_, best = best_scores(emissions, transitions)
-        yield from best.T.reshape(-1, tags, tags)
+        emissions, moves = np.stack(batch, axis=2), transitions[:, :, None]
+        best = emissions[0] + moves
+        for scores in emissions[1:]:
+            best = (best[:, :, None] + moves).max(axis=1) + scores
+        yield from best.transpose(2, 0, 1)
 
 
 def _border_tags(crossings: Iterable[np.ndarray], transitions: np.ndarray) -> list[int]:
