Fill the tagger's batches with texts that may hold personal data

Symptom: personal_data_spans ran the tagger on nearly empty batches.
Evidence: 12,000 documents took 127 small passes, and finding spans took 2.6 of 2.8 profiled seconds.
Fix: texts that can have no span are emptied and leave room in the slice.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 943 -> 363 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8282 -> 1616 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 185 -> 30 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 512 -> 306 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -68,12 +68,22 @@ def _to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def slices(values: pa.Array, size: int = _SLICE_SIZE) -> Iterator[pa.Array]:
-    """A column of texts or lists in consecutive parts of bounded size."""
+def slices(
+    values: pa.Array, size: int = _SLICE_SIZE, only: str | None = None
+) -> Iterator[pa.Array]:
+    """A column of texts or lists in consecutive parts of bounded size.
+
+    With ``only``, an RE2 pattern, texts without a match are emptied and leave room for the others.
+    """
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_SIZE)
+    sizes = measure(values)
+    if only:
+        matched = pc.match_substring_regex(values, only)
+        sizes = pc.if_else(matched, sizes, 0)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_SIZE)
     for start, length in zip(*runs(ends // size)):
-        yield values.slice(start, length)
+        part = values.slice(start, length)
+        yield pc.if_else(matched.slice(start, length), part, "") if only else part
 
 
 def annotate(
@@ -82,11 +92,12 @@ def annotate(
     schema: str,
     compute: Callable[..., Sequence],
     setup: Callable[[], object] | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for each slice of ``source``.
 
     Only ``source`` travels to Python, and nothing is shuffled. ``setup`` runs once per task, and
-    its result becomes the first argument of ``compute``.
+    its result becomes the first argument of ``compute``. ``only`` is passed on to ``slices``.
     """
     _prepare(rows)
     fields = StructType.fromDDL(schema)
@@ -95,7 +106,7 @@ def annotate(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = functools.partial(compute, setup()) if setup else compute
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, only=only):
                 yield _to_batch(work(part), arrow_schema).to_struct_array()
         _release_memory()
 

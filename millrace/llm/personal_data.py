@@ -49,6 +49,9 @@ _ANCHORS = {
     marks: re.compile(pattern)
     for marks, pattern in (*_AT_SIGNS.items(), (string.digits, "[0-9](?:[^0-9]*+[0-9]){3}"))
 }
+# A text without an anchor has no span. Leaving such texts out fills the tagger's batches, which
+# cost nearly as much for a few windows as for many. RE2 needs no possessive quantifier.
+_ANY_ANCHOR = "|".join(anchor.pattern for anchor in _ANCHORS.values()).replace("*+", "*")
 
 # What the tagger is shown in place of the standard marks.
 _AT_AND_DOT = (
@@ -308,7 +311,8 @@ class PersonalDataFinder:
         def find(texts: pa.Array) -> list[list]:
             return [list(map(_named, column)) for column in zip(*self._find(texts.to_pylist()))]
 
-        return annotate(docs, text_of(text), f"pattern_spans {SPANS}, spans {SPANS}", find)
+        schema = f"pattern_spans {SPANS}, spans {SPANS}"
+        return annotate(docs, text_of(text), schema, find, only=_ANY_ANCHOR)
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace each span in the text by its kind, as in ``[EMAIL]``.
@@ -323,5 +327,5 @@ class PersonalDataFinder:
             return [[_redact(whole, spans) if spans else None for whole, (_, spans) in found]]
 
         changed = unused_name()
-        marked = annotate(docs, text_of(text), f"{changed} string", redact)
+        marked = annotate(docs, text_of(text), f"{changed} string", redact, only=_ANY_ANCHOR)
         return marked.withColumn(text, F.coalesce(changed, text)).drop(changed)

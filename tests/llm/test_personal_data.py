@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.llm import personal_data
+from millrace.llm.frames import slices
 from millrace.llm.personal_data import SPANS, PersonalDataFinder, pattern_spans
 from millrace.llm.tagger import Tagger, best_paths, crf_loss, reconcile, to_batch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -194,6 +196,18 @@ def test_a_long_span_is_followed_from_one_anchor_in_few_passes(scored):
     assert len(scored) <= 10
 
 
+def test_slices_fill_up_with_the_texts_that_have_an_anchor():
+    # Made up for the test.
+    signs = "@", "[at]", "[at)", "(at)", "(at]", " AT "
+    anchored = [*(f"komi{sign}rasu.org" for sign in signs), "1.2.3.4", "1\n2 😀 3\0 and 4"]
+    plain = ["", "1.2.3", "at home (always) " * 100_000]
+    assert all(list(personal_data._anchors(text)) for text in anchored)
+    [part] = slices(pa.array([*plain, *anchored] * 3), only=personal_data._ANY_ANCHOR)
+    assert part.to_pylist() == ["", "", "", *anchored] * 3
+    long = pa.array([f"{plain[-1]}@"] * 3)
+    assert [len(part) for part in slices(long, only=personal_data._ANY_ANCHOR)] == [1, 1, 1]
+
+
 def test_null_empty_and_repeated_rows_are_each_searched(spark, finder):
     # The number is made up for the test. Only the tagger finds it.
     call = "tako (202) 555-0143"
